@@ -1,12 +1,21 @@
 """Plain SQL statements of what the jobs compute.
 
 Most jobs have a DuckDB query beside their code, in a file of the job's name. It states the result over
-the source tables with no regard for scale, and the tests compare the job with it.
+the source tables with no regard for scale, and the tests compare the job with it. A query may read the
+result of another file by that file's name.
 """
 
+import re
 from pathlib import Path
 
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
-def sql_statements(folder: Path = Path(__file__).parent) -> dict[str, str]:
-    """The SQL of every job that has one, by job name."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*/*.sql"))}
+
+def plain_sql(name: str) -> str:
+    """The query in ``<name>.sql``, preceded by those that it reads."""
+    query = SQL_FILES[name].read_text(encoding="utf-8")
+    read = sorted(SQL_FILES.keys() & re.findall(r"\bFROM (\w+)", query))
+    if not read:
+        return query
+    definitions = ",\n".join(f"{other} AS (\n{plain_sql(other)})" for other in read)
+    return f"WITH {definitions}\nSELECT * FROM (\n{query})\n"
