@@ -5,7 +5,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.audit.tries import RUN
+from wardflow.audit.tries import RUN, RUN_COLUMNS
 from wardflow.functions.times import LOCAL_OFFSET, LOCAL_OFFSET_TEXT, iso_text, local_time
 from wardflow.operators.skew import salted_join
 from wardflow.scope import Scope
@@ -14,17 +14,25 @@ from wardflow.sources.scratch import output_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 
-_RUN = "dag_id string, execution_date timestamp_ntz"
 _COUNTS = "source_row bigint, destination_row bigint"
 
 COUNT_LEDGER = TableSpec(
-    "count_ledger", f"{_RUN}, local_run_time string, {_COUNTS}, outcome string", RUN, "execution_date"
+    "count_ledger",
+    f"{RUN_COLUMNS}, local_run_time string, {_COUNTS}, outcome string",
+    key=RUN,
+    period="execution_date",
 )
 EXPORT_LEDGER = TableSpec(
-    "export_ledger", f"try_id bigint, {_RUN}, {_COUNTS}", ("try_id", "execution_date"), "execution_date"
+    "export_ledger",
+    f"try_id bigint, {RUN_COLUMNS}, {_COUNTS}",
+    key=("try_id", "execution_date"),
+    period="execution_date",
 )
 DELIVERY_OUTCOMES = TableSpec(
-    "delivery_outcomes", f"{_RUN}, recorded boolean, {_COUNTS}, matched boolean", RUN, "execution_date"
+    "delivery_outcomes",
+    f"{RUN_COLUMNS}, recorded boolean, {_COUNTS}, matched boolean",
+    key=RUN,
+    period="execution_date",
 )
 
 
@@ -47,34 +55,53 @@ def ledger_entries(task_runs: DataFrame) -> DataFrame:
     )
 
 
-def delivered_counts(staged_lines: DataFrame) -> DataFrame:
-    """The lines of each run's staging file, as ``destination_row``. Only billing files have a header."""
+def delivered_counts(staged_lines: DataFrame, *more: Column) -> DataFrame:
+    """The lines of each run's file as ``destination_row``, and ``more``. Only billing files have a header."""
     lines = F.expr("count_if(layout != 'billing' OR line_no != 1) AS destination_row")
-    return staged_lines.groupBy(*RUN).agg(lines)
+    return staged_lines.groupBy(*RUN).agg(lines, *more)
+
+
+def _recorded_and_delivered(task_runs: DataFrame, staged_lines: DataFrame, *more: Column) -> DataFrame:
+    recorded = task_runs.where("source_row IS NOT NULL").groupBy(*RUN).agg(_last_reported("source_row"))
+    delivered = delivered_counts(staged_lines.where("layout IN ('billing', 'history')"), *more)
+    return recorded.join(delivered, list(RUN), "full")
 
 
 def delivery_outcomes(task_runs: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Each run's recorded count beside the lines of its file; a missing side counts as 0."""
-    recorded = task_runs.where("source_row IS NOT NULL").groupBy(*RUN).agg(_last_reported("source_row"))
-    delivered = delivered_counts(staged_lines.where("layout IN ('billing', 'history')"))
     return (
-        recorded.join(delivered, list(RUN), "full")
+        _recorded_and_delivered(task_runs, staged_lines)
         .selectExpr(*RUN, "source_row IS NOT NULL AS recorded", "source_row", "destination_row")
         .fillna(0, ["source_row", "destination_row"])
         .withColumn("matched", F.expr("source_row = destination_row"))
     )
 
 
+def file_faults(task_runs: DataFrame, staged_lines: DataFrame) -> DataFrame:
+    """The runs whose file is not what they recorded, with the first ``fault`` that explains it.
+
+    A billing file is ``headerless`` if its first line starts like a date; the loader would skip that line.
+    """
+    headerless = F.expr("""any(layout = 'billing' AND line_no = 1 AND line_text RLIKE '^"?[0-9]') AS headerless""")
+    fault = (
+        F.when(F.expr("destination_row IS NULL AND source_row != 0"), "missing")
+        .when(F.col("headerless"), "headerless")
+        .when(F.expr("source_row IS NULL"), "unrecorded")
+        .when(F.expr("destination_row < source_row"), "short")
+        .when(F.expr("source_row > 0 AND destination_row - source_row = source_row"), "doubled")
+        .when(F.expr("destination_row > source_row"), "long")
+    )
+    judged = _recorded_and_delivered(task_runs, staged_lines, headerless).withColumn("fault", fault)
+    return judged.where("fault IS NOT NULL").select(*RUN, "fault", "source_row", "destination_row")
+
+
 def fill_destination_counts(ledger: Table, staged_lines: DataFrame, day: date) -> None:
     """Set ``destination_row`` on the ledger rows of one local day to the lines that were delivered."""
     start = datetime.combine(day, time.min) - LOCAL_OFFSET
     that_day = Scope(start, start + timedelta(days=1))
     delivered = delivered_counts(that_day.select(staged_lines, "execution_date"))
-
-    def with_counts(rows: DataFrame) -> DataFrame:
-        return salted_join(rows.drop("destination_row"), delivered, RUN, "left").fillna(0, ["destination_row"])
-
-    ledger.update(with_counts, that_day)
+    updated = salted_join(ledger.read(that_day).drop("destination_row"), delivered, RUN, "left")
+    ledger.replace(updated.fillna(0, ["destination_row"]), that_day)
 
 
 def count_ledger(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -92,11 +119,16 @@ def reconcile_ledger(spark: SparkSession, source: Source, output: str | None = N
     return outcomes.read()
 
 
+def staged_file_faults(spark: SparkSession, source: Source) -> DataFrame:
+    """Name what is wrong with each faulty staging file, so that the sender knows what to deliver again."""
+    return file_faults(read_source(spark, source, "task_runs"), read_source(spark, source, "staged_lines"))
+
+
 def update_ledger_day(
     spark: SparkSession, source: Source, output: str | None = None, day: date = date(2024, 2, 1)
 ) -> DataFrame:
     """Store a ledger of all export tries, then fill in the destination counts of one local day."""
     ledger = Table(spark, output_folder(spark, output), EXPORT_LEDGER)
-    ledger.append_new(read_source(spark, source, "task_runs").where("task_id = 'export'"))
+    ledger.append(ledger.lacking(read_source(spark, source, "task_runs").where("task_id = 'export'")))
     fill_destination_counts(ledger, read_source(spark, source, "staged_lines"), day)
     return ledger.read()

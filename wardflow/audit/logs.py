@@ -3,28 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.audit.tries import MISMATCH_MESSAGE, NEEDS_ATTENTION, SUCCEEDED
+from wardflow.audit.tries import MISMATCH_MESSAGE, NEEDS_ATTENTION, RUN_COLUMNS, SUCCEEDED
 from wardflow.functions.times import UTC_OFFSET_TEXT, duration_text, iso_text
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import output_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 
-_TRY = "try_id bigint, task_id string, dag_id string, execution_date timestamp_ntz"
-_ENTRY_KEY = ("try_id", "execution_date")
-
-SUCCESS_LOG = TableSpec(
-    "success_log", f"{_TRY}, success_message string, hospital_name string", _ENTRY_KEY, "execution_date"
-)
-FAILURE_LOG = TableSpec(
-    "failure_log",
-    f"{_TRY}, error_message string, retry_count int, hospital_name string",
-    _ENTRY_KEY,
-    "execution_date",
-)
-ALERT_OUTBOX = TableSpec(
-    "alert_outbox", f"{_TRY}, subject string, body string, hospital_name string", _ENTRY_KEY, "execution_date"
-)
+
+def _log_table(name: str, message: str) -> TableSpec:
+    columns = f"try_id bigint, task_id string, {RUN_COLUMNS}, {message}, hospital_name string"
+    return TableSpec(name, columns, key=("try_id", "execution_date"), period="execution_date")
+
+
+SUCCESS_LOG = _log_table("success_log", "success_message string")
+FAILURE_LOG = _log_table("failure_log", "error_message string, retry_count int")
+ALERT_OUTBOX = _log_table("alert_outbox", "subject string, body string")
 
 # The wording that operators' searches and mail filters rely on.
 _SUCCESS_MESSAGE = "Task %s in DAG %s succeeded on %s."
@@ -76,7 +70,7 @@ def alerts(task_runs: DataFrame) -> DataFrame:
 def _append_once(entries: DataFrame, spec: TableSpec, output: str | None) -> DataFrame:
     spark = entries.sparkSession
     table = Table(spark, output_folder(spark, output), spec)
-    table.append_new(entries)
+    table.append(table.lacking(entries))
     return table.read()
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.json_documents import with_document
-from wardflow.metrics.exchange import ACKNOWLEDGED, LINK_CALL, RESERVED_TOKEN_TEXT, SHARE_CALL
-from wardflow.metrics.shared import day_of
+from wardflow.functions.times import day_of
+from wardflow.metrics import exchange
+from wardflow.metrics.clinical import stay_event_counts
 from wardflow.operators.records import stack, valid_rows
 from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source, verify_schema
@@ -27,7 +28,7 @@ MALFORMED_BODIES = TableSpec(
 )
 
 # The time at which each fact table's row describes something as having happened.
-_EVENT_TIMES = {
+EVENT_TIMES = {
     "visits": "entered_at",
     "prescriptions": "entered_at",
     "stays": "coalesce(discharged_at, admitted_at)",
@@ -83,38 +84,50 @@ def lookup_faults(facts: DataFrame, code_list: DataFrame, code: str) -> DataFram
     )
 
 
+def unpaired_days(counts: DataFrame, metric: str, **sides: str) -> DataFrame:
+    """The facility-days that a paired ``metric`` leaves out. ``sides`` names its two count columns."""
+    lone = counts.where("NOT has_both").select(
+        F.lit(metric).alias("metric"),
+        F.col("facility_id").cast("string").alias("facility_code"),
+        "day",
+        *(F.col(column).alias(side) for side, column in sides.items()),
+    )
+    lost = lone.unpivot(["metric", "facility_code", "day"], list(sides), "present_side", "unreported_count")
+    return lost.where("unreported_count > 0")
+
+
 def body_verdicts(exchange_log: DataFrame) -> DataFrame:
     """Link and share calls with the ``body`` that their metric depends on and a ``verdict`` on it.
 
     A reserved token is ``excluded`` where the metric's raw-text filter sees it and has ``evaded`` it where
     only parsing reveals it.
     """
-    is_link, body, token = F.col("api_key") == LINK_CALL, F.col("body"), F.col("document.tokenNumber")
-    calls = exchange_log.where(F.col("api_key").isin(LINK_CALL, SHARE_CALL)).withColumn(
+    is_link, body, token = F.col("api_key") == exchange.LINK_CALL, F.col("body"), F.col("document.tokenNumber")
+    calls = exchange_log.where(F.col("api_key").isin(exchange.LINK_CALL, exchange.SHARE_CALL)).withColumn(
         "body", F.when(is_link, F.col("response_body")).otherwise(F.col("request_body"))
     )
     verdict = (
         F.when(body.isNull(), "missing")
         .when(~F.col("well_formed"), "malformed")
-        .when(is_link & (F.col("document.acknowledgement.status") == ACKNOWLEDGED), "success")
+        .when(is_link & (F.col("document.acknowledgement.status") == exchange.ACKNOWLEDGED), "success")
         .when(is_link, "other")
-        .when(body.contains(RESERVED_TOKEN_TEXT), "excluded")
+        .when(body.contains(exchange.RESERVED_TOKEN_TEXT), "excluded")
         .when(token.startswith("00"), "evaded")
         .when(token.isNull(), "no_token")
         .otherwise("issued")
     )
-    parsed = with_document(calls, body, "struct<acknowledgement: struct<status: string>, tokenNumber: string>")
+    parsed = with_document(calls, body, f"{exchange.ACKNOWLEDGEMENT}, tokenNumber string")
     return parsed.select("log_id", "facility_id", "entered_at", "api_key", "body", verdict.alias("verdict"))
 
 
 def source_quality_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Validate the fact tables before loading: their schemas, and their faulty rows per facility."""
     if isinstance(source, str):
-        concurrently(spark, *(partial(verify_schema, spark, source, name) for name in (*_EVENT_TIMES, "facilities")))
+        concurrently(spark, *(partial(verify_schema, spark, source, name) for name in (*EVENT_TIMES, "facilities")))
     faults = stack(
         *(
             row_faults(read_source(spark, source, name), time).withColumn("source_table", F.lit(name))
-            for name, time in _EVENT_TIMES.items()
+            for name, time in EVENT_TIMES.items()
         )
     )
     facilities = valid_rows(read_source(spark, source, "facilities"))
@@ -135,6 +148,16 @@ def lookup_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def one_sided_days(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the admissions, discharges, records and tokens that go unreported for lack of a counterpart."""
+    stays = stay_event_counts(read_source(spark, source, "stays"))
+    calls = exchange.call_counts(read_source(spark, source, "exchange_log"))
+    return stack(
+        unpaired_days(stays, "daily_admissions_discharges", admissions="admission_count", discharges="discharge_count"),
+        unpaired_days(calls, "daily_records_tokens", records="record_count", tokens="token_count"),
+    )
+
+
 def exchange_body_audit(
     spark: SparkSession, source: Source, output: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.audit.tries import MISMATCH_MESSAGE, SUCCEEDED
-from wardflow.functions.times import local_day
-from wardflow.metrics.shared import day_of
-from wardflow.operators.records import arrived_same_day, stack, valid_rows, version, without_cancelled
+from wardflow.functions.times import day_of, local_day
+from wardflow.operators.records import arrived_same_day, stack, valid_rows, version, with_cancelled
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
-from wardflow.sources.scratch import output_folder
+from wardflow.sources.scratch import checkpointed, output_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 
@@ -25,6 +24,13 @@ TOTAL_ALERTS = TableSpec(
 _RECEIPT_VALUES = ("patient_id", "facility_id", "paid_at", "amount", "mode_id", "payment_status")
 
 
+class CountMismatch(RuntimeError):
+    """A destination does not hold the rows that were meant for it."""
+
+    def __init__(self, name: str, source_row: int, destination_row: int):
+        super().__init__(f"{name} does not match its source: {source_row} rows sent, {destination_row} stored")
+
+
 def compare_counts(source_rows: DataFrame, destination_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of both sides per value of ``keys``, 0 for an absent side, and whether they match."""
     sides = stack(
@@ -54,10 +60,16 @@ def midnight_recount(facts: dict[str, DataFrame]) -> DataFrame:
             )
             for name, table in facts.items()
         )
-    ).withColumn("day", day_of("at"))
-    standing = valid_rows(without_cancelled(rows, "source_table", "number"), "facility_id", "day")
-    seen = valid_rows(rows, "facility_id").where(arrived_same_day("at"))
-    return compare_counts(standing, seen, ["source_table", "facility_id", "day"])
+    )
+    counts = (
+        with_cancelled(valid_rows(rows, "facility_id", "at"), rows, "source_table", "number")
+        .groupBy("source_table", "facility_id", day_of("at"))
+        .agg(
+            F.expr("count_if(NOT cancelled) AS source_row"),
+            F.count_if(arrived_same_day("at")).alias("destination_row"),
+        )
+    )
+    return counts.where("source_row + destination_row > 0").selectExpr("*", "source_row = destination_row AS matched")
 
 
 def receipt_differences(payments: DataFrame) -> DataFrame:
@@ -120,7 +132,8 @@ def reconcile_receipts(spark: SparkSession, source: Source) -> DataFrame:
 
 def compare_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compare each day's logged successes with the total of valid visits, and alert where they differ."""
-    totals = total_comparison(read_source(spark, source, "task_runs"), read_source(spark, source, "visits"))
+    task_runs, visits = read_source(spark, source, "task_runs"), read_source(spark, source, "visits")
+    totals = checkpointed(total_comparison(task_runs, visits))
     message = {
         "subject": F.format_string("Alert: Totals differ on %s", F.col("day").cast("string")),
         "body": F.format_string("%d task successes against %d valid visits.", "left_total", "right_total"),

@@ -6,16 +6,19 @@ from it by the same rules as from any other tries, and the reliability reports r
 """
 
 import json
+import logging
 import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.audit import logs
 from wardflow.audit.ledger import COUNT_LEDGER, ledger_entries
+from wardflow.audit.tries import MISMATCHED
 from wardflow.session import concurrently
 from wardflow.sources.catalog import SOURCE_TABLES
 from wardflow.sources.files import publish_text, unique_path
@@ -23,6 +26,8 @@ from wardflow.sources.scratch import output_folder
 from wardflow.sources.spec import TableSpec, utc_now
 from wardflow.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -30,6 +35,9 @@ class RetryPolicy:
     delay: timedelta = timedelta(minutes=1)
 
 
+RETRY_ONCE = RetryPolicy()
+
+
 @dataclass
 class TaskTry:
     """One try of one task. The task fills in the counts that it saw."""
@@ -45,10 +53,6 @@ class TaskTry:
     started_at: datetime = field(default_factory=utc_now)
 
 
-def describe(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"
-
-
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:
     """The tries recorded under ``<output>/journal`` or one run's folder in it, as ``task_runs`` rows."""
     return spark.read.schema(SOURCE_TABLES["task_runs"].columns).json(folder, recursiveFileLookup=True)
@@ -66,7 +70,7 @@ class Run:
         spark: SparkSession,
         output: str | None = None,
         execution_date: datetime | None = None,
-        retry: RetryPolicy = RetryPolicy(),
+        retry: RetryPolicy = RETRY_ONCE,
         outcomes_only: bool = False,
     ):
         self.spark = spark
@@ -75,13 +79,14 @@ class Run:
         self.retry = retry
         self.outcomes_only = outcomes_only
         self._journal = unique_path(f"{self.output}/journal", "run")
-        self._tries: list[TaskTry] = []
+        self._has_tries = False
+        self._has_faults = False
 
     def __enter__(self) -> "Run":
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self._tries:
+        if self._has_tries:
             self._publish()
 
     def table(self, spec: TableSpec) -> Table:
@@ -93,35 +98,50 @@ class Run:
         try:
             yield attempt
         except Exception as error:
-            attempt.error_text = describe(error)
+            attempt.error_text = f"{type(error).__name__}: {error}"
             raise
         finally:
-            self.record(attempt)
-
-    def record(self, *tries: TaskTry) -> None:
-        shared = {
-            "execution_date": self.execution_date,
-            "ended_at": utc_now(),
-            "retries": self.retry.retries,
-            "retry_delay_s": int(self.retry.delay.total_seconds()),
-        }
-        lines = (json.dumps(asdict(attempt) | shared, default=datetime.isoformat) for attempt in tries)
-        publish_text(self.spark, f"{unique_path(self._journal, 'tries')}.json", "\n".join(lines))
-        self._tries.extend(tries)
+            publish_text(self.spark, f"{unique_path(self._journal, 'try')}.json", json.dumps(self._entry(attempt)))
+            self._has_tries = True
+            mismatched = attempt.task_id == "compare" and attempt.source_row != attempt.destination_row
+            if mismatched or attempt.error_text:
+                self._has_faults = True
+                logger.warning("Try %d of %s in %s failed", attempt.try_number, attempt.task_id, attempt.dag_id)
+
+    def record_parts(self, comparison: TaskTry, parts: DataFrame) -> bool:
+        """Record a comparison that was made part by part, give it their sums and tell whether all match.
+
+        ``parts`` has a ``dag_id``, a ``hospital_name`` and the two counts for each part.
+        """
+        shared = {name: F.lit(value) for name, value in self._entry(comparison).items() if name not in parts.columns}
+        tries = parts.withColumns(shared).withColumn("try_id", F.xxhash64("try_id", "dag_id", "hospital_name"))
+        totals = Observation()
+        tries.observe(
+            totals,
+            F.expr("coalesce(sum(source_row), 0) AS source_row"),
+            F.expr("coalesce(sum(destination_row), 0) AS destination_row"),
+            F.expr(f"count_if({MISMATCHED}) AS mismatches"),
+        ).write.json(unique_path(self._journal, "parts"))
+        sums = totals.get
+        comparison.source_row, comparison.destination_row = sums["source_row"], sums["destination_row"]
+        if sums["mismatches"]:
+            self._has_faults = True
+        return not sums["mismatches"]
+
+    def _entry(self, attempt: TaskTry) -> dict:
+        times = {"execution_date": self.execution_date, "started_at": attempt.started_at, "ended_at": utc_now()}
+        policy = {"retries": self.retry.retries, "retry_delay_s": int(self.retry.delay.total_seconds())}
+        return asdict(attempt) | policy | {name: time.isoformat() for name, time in times.items()}
 
     def _publish(self) -> None:
+        # A run has a few tries per job and hospital, which should add one file to each table.
         tries = read_journal(self.spark, self._journal).coalesce(1)
         reported = tries.where("task_id = 'compare'") if self.outcomes_only else tries
         writes = [
             lambda: self.table(COUNT_LEDGER).upsert(ledger_entries(tries)),
             lambda: self.table(logs.SUCCESS_LOG).append(logs.success_entries(reported)),
         ]
-        if any(_may_need_attention(attempt) for attempt in self._tries):
+        if self._has_faults:
             writes.append(lambda: self.table(logs.FAILURE_LOG).append(logs.failure_entries(tries)))
             writes.append(lambda: self.table(logs.ALERT_OUTBOX).append(logs.alerts(tries)))
         concurrently(self.spark, *writes)
-
-
-def _may_need_attention(attempt: TaskTry) -> bool:
-    mismatched = attempt.task_id == "compare" and attempt.source_row != attempt.destination_row
-    return mismatched or attempt.error_text is not None

@@ -5,6 +5,7 @@ An error text marks a failed try even when it is empty.
 """
 
 RUN = ("dag_id", "execution_date")
+RUN_COLUMNS = "dag_id string, execution_date timestamp_ntz"
 
 MISMATCH_MESSAGE = "Row count mismatch detected."
 

@@ -5,6 +5,8 @@ Spark's CSV reader and its casts repair bad input: they accept stray quotes, tri
 Each gives null for input that does not conform.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def _matches(text: Column, pattern: str) -> Column:
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line, still quoted. Each must be free of quotes or wholly quoted."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))
-    return F.when(_matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), fields)
+    well_quoted = _matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
 
 
 def csv_value(fields: Column, position: int) -> Column:
@@ -35,7 +38,7 @@ def csv_value(fields: Column, position: int) -> Column:
 
 def text_fields(line: Column, delimiter: str = ",") -> Column:
     """The fields of a line in the bulk text format, where every delimiter ends a field."""
-    return F.split(line, rf"\Q{delimiter}\E")
+    return F.split(line, re.escape(delimiter))
 
 
 def text_value(fields: Column, position: int) -> Column:

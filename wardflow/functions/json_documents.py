@@ -1,14 +1,18 @@
 """Strict JSON parsing on top of ``from_json``.
 
 On its own, ``from_json`` accepts single quotes, ignores whatever follows the first value and does not
-tell broken text from a sound document with a field of an unexpected type. Here the text is embedded in
-an envelope whose last member is reached only if the text is exactly one JSON value.
+tell broken text from a sound document with a field of an unexpected type. Here the text is put into an
+array in front of a seal. The seal comes out as the second element only if the text is one JSON value.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from wardflow.functions.barrier import settled
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,52 +20,52 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# Random, so that no text can close the array early and bring a seal of its own.
+_SEAL = f"seal_{secrets.token_hex(4)}"
+
 
-def with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
+def with_document(rows: DataFrame, text: Column, members: str) -> DataFrame:
     """Add ``well_formed``, whether ``text`` is one JSON value, and ``document``, its parsed content.
 
-    ``shape`` is a struct type whose leaves are strings. Keys match exactly and the last of repeated keys
-    wins. A leaf that is no string becomes its compact JSON text. A part that is missing, or is not the
-    object or array that ``shape`` expects, is null, as is the whole document for malformed text.
+    ``members`` is the DDL of the expected object, whose leaves are strings. Keys match exactly and the last
+    of repeated keys wins. A leaf that is no string becomes its compact JSON text. A part that is missing,
+    or is not the object or array expected, is null, as is the whole document for malformed text.
 
     A document of the expected shape is parsed once. Only the others take the slower untyped path.
     """
-    parsed = rows.withColumn("_typed", _parse_in_envelope(text, shape))
-    typed, untyped = F.col("_typed"), _parse_in_envelope(text, "string")
-    top_object = F.when(text.rlike(r"\A\s*\{"), untyped["content"][0])
-    outcome = (
-        F.when(_is_intact(typed), _outcome(True, typed["content"][0]))
-        .when(_is_intact(untyped), _outcome(True, _parse_by_level(top_object, DataType.fromDDL(shape))))
-        .otherwise(_outcome(False, F.lit(None).cast(shape)))
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    intact = "{0}.fault IS NULL AND array_size({0}.items) = 2"
+    fits = F.expr(f"{intact.format('_typed')} AND get(_typed.items, 1).{_SEAL} IS NOT NULL")
+    parses = F.expr(f"{intact.format('_untyped')} AND contains(get(_untyped.items, 1), '{_SEAL}')")
+    by_level = _parse_by_level(F.expr("_untyped.items[0]"), StructType.fromDDL(members))
+    document = F.when(fits, F.expr("_typed.items[0]").dropFields(_SEAL)).when(
+        parses & text.rlike(r"\A\s*\{"), by_level
     )
-    # Filters cannot move below a generator, so Catalyst does not copy the parse into each of them.
-    return parsed.select(*rows.columns, F.inline(F.array(outcome)))
-
-
-def _outcome(well_formed: bool, document: Column) -> Column:
-    return F.struct(F.lit(well_formed).alias("well_formed"), document.alias("document"))
-
-
-def _parse_in_envelope(text: Column, shape: str) -> Column:
-    envelope = F.concat(F.lit('{"content":['), text, F.lit(',null],"closed":true}'))
-    return F.from_json(envelope, f"content array<{shape}>, closed boolean, fault string", _STRICT)
+    parsed = (
+        rows.withColumn("_typed", _parse_items(envelope, f"struct<{members}, {_SEAL} string>"))
+        .withColumn("_untyped", F.when(~fits.eqNullSafe(True), _parse_items(envelope, "string")))
+        .select(*rows.columns, (fits | parses).eqNullSafe(True).alias("well_formed"), document.alias("document"))
+    )
+    return settled(parsed, "well_formed", "document")
 
 
-def _is_intact(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["fault"].isNull() & (F.size(envelope["content"]) == 2)
+def _parse_items(envelope: Column, item_type: str) -> Column:
+    return F.from_json(envelope, f"items array<{item_type}>, fault string", _STRICT)
 
 
-def _parse_by_level(compact: Column, shape: DataType) -> Column:
-    """Take compact, well-formed JSON apart one level at a time, so that no type can clash."""
+def _parse_by_level(compact: Column, shape: ArrayType | StructType) -> Column:
+    """Take a compact, well-formed object or array apart one level at a time, so that no type can clash."""
     if isinstance(shape, ArrayType):
         elements = F.from_json(compact, "array<string>", _STRICT)
         return F.transform(elements, lambda element: _parse_part(compact, "", element, shape.elementType))
-    members = F.from_json(compact, ", ".join(f"`{name}` string" for name in shape.names), _STRICT)
-    parts = [
-        _parse_part(compact, f'"{field.name}":', members[field.name], field.dataType).alias(field.name)
-        for field in shape
-    ]
-    return F.when(compact.isNotNull(), F.struct(*parts))
+
+    def parse_members(texts: Column) -> Column:
+        parts = (_parse_part(compact, f'"{field.name}":', texts[field.name], field.dataType) for field in shape)
+        return F.struct(*(part.alias(name) for part, name in zip(parts, shape.names)))
+
+    member_texts = F.from_json(compact, ", ".join(f"`{name}` string" for name in shape.names), _STRICT)
+    # As the only element of an array, the object is parsed once for all of its members.
+    return F.transform(F.array(member_texts), parse_members)[0]
 
 
 def _parse_part(parent: Column, label: str, part: Column, shape: DataType) -> Column:
@@ -69,5 +73,5 @@ def _parse_part(parent: Column, label: str, part: Column, shape: DataType) -> Co
         return part
     # A string that merely holds JSON stands quoted and escaped in its parent, so it is not found there.
     opening = "[" if isinstance(shape, ArrayType) else "{"
-    is_container = part.startswith(opening) & F.contains(parent, F.concat(F.lit(label), part))
-    return _parse_by_level(F.when(is_container, part), shape)
+    is_container = F.startswith(part, F.lit(opening)) & F.contains(parent, F.concat(F.lit(label), part))
+    return F.when(is_container, _parse_by_level(part, shape))

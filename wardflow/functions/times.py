@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass a zoneless ti
 session's time zone, which moves times that fall into a daylight-saving gap. Nothing here does.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
+def day_of(time: Column | str) -> Column:
+    """The time's date, under the name ``day``."""
+    return F.to_date(time).alias("day")
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the time's month."""
     return F.trunc(F.to_date(time), "month")
@@ -67,6 +72,19 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(18,6)")
 
 
+def microseconds_since(origin: datetime, time: Column | str) -> Column:
+    return (seconds_between(moment(origin), time) * 1_000_000).cast("bigint")
+
+
+def as_utc_instant(time: Column | str) -> Column:
+    """The instant at which UTC shows this time. Watermarks need instants, and windows align to UTC."""
+    return F.timestamp_micros(microseconds_since(datetime(1970, 1, 1), time))
+
+
+def utc_day(instant: Column | str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def local_time(utc_time: Column | str) -> Column:
     return _column(utc_time) + interval(LOCAL_OFFSET)
 

@@ -4,12 +4,11 @@ A table's position is the latest arrival time that it has applied. The feed must
 new row with an arrival time that is not later than one it has shown before.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import month_start
 from wardflow.sources.files import working_folder
 from wardflow.sources.scratch import shared_folder
 from wardflow.sources.table import Table
@@ -22,17 +21,14 @@ def unseen(table: Table, feed: DataFrame, arrival: str) -> DataFrame:
     return feed.where(F.col(arrival) > F.lit(table.position).cast("timestamp_ntz"))
 
 
-def merge_by_month(
-    table: Table, feed: DataFrame, arrival: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Merge the unseen rows into the table, oldest month of arrival first, each month in one step.
+def in_batches(changes: DataFrame, batch: str, arrival: str) -> Iterator[tuple[DataFrame, str]]:
+    """The rows of each value of the column ``batch``, in order, with the position that they lead to.
 
-    The feed is scanned once, to split it by month. After a stop, the next call goes on where this one left.
+    The changes are computed once and split into files, however many batches there are.
     """
-    spark = table.spark
-    pending = unseen(table, feed, arrival).withColumn("batch", month_start(arrival))
+    spark = changes.sparkSession
     with working_folder(spark, shared_folder(spark), "batches") as folder:
-        pending.write.partitionBy("batch").parquet(f"{folder}/rows")
-        batches = spark.read.schema(pending.schema).parquet(f"{folder}/rows")
-        for month, last_arrival in sorted(batches.groupBy("batch").agg(F.max(arrival).cast("string")).collect()):
-            table.merge(batches.where(f"batch = DATE '{month}'").drop("batch"), combine, last_arrival)
+        changes.write.partitionBy(batch).parquet(folder)
+        batches = spark.read.schema(changes.schema).parquet(folder)
+        for value, position in sorted(batches.groupBy(batch).agg(F.max(arrival).cast("string")).collect()):
+            yield batches.where(F.col(batch) == value).drop(batch), position

@@ -5,31 +5,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import moment
-from wardflow.incremental.batches import merge_by_month, unseen
+from wardflow.functions.times import day_of, moment, month_start
+from wardflow.incremental.batches import in_batches, unseen
 from wardflow.metrics.billing import paid_receipts
-from wardflow.metrics.shared import day_of
-from wardflow.operators.records import latest_versions, stack, valid_rows
+from wardflow.operators.records import latest_versions, stack
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
 from wardflow.sources.scratch import checkpointed, output_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 
-CURRENT_RECEIPTS = TableSpec("current_receipts", SOURCE_TABLES["payments"].columns, ("receipt_no",), "arrived_at")
+CURRENT_RECEIPTS = TableSpec(
+    "current_receipts", SOURCE_TABLES["payments"].columns, key=("receipt_no",), period="arrived_at"
+)
 RUNNING_TOTALS = TableSpec(
     "running_billing_totals",
     "facility_id bigint, day date, mode_id bigint, receipt_count bigint, total_bill decimal(28,2), "
     "previous_total decimal(28,2), change string, last_arrival timestamp_ntz",
-    ("facility_id", "day", "mode_id"),
-    "day",
+    key=("facility_id", "day", "mode_id"),
+    period="day",
 )
 
 
-def apply_corrections(receipts: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Let the newest version of each receipt stand, or none if that version is not valid."""
-    return valid_rows(latest_versions(receipts.unionByName(arrivals), "receipt_no"))
-
-
 def add_totals(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """Add new totals to stored ones. A total that changes remembers how, and what it was before."""
     sides = stack(stored.withColumn("is_new", F.lit(False)), additions.withColumn("is_new", F.lit(True)))
@@ -75,5 +71,8 @@ def restate_late_billing(
 def merge_receipt_corrections(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep a table of current receipts by upserting corrected versions and deleting cancelled ones."""
     receipts = Table(spark, output_folder(spark, output), CURRENT_RECEIPTS)
-    merge_by_month(receipts, read_source(spark, source, "payments"), "arrived_at", apply_corrections)
+    arrivals = unseen(receipts, read_source(spark, source, "payments"), "arrived_at")
+    changes = latest_versions(arrivals.withColumn("month", month_start("arrived_at")), "receipt_no", "month")
+    for batch, position in in_batches(changes, "month", "arrived_at"):
+        receipts.upsert(batch, position, deleted="NOT is_valid <=> 1")
     return receipts.read().drop("is_valid")

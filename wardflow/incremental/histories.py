@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.times import day_of
 from wardflow.ingest.staged_files import parse_history
-from wardflow.metrics.shared import day_of
 from wardflow.operators.ordered import OrderedGroups, nearest, total
 from wardflow.operators.records import complete_rows
 from wardflow.operators.skew import Skew

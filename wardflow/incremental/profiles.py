@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.incremental.batches import merge_by_month
+from wardflow.functions.times import month_start
+from wardflow.incremental.batches import in_batches, unseen
 from wardflow.ingest.profiles import first_profiles
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import output_folder
@@ -12,12 +13,12 @@ from wardflow.sources.table import Table
 
 _DETAILS = ("firstname", "lastname", "country", "email")
 
+# People recur at any time, so every batch would touch every period: the table is not divided by one.
 CURRENT_PROFILES = TableSpec(
     "current_profiles",
     "username string, firstname string, lastname string, country string, email string, "
     "first_seen timestamp_ntz, last_seen timestamp_ntz, responses bigint, last_response_id bigint",
-    ("username",),
-    "last_seen",
+    key=("username",),
 )
 
 
@@ -34,22 +35,21 @@ def sightings(responses: DataFrame) -> DataFrame:
     )
 
 
-def fold_sightings(profiles: DataFrame, new_sightings: DataFrame) -> DataFrame:
-    """Per user name: the details seen last, with the span and number of all sightings."""
-    folded = (
-        profiles.unionByName(new_sightings)
-        .groupBy("username")
-        .agg(
-            F.max(F.struct("last_seen", "last_response_id", *_DETAILS)).alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-            F.sum("responses").alias("responses"),
-        )
+def fold_sightings(profiles: DataFrame, *within: str) -> DataFrame:
+    """Per user name and value of ``within``: the details seen last, and the span and number of sightings."""
+    folded = profiles.groupBy("username", *within).agg(
+        F.max(F.struct("last_seen", "last_response_id", *_DETAILS)).alias("latest"),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("responses").alias("responses"),
     )
-    return folded.select("username", "latest.*", "first_seen", "responses")
+    return folded.select("username", *within, "latest.*", "first_seen", "responses")
 
 
 def upsert_profiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep one current profile per user name by upserting the polled responses, month after month."""
     profiles = Table(spark, output_folder(spark, output), CURRENT_PROFILES)
-    merge_by_month(profiles, sightings(read_source(spark, source, "profile_payloads")), "last_seen", fold_sightings)
+    responses = unseen(profiles, read_source(spark, source, "profile_payloads"), "fetched_at")
+    changes = fold_sightings(sightings(responses).withColumn("month", month_start("last_seen")), "month")
+    for batch, position in in_batches(changes, "month", "last_seen"):
+        profiles.merge(batch, lambda stored, new: fold_sightings(stored.unionByName(new)), position)
     return profiles.read().drop("last_response_id")

@@ -10,11 +10,11 @@ from wardflow.functions.json_documents import with_document
 from wardflow.functions.times import moment
 from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source
-from wardflow.sources.files import unique_path, working_folder
-from wardflow.sources.http import OK, Sender, fetch
+from wardflow.sources.files import unique_path
+from wardflow.sources.http import OK, Sender, fetch, http_get
 from wardflow.sources.scratch import cached, output_folder
 from wardflow.sources.spec import LOAD_TIME, TableSpec, utc_now
-from wardflow.sources.staging import read_staged, write_staged
+from wardflow.sources.staging import read_staged, staging_folder, write_staged
 from wardflow.sources.table import Table
 
 # Each column of the users table with its place in an element of a response's results.
@@ -26,25 +26,24 @@ PROFILE_FIELDS = {
     "password": "login.password",
     "email": "email",
 }
-_PAYLOAD_SHAPE = """struct<results: array<struct<
+_PAYLOAD_MEMBERS = """results array<struct<
     name: struct<first: string, last: string>,
     location: struct<country: string>,
     login: struct<username: string, password: string>,
-    email: string>>>"""
+    email: string>>"""
 
 PROFILE_COLUMNS = ", ".join(f"{name} string NOT NULL" for name in PROFILE_FIELDS)
 
-USERS = TableSpec("users", f"response_id bigint, {PROFILE_COLUMNS}, {LOAD_TIME} timestamp_ntz", ("response_id",))
+USERS = TableSpec("users", f"response_id bigint, {PROFILE_COLUMNS}, {LOAD_TIME} timestamp_ntz", key=("response_id",))
 REJECTED_RESPONSES = TableSpec(
     "rejected_responses",
     "response_id bigint, fetched_at timestamp_ntz, http_status int, reject_reason string",
-    ("response_id", "fetched_at"),
-    "fetched_at",
+    key=("response_id",),
 )
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return with_document(responses, F.when(F.col("http_status") == OK, F.col("payload")), _PAYLOAD_SHAPE)
+    return with_document(responses, F.when(F.col("http_status") == OK, F.col("payload")), _PAYLOAD_MEMBERS)
 
 
 def _fields_of(profile: str) -> dict[str, Column]:
@@ -88,17 +87,23 @@ def land_responses(requests: DataFrame, send: Sender, landing: str | None = None
     return spark.read.schema(responses.schema).parquet(folder).drop("response_id", "fetched_at")
 
 
+def poll_profiles(spark: SparkSession, addresses: str, landing: str) -> DataFrame:
+    """Get every address in a text file or folder, one per line, over HTTP and land the responses."""
+    requests = spark.read.text(addresses).toDF("url").where("url != ''").distinct()
+    return land_responses(requests, http_get(), landing)
+
+
 def flatten_profiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the first profile of each new response into the users table, and set bad responses aside."""
     output = output_folder(spark, output)
     users, rejected = Table(spark, output, USERS), Table(spark, output, REJECTED_RESPONSES)
     responses = rejected.lacking(users.lacking(read_source(spark, source, "profile_payloads")))
-    with cached(first_profiles(responses)) as profiles, working_folder(spark, f"{output}/staging", "users") as staging:
+    with cached(first_profiles(responses)) as profiles, staging_folder(spark, output, USERS.name) as staging:
         accepted = profiles.where("reject_reason IS NULL").select("response_id", *PROFILE_FIELDS)
-        write_staged(accepted, f"{staging}/rows", header=False)
+        write_staged(accepted, staging, header=False)
         concurrently(
             spark,
-            lambda: users.append(read_staged(spark, f"{staging}/rows", accepted.schema, header=False)),
+            lambda: users.append(read_staged(spark, staging, accepted.schema, header=False)),
             lambda: rejected.append(profiles.where("reject_reason IS NOT NULL")),
         )
     return users.read().drop(LOAD_TIME)

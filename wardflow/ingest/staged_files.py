@@ -9,12 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.audit.tries import RUN
+from wardflow.audit.reconcile import CountMismatch
+from wardflow.audit.tries import RUN, RUN_COLUMNS
 from wardflow.functions import delimited
+from wardflow.functions.barrier import settled
 from wardflow.ingest.profiles import PROFILE_COLUMNS, PROFILE_FIELDS
 from wardflow.operators.records import stack
 from wardflow.operators.skew import salted_join
-from wardflow.plans.transfer import CountMismatch
 from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import cached, checkpointed, output_folder
@@ -22,12 +23,10 @@ from wardflow.sources.spec import LOAD_TIME, TableSpec
 from wardflow.sources.staging import counted
 from wardflow.sources.table import Table
 
-_FILE = "dag_id string, execution_date timestamp_ntz"
-_LINE_KEY = ("line_id", "execution_date")
 
-
-def _line_table(name: str, columns: str) -> TableSpec:
-    return TableSpec(name, f"line_id bigint, {_FILE}, {columns}, {LOAD_TIME} timestamp_ntz", _LINE_KEY, "execution_date")
+def _line_table(name: str, values: str) -> TableSpec:
+    columns = f"line_id bigint, {RUN_COLUMNS}, {values}, {LOAD_TIME} timestamp_ntz"
+    return TableSpec(name, columns, key=("line_id", "execution_date"), period="execution_date")
 
 
 BILLING = _line_table("staged_billing", "day date NOT NULL, total_bill decimal(18,2), payment_mode string")
@@ -36,51 +35,52 @@ USERS = _line_table("staged_users", PROFILE_COLUMNS)
 USERS_QUARANTINE = _line_table("staged_users_quarantine", "line_no int, reject_reason string")
 HISTORY = _line_table("staged_history", "day timestamp_ntz NOT NULL, visit_count int NOT NULL")
 REFUSED_FILES = TableSpec(
-    "refused_history_files", f"{_FILE}, line_count bigint, bad_lines bigint, first_bad_line int", RUN, "execution_date"
+    "refused_history_files",
+    f"{RUN_COLUMNS}, line_count bigint, bad_lines bigint, first_bad_line int",
+    key=RUN,
+    period="execution_date",
 )
 
 
+def _with_csv_values(staged_lines: DataFrame, *names: str) -> DataFrame:
+    """Add ``fields``, which is null for a line with broken quoting, and the text of the first few by name."""
+    lines = staged_lines.withColumn("fields", delimited.csv_fields(F.col("line_text")))
+    return lines.withColumns({name: delimited.csv_value(F.col("fields"), index) for index, name in enumerate(names)})
+
+
 def parse_billing(staged_lines: DataFrame) -> DataFrame:
     """Add ``day``, ``total_bill``, ``payment_mode`` and ``reject_reason`` to billing lines.
 
     Fields are taken by position and any after the third are ignored. An empty amount is null.
     """
-    fields = F.col("fields")
-    values = staged_lines.withColumn("fields", delimited.csv_fields(F.col("line_text"))).withColumns(
-        {name: delimited.csv_value(fields, index) for index, name in enumerate(("date", "amount", "payment_mode"))}
-    )
-    typed = values.withColumns(
+    typed = _with_csv_values(staged_lines, "date", "amount", "payment_mode").withColumns(
         {"day": delimited.strict_date(F.col("date")), "total_bill": delimited.strict_amount(F.col("amount"))}
     )
     reason = (
-        F.when(F.col("payment_mode").isNull(), "shape")
-        .when(F.col("day").isNull(), "day")
+        F.when(F.isnull("payment_mode"), "shape")
+        .when(F.isnull("day"), "day")
         .when(F.expr("total_bill IS NULL AND amount != ''"), "total_bill")
     )
-    return typed.withColumn("reject_reason", reason).drop("fields", "date", "amount")
+    judged = typed.withColumn("reject_reason", reason).drop("fields", "date", "amount")
+    return settled(judged, "day", "total_bill", "payment_mode", "reject_reason")
 
 
 def parse_history(staged_lines: DataFrame) -> DataFrame:
     """The history lines with ``day``, ``visit_count`` and whether they are ``good``: exactly those two."""
-    fields = F.col("fields")
-    lines = staged_lines.where("layout = 'history'").withColumn("fields", delimited.csv_fields(F.col("line_text")))
-    typed = lines.withColumns(
-        {
-            "day": delimited.strict_timestamp(delimited.csv_value(fields, 0)),
-            "visit_count": delimited.strict_int(delimited.csv_value(fields, 1)),
-        }
+    typed = _with_csv_values(staged_lines.where("layout = 'history'"), "time", "visits").withColumns(
+        {"day": delimited.strict_timestamp(F.col("time")), "visit_count": delimited.strict_int(F.col("visits"))}
     )
     good = "day IS NOT NULL AND visit_count IS NOT NULL AND array_size(fields) = 2 AS good"
-    return typed.selectExpr("line_id", *RUN, "line_no", "day", "visit_count", good)
+    judged = typed.selectExpr("line_id", *RUN, "line_no", "day", "visit_count", good)
+    return settled(judged, "day", "visit_count", "good")
 
 
 def parse_text(staged_lines: DataFrame, columns: Sequence[str], delimiter: str = ",") -> DataFrame:
     """Add ``columns``, all of them required, and ``reject_reason`` to lines of text without quoting."""
     lines = staged_lines.withColumn("fields", delimited.text_fields(F.col("line_text"), delimiter))
     values = {name: delimited.text_value(F.col("fields"), index) for index, name in enumerate(columns)}
-    reason = F.when(~F.array_size("fields").eqNullSafe(len(columns)), "shape").when(
-        F.array_contains("fields", delimited.NULL_MARK), "null_field"
-    )
+    misshapen = ~F.array_size("fields").eqNullSafe(len(columns))
+    reason = F.when(misshapen, "shape").when(F.array_contains("fields", delimited.NULL_MARK), "null_field")
     return lines.withColumns({**values, "reject_reason": reason}).drop("fields")
 
 
@@ -89,14 +89,17 @@ def load_or_quarantine(
 ) -> DataFrame:
     """Store each new line in one of the two tables, check that none was lost and return both tables."""
     new_lines = quarantine.lacking(destination.lacking(lines))
-    lines_read = new_lines.count()
     with cached(parse(new_lines)) as parsed:
         accepted, loaded = counted(parsed.where("reject_reason IS NULL"))
         rejected, refused = counted(parsed.where("reject_reason IS NOT NULL"))
-        if lines_read:
-            concurrently(lines.sparkSession, lambda: destination.append(accepted), lambda: quarantine.append(rejected))
-            if (stored := loaded.get["rows"] + refused.get["rows"]) != lines_read:
-                raise CountMismatch(destination.spec.name, lines_read, stored)
+        lines_read, *_ = concurrently(
+            lines.sparkSession,
+            new_lines.count,
+            lambda: destination.append(accepted),
+            lambda: quarantine.append(rejected),
+        )
+    if (stored := loaded.get["rows"] + refused.get["rows"]) != lines_read:
+        raise CountMismatch(destination.spec.name, lines_read, stored)
     return stack(destination.read(), quarantine.read())
 
 
@@ -139,7 +142,8 @@ def bulk_load_history(spark: SparkSession, source: Source, output: str | None =
             )
         )
         refused = checks.where("bad_lines > 0")
-        accepted = salted_join(lines.where("good"), refused.select(*RUN), RUN, "left_anti")
-        concurrently(spark, lambda: history.append_new(accepted), lambda: log.upsert(refused))
-    loaded = history.read().groupBy(*RUN).agg(F.count("*").alias("loaded_rows"), F.sum("visit_count").alias("loaded_visits"))
+        accepted = history.lacking(salted_join(lines.where("good"), refused.select(*RUN), RUN, "left_anti"))
+        concurrently(spark, lambda: history.append(accepted), lambda: log.upsert(refused))
+    stored = history.read().groupBy(*RUN)
+    loaded = stored.agg(F.count("*").alias("loaded_rows"), F.sum("visit_count").alias("loaded_visits"))
     return checks.join(loaded, list(RUN), "left").fillna(0, ["loaded_rows", "loaded_visits"])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import money_sum, whole_ratio
-from wardflow.functions.times import days_in_month
-from wardflow.metrics.shared import day_of, with_names, with_row_total
+from wardflow.functions.times import day_of, days_in_month
+from wardflow.metrics.shared import with_names, with_row_total
 from wardflow.operators.records import valid_rows
 from wardflow.scope import EVERYTHING, Scope
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.json_documents import with_document
 from wardflow.functions.numbers import numeric_code
-from wardflow.metrics.shared import day_of, with_row_total
+from wardflow.functions.times import day_of
+from wardflow.metrics.shared import with_row_total
 from wardflow.operators.records import complete_rows
 from wardflow.scope import EVERYTHING, Scope
 
@@ -16,6 +17,9 @@ CALL_DONE = "1"
 ACKNOWLEDGED = "SUCCESS"
 RESERVED_TOKEN_TEXT = '"tokenNumber":"00'
 
+# The one member of a link response that matters.
+ACKNOWLEDGEMENT = "acknowledgement struct<status: string>"
+
 
 def countable_calls(exchange_log: DataFrame) -> DataFrame:
     """The calls that linked a health record (``is_record``) or issued a queue token.
@@ -28,7 +32,7 @@ def countable_calls(exchange_log: DataFrame) -> DataFrame:
     done = complete_rows(exchange_log, "facility_id", "entered_at").where(F.col("status") == CALL_DONE)
     calls = done.where(is_link | is_token).withColumn("is_record", F.col("api_key") == LINK_CALL)
     response = F.when(F.col("is_record"), F.col("response_body"))
-    parsed = with_document(calls, response, "struct<acknowledgement: struct<status: string>>")
+    parsed = with_document(calls, response, ACKNOWLEDGEMENT)
     counting = parsed.where(~F.col("is_record") | (F.col("document.acknowledgement.status") == ACKNOWLEDGED))
     return counting.select("log_id", "facility_id", "entered_at", "is_record")
 
@@ -38,14 +42,16 @@ def record_and_token_counts() -> tuple[Column, Column]:
     return F.expr("count_if(is_record) AS record_count"), F.expr("count_if(NOT is_record) AS token_count")
 
 
-def exchange_counts(exchange_log: DataFrame, scope: Scope = EVERYTHING, fill_missing: bool = False) -> DataFrame:
-    """Linked records beside issued tokens per day and facility code, which is compared as text.
-
-    A day with only one of the two is left out, unless ``fill_missing`` is set.
-    """
+def call_counts(exchange_log: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """Linked records and issued tokens per day and facility code, as text, and whether it ``has_both``."""
     calls = countable_calls(scope.select(exchange_log, "entered_at"))
     counts = calls.groupBy("facility_id", day_of("entered_at")).agg(*record_and_token_counts())
-    return with_row_total(counts if fill_missing else counts.where("record_count > 0 AND token_count > 0"))
+    return counts.selectExpr("*", "record_count > 0 AND token_count > 0 AS has_both")
+
+
+def exchange_counts(exchange_log: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """Linked records beside issued tokens, for the facility codes and days that have both."""
+    return with_row_total(call_counts(exchange_log, scope).where("has_both").drop("has_both"))
 
 
 def numeric_exchange_counts(exchange_log: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:

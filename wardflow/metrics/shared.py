@@ -1,15 +1,11 @@
 """Steps that several metrics have in common."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.records import valid_rows
 
 
-def day_of(time: str) -> Column:
-    return F.to_date(time).alias("day")
-
-
 def with_names(totals: DataFrame, code_list: DataFrame, code: str) -> DataFrame:
     """Pair totals with every valid entry for their code.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import times
 from wardflow.functions.numbers import whole_ratio
-from wardflow.metrics.shared import day_of, with_names, with_row_total
+from wardflow.metrics.shared import with_names, with_row_total
 from wardflow.operators.records import complete_rows, valid_rows
 from wardflow.scope import EVERYTHING, Scope
 
@@ -13,7 +13,7 @@ from wardflow.scope import EVERYTHING, Scope
 def visit_counts(visits: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Valid visits per facility and day. Visits without a time form a group whose day is null."""
     rows = valid_rows(scope.select(visits, "entered_at"), "facility_id")
-    return rows.groupBy("facility_id", day_of("entered_at")).agg(F.count("patient_id").alias("visit_count"))
+    return rows.groupBy("facility_id", times.day_of("entered_at")).agg(F.count("patient_id").alias("visit_count"))
 
 
 def named_visit_counts(visits: DataFrame, facilities: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:

@@ -38,7 +38,10 @@ def learn_patterns(shapes: DataFrame) -> DataFrame:
     messages = (
         salted_join(words, uses, place)
         .groupBy("shape_id")
-        .agg(F.expr("array_sort(collect_list(struct(position, word, uses))) AS words"), F.median("uses").alias("typical"))
+        .agg(
+            F.expr("array_sort(collect_list(struct(position, word, uses))) AS words"),
+            F.median("uses").alias("typical"),
+        )
     )
     kept = f"transform(words, entry -> if(entry.uses * {_RARITY} <= typical, '{WILDCARD}', entry.word))"
     return messages.selectExpr("shape_id", f"array_join({kept}, ' ') AS pattern")

@@ -1,5 +1,7 @@
 """Sets of laboratory tests that are often requested together."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,12 @@ from wardflow.sources.scratch import checkpointed
 
 def frequent_panels(lab_orders: DataFrame, one_in: int = 200, at_least: int = 5) -> DataFrame:
     """Every set of two or more tests in at least one in ``one_in`` requisitions, and in ``at_least``."""
-    requisitions = checkpointed(
-        valid_rows(lab_orders, "test_code").groupBy("requisition_no").agg(F.collect_set("test_code").alias("items")).select("items")
-    )
+    # Repeats collapse before the shuffle, so a requisition holds each test once however many rows it has.
+    tests = F.collect_set("test_code").alias("items")
+    baskets = valid_rows(lab_orders, "test_code").groupBy("requisition_no").agg(tests)
+    requisitions = checkpointed(baskets.select("items"))
     total = requisitions.count()
-    needed = max(-(-total // one_in), at_least)
+    needed = max(math.ceil(total / one_in), at_least)
     sets = FPGrowth(minSupport=min((needed - 0.5) / max(total, 1), 1.0)).fit(requisitions).freqItemsets
     return sets.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
         F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("test_codes"),

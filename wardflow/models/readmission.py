@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import interval, moment, seconds_between
-from wardflow.operators.ordered import OrderedGroups, greatest, nearest, total
-from wardflow.operators.records import stack, valid_rows
+from wardflow.operators.ordered import OrderedGroups, nearest, total
+from wardflow.operators.records import complete_rows, valid_rows
 from wardflow.operators.skew import Skew
 from wardflow.reports.inpatients import COMPLETED, READMISSION_WINDOW, current_stays
 from wardflow.scope import Scope
@@ -19,48 +19,51 @@ from wardflow.sources.scratch import checkpointed, output_folder
 
 # Kinds of event, in the order that they take within one instant. An admission appears on both sides of a
 # discharge, so that one at the same instant counts neither as following it nor as known before it.
-_ADMISSION_TO_COME, _DISCHARGE, _ADMISSION_KNOWN, _VISIT = range(4)
+_ADMISSION_TO_COME, _DISCHARGE, _ADMISSION_KNOWN = range(3)
+
+_RECENT_DAYS = 30
+_EVEN_ODDS = 0.5
 
 
 def discharge_examples(stays: DataFrame, visits: DataFrame) -> DataFrame:
     """Each discharge with whether it was ``readmitted``, and ``features`` from what had begun before it."""
-    stay_events = current_stays(stays, "patient_id").selectExpr(
+    events = current_stays(stays, "patient_id").selectExpr(
         "patient_id",
         "admission_no",
         "admitted_at",
         f"stack(3, {_ADMISSION_TO_COME}, admitted_at, {_ADMISSION_KNOWN}, admitted_at,"
         f" {_DISCHARGE}, if({COMPLETED}, discharged_at, NULL)) AS (kind, at)",
     )
-    visit_events = valid_rows(visits, "patient_id").selectExpr("patient_id", f"{_VISIT} AS kind", "entered_at AS at")
-    events = stack(stay_events, visit_events).where("at IS NOT NULL")
-    skew = Skew.measure(stack(valid_rows(stays, "patient_id"), visit_events), ["patient_id"])
+    skew = Skew.measure(complete_rows(stays, "patient_id"), ["patient_id"])
     discharges = (
-        OrderedGroups.of(events, ["patient_id"], ["at", "kind", "admission_no"], skew, copies_matter=False)
-        .before(last_visit=greatest(F.expr(f"if(kind = {_VISIT}, at, NULL)")))
-        .before(
-            visits=total(F.expr(f"int(kind = {_VISIT} AND NOT at <=> last_visit)")),
-            admissions=total(F.expr(f"int(kind = {_ADMISSION_KNOWN})")),
-        )
-        .where(f"kind IN ({_ADMISSION_TO_COME}, {_DISCHARGE})")
+        OrderedGroups.of(complete_rows(events, "at"), ["patient_id"], ["at", "kind", "admission_no"], skew)
+        .before(admissions=total(F.expr(f"int(kind = {_ADMISSION_KNOWN})")))
         .after(next_admission=nearest(F.expr(f"if(kind = {_ADMISSION_TO_COME}, at, NULL)")))
         .rows.where(f"kind = {_DISCHARGE}")
     )
     readmitted = F.col("next_admission") <= F.col("at") + interval(READMISSION_WINDOW)
-    return discharges.select(
+    return skew.join(discharges, _visit_days(visits), "left").select(
         "admission_no",
         F.col("at").alias("discharged_at"),
-        F.coalesce(readmitted, F.lit(False)).alias("readmitted"),
+        readmitted.eqNullSafe(True).alias("readmitted"),
         _features().alias("features"),
     )
 
 
+def _visit_days(visits: DataFrame) -> DataFrame:
+    """The days on which each patient visited. The calendar bounds the set, however many the visits."""
+    patients = valid_rows(visits, "patient_id").groupBy("patient_id")
+    return patients.agg(F.collect_set(F.to_date("entered_at")).alias("visit_days"))
+
+
 def _features() -> Column:
-    """The stay's length and hour of admission, and the patient's earlier stays and visits."""
+    """The stay's length and hour of admission, the patient's other stays and their recent days with a visit."""
     days = seconds_between("admitted_at", "at").cast("double") / 86_400
     clock = F.radians(F.hour("admitted_at") * 15)
     other_stays = F.expr("coalesce(admissions, 0) - int(admitted_at < at)")
-    visits = F.expr("coalesce(visits, 0)")
-    return F.array(F.log1p(days), F.sin(clock), F.cos(clock), F.log1p(other_stays), F.log1p(visits))
+    recent_days = f"filter(visit_days, day -> date_diff(to_date(at), day) BETWEEN 1 AND {_RECENT_DAYS})"
+    recent_visits = F.expr(f"double(coalesce(array_size({recent_days}), 0))")
+    return F.array(F.log1p(days), F.sin(clock), F.cos(clock), F.log1p(other_stays), recent_visits)
 
 
 def train(examples: DataFrame, path: str) -> None:
@@ -70,7 +73,7 @@ def train(examples: DataFrame, path: str) -> None:
 
 
 def score(examples: DataFrame, path: str) -> DataFrame:
-    """Add the ``risk`` that the model saved in ``path`` gives to each of ``discharge_examples``."""
+    """The ``risk`` that the model saved in ``path`` gives to each of ``discharge_examples``."""
     scored = LogisticRegressionModel.load(path).transform(examples.withColumn("features", array_to_vector("features")))
     return scored.select("admission_no", "readmitted", vector_to_array("probability")[1].alias("risk"))
 
@@ -78,10 +81,17 @@ def score(examples: DataFrame, path: str) -> DataFrame:
 def readmission_risk(
     spark: SparkSession, source: Source, as_of: date = date(2024, 3, 1), output: str | None = None
 ) -> DataFrame:
-    """Score the discharges of the month of ``as_of`` with a model of those whose outcome was known before."""
+    """Score the discharges of the month of ``as_of`` with a model of those whose outcome was known before.
+
+    With no earlier discharge to learn from, every risk is one half.
+    """
     month = Scope.month(as_of)
-    history = discharge_examples(read_source(spark, source, "stays"), read_source(spark, source, "visits", Scope(end=month.end)))
-    examples = checkpointed(history.where(F.col("discharged_at") < moment(month.end)))
+    stays, visits = read_source(spark, source, "stays"), read_source(spark, source, "visits", Scope(end=month.end))
+    examples = checkpointed(Scope(end=month.end).select(discharge_examples(stays, visits), "discharged_at"))
+    known = examples.where(F.col("discharged_at") < moment(month.start - READMISSION_WINDOW))
+    current = month.select(examples, "discharged_at")
+    if known.isEmpty():
+        return current.select("admission_no", "readmitted", F.lit(_EVEN_ODDS).alias("risk"))
     path = unique_path(f"{output_folder(spark, output)}/models", "readmission")
-    train(examples.where(F.col("discharged_at") < moment(month.start - READMISSION_WINDOW)), path)
-    return score(month.select(examples, "discharged_at"), path)
+    train(known, path)
+    return score(current, path)

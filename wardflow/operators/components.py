@@ -1,46 +1,69 @@
 """Connected components by repeated contraction.
 
-In each pass every node is renamed after the first of itself and its neighbours in a pseudo-random order.
-That keeps the components as they are and merges a constant share of the nodes, so even a long chain
-vanishes in a logarithmic number of passes, each cheaper than the last. See Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020.
+In each pass the edges are dealt evenly to tasks, whatever the degree of their nodes. Every node is then
+renamed after the first node, in a pseudo-random order, that some task could connect it with. That keeps
+the components as they are and merges a constant share of the nodes, so even a long chain vanishes in a
+logarithmic number of passes, each cheaper than the last. The random order is from Bögeholz, Brand and
+Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.skew import Skew
+from wardflow.operators.skew import salted_join
 from wardflow.sources.scratch import checkpointed
 
+EDGES_PER_TASK = 500_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a graph given as two columns of undirected edges.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Label the nodes of a graph given as two bigint columns of undirected edges.
 
     Returns ``node`` and ``component``, which is one of the component's nodes. A node that is linked only
     to itself is left out.
     """
-    links = _both_ways(edges.toDF("node", "neighbour"))
-    passes: list[tuple[DataFrame, Skew]] = []
-    while (hubs := Skew.measure(links, ["node"])).total_rows:
-        names = checkpointed(_new_names(links, len(passes)))
-        passes.append((names, hubs))
-        half_renamed = hubs.join(links, names).selectExpr("neighbour AS node", "component AS neighbour")
-        links = _both_ways(hubs.join(half_renamed, names).selectExpr("component AS node", "neighbour"))
-
-    labels = links.toDF("node", "component").limit(0)
-    for names, hubs in reversed(passes):
-        followed = hubs.on("component").join(names, labels.toDF("component", "later_name"), "left")
-        labels = followed.selectExpr("node", "coalesce(later_name, component) AS component")
-    return labels
+    return _contract(edges, edges_per_task, pass_number=0)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    both = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
-    return checkpointed(edges.where("node != neighbour").selectExpr(both).distinct())
+def _contract(edges: DataFrame, edges_per_task: int, pass_number: int) -> DataFrame:
+    ends = edges.toDF("a", "b").selectExpr("least(a, b) AS node", "greatest(a, b) AS neighbour")
+    links = checkpointed(ends.where("node != neighbour").distinct())
+    tasks = max(math.ceil(links.count() / edges_per_task), 1)
+    names = checkpointed(_new_names(links.repartition(tasks, "node", "neighbour"), pass_number))
+    if tasks == 1:
+        return names
+    half_renamed = salted_join(links, names, ["node"]).selectExpr("neighbour AS node", "component AS renamed")
+    smaller_graph = salted_join(half_renamed, names, ["node"]).select("renamed", "component")
+    later_names = _contract(smaller_graph, edges_per_task, pass_number + 1).toDF("component", "later_name")
+    followed = salted_join(names, later_names, ["component"], "left")
+    return checkpointed(followed.selectExpr("node", "coalesce(later_name, component) AS component"))
 
 
 def _new_names(links: DataFrame, pass_number: int) -> DataFrame:
-    candidates = links.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
-    # The natural order comes first: it folds up at once the stars that point at a group's lowest member.
-    priority = F.xxhash64("candidate", F.lit(pass_number)) if pass_number else F.col("candidate")
-    return candidates.groupBy("node").agg(F.min_by("candidate", priority).alias("component"))
+    # Nested, so that it travels to the executors by value and they need not have this package.
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        columns = np.stack([column.to_numpy() for column in pa.Table.from_batches(received).columns])
+        nodes, found_at, ends = np.unique(columns[:2].ravel(), return_index=True, return_inverse=True)
+        by_priority = np.argsort(columns[2:].ravel()[found_at])
+        nodes, (left, right) = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
+        # Hang each tree under the first tree that it touches, then point every node straight at its root.
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    def priority(name: str) -> str:
+        return f"xxhash64({pass_number}, {name})"
+
+    ranked = links.selectExpr("node", "neighbour", f"{priority('node')} AS p", f"{priority('neighbour')} AS q")
+    candidates = ranked.mapInArrow(connect, "node bigint, root bigint")
+    return candidates.groupBy("node").agg(F.expr(f"min_by(root, {priority('root')}) AS component"))

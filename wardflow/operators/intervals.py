@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import interval, moment, seconds_between
+from wardflow.functions.times import interval, microseconds_since, moment
 from wardflow.operators.ordered import OrderedGroups, greatest, nearest
 from wardflow.operators.records import stack
 from wardflow.operators.skew import Skew
@@ -74,8 +74,7 @@ def with_covering_span(instants: DataFrame, spans: DataFrame, skew: Skew) -> Dat
 
 
 def _ticks(time: Column) -> Column:
-    """Microseconds since the year 1."""
-    return (seconds_between(moment(datetime.min), time) * 1_000_000).cast("bigint")
+    return microseconds_since(datetime.min, time)
 
 
 def _cut_into_cells(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

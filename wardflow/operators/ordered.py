@@ -68,11 +68,16 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Arrange the rows.
 
-        ``skew`` may be measured on some of the keys only, or on a cheaper table that includes these rows.
+        For rows that are costly to compute, pass the ``skew`` of a cheaper table that includes them,
+        measured on all of the keys or some. They are then computed only once.
+
         No slicing can separate identical rows, so where they are possible and do not affect the result,
         ``copies_matter=False`` collapses those of hot keys.
         """
-        skew = skew or Skew.measure(rows, keys)
+        if skew is None:
+            skew = Skew.measure(rows, keys)
+        elif skew.hot_buckets:
+            rows = checkpointed(rows)
         if not skew.hot_buckets:
             return cls(tuple(keys), tuple(order), rows, None)
         hot = rows.where(skew.is_hot)

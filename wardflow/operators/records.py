@@ -20,23 +20,24 @@ def valid_rows(rows: DataFrame, *required: str) -> DataFrame:
 
 def arrived_same_day(time: str) -> Column:
     """Whether a row was there for the load at the midnight that ended the day of its ``time``."""
-    return F.to_date("arrived_at") <= F.to_date(time)
+    return F.expr(f"to_date(arrived_at) <= to_date({time})")
 
 
-def version(rows: DataFrame, number: str) -> Column:
-    """A row's values as a struct that sorts by arrival, then by the other columns with null lowest."""
-    return F.struct("arrived_at", *(name for name in rows.columns if name not in (number, "arrived_at")))
+def version(rows: DataFrame, *key: str) -> Column:
+    """A row's values beside its key, as a struct that sorts by arrival, then by the others with null lowest."""
+    return F.struct("arrived_at", *(name for name in rows.columns if name not in (*key, "arrived_at")))
 
 
-def latest_versions(rows: DataFrame, number: str) -> DataFrame:
-    """The greatest ``version`` of every non-null record number. Copies collapse before the shuffle."""
-    latest = complete_rows(rows, number).groupBy(number).agg(F.max(version(rows, number)).alias("latest"))
-    return latest.select(number, "latest.*").select(*rows.columns)
+def latest_versions(rows: DataFrame, *key: str) -> DataFrame:
+    """The greatest ``version`` for every non-null key. Copies collapse before the shuffle."""
+    latest = complete_rows(rows, *key).groupBy(*key).agg(F.max(version(rows, *key)).alias("latest"))
+    return latest.select(*key, "latest.*").select(*rows.columns)
 
 
-def without_cancelled(rows: DataFrame, *number: str) -> DataFrame:
-    """Leave out every record that has some row with ``is_valid`` 0."""
-    return salted_join(rows, rows.where("is_valid = 0").select(*number).distinct(), number, "left_anti")
+def with_cancelled(rows: DataFrame, feed: DataFrame, *number: str) -> DataFrame:
+    """Add ``cancelled``, whether the row's record has some row with ``is_valid`` 0 anywhere in ``feed``."""
+    cancellations = feed.where("is_valid = 0").selectExpr(*number, "true AS cancelled").distinct()
+    return salted_join(rows, cancellations, number, "left").fillna({"cancelled": False})
 
 
 def stack(*tables: DataFrame) -> DataFrame:

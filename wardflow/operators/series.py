@@ -3,18 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def fill_days(daily: DataFrame, key: str, start: date | None, end: date) -> DataFrame:
     """One row per ``key`` and day from ``start`` up to, not including, ``end``, with 0 on absent days.
 
-    ``daily`` holds ``key``, ``day`` and numeric measures, in at most one row per key and day, so the
-    calendar bounds what is gathered per key. Without ``start``, a series begins on its own first day.
+    ``daily`` holds ``key``, a ``day`` within that period and numeric measures, in at most one row per key
+    and day, so the calendar bounds each window. Without ``start``, a series begins on its own first day.
     """
-    measures = [name for name in daily.columns if name not in (key, "day")]
-    known = F.map_from_entries(F.collect_list(F.struct("day", F.struct(*measures))))
-    series = daily.groupBy(key).agg(known.alias("known"), F.min("day").alias("first_day"))
-    first_day = f"DATE '{start}'" if start else "first_day"
-    days = series.selectExpr(key, "known", f"explode(sequence({first_day}, DATE '{end}' - 1)) AS day")
-    return days.selectExpr(key, "day", *(f"coalesce(known[day].{name}, 0) AS {name}" for name in measures))
+    by_day = f"OVER (PARTITION BY {key} ORDER BY day)"
+    first = f"if(lag(day) {by_day} IS NULL, DATE '{start}', day)" if start else "day"
+    last = f"coalesce(lead(day) {by_day}, DATE '{end}') - 1"
+    stretches = daily.selectExpr("*", f"{first} AS _first", f"{last} AS _last")
+    days = stretches.selectExpr("*", "explode(sequence(_first, _last)) AS _day")
+    measures = (f"if(_day = day, {name}, 0) AS {name}" for name in daily.columns if name not in (key, "day"))
+    return days.selectExpr(key, "_day AS day", *measures)

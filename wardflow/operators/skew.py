@@ -1,36 +1,26 @@
 """Finding the keys that would overload a task, and joining on them safely.
 
-Rows are counted per hash bucket instead of per key. That costs one narrow scan whose shuffle has a fixed
-size, and it misses nothing, because a bucket holds at least the rows of each of its keys. A light key
-that shares a bucket with a hot one is treated as hot, which does not change any result.
+Rows are counted per hash bucket instead of per key. That costs one narrow scan with a small result of
+fixed size, and it misses nothing, because a bucket holds at least the rows of each of its keys. A light
+key that shares a bucket with a hot one is treated as hot, which does not change any result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 2**15
-MIN_HOT_ROWS = 2_000
+# A key is hot when it alone exceeds the average shuffle partition and has at least this many rows.
+MIN_HOT_ROWS_SETTING = "spark.wardflow.minHotRows"
+_MIN_HOT_ROWS = 2_000
 
-# A key is hot when it alone exceeds the average shuffle partition, kept within these shares of all rows.
-_FEWEST_PARTS, _MOST_PARTS = 20, BUCKETS // 4
+_FEWEST_PARTS, _MOST_PARTS = 20, 8_192
+_BUCKETS_PER_PART = 8
 
 
-def bucket_of(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-
-
-def heavy_buckets(rows: DataFrame, keys: Sequence[str], parts: int) -> tuple[dict[int, int], int]:
-    """The sizes of the buckets that hold more than one in ``parts`` rows, and the number of all rows.
-
-    Fewer than ``parts`` buckets can be that heavy, which bounds what is collected.
-    """
-    buckets = rows.select(bucket_of(keys).alias("bucket"))
-    sizes = dict(buckets.rollup("bucket").count().orderBy(F.desc("count"), "bucket").take(parts))
-    total = sizes.pop(None, 0)
-    return {bucket: size for bucket, size in sizes.items() if size * parts > total}, total
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
 @dataclass(frozen=True)
@@ -38,26 +28,31 @@ class Skew:
     """Which values of ``keys`` are hot, and into how many ``pieces`` their rows should be split."""
 
     keys: tuple[str, ...]
+    buckets: int
     hot_buckets: tuple[int, ...]
     pieces: int
     total_rows: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = min(max(partitions, _FEWEST_PARTS), _MOST_PARTS)
-        sizes, total_rows = heavy_buckets(rows, keys, parts)
-        hot = {bucket: size for bucket, size in sizes.items() if size >= MIN_HOT_ROWS}
-        pieces = 1 + 2 * parts * sum(hot.values()) // max(total_rows, 1)
-        return cls(tuple(keys), tuple(hot), pieces, total_rows)
+        """Find the keys that are too heavy for one task of a shuffle in this session."""
+        settings = rows.sparkSession.conf
+        parts = min(max(int(settings.get("spark.sql.shuffle.partitions")), _FEWEST_PARTS), _MOST_PARTS)
+        return cls.above_share(rows, keys, parts, int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
+
+    @classmethod
+    def above_share(cls, rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int = 0) -> "Skew":
+        """Find the keys that hold more than one in ``one_in`` rows, and at least ``min_rows``."""
+        buckets = one_in * _BUCKETS_PER_PART
+        sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
+        total_rows = sum(sizes.values())
+        hot = {bucket: size for bucket, size in sizes.items() if size * one_in > total_rows and size >= min_rows}
+        pieces = 1 + 2 * one_in * sum(hot.values()) // max(total_rows, 1)
+        return cls(tuple(keys), buckets, tuple(sorted(hot)), pieces, total_rows)
 
     @property
     def is_hot(self) -> Column:
-        return bucket_of(self.keys).isin(*self.hot_buckets)
-
-    def on(self, *keys: str) -> "Skew":
-        """The same hot values, held in other columns."""
-        return replace(self, keys=keys)
+        return _bucket(self.keys, self.buckets).isin(list(self.hot_buckets))
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table with few rows per key, spreading each hot key over many tasks.
@@ -77,3 +72,8 @@ class Skew:
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Measure the skew of ``rows`` and join them to a table with few rows per key."""
     return Skew.measure(rows, keys).join(rows, per_key, how)
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """The rows, marked for broadcast only if a count shows that they are few."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows

@@ -1,20 +1,18 @@
 """Backfilling a metric month by month, in a way that can be stopped at any point and resumed."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import date
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import month_start
-from wardflow.metrics.shared import day_of
-from wardflow.operators.records import valid_rows
-from wardflow.scope import Scope, next_month
+from wardflow.metrics.clinical import lab_order_counts
+from wardflow.scope import EVERYTHING, Scope, next_month
 from wardflow.sources import files
 from wardflow.sources.catalog import Source, read_source
-from wardflow.sources.scratch import output_folder
+from wardflow.sources.scratch import output_folder, shared_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 
@@ -25,71 +23,60 @@ LAB_ORDER_COUNTS = TableSpec(
 )
 
 
-class Backfill:
-    """Loads what ``extract`` returns for a scope into ``destination``, oldest month first."""
-
-    def __init__(self, destination: Table, extract: Callable[[Scope], DataFrame]):
-        self.spark = destination.spark
-        self.destination = destination
-        self.extract = extract
-        self._progress = f"{destination.path}_progress"
-
-    def steps(self, run_number: int) -> Iterator[date]:
-        """Load the months after the last finished one, yielding each as soon as its rows are stored.
-
-        A month is recorded as done when the caller asks for the next. One that was stored but not recorded
-        is replaced by the next run. The source is scanned once per run, not once per month.
-        """
-        finished = [date.fromisoformat(name.removesuffix(".json")) for name in self._records()]
-        remaining = Scope(start=next_month(finished[-1]) if finished else None)
-        extracted = Table(self.spark, output_folder(self.spark, None), self.destination.spec)
-        extracted.append(self.extract(remaining))
-        sizes = extracted.read().groupBy(month_start(self.destination.spec.period)).count()
-        for month, source_row in sorted(sizes.collect()):
-            self.destination.replace(extracted.read(Scope.month(month)), Scope.month(month))
-            yield month
-            record = {"month_start": str(month), "source_row": source_row, "finished_in_run": run_number}
-            files.publish_text(self.spark, f"{self._progress}/{month}.json", json.dumps(record))
+def backfill(destination: Table, extract: Callable[[Scope], DataFrame], stop_after_loads: int | None = None) -> None:
+    """Load what ``extract`` returns for the months after the last finished one, oldest first.
 
-    def run(self, run_number: int, stop_after_loads: int | None = None) -> list[date]:
-        """Take all ``steps``, or break off right after storing a number of months. Returns those stored."""
-        return list(islice(self.steps(run_number), stop_after_loads))
+    A month is recorded as finished only after its rows are stored, and one that was stored but not recorded
+    is replaced by the next run. ``stop_after_loads`` breaks off in just that state, to rehearse a crash.
+    The source is scanned once per run, not once per month.
+    """
+    spark = destination.spark
+    remaining, run_number = EVERYTHING, 1
+    if records := _progress_files(destination):
+        last = json.loads(files.read_text(spark, records[-1]))
+        remaining = Scope(start=next_month(date.fromisoformat(last["month_start"])))
+        run_number = last["finished_in_run"] + 1
+    with files.working_folder(spark, shared_folder(spark), "backfill") as folder:
+        extracted = Table(spark, folder, destination.spec)
+        extracted.append(extract(remaining))
+        months = sorted(extracted.read().groupBy(month_start(destination.spec.period)).count().collect())
+        for loads, (month, source_row) in enumerate(months, start=1):
+            destination.replace(extracted.read(Scope.month(month)), Scope.month(month))
+            if loads == stop_after_loads:
+                return
+            record = {"month_start": str(month), "source_row": source_row, "finished_in_run": run_number}
+            files.publish_text(spark, f"{destination.path}/backfilled/{month}.json", json.dumps(record))
 
-    def progress(self) -> DataFrame:
-        """One row per finished month, with the rows extracted and the run that finished it."""
-        paths = [f"{self._progress}/{name}" for name in self._records()]
-        return self.spark.read.schema("month_start date, source_row bigint, finished_in_run int").json(paths)
 
-    def _records(self) -> list[str]:
-        return files.list_names(self.spark, self._progress)
+def backfill_progress(destination: Table) -> DataFrame:
+    """One row per finished month, with the rows extracted and the run that finished it."""
+    reader = destination.spark.read.schema("month_start date, source_row bigint, finished_in_run int")
+    return reader.json(_progress_files(destination))
 
 
-def lab_order_counts(lab_orders: DataFrame, scope: Scope) -> DataFrame:
-    """Valid laboratory orders per facility, day and test code."""
-    rows = valid_rows(scope.select(lab_orders, "entered_at"), "facility_id", "test_code", "entered_at")
-    return rows.groupBy("facility_id", day_of("entered_at"), "test_code").agg(F.count("*").alias("test_count"))
+def _progress_files(destination: Table) -> list[str]:
+    folder = f"{destination.path}/backfilled"
+    return [f"{folder}/{name}" for name in files.list_names(destination.spark, folder)]
 
 
 def resume_backfill(
     spark: SparkSession, source: Source, output: str | None = None, stop_after_loads: int = 3
 ) -> DataFrame:
-    """Backfill the laboratory order counts in two runs and account for every month.
+    """Backfill the laboratory order counts from where they stand, and account for every month.
 
-    The first run breaks off at the worst moment, between storing a month and recording it. The second
-    knows only what is in storage.
+    Unless ``stop_after_loads`` is 0, a first run breaks off between storing that many months and recording
+    the last of them. The run that finishes knows only what is in storage.
     """
     output = output_folder(spark, output)
 
-    def start() -> Backfill:
-        return Backfill(
-            Table(spark, output, LAB_ORDER_COUNTS),
-            lambda scope: lab_order_counts(read_source(spark, source, "lab_orders", scope), scope),
-        )
+    def extract(scope: Scope) -> DataFrame:
+        return lab_order_counts(read_source(spark, source, "lab_orders", scope), scope)
 
-    start().run(1, stop_after_loads)
-    resumed = start()
-    resumed.run(2)
-    stored = resumed.destination.read().groupBy(month_start("day").alias("month_start"))
+    if stop_after_loads:
+        backfill(Table(spark, output, LAB_ORDER_COUNTS), extract, stop_after_loads)
+    destination = Table(spark, output, LAB_ORDER_COUNTS)
+    backfill(destination, extract)
+    stored = destination.read().groupBy(month_start("day").alias("month_start"))
     totals = stored.agg(F.count("*").alias("destination_row"), F.sum("test_count").alias("test_total"))
-    months = resumed.progress().join(totals, "month_start", "left")
+    months = backfill_progress(destination).join(totals, "month_start", "left")
     return months.select("month_start", "source_row", "destination_row", "test_total", "finished_in_run")

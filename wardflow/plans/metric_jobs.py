@@ -15,89 +15,83 @@ from wardflow.sources.database import Database
 from wardflow.sources.spec import LOAD_TIME, TableSpec
 
 
-def _metric_table(name: str, columns: str, period: str = "day") -> TableSpec:
-    return TableSpec(name, f"{columns}, {LOAD_TIME} timestamp_ntz", period=period)
+def _daily_table(name: str, columns: str) -> TableSpec:
+    return TableSpec(name, f"facility_id bigint NOT NULL, day date NOT NULL, {columns}", period="day")
 
 
-_FACILITY_DAY = "facility_id bigint NOT NULL, day date NOT NULL"
-
 DAILY_VISITS = TransferJob(
-    _metric_table("daily_visits", f"{_FACILITY_DAY}, facility_name string, visit_count bigint NOT NULL"),
-    ("visits", "facilities"),
-    visits.named_visit_counts,
+    _daily_table("daily_visits", f"facility_name string, visit_count bigint NOT NULL, {LOAD_TIME} timestamp_ntz"),
+    inputs=("visits", "facilities"),
+    extract=visits.named_visit_counts,
     recount_source=True,
     per_hospital=True,
 )
 VISIT_HISTORY = TransferJob(
-    _metric_table("visit_history", f"{_FACILITY_DAY}, visit_count bigint NOT NULL"),
-    ("visits",),
-    visits.visit_counts,
+    _daily_table("visit_history", f"visit_count bigint NOT NULL, {LOAD_TIME} timestamp_ntz"),
+    inputs=("visits",),
+    extract=visits.visit_counts,
     header=False,
     set_aside="day IS NULL",
     recount_source=True,
 )
 MONTHLY_AVG_VISITS = TransferJob(
-    _metric_table(
+    TableSpec(
         "monthly_avg_visits",
         "facility_id bigint NOT NULL, month_start date NOT NULL, year int, month int, visit_count bigint, "
         "avg_visits int, source_row_count bigint, run_stamp string",
         period="month_start",
     ),
-    ("visits",),
-    visits.monthly_visit_averages,
+    inputs=("visits",),
+    extract=visits.monthly_visit_averages,
 )
 DAILY_PRESCRIPTIONS = TransferJob(
-    _metric_table("daily_prescriptions", f"{_FACILITY_DAY}, rx_count bigint, source_row_count bigint"),
-    ("prescriptions",),
-    clinical.prescription_counts,
+    _daily_table("daily_prescriptions", "rx_count bigint, source_row_count bigint"),
+    inputs=("prescriptions",),
+    extract=clinical.prescription_counts,
 )
 DAILY_ADMISSIONS_DISCHARGES = TransferJob(
-    _metric_table(
-        "daily_admissions_discharges",
-        f"{_FACILITY_DAY}, admission_count bigint, discharge_count bigint, source_row_count bigint",
+    _daily_table(
+        "daily_admissions_discharges", "admission_count bigint, discharge_count bigint, source_row_count bigint"
     ),
-    ("stays",),
-    clinical.admission_discharge_counts,
+    inputs=("stays",),
+    extract=clinical.admission_discharge_counts,
 )
 DAILY_BILLING = TransferJob(
-    _metric_table("daily_billing", f"{_FACILITY_DAY}, payment_mode string, total_bill decimal(28,2)"),
-    ("payments", "payment_modes"),
-    billing.billing_totals,
+    _daily_table("daily_billing", "payment_mode string, total_bill decimal(28,2)"),
+    inputs=("payments", "payment_modes"),
+    extract=billing.billing_totals,
 )
 PRORATED_BILLING = TransferJob(
-    _metric_table(
-        "prorated_billing",
-        f"{_FACILITY_DAY}, payment_mode string, avg_bill decimal(28,0), year int, month int, "
-        "source_row_count bigint",
+    _daily_table(
+        "prorated_billing", "payment_mode string, avg_bill decimal(28,0), year int, month int, source_row_count bigint"
     ),
-    ("payments", "payment_modes"),
-    billing.prorated_totals,
+    inputs=("payments", "payment_modes"),
+    extract=billing.prorated_totals,
 )
 DAILY_LAB_TESTS = TransferJob(
-    _metric_table(
-        "daily_lab_tests",
-        f"{_FACILITY_DAY}, test_code bigint, test_name string, test_count bigint, source_row_count bigint",
-    ),
-    ("lab_orders", "lab_tests"),
-    clinical.lab_test_counts,
+    _daily_table("daily_lab_tests", "test_code bigint, test_name string, test_count bigint, source_row_count bigint"),
+    inputs=("lab_orders", "lab_tests"),
+    extract=clinical.lab_test_counts,
 )
 DAILY_RECORDS_TOKENS = TransferJob(
-    _metric_table(
+    TableSpec(
         "daily_records_tokens",
         "facility_id string NOT NULL, day date NOT NULL, record_count bigint, token_count bigint, "
         "source_row_count bigint",
+        period="day",
     ),
-    ("exchange_log",),
-    exchange.exchange_counts,
+    inputs=("exchange_log",),
+    extract=exchange.exchange_counts,
 )
 FACILITY_RECORDS_TOKENS = TransferJob(
-    _metric_table(
+    TableSpec(
         "facility_records_tokens",
         "source_code string NOT NULL, day date NOT NULL, facility_id decimal(20,0) NOT NULL, "
         "record_count decimal(20,0), token_count decimal(20,0)",
+        period="day",
     ),
-    ("exchange_log",),
-    exchange.numeric_exchange_counts,
+    inputs=("exchange_log",),
+    extract=exchange.numeric_exchange_counts,
     set_aside="facility_id IS NULL",
 )
 

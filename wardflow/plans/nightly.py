@@ -1,5 +1,6 @@
 """The nightly entry point, which a scheduler calls once at local midnight."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -9,15 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.audit.run import RetryPolicy, Run
+from wardflow.audit.run import RETRY_ONCE, RetryPolicy, Run
 from wardflow.functions.times import LOCAL_OFFSET
 from wardflow.plans import metric_jobs
 from wardflow.plans.transfer import TransferJob, transfer
-from wardflow.scope import Scope
+from wardflow.scope import Facilities, Scope
 from wardflow.session import concurrently
 from wardflow.sources.catalog import Source
 from wardflow.sources.database import Database
 
+logger = logging.getLogger(__name__)
+
 _REPORT = pa.schema(
     {
         "job": pa.string(),
@@ -38,7 +41,7 @@ class DueJob:
     measure: str
 
 
-def due_jobs(as_of: date, facilities: tuple[int | str, ...] | None = None) -> list[DueJob]:
+def due_jobs(as_of: date, facilities: Facilities = None) -> list[DueJob]:
     """The daily jobs for the day before ``as_of``, the whole history and, on the 1st, last month."""
     day_before = as_of - timedelta(days=1)
     yesterday = Scope.day(day_before, facilities)
@@ -61,10 +64,10 @@ def nightly_run(
     spark: SparkSession,
     source: Source,
     as_of: date = date(2024, 2, 1),
-    facilities: tuple[int | str, ...] | None = None,
+    facilities: Facilities = None,
     output: str | None = None,
     database: Database | None = None,
-    retry: RetryPolicy = RetryPolicy(),
+    retry: RetryPolicy = RETRY_ONCE,
 ) -> DataFrame:
     """Run every metric job that is due on ``as_of``, side by side, and report one row per job.
 
@@ -82,6 +85,7 @@ def _run_and_report(run: Run, due: DueJob, source: Source, database: Database |
     try:
         outcome = transfer(run, due.job, source, due.scope, database)
     except Exception:
+        logger.exception("%s has run out of retries", due.job.name)
         return {"job": due.job.name, "matched": False}
     return {
         "job": due.job.name,

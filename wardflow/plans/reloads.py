@@ -1,7 +1,7 @@
 """Setting up a destination and loading parts of it again.
 
-The reload jobs bring a table to the state that earlier loads left and then restate part of it with the
-late arrivals and cancellations known since. Each repeats its last step, which must change nothing.
+A reload restates part of a table with the late arrivals and cancellations that have become known since
+it was loaded. Where the table does not exist yet, it is first filled with what the earlier loads saw.
 """
 
 from datetime import date, datetime
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import moment
 from wardflow.metrics.clinical import prescription_counts
 from wardflow.metrics.visits import visit_counts
-from wardflow.operators.records import arrived_same_day, complete_rows, without_cancelled
+from wardflow.operators.records import arrived_same_day, complete_rows, with_cancelled
 from wardflow.plans.metric_jobs import visit_history
-from wardflow.scope import EVERYTHING, Scope
+from wardflow.scope import EVERYTHING, Facilities, Scope
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import checkpointed, output_folder
 from wardflow.sources.spec import LOAD_TIME, TableSpec
@@ -36,6 +36,11 @@ RELOADED_PRESCRIPTIONS = TableSpec(
     period="day",
 )
 
+# The values of load_no.
+FIRST_LOAD, RELOAD = 1, 2
+
+_LAST_THREE_MONTHS = Scope(date(2024, 2, 1), date(2024, 5, 1))
+
 
 def describe_table(table: Table) -> DataFrame:
     """One row per column of a stored table, with its definition and the rows in which it is filled."""
@@ -52,11 +57,18 @@ def describe_table(table: Table) -> DataFrame:
     return table.read().agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def standing_rows(feed: DataFrame, number: str, scope: Scope) -> DataFrame:
+    """The dated rows within ``scope`` whose record was never cancelled, within the scope or outside it."""
+    rows = complete_rows(scope.select(feed, "entered_at"), "entered_at")
+    return with_cancelled(rows, feed, number).where("NOT cancelled")
+
+
 def ensure_destination(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Create and fill the visit-count destination, then open it again and describe what it holds."""
+    """Create and fill the visit-count destination unless it has rows, then open it anew and describe it."""
     output = output_folder(spark, output)
-    visits = complete_rows(read_source(spark, source, "visits"), "entered_at")
-    Table(spark, output, VISIT_COUNTS).replace(visit_counts(visits))
+    destination = Table(spark, output, VISIT_COUNTS)
+    if destination.is_empty:
+        destination.append(visit_counts(complete_rows(read_source(spark, source, "visits"), "entered_at")))
     return describe_table(Table(spark, output, VISIT_COUNTS))
 
 
@@ -72,41 +84,39 @@ def reload_visit_history(
 def load_periods(
     spark: SparkSession,
     source: Source,
-    scope: Scope = Scope(date(2024, 2, 1), date(2024, 5, 1)),
+    scope: Scope = _LAST_THREE_MONTHS,
     output: str | None = None,
     first_load_at: datetime = datetime(2024, 3, 15),
+    repeats: int = 1,
 ) -> DataFrame:
-    """Load daily visits as known at ``first_load_at``, then reload a range of days as known now.
+    """Reload a range of days of the daily visits, which were first loaded as known at ``first_load_at``.
 
-    Days of the range that have become empty are cleared, and all other days stay as they were.
+    Days of the range that have become empty are cleared, and all other days stay as they were. The reload
+    is written ``repeats`` more times, as after a retry, which changes nothing.
     """
     visits = read_source(spark, source, "visits")
-    known_then = visits.where(F.col("arrived_at") < moment(first_load_at))
-    first = visit_counts(complete_rows(known_then, "entered_at"))
-    restated = visit_counts(complete_rows(without_cancelled(visits, "visit_no"), "entered_at"), scope)
-    return _load_and_reload(Table(spark, output_folder(spark, output), RELOADED_VISITS), first, restated, scope)
+    table = Table(spark, output_folder(spark, output), RELOADED_VISITS)
+    if table.is_empty:
+        known_then = complete_rows(visits, "entered_at").where(F.col("arrived_at") < moment(first_load_at))
+        table.append(visit_counts(known_then).withColumn("load_no", F.lit(FIRST_LOAD)))
+    restated = checkpointed(visit_counts(standing_rows(visits, "visit_no", scope)))
+    for _ in range(1 + repeats):
+        table.replace(restated.withColumn("load_no", F.lit(RELOAD)), scope)
+    return table.read()
 
 
 def reload_facilities(
-    spark: SparkSession,
-    source: Source,
-    facilities: tuple[int | str, ...] = (41003, 41065),
-    output: str | None = None,
+    spark: SparkSession, source: Source, facilities: Facilities = (41003, 41065), output: str | None = None
 ) -> DataFrame:
-    """Load daily prescriptions as the nightly runs saw them, then reload some facilities as known now.
+    """Reload some facilities of the daily prescriptions, which were first loaded night by night.
 
     The rows of all other facilities stay, also on the same days.
     """
     prescriptions, scope = read_source(spark, source, "prescriptions"), Scope(facilities=facilities)
-    first = prescription_counts(prescriptions.where(arrived_same_day("entered_at")))
-    restated = prescription_counts(without_cancelled(prescriptions, "rx_no"), scope)
     table = Table(spark, output_folder(spark, output), RELOADED_PRESCRIPTIONS)
-    return _load_and_reload(table, first, restated, scope)
-
-
-def _load_and_reload(table: Table, first: DataFrame, restated: DataFrame, scope: Scope) -> DataFrame:
-    table.replace(first.withColumn("load_no", F.lit(1)))
-    second = checkpointed(restated.withColumn("load_no", F.lit(2)).select(table.spec.schema.names))
-    for _ in range(2):
-        table.replace(second, scope)
+    if table.is_empty:
+        seen_nightly = prescriptions.where(arrived_same_day("entered_at"))
+        table.append(prescription_counts(seen_nightly).withColumn("load_no", F.lit(FIRST_LOAD)))
+    restated = prescription_counts(standing_rows(prescriptions, "rx_no", scope))
+    table.replace(restated.withColumn("load_no", F.lit(RELOAD)), scope)
     return table.read()

@@ -1,30 +1,26 @@
 """The steps of every scheduled transfer: create, export to staging, load and compare."""
 
+import logging
 import time
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.audit.reconcile import compare_counts
+from wardflow.audit.reconcile import CountMismatch, compare_counts
 from wardflow.audit.run import Run, TaskTry
 from wardflow.operators.records import valid_rows
 from wardflow.scope import EVERYTHING, Scope
+from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.database import Database, DatabaseTable
-from wardflow.sources.files import working_folder
 from wardflow.sources.scratch import checkpointed
 from wardflow.sources.spec import LOAD_TIME, TableSpec
-from wardflow.sources.staging import read_staged, write_staged
+from wardflow.sources.staging import read_staged, staging_folder, write_staged
 from wardflow.sources.table import Table
 
-
-class CountMismatch(RuntimeError):
-    """A destination does not hold the number of rows that was meant for it."""
-
-    def __init__(self, name: str, source_row: int, destination_row: int):
-        super().__init__(f"{name}: {source_row} rows in the source but {destination_row} in the destination")
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -52,15 +48,12 @@ class TransferJob:
 
 @dataclass(frozen=True)
 class Outcome:
-    """The destination's rows within the scope, and the two counts that were compared."""
+    """The destination's rows within the scope, and how the comparison came out."""
 
     rows: DataFrame
     source_row: int
     destination_row: int
-
-    @property
-    def matched(self) -> bool:
-        return self.source_row == self.destination_row
+    matched: bool
 
 
 def transfer(
@@ -74,6 +67,7 @@ def transfer(
         try:
             return _Attempt(run, job, source, scope, database, try_number).carry_out()
         except Exception:
+            logger.warning("%s starts over in %s", job.name, run.retry.delay, exc_info=True)
             time.sleep(run.retry.delay.total_seconds())
     return _Attempt(run, job, source, scope, database, run.retry.retries + 1).carry_out()
 
@@ -109,17 +103,16 @@ class _Attempt:
         with self._task("create") as creation:
             creation.hospital_name = self.hospital_name = self._hospitals()
             destination = self._destination()
-        with working_folder(spark, f"{self.run.output}/staging", job.name) as staging:
+        with staging_folder(spark, self.run.output, job.name) as staging:
             with self._task("export") as export:
-                rows = self._without_set_aside(self._extract())
-                export.source_row = write_staged(rows, f"{staging}/rows", job.header)
+                rows = self._extract()
+                export.source_row = self._export(rows, staging)
             with self._task("load"):
-                destination.replace(read_staged(spark, f"{staging}/rows", rows.schema, job.header), self.scope)
+                destination.replace(read_staged(spark, staging, rows.schema, job.header), self.scope)
         with self._task("compare") as comparison:
             stored = destination.read(self.scope)
-            counts = self._recount(stored) if job.recount_source else (export.source_row, stored.count())
-            comparison.source_row, comparison.destination_row = counts
-        return Outcome(stored, *counts)
+            matched = self._compare(comparison, stored, export.source_row)
+        return Outcome(stored, comparison.source_row, comparison.destination_row, matched)
 
     def _task(self, name: str) -> AbstractContextManager[TaskTry]:
         return self.run.task(TaskTry(self.job.name, name, self.try_number, hospital_name=self.hospital_name))
@@ -143,28 +136,37 @@ class _Attempt:
         inputs = (read_source(self.run.spark, self.source, name, self.scope) for name in self.job.inputs)
         return self.job.extract(*inputs, self.scope)
 
-    def _without_set_aside(self, rows: DataFrame) -> DataFrame:
-        if self.job.set_aside is None:
-            return rows
-        rows = checkpointed(rows)
-        columns = self.job.destination.columns.replace(" NOT NULL", "")
-        side_table = replace(self.job.destination, name=f"{self.job.name}_set_aside", columns=columns)
-        self.run.table(side_table).replace(rows.where(self.job.set_aside), self.scope)
-        return self._loadable(rows)
-
     def _loadable(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT ({self.job.set_aside or 'false'})")
-
-    def _recount(self, stored: DataFrame) -> tuple[int, int]:
-        """Count source and destination afresh: in one row, or in one per entry of the facility list."""
-        keys = ["facility_id", "facility_name"] if self.job.per_hospital else []
-        counts = compare_counts(self._loadable(self._extract()), stored, keys).collect()
-        if self.job.per_hospital and not self.run.outcomes_only:
-            self.run.record(*(self._hospital_comparison(row) for row in counts))
-        return sum(row.source_row for row in counts), sum(row.destination_row for row in counts)
+        return rows.where(f"NOT ({self.job.set_aside})") if self.job.set_aside else rows
 
-    def _hospital_comparison(self, counts: Row) -> TaskTry:
-        job = f"{self.job.name}.{counts.facility_id}"
-        return TaskTry(
-            job, "compare", self.try_number, counts.source_row, counts.destination_row, counts.facility_name
+    def _export(self, rows: DataFrame, staging: str) -> int:
+        """Stage the loadable rows, set the others aside and return the number staged."""
+        job = self.job
+        if job.set_aside is None:
+            return write_staged(rows, staging, job.header)
+        rows = checkpointed(rows)
+        optional_columns = job.destination.columns.replace(" NOT NULL", "")
+        side_table = self.run.table(replace(job.destination, name=f"{job.name}_set_aside", columns=optional_columns))
+        staged, _ = concurrently(
+            self.run.spark,
+            lambda: write_staged(self._loadable(rows), staging, job.header),
+            lambda: side_table.replace(rows.where(job.set_aside), self.scope),
         )
+        return staged
+
+    def _compare(self, comparison: TaskTry, stored: DataFrame, exported: int) -> bool:
+        """Fill in the comparison's two counts and tell whether the sides match."""
+        if not self.job.recount_source:
+            comparison.source_row, comparison.destination_row = exported, stored.count()
+            return comparison.source_row == comparison.destination_row
+        live = self._loadable(self._extract())
+        if self.job.per_hospital and not self.run.outcomes_only:
+            hospitals = compare_counts(live, stored, ["facility_id", "facility_name"]).selectExpr(
+                f"'{self.job.name}.' || facility_id AS dag_id",
+                "facility_name AS hospital_name",
+                "source_row",
+                "destination_row",
+            )
+            return self.run.record_parts(comparison, hospitals)
+        comparison.source_row, comparison.destination_row, matched = compare_counts(live, stored, []).first()
+        return matched

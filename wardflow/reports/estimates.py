@@ -5,11 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import month_start
+from wardflow.functions.times import day_of, month_start
 from wardflow.metrics.billing import paid_receipts
-from wardflow.metrics.shared import day_of
 from wardflow.operators.records import valid_rows
-from wardflow.operators.skew import bucket_of, heavy_buckets
+from wardflow.operators.skew import Skew
 from wardflow.scope import EVERYTHING, Scope
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import output_folder
@@ -74,13 +73,13 @@ def overused_ids(visits: DataFrame, one_in: int = 1000) -> DataFrame:
     in the few buckets that are heavy enough, so the mass of ordinary ids is never shuffled.
     """
     rows = valid_rows(visits, "patient_id")
-    heavy, total = heavy_buckets(rows, ["patient_id"], one_in)
+    skew = Skew.above_share(rows, ["patient_id"], one_in)
     return (
-        rows.where(bucket_of(["patient_id"]).isin(list(heavy)))
+        rows.where(skew.is_hot)
         .groupBy("patient_id")
         .agg(F.count("*").alias("visit_estimate"))
-        .withColumn("total_visits", F.lit(total).cast("bigint"))
-        .where(F.col("visit_estimate") * one_in > total)
+        .withColumn("total_visits", F.lit(skew.total_rows).cast("bigint"))
+        .where(F.col("visit_estimate") * one_in > skew.total_rows)
     )
 
 

@@ -1,16 +1,13 @@
 """Overviews per facility."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import numeric_code
-from wardflow.functions.times import month_start
+from wardflow.functions.times import day_of, month_start
 from wardflow.metrics.billing import paid_receipts
-from wardflow.metrics.clinical import admission_discharge_counts, prescription_counts
-from wardflow.metrics.exchange import exchange_counts
-from wardflow.metrics.shared import day_of
+from wardflow.metrics.clinical import prescription_counts, stay_event_counts
+from wardflow.metrics.exchange import call_counts
 from wardflow.metrics.visits import visit_counts
 from wardflow.operators.records import complete_rows, stack, valid_rows
 from wardflow.scope import EVERYTHING, Scope
@@ -24,8 +21,8 @@ SCORECARD = TableSpec(
     "facility_id bigint, day date, visit_count bigint, rx_count bigint, test_count bigint, "
     "admission_count bigint, discharge_count bigint, total_bill decimal(28,2), record_count bigint, "
     "token_count bigint",
-    ("facility_id", "day"),
-    "day",
+    key=("facility_id", "day"),
+    period="day",
 )
 
 
@@ -40,11 +37,11 @@ def scorecard(
     """All daily measures side by side, without lookups. The daily totals are stacked, not joined."""
     tests = valid_rows(lab_orders).groupBy("facility_id", day_of("entered_at"))
     bills = paid_receipts(payments, "amount").groupBy("facility_id", day_of("paid_at"))
-    calls = exchange_counts(exchange_log, fill_missing=True)
+    calls = call_counts(exchange_log)
     totals = stack(
         visit_counts(complete_rows(visits, "patient_id")),
         prescription_counts(complete_rows(prescriptions, "patient_id")),
-        admission_discharge_counts(complete_rows(stays, "admission_no"), fill_missing=True),
+        stay_event_counts(complete_rows(stays, "admission_no")),
         tests.agg(F.count("*").alias("test_count")),
         bills.agg(F.sum("amount").alias("total_bill")),
         calls.withColumn("facility_id", numeric_code("facility_id", 18).cast("bigint")),
@@ -83,7 +80,7 @@ def facility_daily_scorecard(
 ) -> DataFrame:
     """Store one wide table of all daily metrics per facility, with zeros where a source had nothing."""
     names = ("visits", "prescriptions", "stays", "payments", "lab_orders", "exchange_log")
-    days = scorecard(*map(partial(read_source, spark, source, scope=scope), names))
+    days = scorecard(*(read_source(spark, source, name, scope) for name in names))
     table = Table(spark, output_folder(spark, output), SCORECARD)
     table.replace(scope.select(days, "day"), scope)
     return table.read(scope)

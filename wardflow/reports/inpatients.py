@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import money_sum
-from wardflow.functions.times import interval, moment, month_start, seconds_between
+from wardflow.functions.times import day_of, interval, moment, month_start, seconds_between
 from wardflow.metrics.billing import paid_receipts
 from wardflow.metrics.clinical import DISCHARGED
-from wardflow.metrics.shared import day_of
 from wardflow.operators.intervals import with_chain_start, with_covering_span
-from wardflow.operators.ordered import OrderedGroups, nearest
+from wardflow.operators.ordered import OrderedGroups, nearest, total
 from wardflow.operators.percentiles import percentile, with_places
 from wardflow.operators.records import latest_versions, stack, valid_rows
 from wardflow.operators.series import fill_days
@@ -36,24 +35,27 @@ def occupancy(stays: DataFrame, scope: Scope) -> DataFrame:
     Admissions and discharges are netted per instant and summed up within each facility's day. Only one row
     per day then enters the running total across days.
     """
+    facility_day = ["facility_id", "day"]
+
+    def moves(rows: DataFrame) -> DataFrame:
+        both = rows.selectExpr("facility_id", "stack(2, admitted_at, 1, discharged_at, -1) AS (at, beds)")
+        # Earlier moves take effect as the period starts. Later ones count as nothing but keep their facility.
+        in_time = F.col("at") < moment(scope.end)
+        at = F.greatest(F.when(in_time, F.col("at")), moment(scope.start))
+        return both.withColumns({"at": at, "day": day_of(at), "beds": F.when(in_time, F.col("beds")).otherwise(0)})
+
     kept = current_stays(stays, "facility_id").where("discharged_at IS NULL OR discharged_at > admitted_at")
-    moves = Scope(facilities=scope.facilities).select(kept, None).selectExpr(
-        "facility_id", "stack(2, admitted_at, 1, discharged_at, -1) AS (at, beds)"
-    )
-    # Earlier moves take effect as the period starts. Later ones count as nothing but keep their facility.
-    in_time = F.col("at") < moment(scope.end)
-    instants = moves.groupBy("facility_id", F.greatest(F.when(in_time, F.col("at")), moment(scope.start)).alias("at")).agg(
-        F.sum(F.when(in_time, F.col("beds")).otherwise(0)).alias("change")
-    )
-    within_day = Window.partitionBy("facility_id", "day").orderBy("at")
+    listed = Scope(facilities=scope.facilities).select(kept, None)
+    instants = moves(listed).groupBy(*facility_day, "at").agg(F.sum("beds").alias("change"))
+    skew = Skew.measure(moves(stays).where(F.col("at") > moment(scope.start)), facility_day)
     days = (
-        instants.select("*", day_of("at"))
-        .withColumn("since_opening", F.sum("change").over(within_day))
-        .groupBy("facility_id", "day")
+        OrderedGroups.of(instants, facility_day, ["at"], skew)
+        .before(earlier=total(F.col("change")))
+        .rows.groupBy(*facility_day)
         .agg(
             F.sum("change").alias("net"),
-            F.expr("sum(change) FILTER (WHERE at = CAST(day AS timestamp_ntz)) AS at_midnight"),
-            F.max("since_opening").alias("highest"),
+            F.expr("sum(if(at = CAST(day AS timestamp_ntz), change, 0)) AS at_midnight"),
+            F.expr("max(coalesce(earlier, 0) + change) AS highest"),
         )
     )
     opening = F.sum("net").over(Window.partitionBy("facility_id").orderBy("day")) - F.col("net")

@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import interval, month_start, seconds_between
+from wardflow.functions.times import day_of, interval, month_start, seconds_between
 from wardflow.metrics.billing import paid_receipts
 from wardflow.metrics.clinical import final_prescriptions
-from wardflow.metrics.shared import day_of
 from wardflow.operators.intervals import with_chain_start
 from wardflow.operators.ordered import OrderedGroups, greatest
 from wardflow.operators.records import stack, valid_rows
@@ -68,7 +67,8 @@ def follow_through(
 def abandoned_sittings(prescriptions: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Sittings, which are runs of saves at most ``gap`` apart, that hold nothing but automatic drafts."""
     saves = valid_rows(prescriptions, *_PATIENT_AT_FACILITY, "entered_at").where("is_autosave IN (0, 1)")
-    drafts = saves.selectExpr(*_PATIENT_AT_FACILITY, "entered_at", "is_autosave", "if(is_autosave = 1, rx_no, NULL) AS draft_no")
+    draft_no = "if(is_autosave = 1, rx_no, NULL) AS draft_no"
+    drafts = saves.selectExpr(*_PATIENT_AT_FACILITY, "entered_at", "is_autosave", draft_no)
     return (
         with_chain_start(drafts, _PATIENT_AT_FACILITY, "entered_at", "entered_at", gap)
         .groupBy(*_PATIENT_AT_FACILITY, F.col("chain_start").alias("started_at"))

@@ -55,7 +55,7 @@ def trends(visits: DataFrame, scope: Scope) -> DataFrame:
 
 
 def volume_anomalies(visits: DataFrame, scope: Scope, tolerance: float = 4.0) -> DataFrame:
-    """Judge each day against the median of the facility's same weekdays, from its first visit on.
+    """Hold each day against the median of the facility's same weekdays, from its first visit on.
 
     ``spread`` is the median absolute deviation. A day is a surge or a drop if it deviates by more than
     ``tolerance`` times the spread, taken as at least 1.

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+# Facility codes, or None for all facilities.
+Facilities = tuple[int | str, ...] | None
+
 
 def next_month(day: date) -> date:
     """The first day of the month after the one that holds ``day``."""
@@ -19,18 +22,18 @@ class Scope:
 
     start: date | None = None
     end: date | None = None
-    facilities: tuple[int | str, ...] | None = None
+    facilities: Facilities = None
 
     def __post_init__(self) -> None:
         if self.start and self.end and self.end < self.start:
             raise ValueError(f"The period ends on {self.end}, before it starts on {self.start}")
 
     @classmethod
-    def day(cls, day: date, facilities: tuple[int | str, ...] | None = None) -> "Scope":
+    def day(cls, day: date, facilities: Facilities = None) -> "Scope":
         return cls(day, day + timedelta(days=1), facilities)
 
     @classmethod
-    def month(cls, day: date, facilities: tuple[int | str, ...] | None = None) -> "Scope":
+    def month(cls, day: date, facilities: Facilities = None) -> "Scope":
         return cls(day.replace(day=1), next_month(day), facilities)
 
     def whole_months(self) -> "Scope":

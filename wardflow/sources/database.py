@@ -20,7 +20,6 @@ from wardflow.scope import EVERYTHING, Scope
 from wardflow.sources.files import unique_path
 from wardflow.sources.scratch import shared_folder
 from wardflow.sources.spec import TableSpec
-from wardflow.sources.staging import counted
 
 _UPLOAD_ATTEMPTS = 3
 
@@ -58,6 +57,13 @@ class Database:
         """Have the database run ``sql``, and bind its answer by position to the DDL ``columns``."""
         return _typed(self.reader(spark).option("query", sql).load(), StructType.fromDDL(columns))
 
+    def qualified(self, table: str) -> str:
+        """The table's name for use in SQL."""
+        name = f"{self.schema}.{table}" if self.schema and "." not in table else table
+        if not re.fullmatch(r"\w+(\.\w+)?", name):
+            raise ValueError(f"Not a plain table name: {name!r}")
+        return name
+
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": 10_000, **self.properties})
 
@@ -102,10 +108,7 @@ class DatabaseTable:
         self.spark = spark
         self.database = database
         self.spec = spec
-        qualify = database.schema and "." not in spec.name
-        self.name = f"{database.schema}.{spec.name}" if qualify else spec.name
-        if not re.fullmatch(r"\w+(\.\w+)?", self.name):
-            raise ValueError(f"Not a plain table name: {self.name!r}")
+        self.name = database.qualified(spec.name)
         self._dialect = _DIALECTS.get(database.url.split(":")[1], _Dialect())
 
     def create_if_absent(self) -> "DatabaseTable":
@@ -117,7 +120,7 @@ class DatabaseTable:
         return self
 
     def count(self) -> int:
-        return self._numbers(f"SELECT count(*) FROM {self.name}")[0]
+        return self._count(self.name)
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """Extract the rows within ``scope``, in parallel slices of the table's first bigint column."""
@@ -138,15 +141,15 @@ class DatabaseTable:
             reader.options(partitionColumn=divider, lowerBound=low, upperBound=high, numPartitions=slices)
         return _typed(reader.load(), self.spec.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of the rows exactly once, or none of them."""
-        self._load(self.spec.conform(rows))
+    def append(self, rows: DataFrame) -> int:
+        """Add all of the rows exactly once, or none of them, and return their number."""
+        return self._load(self.spec.conform(rows))
 
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make ``rows`` the table's whole content within ``scope``, in one transaction."""
         self._load(self.spec.conform(rows, scope), f"DELETE FROM {self.name} WHERE {self._condition(scope)}")
 
-    def _load(self, rows: DataFrame, *preparation: str) -> None:
+    def _load(self, rows: DataFrame, *preparation: str) -> int:
         """Upload into a table of the load's own, and move its rows over in one transaction.
 
         Tasks commit separately, so one that is repeated after its executor was lost can upload its rows
@@ -157,13 +160,14 @@ class DatabaseTable:
             f"CAST(NULLIF({name}, '') AS {self._dialect.time_type})" if _is_time(column) else name
             for name, column in self._quoted_columns()
         )
+        expected = rows.count()
         for _ in range(_UPLOAD_ATTEMPTS):
             with self._upload_table() as upload:
-                if [self._upload(rows, upload)] == self._numbers(f"SELECT count(*) FROM {upload}"):
-                    insert = f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {upload}"
-                    self._execute(*preparation, insert)
-                    return
-        raise RuntimeError(f"No upload for {self.name} arrived with the number of rows that was sent")
+                self._upload(rows, upload)
+                if self._count(upload) == expected:
+                    self._execute(*preparation, f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {upload}")
+                    return expected
+        raise RuntimeError(f"No upload for {self.name} arrived with the {expected} rows that were sent")
 
     @contextmanager
     def _upload_table(self) -> Iterator[str]:
@@ -178,14 +182,15 @@ class DatabaseTable:
         finally:
             self._execute(f"DROP TABLE {table}")
 
-    def _upload(self, rows: DataFrame, table: str) -> int:
+    def _upload(self, rows: DataFrame, table: str) -> None:
         times = [column.name for column in self.spec.schema if _is_time(column)]
         as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in times}
-        sent, counter = counted(rows.withColumns(as_text))
         options = {"url": self.database.url, "batchsize": 10_000, **self.database.properties}
-        writer = sent.write.format("jdbc").options(**options).mode("append")
+        writer = rows.withColumns(as_text).write.format("jdbc").options(**options).mode("append")
         writer.options(dbtable=table, numPartitions=self.database.connections).save()
-        return counter.get["rows"]
+
+    def _count(self, table: str) -> int:
+        return self._numbers(f"SELECT count(*) FROM {table}")[0]
 
     def _condition(self, scope: Scope) -> str:
         terms = ["1 = 1"]

@@ -64,9 +64,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 @contextmanager
 def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A new folder under ``parent``, removed when the block succeeds and kept for inspection otherwise."""
+    """A new path under ``parent`` to write to. It is removed if the block succeeds, and kept to inspect if not."""
     folder = unique_path(parent, prefix)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     yield folder
+    file_system, location = _locate(spark, folder)
     file_system.delete(location, True)

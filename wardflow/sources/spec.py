@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -41,16 +41,16 @@ class TableSpec:
         the result fails on a null in a required column and on a row outside ``scope``.
         """
         offered = set(rows.columns)
-        bound = rows.select(*(self._bind(field, offered) for field in self.schema))
+        bound = rows.selectExpr(*(self._bind(field, offered) for field in self.schema))
         if scope == EVERYTHING:
             return bound
         message = f"A row for {self.name} lies outside the period or facilities being replaced"
         return bound.where(F.assert_true(scope.covers(self.schema, self.period), message).isNull())
 
-    def _bind(self, field: StructField, offered: set[str]) -> Column:
+    def _bind(self, field: StructField, offered: set[str]) -> str:
         default = f"'{utc_now()}'" if field.name == LOAD_TIME else "NULL"
         value = f"`{field.name}`" if field.name in offered else default
         value = f"CAST({value} AS {field.dataType.simpleString()})"
         if not field.nullable:
             value = f"coalesce({value}, raise_error('Null in the required column {self.name}.{field.name}'))"
-        return F.expr(f"{value} AS `{field.name}`")
+        return f"{value} AS `{field.name}`"

@@ -5,11 +5,14 @@ with line breaks inside fields cannot be split between tasks. So the few charact
 percent-encoded, which makes every record exactly one line.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.delimited import NULL_MARK
+from wardflow.sources.files import working_folder
 
 # Characters that are encoded in text fields, as SQL literals, with their codes. The percent sign has to
 # be encoded first and decoded last.
@@ -33,11 +36,16 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The rows with a counter that holds their number, under ``rows``, once they have been written."""
+    """The rows with a counter that holds their number, under ``rows``, once they have been written to files."""
     counter = Observation()
     return rows.observe(counter, F.count("*").alias("rows")), counter
 
 
+def staging_folder(spark: SparkSession, output: str, name: str) -> AbstractContextManager[str]:
+    """A staging place under ``output`` that no other job, run or try shares."""
+    return working_folder(spark, f"{output}/staging", name)
+
+
 def write_staged(rows: DataFrame, folder: str, header: bool = True) -> int:
     """Write the rows into a new folder of CSV files and return their number."""
     encoded, counter = counted(_replace_in_text(rows, _ENCODED))
@@ -46,8 +54,14 @@ def write_staged(rows: DataFrame, folder: str, header: bool = True) -> int:
 
 
 def read_staged(spark: SparkSession, folder: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Read staging files by position into the declared types. A malformed record fails the read."""
-    encoded = spark.read.schema(schema).options(**_DIALECT).csv(folder, header=header, mode="FAILFAST")
+    """Read staging files by position into the declared types. A malformed record fails the load.
+
+    The error names the folder only. Spark's own FAILFAST mode would quote the record, secrets included.
+    """
+    layout = StructType([*schema, StructField("_malformed", StringType())])
+    reader = spark.read.schema(layout).options(**_DIALECT, columnNameOfCorruptRecord="_malformed")
+    check = F.assert_true(F.isnull("_malformed"), f"Malformed record in the staging files {folder}")
+    encoded = reader.csv(folder, header=header).where(F.isnull(check)).drop("_malformed")
     return _replace_in_text(encoded, tuple((code, text) for text, code in reversed(_ENCODED)))
 
 

@@ -7,9 +7,8 @@ Months that a load does not touch are neither read nor rewritten, and nothing is
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from wardflow.scope import EVERYTHING, Scope
 from wardflow.sources import files
 from wardflow.sources.spec import TableSpec
 
+# How far a feed has been applied: the number of a micro-batch, or a time of arrival as text.
+Position = int | str | None
+
 _MONTH = "period_month"
 _NO_MONTH = 0
 
@@ -27,9 +29,9 @@ def _month_number(day: date) -> int:
     return day.year * 100 + day.month
 
 
-def _matching(rows: DataFrame, others: DataFrame, key: Iterable[str], how: str) -> DataFrame:
-    """Semi or anti join on ``key``, where null equals null."""
-    same_key = reduce(Column.__and__, (F.expr(f"`{name}` <=> `other_{name}`") for name in key))
+def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `other_{name}`" for name in key))
     return rows.join(others.selectExpr(*(f"`{name}` AS `other_{name}`" for name in key)), same_key, how)
 
 
@@ -38,6 +40,9 @@ class Table:
 
     An instance sees the version that it opened and its own changes. A table takes one writer at a time:
     publishing fails if another writer has published since.
+
+    A load may carry a ``position``, which is published together with its rows. A load whose position has
+    been reached already does nothing, so a batch that is replayed after a crash counts once.
     """
 
     def __init__(self, spark: SparkSession, output: str, spec: TableSpec):
@@ -58,93 +63,85 @@ class Table:
         return StructType.fromDDL(self._state["columns"])
 
     @property
-    def position(self) -> int | str | None:
-        """How far the table's feed has been applied. It is published together with the rows."""
+    def is_empty(self) -> bool:
+        return not self._state["folders"]
+
+    @property
+    def position(self) -> Position:
         return self._state["position"]
 
-    def has_applied(self, position: int | str | None) -> bool:
+    def has_applied(self, position: Position) -> bool:
         return position is not None and self.position is not None and position <= self.position
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         return scope.select(self._read(self._months_in(scope)), self.spec.period)
 
-    def holding(self, rows: DataFrame, key: tuple[str, ...] | None = None) -> DataFrame:
-        """The stored rows that share their key with one of ``rows``."""
-        key = key or self.spec.key
-        return _matching(self._read(self._candidate_months(rows, key)), rows, key, "left_semi")
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of ``rows``, which have distinct keys."""
+        if self.is_empty:
+            return self.read()
+        return _join_on_key(self._near(rows), rows, self.spec.key, "left_semi")
 
     def lacking(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet."""
-        months = self._candidate_months(rows, self.spec.key)
-        return _matching(rows, self._read(months), self.spec.key, "left_anti") if months else rows
+        """Those of ``rows``, which have distinct keys, whose key is not stored yet."""
+        # Only a semi join can broadcast a few rows instead of shuffling the stored ones, so it comes first.
+        return rows if self.is_empty else _join_on_key(rows, self.holding(rows), self.spec.key, "left_anti")
 
-    def append(self, rows: DataFrame, position: int | str | None = None) -> None:
-        """Add rows. With a ``position`` that has been applied already, nothing happens."""
+    def append(self, rows: DataFrame, position: Position = None) -> None:
         if not self.has_applied(position):
             self._publish(self.spec.conform(rows), set(), position)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        self.append(self.lacking(rows))
-
-    def replace(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+    def replace(self, rows: DataFrame, scope: Scope = EVERYTHING, position: Position = None) -> None:
         """Make ``rows`` the table's whole content within ``scope`` and keep every row outside it."""
+        if self.has_applied(position):
+            return
         months = self._months_in(scope)
         content = self.spec.conform(rows, scope)
         if months and scope != EVERYTHING:
             in_scope = scope.covers(self.spec.schema, self.spec.period)
             content = content.unionByName(self._read(months).where(~in_scope.eqNullSafe(True)))
-        self._publish(content, months)
-
-    def update(self, change: Callable[[DataFrame], DataFrame], scope: Scope) -> None:
-        """Replace the rows within ``scope`` by what ``change`` makes of them."""
-        self.replace(change(self.read(scope)), scope)
+        self._publish(content, months, position)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        position: int | str | None = None,
-        key: tuple[str, ...] | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], position: Position = None
     ) -> None:
         """Rewrite the months that hold a key of ``changes`` as ``combine(their rows, changes)``.
 
-        ``combine`` has to pass on the stored rows that no change concerns. With a ``position`` that has
-        been applied already, nothing happens.
+        ``changes`` has distinct keys. ``combine`` has to pass on the stored rows that no change concerns.
         """
         if self.has_applied(position):
             return
-        key = key or self.spec.key
-        months = self._candidate_months(changes, key)
-        if len(months) > 1 and self.spec.period not in key:
-            months = self._months_of(self.holding(changes.select(*key).distinct(), key))
+        months = self._months_in(EVERYTHING)
+        if len(months) > 1:
+            months = self._months_of(changes if self.spec.period in self.spec.key else self.holding(changes))
         self._publish(self.spec.conform(combine(self._read(months), changes)), months, position)
 
-    def upsert(self, rows: DataFrame, position: int | str | None = None) -> None:
-        """Store rows, one per key, in place of the stored rows with the same keys."""
+    def upsert(self, rows: DataFrame, position: Position = None, deleted: str = "false") -> None:
+        """Store rows in place of those with the same keys. A row that meets ``deleted`` only removes its key."""
 
         def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            others = _matching(stored, changes, self.spec.key, "left_anti")
-            return others.unionByName(self.spec.conform(changes))
+            others = _join_on_key(stored, changes, self.spec.key, "left_anti")
+            return others.unionByName(self.spec.conform(changes.where(f"({deleted}) IS NOT TRUE")))
 
-        if self._state["folders"]:
-            self.merge(rows, overwrite, position)
-        else:
-            self.append(rows, position)
+        self.merge(rows, overwrite, position)
+
+    def compact(self, scope: Scope = EVERYTHING) -> None:
+        """Rewrite the months of ``scope`` into files of even size, after many small appends."""
+        months = self._months_in(scope)
+        self._publish(self._read(months).withColumn(_MONTH, self._month()).hint("rebalance", _MONTH), months)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to remove."""
+        data = f"{self.path}/data"
         written = (
             f"{load}/{month}"
-            for load in files.list_names(self.spark, f"{self.path}/data")
-            for month in files.list_names(self.spark, f"{self.path}/data/{load}")
+            for load in files.list_names(self.spark, data)
+            for month in files.list_names(self.spark, f"{data}/{load}")
         )
-        return [f"{self.path}/data/{folder}" for folder in written if folder not in self._state["folders"]]
+        return [f"{data}/{folder}" for folder in written if folder not in self._state["folders"]]
 
     def _month(self) -> Column:
-        if self.spec.period is None:
-            return F.lit(_NO_MONTH)
-        day = f"to_date(`{self.spec.period}`)"
+        day = f"to_date(`{self.spec.period}`)" if self.spec.period else "NULL"
         return F.expr(f"coalesce(year({day}) * 100 + month({day}), {_NO_MONTH})")
 
     def _months_of(self, rows: DataFrame) -> set[int]:
@@ -159,26 +156,32 @@ class Table:
             months = {month for month in months if month <= _month_number(scope.end) - ends_with_month}
         return months
 
-    def _candidate_months(self, rows: DataFrame, key: tuple[str, ...]) -> set[int]:
-        """The stored months that can hold the keys of ``rows``: few if the key includes the period."""
-        months = self._months_in(EVERYTHING)
-        return months & self._months_of(rows) if months and self.spec.period in key else months
+    def _near(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that can hold the keys of ``rows``.
+
+        A key with the period in it names the months. The range of the key's first column, usually a record
+        number that rises over time, lets Parquet's statistics skip old files.
+        """
+        first = self.spec.schema[self.spec.key[0]]
+        own_months = F.collect_set(self._month()) if self.spec.period in self.spec.key else F.lit(None)
+        ends = (extreme(first.name).cast("string") for extreme in (F.min, F.max))
+        months, *bounds = rows.agg(own_months, *ends).first()
+        in_range = F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds))
+        return (self.read() if months is None else self._read(set(months))).where(in_range | F.isnull(first.name))
 
     def _read(self, months: set[int]) -> DataFrame:
-        folders = self._state["folders"]
-        paths = [f"{self.path}/data/{folder}" for folder, month in folders.items() if month in months]
+        paths = [f"{self.path}/data/{name}" for name, month in self._state["folders"].items() if month in months]
         rows = self.spark.read.schema(self.spec.columns).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _publish(self, rows: DataFrame, replaced: set[int], position: int | str | None = None) -> None:
+    def _publish(self, rows: DataFrame, replaced: set[int], position: Position = None) -> None:
         target = files.unique_path(f"{self.path}/data", "load")
         rows.withColumn(_MONTH, self._month()).write.partitionBy(_MONTH).parquet(target)
         folders = {name: month for name, month in self._state["folders"].items() if month not in replaced}
         for name in files.list_names(self.spark, target):
             folders[f"{target.rpartition('/')[2]}/{name}"] = int(name.partition("=")[2])
         position = self.position if position is None else position
-        version = self._state["version"] + 1
-        self._save({**self._state, "version": version, "folders": folders, "position": position})
+        self._save({**self._state, "version": self._state["version"] + 1, "folders": folders, "position": position})
 
     def _save(self, state: dict) -> None:
         path = f"{self.path}/versions/{state['version']:010d}.json"

@@ -23,6 +23,8 @@ REJECTED_POLLS = replace(REJECTED_RESPONSES, name="rejected_polls")
 VISIT_MESSAGES = TableSpec(
     "visit_messages",
     "visit_no bigint, patient_id bigint, facility_id bigint, is_valid int, entered_at timestamp_ntz",
+    key=("visit_no", "patient_id", "facility_id", "is_valid", "entered_at"),
+    period="entered_at",
 )
 
 _POLL_MINUTES = 30
@@ -50,18 +52,19 @@ def profile_appender() -> StreamJob:
 
 
 def visit_deduplicator() -> StreamJob:
-    """Appends each distinct visit message once, however long after the first its redeliveries come."""
+    """Appends each distinct visit message once, however long after the first its redeliveries come.
+
+    Copies within a batch collapse before the shuffle. An earlier delivery can only be stored in the month
+    of the visit, so a batch is checked against its own months and range of visit numbers.
+    """
 
     def sink(visits: DataFrame, output: str) -> DataStreamWriter:
         table = Table(visits.sparkSession, output, VISIT_MESSAGES)
 
         def apply(messages: DataFrame, batch_id: int) -> None:
-            if table.has_applied(batch_id):
-                # The state store commits only if the whole batch is read.
-                messages.count()
-            table.append(messages, batch_id)
+            table.append(table.lacking(messages.distinct()), batch_id)
 
-        return visits.drop("arrived_at").dropDuplicates().writeStream.foreachBatch(apply)
+        return visits.select(*VISIT_MESSAGES.key).writeStream.foreachBatch(apply)
 
     return StreamJob("visits", "arrived_at", VISIT_MESSAGES, sink)
 

@@ -2,12 +2,14 @@
 
 Every job publishes a micro-batch's changes together with its batch number. A batch that Spark offers
 again after a crash is thereby recognised and skipped, so each row takes effect exactly once.
+
+A job for which no row is too late cannot use a watermark to forget anything. What it has to remember
+about single records is therefore kept in tables, which can be pruned, instead of on the executors.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,16 @@ from wardflow.sources import files
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
 from wardflow.sources.scratch import output_folder
 from wardflow.sources.spec import LOAD_TIME, TableSpec
+from wardflow.sources.staging import staging_folder
 from wardflow.sources.table import Table
 
-# No row is ever too late for these jobs, so their state is kept on disk and checkpointed by its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A replayed delivery is a folder that is named after its last time of arrival.
+_DELIVERY, _DELIVERY_TIME = "until", "%Y%m%dT%H%M%S.%f"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that follows the source table ``feed``, whose rows land in the order of the time ``arrival``.
+    """A job that follows the source table ``feed``, whose rows land at the time ``arrival``.
 
     ``sink`` takes the stream and the output folder, and returns a writer that keeps the table ``result``.
     """
@@ -44,58 +41,54 @@ class StreamJob:
 
 
 def follow(
-    spark: SparkSession, job: StreamJob, landing: str, output: str, every: timedelta | None = None
+    spark: SparkSession,
+    job: StreamJob,
+    landing: str,
+    output: str,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the job, from its saved progress, on the Parquet files under ``landing``.
 
     It looks for new files at the interval ``every``. Without one, it takes what has landed and stops.
     """
-    stream = spark.readStream.schema(SOURCE_TABLES[job.feed].columns).parquet(landing, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SOURCE_TABLES[job.feed].columns)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = job.sink(stream, output).trigger(**trigger)
-    with _defaults(spark, _STATE_SETTINGS):
-        return writer.start(checkpointLocation=f"{output}/checkpoints/{job.result.name}")
+    writer = job.sink(reader.parquet(landing, recursiveFileLookup=True), output).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{output}/checkpoints/{job.result.name}")
 
 
 def replay(
     spark: SparkSession, job: StreamJob, source: Source, output: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Catch the job up on a stored table and return its result table.
+    """Catch the job up on the rows that have arrived in a stored table, and return its result table.
 
-    The rows land in several deliveries, in order of arrival. The stream stops after each and starts again
-    from its saved progress. Deliveries that an earlier replay has landed are not repeated.
+    The rows that no earlier replay has landed do so in several deliveries, in order of arrival. The stream
+    stops after each and starts again from its saved progress.
     """
     output = output_folder(spark, output)
     landing = f"{output}/landing/{job.result.name}"
-    rows = read_source(spark, source, job.feed)
-    with files.working_folder(spark, f"{output}/staging", job.result.name) as waiting:
-        numbered = rows.withColumn("delivery", _delivery_number(rows, job.arrival, deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{waiting}/rows")
-        for name in files.list_names(spark, f"{waiting}/rows"):
-            if name not in files.list_names(spark, landing):
-                files.move(spark, f"{waiting}/rows/{name}", f"{landing}/{name}")
+    rows = read_source(spark, source, job.feed).where(F.isnotnull(job.arrival))
+    if landed := files.list_names(spark, landing):
+        follow(spark, job, landing, output).awaitTermination()
+        last_arrival = datetime.strptime(landed[-1], f"{_DELIVERY}={_DELIVERY_TIME}")
+        rows = rows.where(F.col(job.arrival) > moment(last_arrival))
+    with staging_folder(spark, output, job.result.name) as waiting:
+        split = rows.withColumn(_DELIVERY, _delivery(rows, job.arrival, deliveries))
+        split.write.partitionBy(_DELIVERY).parquet(waiting)
+        for name in files.list_names(spark, waiting):
+            files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
             follow(spark, job, landing, output).awaitTermination()
     return Table(spark, output, job.result).read().drop(LOAD_TIME)
 
 
-def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Which of several equally long stretches of time a row arrived in, padded so that names sort."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    number = F.lit(0)
-    for step in range(1, deliveries if first else 0):
-        border = moment(first + (last - first) * step / deliveries)
-        number = F.when(F.col(arrival) > border, step).otherwise(number)
-    return F.lpad(number.cast("string"), 4, "0")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for a query to copy as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _delivery(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    """The name of each row's delivery, among several of about equal size."""
+    shares = [(step + 1) / deliveries for step in range(deliveries)]
+    borders = rows.agg(F.approx_percentile(arrival, shares, 100)).first()[0] or []
+    name = F.lit(None).cast("string")
+    for border in reversed(borders):
+        name = F.when(F.col(arrival) <= moment(border), border.strftime(_DELIVERY_TIME)).otherwise(name)
+    return name

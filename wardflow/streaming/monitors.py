@@ -6,60 +6,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.audit.tries import CONFIRMED, RUN
+from wardflow.audit.tries import CONFIRMED, RUN, RUN_COLUMNS
 from wardflow.functions.times import interval
 from wardflow.operators.ordered import OrderedGroups, nearest
-from wardflow.operators.records import latest_versions, valid_rows
+from wardflow.operators.records import complete_rows, stack, version
 from wardflow.scope import Scope
 from wardflow.sources.catalog import SOURCE_TABLES, Source
+from wardflow.sources.scratch import checkpointed
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 from wardflow.streaming.feeds import StreamJob, replay
 
-STAY_STATES = TableSpec("stay_states", SOURCE_TABLES["stays"].columns, ("admission_no",), "arrived_at")
+STAY_REPORTS = TableSpec("stay_reports", SOURCE_TABLES["stays"].columns, key=("admission_no",))
+OPEN_STAYS = TableSpec(
+    "open_stays", "admission_no bigint, facility_id bigint, admitted_at timestamp_ntz", key=("admission_no",)
+)
 INPATIENTS = TableSpec(
     "current_inpatients", "facility_id bigint, open_stays bigint, closed_stays bigint, oldest_open timestamp_ntz"
 )
 LOAD_EVENTS = TableSpec(
     "load_events",
-    "try_id bigint, dag_id string, execution_date timestamp_ntz, ended_at timestamp_ntz, is_check boolean, "
-    "confirms boolean",
+    f"try_id bigint, {RUN_COLUMNS}, ended_at timestamp_ntz, is_check boolean, confirms boolean",
     period="execution_date",
 )
 OPEN_ALERTS = TableSpec(
     "unconfirmed_loads",
-    "try_id bigint, dag_id string, execution_date timestamp_ntz, exported_at timestamp_ntz, reason string",
+    f"try_id bigint, {RUN_COLUMNS}, exported_at timestamp_ntz, reason string",
     period="execution_date",
 )
 
+_COUNTS = "is_valid <=> 1 AND facility_id IS NOT NULL AND admitted_at IS NOT NULL"
+_IS_OPEN = f"({_COUNTS} AND discharged_at IS NULL)"
+_IS_CLOSED = f"({_COUNTS} AND discharged_at IS NOT NULL)"
+
 
-def inpatient_counts(states: DataFrame) -> DataFrame:
-    """Open and closed stays per facility, from the current state of each stay."""
+def state_changes(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stays whose latest version ``arrivals`` change, with the ``old`` one, if any, and the ``new``."""
+    row = version(arrivals, "admission_no")
     return (
-        valid_rows(states, "facility_id", "admitted_at")
-        .groupBy("facility_id")
-        .agg(
-            F.expr("count_if(discharged_at IS NULL) AS open_stays"),
-            F.count("discharged_at").alias("closed_stays"),
-            F.expr("min(admitted_at) FILTER (WHERE discharged_at IS NULL) AS oldest_open"),
-        )
+        stack(earlier.withColumn("known", F.lit(True)), arrivals)
+        .groupBy("admission_no")
+        .agg(F.max(F.when(F.col("known"), row)).alias("old"), F.max(row).alias("new"))
+        .where("NOT old <=> new")
     )
 
 
-def inpatient_monitor() -> StreamJob:
-    """Keeps the last state of every stay, cancelled ones too, and the counts per facility."""
+def updated_inpatients(counts: DataFrame, changes: DataFrame, open_stays: DataFrame) -> DataFrame:
+    """The facility table after ``state_changes``: closed stays are adjusted and open ones counted afresh."""
+    parts = stack(
+        counts.select("facility_id", "closed_stays"),
+        changes.select("old.*").where(_IS_CLOSED).selectExpr("facility_id", "-1L AS closed_stays"),
+        changes.select("new.*").where(_IS_CLOSED).selectExpr("facility_id", "1L AS closed_stays"),
+        open_stays.select("facility_id", "admitted_at"),
+    )
+    facilities = parts.groupBy("facility_id").agg(
+        F.count("admitted_at").alias("open_stays"),
+        F.expr("coalesce(sum(closed_stays), 0) AS closed_stays"),
+        F.min("admitted_at").alias("oldest_open"),
+    )
+    return facilities.where("open_stays + closed_stays > 0")
+
 
-    def newest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(arrivals), "admission_no")
+def inpatient_monitor() -> StreamJob:
+    """Keeps open and closed stays per facility. A batch looks up only the stays that it reports on."""
 
     def sink(stays: DataFrame, output: str) -> DataStreamWriter:
-        states, counts = Table(stays.sparkSession, output, STAY_STATES), Table(stays.sparkSession, output, INPATIENTS)
+        spark = stays.sparkSession
+        reports, open_stays, counts = (Table(spark, output, spec) for spec in (STAY_REPORTS, OPEN_STAYS, INPATIENTS))
 
         def apply(arrivals: DataFrame, batch_id: int) -> None:
-            states.merge(arrivals, newest, batch_id)
-            counts.replace(inpatient_counts(states.read()))
-
-        return stays.writeStream.foreachBatch(apply)
+            earlier = reports.holding(arrivals.select("admission_no").distinct())
+            changes = checkpointed(state_changes(earlier, arrivals))
+            current = changes.select("admission_no", "new.*")
+            open_stays.upsert(current, batch_id, deleted=f"NOT {_IS_OPEN}")
+            counts.replace(updated_inpatients(counts.read(), changes, open_stays.read()), position=batch_id)
+            # This comes last, so that a batch that was cut short finds the same changes again.
+            reports.append(current, batch_id)
+
+        return complete_rows(stays, "admission_no").writeStream.foreachBatch(apply)
 
     return StreamJob("stays", "arrived_at", INPATIENTS, sink)
 

@@ -2,74 +2,105 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.functions.times import floor_minutes, interval
+from wardflow.functions.times import as_utc_instant, day_of, floor_minutes, interval, utc_day
 from wardflow.metrics.billing import paid_receipts
 from wardflow.metrics.clinical import final_prescriptions
 from wardflow.metrics.exchange import countable_calls, record_and_token_counts
-from wardflow.metrics.shared import day_of, with_names
+from wardflow.metrics.shared import with_names
+from wardflow.operators.records import valid_rows
+from wardflow.operators.skew import broadcast_if_small
 from wardflow.session import concurrently
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
-from wardflow.sources.scratch import cached
+from wardflow.sources.scratch import checkpointed
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 from wardflow.streaming.feeds import StreamJob, replay
 
+CLOSED_DAYS = TableSpec("closed_visit_days", "facility_id bigint, day date, visit_count bigint", period="day")
 PRESCRIPTION_COUNTS = TableSpec(
-    "live_prescription_counts", "facility_id bigint, day date, rx_count bigint", ("facility_id", "day"), "day"
+    "live_prescription_counts",
+    "facility_id bigint, day date, rx_count bigint",
+    key=("facility_id", "day"),
+    period="day",
 )
 LATE_PRESCRIPTIONS = TableSpec("late_prescriptions", SOURCE_TABLES["prescriptions"].columns, period="arrived_at")
 BILLING_TOTALS = TableSpec(
     "live_billing_totals",
     "facility_id bigint, day date, payment_mode string, receipt_count bigint, total_bill decimal(28,2), "
     "last_arrival timestamp_ntz",
-    ("facility_id", "day", "payment_mode"),
-    "day",
+    key=("facility_id", "day", "payment_mode"),
+    period="day",
+)
+COUNTED_CALLS = TableSpec(
+    "counted_calls", "log_id bigint, entered_at timestamp_ntz", key=("log_id", "entered_at"), period="entered_at"
 )
 EXCHANGE_COUNTS = TableSpec(
     "live_exchange_counts",
     "facility_id string, hour_start timestamp_ntz, record_count bigint, token_count bigint",
-    ("facility_id", "hour_start"),
-    "hour_start",
+    key=("facility_id", "hour_start"),
+    period="hour_start",
 )
 
+_DAY = timedelta(days=1)
 
-def _upsert_changes(totals: DataFrame, table: Table) -> DataStreamWriter:
-    """Write the totals that each batch changed over their stored values."""
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            # The state store commits only if the whole batch is read, also when the table has it already.
-            if changes.count():
-                table.upsert(changes, batch_id)
+def _on_time(grace: timedelta) -> Column:
+    """Whether a row arrived before its day closed, ``grace`` after the day's end."""
+    return F.col("arrived_at") < F.to_date("entered_at").cast("timestamp_ntz") + interval(_DAY + grace)
 
-    return totals.writeStream.outputMode("update").foreachBatch(apply)
 
+def _add_counts(table: Table, additions: DataFrame, batch_id: int) -> None:
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in stored.columns if name not in table.spec.key)
+        return stored.unionByName(new).groupBy(*table.spec.key).agg(*sums)
+
+    table.merge(additions, add, batch_id)
 
-def prescription_counter(grace: timedelta = timedelta(days=1)) -> StreamJob:
-    """Counts prescriptions per day until ``grace`` after the day's end, and diverts later rows.
 
-    A row's own arrival time decides, not a watermark, so the counts do not depend on batch borders.
+def day_closer(grace: timedelta = _DAY) -> StreamJob:
+    """Appends each facility's visit count for a day once, when the watermark shows that the day has closed.
+
+    The feed has to land in order of arrival. A visit counts if it arrived on its day or within ``grace``
+    after. One dated on a day that had not begun does not, since it would close other days early.
     """
 
-    def add(stored: DataFrame, additions: DataFrame) -> DataFrame:
-        return stored.unionByName(additions).groupBy("facility_id", "day").agg(F.sum("rx_count").alias("rx_count"))
+    def sink(visits: DataFrame, output: str) -> DataStreamWriter:
+        table = Table(visits.sparkSession, output, CLOSED_DAYS)
+        timely = valid_rows(visits, "facility_id").where(_on_time(grace) & F.expr("arrived_at >= to_date(entered_at)"))
+        days = (
+            timely.withColumn("event_time", as_utc_instant("entered_at"))
+            # A visit's time may be almost a day ahead of its arrival, so the watermark waits that much longer.
+            .withWatermark("event_time", f"{(grace + _DAY).total_seconds()} seconds")
+            .groupBy("facility_id", F.window("event_time", "1 day"))
+            .agg(F.count("patient_id").alias("visit_count"))
+            .withColumn("day", utc_day("window.start"))
+        )
+        # The state store commits only if the whole batch is read, also when the table has it already.
+        return days.writeStream.foreachBatch(lambda closed, batch_id: table.append(checkpointed(closed), batch_id))
+
+    return StreamJob("visits", "arrived_at", CLOSED_DAYS, sink)
+
+
+def prescription_counter(grace: timedelta = _DAY) -> StreamJob:
+    """Counts prescriptions per day until ``grace`` after the day's end, and diverts later rows.
+
+    A row's own arrival time decides, not a watermark, so open days show at once and the counts depend
+    neither on batch borders nor on the order of the files.
+    """
 
     def sink(prescriptions: DataFrame, output: str) -> DataStreamWriter:
-        spark = prescriptions.sparkSession
+        spark, on_time = prescriptions.sparkSession, _on_time(grace)
         counts, late = Table(spark, output, PRESCRIPTION_COUNTS), Table(spark, output, LATE_PRESCRIPTIONS)
-        day_end = F.date_add(F.to_date("entered_at"), 1).cast("timestamp_ntz")
-        on_time = F.col("arrived_at") < day_end + interval(grace)
 
         def apply(saves: DataFrame, batch_id: int) -> None:
-            counted = F.expr("bigint(patient_id IS NOT NULL) AS rx_count")
-            additions = saves.where(on_time).select("facility_id", day_of("entered_at"), counted)
+            days = saves.where(on_time).groupBy("facility_id", day_of("entered_at"))
             concurrently(
                 spark,
-                lambda: counts.merge(additions, add, batch_id),
+                lambda: _add_counts(counts, days.agg(F.count("patient_id").alias("rx_count")), batch_id),
                 lambda: late.append(saves.where(~on_time), batch_id),
             )
 
@@ -79,16 +110,22 @@ def prescription_counter(grace: timedelta = timedelta(days=1)) -> StreamJob:
 
 
 def billing_keeper(payment_modes: DataFrame) -> StreamJob:
-    """Keeps billing per facility, day and payment mode, restating old days when late receipts come."""
+    """Keeps billing per facility, day and payment mode, restating old days when late receipts come.
+
+    The stream's state is one row per total, so it grows with the calendar and not with the receipts.
+    """
+    modes = broadcast_if_small(payment_modes)
 
     def sink(payments: DataFrame, output: str) -> DataStreamWriter:
-        named = with_names(paid_receipts(payments, "facility_id", "paid_at"), payment_modes, "mode_id")
+        table = Table(payments.sparkSession, output, BILLING_TOTALS)
+        named = with_names(paid_receipts(payments, "facility_id", "paid_at"), modes, "mode_id")
         totals = named.groupBy("facility_id", day_of("paid_at"), F.col("mode_name").alias("payment_mode")).agg(
             F.count("*").alias("receipt_count"),
             F.sum("amount").alias("total_bill"),
             F.max("arrived_at").alias("last_arrival"),
         )
-        return _upsert_changes(totals, Table(payments.sparkSession, output, BILLING_TOTALS))
+        updates = totals.writeStream.outputMode("update")
+        return updates.foreachBatch(lambda changed, batch_id: table.upsert(checkpointed(changed), batch_id))
 
     return StreamJob("payments", "arrived_at", BILLING_TOTALS, sink)
 
@@ -97,14 +134,26 @@ def exchange_monitor() -> StreamJob:
     """Keeps linked records and issued tokens per facility and hour, counting each logged call once."""
 
     def sink(exchange_log: DataFrame, output: str) -> DataStreamWriter:
-        calls = countable_calls(exchange_log).dropDuplicates(["log_id"])
-        hours = calls.groupBy("facility_id", floor_minutes("entered_at", 60).alias("hour_start"))
-        table = Table(exchange_log.sparkSession, output, EXCHANGE_COUNTS)
-        return _upsert_changes(hours.agg(*record_and_token_counts()), table)
+        spark = exchange_log.sparkSession
+        counts, counted = Table(spark, output, EXCHANGE_COUNTS), Table(spark, output, COUNTED_CALLS)
+        hour = floor_minutes("entered_at", 60).alias("hour_start")
+
+        def apply(calls: DataFrame, batch_id: int) -> None:
+            new_calls = checkpointed(counted.lacking(checkpointed(calls.distinct())))
+            _add_counts(counts, new_calls.groupBy("facility_id", hour).agg(*record_and_token_counts()), batch_id)
+            # This comes last, so that a batch that was cut short finds the same calls to be new again.
+            counted.append(new_calls, batch_id)
+
+        return countable_calls(exchange_log).writeStream.foreachBatch(apply)
 
     return StreamJob("exchange_log", "arrived_at", EXCHANGE_COUNTS, sink)
 
 
+def stream_daily_visits(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Stream visits into final daily counts, each published once when its day has closed."""
+    return replay(spark, day_closer(), source, output)
+
+
 def stream_daily_prescriptions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Stream prescriptions into daily counts that close after a day's grace, diverting later rows."""
     return replay(spark, prescription_counter(), source, output)
