@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators.itemsets import frequent_sets
 from wardflow.operators.records import valid_rows
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import checkpointed
@@ -18,13 +18,12 @@ def frequent_panels(lab_orders: DataFrame, one_in: int = 200, at_least: int = 5)
     baskets = valid_rows(lab_orders, "test_code").groupBy("requisition_no").agg(tests)
     requisitions = checkpointed(baskets.select("items"))
     total = requisitions.count()
-    needed = max(math.ceil(total / one_in), at_least)
-    sets = FPGrowth(minSupport=min((needed - 0.5) / max(total, 1), 1.0)).fit(requisitions).freqItemsets
-    return sets.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("test_codes"),
+    sets = frequent_sets(requisitions, needed=max(math.ceil(total / one_in), at_least))
+    return sets.where(F.size("items") >= 2).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("test_codes"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("requisitions"),
-        (F.col("freq") / total).alias("support"),
+        F.col("baskets").alias("requisitions"),
+        (F.col("baskets") / total).alias("support"),
     )
 
 

@@ -1,10 +1,10 @@
 """The steps of every scheduled transfer: create, export to staging, load and compare."""
 
 import logging
-import time
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +45,12 @@ class TransferJob:
     def name(self) -> str:
         return self.destination.name
 
+    @property
+    def side_table(self) -> TableSpec:
+        """Where rows are set aside: a table like the destination in which no column is required."""
+        columns = self.destination.columns.replace(" NOT NULL", "")
+        return replace(self.destination, name=f"{self.name}_set_aside", columns=columns)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -68,7 +74,7 @@ def transfer(
             return _Attempt(run, job, source, scope, database, try_number).carry_out()
         except Exception:
             logger.warning("%s starts over in %s", job.name, run.retry.delay, exc_info=True)
-            time.sleep(run.retry.delay.total_seconds())
+            sleep(run.retry.delay.total_seconds())
     return _Attempt(run, job, source, scope, database, run.retry.retries + 1).carry_out()
 
 
@@ -145,12 +151,10 @@ class _Attempt:
         if job.set_aside is None:
             return write_staged(rows, staging, job.header)
         rows = checkpointed(rows)
-        optional_columns = job.destination.columns.replace(" NOT NULL", "")
-        side_table = self.run.table(replace(job.destination, name=f"{job.name}_set_aside", columns=optional_columns))
         staged, _ = concurrently(
             self.run.spark,
             lambda: write_staged(self._loadable(rows), staging, job.header),
-            lambda: side_table.replace(rows.where(job.set_aside), self.scope),
+            lambda: self.run.table(job.side_table).replace(rows.where(job.set_aside), self.scope),
         )
         return staged
 

@@ -29,14 +29,23 @@ class _Dialect:
     quote: str = '"'
     time_type: str = "TIMESTAMP"
     text_type: str = "TEXT"
-    exact_text: str = "{}"
+    exact_text: str = "{0}"
+    time_from_text: str = "CAST({0} AS TIMESTAMP)"
+    time_as_text: str = "CAST({0} AS CHAR(29))"
 
 
 # How each supported database spells what standard SQL leaves open, by JDBC sub-protocol.
 _DIALECTS = {
     "postgresql": _Dialect(),
-    "mysql": _Dialect("`", "DATETIME(6)", "LONGTEXT", "CAST({} AS BINARY)"),
-    "derby": _Dialect(text_type="CLOB", exact_text="CAST({} AS VARCHAR(32000)) || '.'"),
+    "mysql": _Dialect("`", "DATETIME(6)", "LONGTEXT", "CAST({0} AS BINARY)", "CAST({0} AS DATETIME(6))"),
+    # Derby's casts between text and time pass through the JVM's zone as well; its functions do not.
+    "derby": _Dialect(
+        text_type="CLOB",
+        exact_text="CAST({0} AS VARCHAR(3999)) || '.'",
+        time_from_text="TIMESTAMP({0})",
+        time_as_text="SUBSTR(CHAR({0}), 1, 11) || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0})))"
+        " || SUBSTR(CHAR({0}), 17)",
+    ),
 }
 
 
@@ -125,7 +134,7 @@ class DatabaseTable:
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """Extract the rows within ``scope``, in parallel slices of the table's first bigint column."""
         columns = ", ".join(
-            f"CAST({name} AS CHAR(29)) AS {name}" if _is_time(column) else name
+            f"{self._dialect.time_as_text.format(name)} AS {name}" if _is_time(column) else name
             for name, column in self._quoted_columns()
         )
         rows = f"{self.name} WHERE {self._condition(scope)}"
@@ -157,7 +166,7 @@ class DatabaseTable:
         """
         names = ", ".join(name for name, _ in self._quoted_columns())
         values = ", ".join(
-            f"CAST(NULLIF({name}, '') AS {self._dialect.time_type})" if _is_time(column) else name
+            self._dialect.time_from_text.format(f"NULLIF({name}, '')") if _is_time(column) else name
             for name, column in self._quoted_columns()
         )
         expected = rows.count()

@@ -56,11 +56,13 @@ def write_staged(rows: DataFrame, folder: str, header: bool = True) -> int:
 def read_staged(spark: SparkSession, folder: str, schema: StructType, header: bool = True) -> DataFrame:
     """Read staging files by position into the declared types. A malformed record fails the load.
 
-    The error names the folder only. Spark's own FAILFAST mode would quote the record, secrets included.
+    The error names columns but no values. Spark's own FAILFAST mode would quote the record, secrets included.
     """
     layout = StructType([*schema, StructField("_malformed", StringType())])
     reader = spark.read.schema(layout).options(**_DIALECT, columnNameOfCorruptRecord="_malformed")
-    check = F.assert_true(F.isnull("_malformed"), f"Malformed record in the staging files {folder}")
+    unread = F.concat_ws(", ", *(F.expr(f"if(`{name}` IS NULL, '{name}', NULL)") for name in schema.names))
+    message = F.format_string("Malformed record in %s; columns without a value: [%s]", F.lit(folder), unread)
+    check = F.assert_true(F.isnull("_malformed"), message)
     encoded = reader.csv(folder, header=header).where(F.isnull(check)).drop("_malformed")
     return _replace_in_text(encoded, tuple((code, text) for text, code in reversed(_ENCODED)))
 
