@@ -8,7 +8,7 @@ import pytest
 from tests.support import crash_before_publishing, rows_of
 from wardflow import Scope
 from wardflow.sources.spec import TableSpec
-from wardflow.sources.table import Table
+from wardflow.sources.table import Table, read_table
 
 COUNTS = TableSpec("counts", "facility_id bigint, day date, total int NOT NULL", ("facility_id", "day"), "day")
 JAN_1, JAN_2, FEB_1 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1)
@@ -38,6 +38,12 @@ def test_opening_a_table_again_leaves_its_rows_alone(spark, output, table):
         Table(spark, output, replace(COUNTS, columns="facility_id string, day date"))
 
 
+def test_a_table_can_be_read_by_its_name_alone(spark, output, table):
+    assert rows_of(read_table(spark, output, "counts")) == FIRST_ROWS
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, output, "misspelt")
+
+
 def test_columns_are_bound_by_name(spark, output):
     table = Table(spark, output, COUNTS)
     table.append(spark.sql("SELECT '3' AS total, 'unused' AS note, 7 AS facility_id"))

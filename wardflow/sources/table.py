@@ -35,6 +35,18 @@ def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: st
     return rows.join(others.selectExpr(*(f"`{name}` AS `other_{name}`" for name in key)), same_key, how)
 
 
+def _current_version(spark: SparkSession, path: str) -> dict | None:
+    versions = files.list_names(spark, f"{path}/versions")
+    return json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}")) if versions else None
+
+
+def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The current rows of a table that a job has written under ``output``."""
+    if (state := _current_version(spark, f"{output}/{name}")) is None:
+        raise FileNotFoundError(f"There is no table {name} under {output}")
+    return Table(spark, output, TableSpec(name, state["columns"])).read()
+
+
 class Table:
     """The table ``spec.name`` under the folder ``output``, which is created if it is absent.
 
@@ -49,12 +61,10 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{output}/{spec.name}"
-        versions = files.list_names(spark, f"{self.path}/versions")
-        if not versions:
+        self._state = _current_version(spark, self.path)
+        if self._state is None:
             self._save({"version": 0, "columns": spec.columns, "folders": {}, "position": None})
-            return
-        self._state = json.loads(files.read_text(spark, f"{self.path}/versions/{versions[-1]}"))
-        if self.stored_schema != spec.schema:
+        elif self.stored_schema != spec.schema:
             raise ValueError(f"{self.path} exists with other columns: {self._state['columns']}")
 
     @property
