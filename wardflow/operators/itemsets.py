@@ -7,7 +7,7 @@ derive from the frequent sets of the size before, whose number does not grow wit
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched, combinations, groupby
+from itertools import batched, combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ from wardflow.operators.records import stack
 from wardflow.sources.scratch import checkpointed
 
 CANDIDATES_PER_PASS = 500_000
-_CANDIDATES_AT_ONCE = 2_048
+_CANDIDATES_AT_ONCE = 512
+_FEW_CANDIDATES = 20_000
 
 ItemSet = tuple[int, ...]
 
@@ -26,36 +27,46 @@ ItemSet = tuple[int, ...]
 def frequent_sets(baskets: DataFrame, needed: int, candidates_per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
     """Every set of ``items``, in ascending order, that at least ``needed`` ``baskets`` contain.
 
-    The input has one array of distinct bigint ``items`` per row, and is read once per size of set and
-    ``candidates_per_pass``.
+    The input has one array of distinct bigint ``items`` per row. It is read once for the single items, once
+    for the pairs and usually once for all larger sets.
     """
 
     def frequent(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
         return checkpointed(totals.where(F.col("baskets") >= needed))
 
-    found: list[DataFrame] = []
-    largest = [frequent(baskets.selectExpr("explode(items) AS item").selectExpr("array(item) items", "1L baskets"))]
-    while largest:
-        found += largest
-        candidates = _one_larger({tuple(items) for items, _ in stack(*largest).collect()})
-        largest = [frequent(_count(baskets, chunk)) for chunk in batched(candidates, candidates_per_pass)]
-    return stack(*found)
+    singles = baskets.select(F.explode("items").alias("item")).selectExpr("array(item) AS items", "1L AS baskets")
+    found, largest = frequent(singles), 1
+    while candidates := _candidates({tuple(items) for items, _ in found.where(F.size("items") == largest).collect()}):
+        found = stack(found, *(frequent(_count(baskets, some)) for some in batched(candidates, candidates_per_pass)))
+        largest = len(candidates[-1])
+    return found
 
 
-def _one_larger(frequent: set[ItemSet]) -> Iterator[ItemSet]:
-    """The sets with one more item of which every subset is frequent."""
-    for prefix, siblings in groupby(sorted(frequent), key=lambda items: items[:-1]):
+def _candidates(frequent: set[ItemSet]) -> list[ItemSet]:
+    """The sets of the next size that can be frequent, followed by those of further sizes while they are few."""
+    candidates = last_size = list(_one_larger(frequent))
+    while last_size := list(islice(_one_larger(set(last_size)), _FEW_CANDIDATES)):
+        if len(candidates) + len(last_size) >= _FEW_CANDIDATES:
+            break
+        candidates = candidates + last_size
+    return candidates
+
+
+def _one_larger(sets: set[ItemSet]) -> Iterator[ItemSet]:
+    """The sets with one more item whose subsets are all among ``sets``."""
+    for prefix, siblings in groupby(sorted(sets), key=lambda items: items[:-1]):
         for last_two in combinations([items[-1] for items in siblings], 2):
             candidate = prefix + last_two
-            if frequent.issuperset(combinations(candidate, len(candidate) - 1)):
+            if sets.issuperset(combinations(candidate, len(candidate) - 1)):
                 yield candidate
 
 
 def _count(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
-    """How many of each task's baskets contain each of the equally large candidates."""
-    items = np.unique(candidates)
-    members = np.searchsorted(items, candidates)
+    """How many of each task's baskets contain each of the candidates, which come in order of size."""
+    padded = [candidate + candidate[-1:] * (len(candidates[-1]) - len(candidate)) for candidate in candidates]
+    items = np.unique(padded)
+    members = np.searchsorted(items, padded)
 
     # Nested, so that it travels to the executors by value and they need not have this package.
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,5 +85,6 @@ def _count(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
         if counts.any():
             yield pa.record_batch({"items": items[members[counts > 0]].tolist(), "baskets": counts[counts > 0]})
 
-    long_enough = baskets.where(F.size("items") >= members.shape[1])
-    return long_enough.mapInArrow(count_in_task, "items array<bigint>, baskets bigint")
+    long_enough = baskets.where(F.size("items") >= len(candidates[0]))
+    counts = long_enough.mapInArrow(count_in_task, "items array<bigint>, baskets bigint")
+    return counts.withColumn("items", F.array_distinct("items"))

@@ -86,8 +86,8 @@ def replay(
 
 def _delivery(rows: DataFrame, arrival: str, deliveries: int) -> Column:
     """The name of each row's delivery, among several of about equal size."""
-    shares = [(step + 1) / deliveries for step in range(deliveries)]
-    borders = rows.agg(F.approx_percentile(arrival, shares, 100)).first()[0] or []
+    quantiles = (F.approx_percentile(arrival, step / deliveries, 100) for step in range(1, deliveries))
+    borders = [time for time in rows.agg(*quantiles, F.max(arrival)).first() if time]
     name = F.lit(None).cast("string")
     for border in reversed(borders):
         name = F.when(F.col(arrival) <= moment(border), border.strftime(_DELIVERY_TIME)).otherwise(name)
