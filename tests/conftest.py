@@ -6,25 +6,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import odd_tables
-from tests.support import write_source
+from tests.support import LARGE_TABLE_SETTINGS, write_source
 from wardflow import build_session
-from wardflow.operators.skew import MIN_HOT_ROWS_SETTING
+
+# With tiny tables, most time goes into compiling code and starting helper processes for local files.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
+    # The session and the JVM get two zones with daylight saving, since no result may depend on either.
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.sql.session.timeZone": "America/New_York",
     }
-    # The session and the JVM get two zones with daylight saving, since no result may depend on either.
-    # Tiny tables run faster without the optimising compiler.
-    os.environ["JAVA_TOOL_OPTIONS"] = (
-        "-Duser.timezone=America/Los_Angeles -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    )
+    os.environ["JAVA_TOOL_OPTIONS"] = f"-Duser.timezone=America/Los_Angeles {_QUICK_JVM}"
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -55,11 +54,13 @@ def odd_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def small_keys_are_hot(spark: SparkSession) -> Iterator[None]:
-    """Makes the jobs split any key with a large share of the rows, however few those are."""
-    spark.conf.set(MIN_HOT_ROWS_SETTING, "5")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Applies the ``LARGE_TABLE_SETTINGS`` for one test."""
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(MIN_HOT_ROWS_SETTING)
+    for name in LARGE_TABLE_SETTINGS:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(autouse=True)

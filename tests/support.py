@@ -15,11 +15,19 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from wardflow.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from wardflow.sources.catalog import SOURCE_TABLES
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 from wardflow.sql_files import plain_sql
 
+# These make a few rows take the paths of a large table: dominant keys are split and lookups are shuffled.
+LARGE_TABLE_SETTINGS = {
+    MIN_HOT_ROWS_SETTING: "5",
+    MAX_BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 NOON = "2024-01-15 12:00"
 
 # What a row holds where a test does not say otherwise. Record numbers count up, and the rest is null.

@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, frame, in_order, query_rows, rows_
 from wardflow import Scope
 from wardflow.plans.copies import database_table_copy, discharges_at_source, staged_transfer
 from wardflow.plans.metric_jobs import DAILY_BILLING, daily_billing
-from wardflow.sources.catalog import SOURCE_TABLES
+from wardflow.sources.catalog import SOURCE_TABLES, read_source, verify_schema
 from wardflow.sources.database import Database, DatabaseTable, embedded_database
 from wardflow.sources.spec import TableSpec
 
@@ -48,6 +48,13 @@ def test_slices_keep_null_numbers_and_the_source_can_answer_a_query_itself(spark
     assert rows_of(discharges_at_source(spark, database)) == in_order(query_rows(odd_source, discharges))
 
 
+def test_the_database_narrows_stays_to_those_with_an_event_in_the_period(spark, odd_source, database):
+    database_table_copy(spark, odd_source, "stays", database)
+    verify_schema(spark, database, "stays")
+    expected = query_rows(odd_source, "FROM stays WHERE DATE '2024-01-31' IN (admitted_at::DATE, discharged_at::DATE)")
+    assert rows_of(read_source(spark, database, "stays", Scope.day(date(2024, 1, 31)))) == in_order(expected)
+
+
 def test_a_task_that_uploads_twice_does_not_double_rows(spark, database, monkeypatch):
     upload, repeats = DatabaseTable._upload, iter([2, 1])
 

@@ -5,9 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, write_source
+from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, write_source
 from wardflow.jobs import JOBS
-from wardflow.operators.skew import MIN_HOT_ROWS_SETTING
 from wardflow.sql_files import SQL_FILES
 
 WITH_SQL = [name for name in JOBS if name in SQL_FILES]
@@ -21,7 +20,8 @@ def checks(request, spark, data_dir, odd_source, tmp_path_factory) -> Iterator[d
     folder = {"sample": str(data_dir / "sf0.001"), "odd": odd_source, "empty": empty}[request.param]
     session = spark.newSession()
     if request.param == "odd":
-        session.conf.set(MIN_HOT_ROWS_SETTING, "5")
+        for name, value in LARGE_TABLE_SETTINGS.items():
+            session.conf.set(name, value)
 
     def check(name: str) -> None:
         assert_matches_sql(JOBS[name](session, folder), folder, name)

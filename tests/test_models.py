@@ -23,7 +23,7 @@ PLACED_VISITS = "FROM visits WHERE is_valid = 1 AND facility_id IS NOT NULL AND
 
 
 @pytest.fixture(params=["sample", "odd"])
-def folder(request, data_dir, odd_source, small_keys_are_hot):
+def folder(request, data_dir, odd_source, as_if_large):
     return str(data_dir / "sf0.01") if request.param == "sample" else odd_source
 
 
@@ -130,7 +130,7 @@ def test_readmitted_patients_get_higher_risks_on_a_held_out_month(spark, data_di
     assert len(list(Path(output, "models").glob("*/metadata"))) == 1
 
 
-def test_every_discharge_of_the_month_is_labelled_and_scored(spark, odd_source, small_keys_are_hot):
+def test_every_discharge_of_the_month_is_labelled_and_scored(spark, odd_source, as_if_large):
     expected = f"""
         WITH kept AS (FROM ({plain_sql("latest_stays")}) WHERE is_valid = 1 AND patient_id IS NOT NULL)
         SELECT admission_no, EXISTS (
@@ -159,7 +159,7 @@ def test_a_history_without_readmissions_still_gives_a_risk(spark, source, histor
     assert rows_of(readmission_risk(spark, folder), "risk") == [(risk,)]
 
 
-def test_errors_made_from_a_few_templates_fall_back_into_them(spark, small_keys_are_hot):
+def test_errors_made_from_a_few_templates_fall_back_into_them(spark, as_if_large):
     # The error texts, hosts and user names are made up for the test.
     dice, names = Random(6), ["asha", "bala", "chen", "dara", "emre", "fayola"]
     errors = [f"no answer from db{dice.randrange(99)}.example.invalid after {n} s" for n in range(40)]

@@ -16,9 +16,9 @@ from wardflow.operators.itemsets import frequent_sets
 from wardflow.operators.kmeans import kmeans
 from wardflow.operators.ordered import OrderedGroups, greatest, nearest, total
 from wardflow.operators.pagerank import pagerank
-from wardflow.operators.skew import Skew, broadcast_if_small
+from wardflow.operators.skew import MAX_BROADCAST_ROWS_SETTING, Skew, can_broadcast
 
-pytestmark = pytest.mark.usefixtures("small_keys_are_hot")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def table(spark, rows, *names):
@@ -40,10 +40,11 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert rows_of(Skew.measure(rows, ["k"]).join(rows, per_key, how)) == rows_of(rows.join(per_key, "k", how))
 
 
-def test_a_table_above_the_limit_is_not_marked_for_broadcast(spark):
-    rows = spark.range(10)
-    assert broadcast_if_small(rows, most_rows=9) is rows
-    assert broadcast_if_small(rows, most_rows=10) is not rows
+def test_only_a_table_within_the_limit_may_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, "10")
+    assert can_broadcast(session.range(10))
+    assert not can_broadcast(session.range(11))
 
 
 def test_folds_over_a_sliced_key_equal_a_single_pass(spark):

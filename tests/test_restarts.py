@@ -12,7 +12,13 @@ from wardflow.incremental.profiles import CURRENT_PROFILES
 from wardflow.jobs import JOBS
 from wardflow.metrics.clinical import lab_order_counts
 from wardflow.plans.backfill import LAB_ORDER_COUNTS, backfill, backfill_progress
-from wardflow.plans.reloads import RELOADED_PRESCRIPTIONS, RELOADED_VISITS, ensure_destination, load_periods
+from wardflow.plans.reloads import (
+    RELOADED_PRESCRIPTIONS,
+    RELOADED_VISITS,
+    ensure_destination,
+    load_periods,
+    repair_stale_days,
+)
 from wardflow.sources.table import Table
 
 
@@ -73,6 +79,11 @@ def test_a_reload_clears_a_day_whose_visits_were_cancelled_under_another_date(sp
     assert rows_of(stored) == [(1, date(2024, 1, 15), 1, 1)]
 
 
+def test_a_repair_leaves_nothing_to_repair(spark, odd_source, output):
+    assert repair_stale_days(spark, odd_source, output=output).count() > 0
+    assert repair_stale_days(spark, odd_source, output=output).count() == 0
+
+
 def test_a_cancelled_receipt_comes_back_with_a_later_valid_version(spark, source, output):
     versions = [
         {"receipt_no": 1},

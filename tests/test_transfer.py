@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,12 @@ from wardflow.audit.ledger import COUNT_LEDGER
 from wardflow.audit.logs import ALERT_OUTBOX, FAILURE_LOG, SUCCESS_LOG
 from wardflow.audit.reconcile import CountMismatch
 from wardflow.audit.reliability import task_records
-from wardflow.audit.run import read_journal
+from wardflow.audit.run import Run, TaskTry, read_journal
 from wardflow.plans import metric_jobs, transfer
 from wardflow.plans.metric_jobs import DAILY_PRESCRIPTIONS, DAILY_VISITS, daily_prescriptions, daily_visits
 from wardflow.plans.nightly import due_jobs, nightly_run
 from wardflow.plans.reloads import reload_visit_history
+from wardflow.session import concurrently
 from wardflow.sources.staging import read_staged
 from wardflow.sources.table import Table
 
@@ -67,6 +69,16 @@ def test_a_rerun_replaces_its_own_days_and_facilities_only(spark, source, output
     assert counts == [(1, DAY, 1), (1, NEXT_DAY, 1), (2, DAY, 3), (2, NEXT_DAY, 1)]
 
 
+def test_runs_that_end_at_the_same_time_all_reach_the_shared_ledger(spark, output):
+    def run_job(name):
+        with Run(spark, output) as run, run.task(TaskTry(name, "compare", source_row=1, destination_row=1)):
+            pass
+
+    concurrently(spark, *(partial(run_job, name) for name in "abc"))
+    for table in (COUNT_LEDGER, SUCCESS_LOG):
+        assert stored(spark, output, table, "dag_id") == [("a",), ("b",), ("c",)]
+
+
 def test_a_lost_row_gives_one_mismatch_one_failure_and_one_alert(spark, source, output, monkeypatch):
     monkeypatch.setattr(transfer, "read_staged", lambda *arguments: read_staged(*arguments).limit(3))
     with pytest.raises(CountMismatch):

@@ -8,10 +8,11 @@ from it by the same rules as from any other tries, and the reliability reports r
 import json
 import logging
 import secrets
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -137,11 +138,17 @@ class Run:
         # A run has a few tries per job and hospital, which should add one file to each table.
         tries = read_journal(self.spark, self._journal).coalesce(1)
         reported = tries.where("task_id = 'compare'") if self.outcomes_only else tries
-        writes = [
-            lambda: self.table(COUNT_LEDGER).upsert(ledger_entries(tries)),
-            lambda: self.table(logs.SUCCESS_LOG).append(logs.success_entries(reported)),
+        loads = [
+            (COUNT_LEDGER, Table.upsert, ledger_entries(tries)),
+            (logs.SUCCESS_LOG, Table.append, logs.success_entries(reported)),
         ]
         if self._has_faults:
-            writes.append(lambda: self.table(logs.FAILURE_LOG).append(logs.failure_entries(tries)))
-            writes.append(lambda: self.table(logs.ALERT_OUTBOX).append(logs.alerts(tries)))
-        concurrently(self.spark, *writes)
+            loads.append((logs.FAILURE_LOG, Table.append, logs.failure_entries(tries)))
+            loads.append((logs.ALERT_OUTBOX, Table.append, logs.alerts(tries)))
+        concurrently(self.spark, *(partial(self._load_shared, *load) for load in loads))
+
+    def _load_shared(self, spec: TableSpec, load: Callable[[Table, DataFrame], None], rows: DataFrame) -> None:
+        """Load a table that other runs share, starting again whenever one of them has published first."""
+        while True:
+            with suppress(FileExistsError):
+                return load(self.table(spec), rows)

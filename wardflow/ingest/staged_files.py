@@ -15,7 +15,7 @@ from wardflow.functions import delimited
 from wardflow.functions.barrier import settled
 from wardflow.ingest.profiles import PROFILE_COLUMNS, PROFILE_FIELDS
 from wardflow.operators.records import stack
-from wardflow.operators.skew import salted_join
+from wardflow.operators.skew import lookup_join
 from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import cached, checkpointed, output_folder
@@ -142,7 +142,7 @@ def bulk_load_history(spark: SparkSession, source: Source, output: str | None =
             )
         )
         refused = checks.where("bad_lines > 0")
-        accepted = history.lacking(salted_join(lines.where("good"), refused.select(*RUN), RUN, "left_anti"))
+        accepted = history.lacking(lookup_join(lines.where("good"), refused.select(*RUN), RUN, "left_anti"))
         concurrently(spark, lambda: history.append(accepted), lambda: log.upsert(refused))
     stored = history.read().groupBy(*RUN)
     loaded = stored.agg(F.count("*").alias("loaded_rows"), F.sum("visit_count").alias("loaded_visits"))

@@ -30,6 +30,7 @@ _JOBS = (
     reloads.ensure_destination,
     reloads.load_periods,
     reloads.reload_facilities,
+    reloads.repair_stale_days,
     backfill.resume_backfill,
     copies.staged_transfer,
     copies.database_table_copy,

@@ -27,7 +27,9 @@ def countable_calls(exchange_log: DataFrame) -> DataFrame:
     A record is a valid link call whose response is well-formed and acknowledges success. A token is a share
     call, valid or not, whose request is present and does not show a reserved number in its raw text.
     """
-    is_link = (F.col("api_key") == LINK_CALL) & (F.col("is_valid") == 1)
+    # Only a response that holds the word, or an escape that could spell it, is worth parsing.
+    may_acknowledge = F.col("response_body").contains(ACKNOWLEDGED) | F.col("response_body").contains("\\u")
+    is_link = (F.col("api_key") == LINK_CALL) & (F.col("is_valid") == 1) & may_acknowledge
     is_token = (F.col("api_key") == SHARE_CALL) & ~F.col("request_body").contains(RESERVED_TOKEN_TEXT)
     done = complete_rows(exchange_log, "facility_id", "entered_at").where(F.col("status") == CALL_DONE)
     calls = done.where(is_link | is_token).withColumn("is_record", F.col("api_key") == LINK_CALL)

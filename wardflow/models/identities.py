@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.ingest.profiles import first_profiles
 from wardflow.operators.components import connected_components
-from wardflow.operators.skew import salted_join
+from wardflow.operators.skew import lookup_join, salted_join
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import checkpointed
 
@@ -44,7 +44,7 @@ def identity_clusters(responses: DataFrame) -> DataFrame:
         .agg(F.min("first_use").alias("node"), F.max("first_use").alias("other_node"))
     )
     components = connected_components(anchors.select("node", "other_node"))
-    labelled = salted_join(anchors, components, ["node"], "left")
+    labelled = lookup_join(anchors, components, ["node"], "left")
     members = checkpointed(labelled.selectExpr("response_id", "coalesce(component, node) AS component"))
     clusters = members.groupBy("component").agg(
         F.min("response_id").alias("cluster_id"), F.count("*").alias("cluster_size")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.skew import salted_join
+from wardflow.operators.skew import lookup_join
 from wardflow.sources.scratch import checkpointed
 
 EDGES_PER_TASK = 500_000
@@ -37,10 +37,10 @@ def _contract(edges: DataFrame, edges_per_task: int, pass_number: int) -> DataFr
     names = checkpointed(_new_names(links.repartition(tasks, "node", "neighbour"), pass_number))
     if tasks == 1:
         return names
-    half_renamed = salted_join(links, names, ["node"]).selectExpr("neighbour AS node", "component AS renamed")
-    smaller_graph = salted_join(half_renamed, names, ["node"]).select("renamed", "component")
+    half_renamed = lookup_join(links, names, ["node"]).selectExpr("neighbour AS node", "component AS renamed")
+    smaller_graph = lookup_join(half_renamed, names, ["node"]).select("renamed", "component")
     later_names = _contract(smaller_graph, edges_per_task, pass_number + 1).toDF("component", "later_name")
-    followed = salted_join(names, later_names, ["component"], "left")
+    followed = lookup_join(names, later_names, ["component"], "left")
     return checkpointed(followed.selectExpr("node", "coalesce(later_name, component) AS component"))
 
 

@@ -37,6 +37,11 @@ def greatest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def least(value: Column) -> Fold:
+    """The least value; null if there is none."""
+    return Fold(value, F.min, F.least)
+
+
 def nearest(value: Column) -> Fold:
     """The value of the closest row in which it is not null."""
     return Fold(value, lambda column: F.last(column, ignorenulls=True), F.coalesce, depends_on_order=True)

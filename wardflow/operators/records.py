@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.skew import salted_join
+from wardflow.operators.skew import lookup_join
+from wardflow.sources.scratch import checkpointed
 
 
 def complete_rows(rows: DataFrame, *required: str) -> DataFrame:
@@ -36,8 +37,8 @@ def latest_versions(rows: DataFrame, *key: str) -> DataFrame:
 
 def with_cancelled(rows: DataFrame, feed: DataFrame, *number: str) -> DataFrame:
     """Add ``cancelled``, whether the row's record has some row with ``is_valid`` 0 anywhere in ``feed``."""
-    cancellations = feed.where("is_valid = 0").selectExpr(*number, "true AS cancelled").distinct()
-    return salted_join(rows, cancellations, number, "left").fillna({"cancelled": False})
+    cancellations = checkpointed(feed.where("is_valid = 0").selectExpr(*number, "true AS cancelled").distinct())
+    return lookup_join(rows, cancellations, number, "left").fillna({"cancelled": False})
 
 
 def stack(*tables: DataFrame) -> DataFrame:

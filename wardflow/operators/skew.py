@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS_SETTING = "spark.wardflow.minHotRows"
 _MIN_HOT_ROWS = 2_000
 
+MAX_BROADCAST_ROWS_SETTING = "spark.wardflow.maxBroadcastRows"
+_MAX_BROADCAST_ROWS = 1_000_000
+
 _FEWEST_PARTS, _MOST_PARTS = 20, 8_192
 _BUCKETS_PER_PART = 8
 
@@ -74,6 +77,14 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     return Skew.measure(rows, keys).join(rows, per_key, how)
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """The rows, marked for broadcast only if a count shows that they are few."""
-    return F.broadcast(rows) if rows.count() <= most_rows else rows
+def can_broadcast(narrow_rows: DataFrame) -> bool:
+    """Whether a count shows that a table of a few short columns is small enough to send to every executor."""
+    most_rows = int(narrow_rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
+    return narrow_rows.count() <= most_rows
+
+
+def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a stored table of a few short columns: by broadcast while it is small, and salted beyond that."""
+    if can_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, how)

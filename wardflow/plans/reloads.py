@@ -35,6 +35,12 @@ RELOADED_PRESCRIPTIONS = TableSpec(
     "facility_id bigint NOT NULL, day date NOT NULL, rx_count bigint NOT NULL, load_no int",
     period="day",
 )
+REPAIRED_VISITS = TableSpec(
+    "repaired_visits",
+    "facility_id bigint NOT NULL, day date NOT NULL, visit_count bigint NOT NULL",
+    key=("facility_id", "day"),
+    period="day",
+)
 
 # The values of load_no.
 FIRST_LOAD, RELOAD = 1, 2
@@ -120,3 +126,21 @@ def reload_facilities(
     restated = prescription_counts(standing_rows(prescriptions, "rx_no", scope))
     table.replace(restated.withColumn("load_no", F.lit(RELOAD)), scope)
     return table.read()
+
+
+def repair_stale_days(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, output: str | None = None
+) -> DataFrame:
+    """Correct the stored daily visits wherever the live source now says otherwise, and return the corrections.
+
+    The table was first loaded night by night. A count is null on the side that lacks the facility-day.
+    """
+    visits = read_source(spark, source, "visits")
+    table = Table(spark, output_folder(spark, output), REPAIRED_VISITS)
+    if table.is_empty:
+        table.append(visit_counts(visits.where(arrived_same_day("entered_at"))))
+    stored = table.read(scope).withColumnRenamed("visit_count", "stale_count")
+    both = stored.join(visit_counts(standing_rows(visits, "visit_no", scope)), list(table.spec.key), "full")
+    corrections = checkpointed(both.where("NOT stale_count <=> visit_count"))
+    table.upsert(corrections, deleted="visit_count IS NULL")
+    return corrections

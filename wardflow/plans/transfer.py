@@ -130,7 +130,7 @@ class _Attempt:
         if self.scope.facilities is None:
             return "All hospitals"
         facilities = valid_rows(read_source(self.run.spark, self.source, "facilities"), "facility_name")
-        listed = Scope(facilities=self.scope.facilities).select(facilities, None)
+        listed = Scope(facilities=self.scope.facilities).select(facilities)
         return ", ".join(sorted(name for (name,) in listed.select("facility_name").distinct().collect()))
 
     def _destination(self) -> Table | DatabaseTable:

@@ -45,7 +45,7 @@ def occupancy(stays: DataFrame, scope: Scope) -> DataFrame:
         return both.withColumns({"at": at, "day": day_of(at), "beds": F.when(in_time, F.col("beds")).otherwise(0)})
 
     kept = current_stays(stays, "facility_id").where("discharged_at IS NULL OR discharged_at > admitted_at")
-    listed = Scope(facilities=scope.facilities).select(kept, None)
+    listed = Scope(facilities=scope.facilities).select(kept)
     instants = moves(listed).groupBy(*facility_day, "at").agg(F.sum("beds").alias("change"))
     skew = Skew.measure(moves(stays).where(F.col("at") > moment(scope.start)), facility_day)
     days = (

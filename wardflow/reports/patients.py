@@ -9,14 +9,14 @@ from wardflow.functions.times import day_of, interval, month_start, seconds_betw
 from wardflow.metrics.billing import paid_receipts
 from wardflow.metrics.clinical import final_prescriptions
 from wardflow.operators.intervals import with_chain_start
-from wardflow.operators.ordered import OrderedGroups, greatest
+from wardflow.operators.ordered import OrderedGroups, greatest, least
 from wardflow.operators.records import stack, valid_rows
 from wardflow.sources.catalog import Source, read_source
 
 _PATIENT_AT_FACILITY = ("facility_id", "patient_id")
 
 # Kinds of event, in the order that they take within one instant.
-_VISIT, _PRESCRIPTION, _LAB_ORDER, _PAYMENT = range(4)
+_KINDS = _VISIT, _PRESCRIPTION, _LAB_ORDER, _PAYMENT = range(4)
 
 
 def follow_through(
@@ -29,6 +29,8 @@ def follow_through(
     """Per facility and day, how many visits led to a prescription, a laboratory order and a payment.
 
     Each of those belongs to the patient's latest visit at that facility, if it is at most ``within`` old.
+    All four tables are merged into one timeline per patient, on which only the first event of each kind
+    since a visit is kept, so nothing is joined.
     """
 
     def events(rows: DataFrame, time: str, kind: int) -> DataFrame:
@@ -41,26 +43,22 @@ def follow_through(
         events(lab_orders, "entered_at", _LAB_ORDER),
         events(paid_receipts(payments), "paid_at", _PAYMENT),
     )
-    own_visit = F.expr(f"if(kind = {_VISIT}, at, NULL)")
     ordered = OrderedGroups.of(timeline, _PATIENT_AT_FACILITY, ["at", "kind"], copies_matter=False)
-    per_visit = (
-        ordered.before(last_visit=greatest(own_visit))
-        .rows.withColumn("visit_at", F.coalesce(own_visit, "last_visit"))
+    last_times = {f"last_{kind}": greatest(F.expr(f"if(kind = {kind}, at, NULL)")) for kind in _KINDS}
+    firsts = (
+        ordered.before(**last_times)
+        .rows.withColumn("visit_at", F.expr(f"if(kind = {_VISIT}, at, last_{_VISIT})"))
+        .withColumn("last_of_its_kind", F.array(*last_times)[F.col("kind")])
+        .where("last_of_its_kind IS NULL OR last_of_its_kind < visit_at")
         .where(F.col("at") - interval(within) <= F.col("visit_at"))
-        .groupBy(*_PATIENT_AT_FACILITY, "visit_at")
-        .agg(
-            F.expr(f"min(at) FILTER (WHERE kind = {_PRESCRIPTION}) AS first_rx"),
-            F.expr(f"any(kind = {_LAB_ORDER}) AS has_lab"),
-            F.expr(f"any(kind = {_PAYMENT}) AS has_payment"),
-        )
     )
-    minutes_waited = F.sum(seconds_between("visit_at", "first_rx")).cast("double") / 60
-    return per_visit.groupBy("facility_id", day_of("visit_at")).agg(
-        F.count("*").alias("visit_count"),
-        F.count("first_rx").alias("with_rx"),
-        F.count_if("has_lab").alias("with_lab"),
-        F.count_if("has_payment").alias("with_payment"),
-        F.try_divide(minutes_waited, F.count("first_rx")).alias("mean_rx_wait_minutes"),
+    rx_wait = F.when(F.col("kind") == _PRESCRIPTION, seconds_between("visit_at", "at"))
+    return firsts.groupBy("facility_id", day_of("visit_at")).agg(
+        F.expr(f"count_if(kind = {_VISIT}) AS visit_count"),
+        F.expr(f"count_if(kind = {_PRESCRIPTION}) AS with_rx"),
+        F.expr(f"count_if(kind = {_LAB_ORDER}) AS with_lab"),
+        F.expr(f"count_if(kind = {_PAYMENT}) AS with_payment"),
+        F.try_divide(F.sum(rx_wait).cast("double") / 60, F.count(rx_wait)).alias("mean_rx_wait_minutes"),
     )
 
 
@@ -84,19 +82,20 @@ def abandoned_sittings(prescriptions: DataFrame, gap: timedelta = timedelta(minu
 
 def return_cohorts(visits: DataFrame) -> DataFrame:
     """Group patients by the facility and month of their first visit, and count who visits in later months."""
-    patients = (
-        valid_rows(visits, "patient_id", "facility_id", "entered_at")
-        .groupBy("patient_id")
-        .agg(
-            F.min(F.struct("entered_at", "facility_id")).alias("first_visit"),
-            F.collect_set(month_start("entered_at")).alias("months"),
+    order = ["entered_at", "facility_id"]
+    rows = valid_rows(visits, "patient_id", *order).select("patient_id", *order)
+    visit, month = F.struct(*order), month_start("entered_at")
+    first_visit = F.coalesce("first_earlier", visit)
+    active = (
+        OrderedGroups.of(rows, ["patient_id"], order, copies_matter=False)
+        .before(first_earlier=least(visit), previous_at=greatest(F.col("entered_at")))
+        .rows.where(F.isnull("previous_at") | (F.to_date("previous_at") < month))
+        .select(
+            first_visit["facility_id"].alias("facility_id"),
+            month_start(first_visit["entered_at"]).alias("cohort_month"),
+            month.alias("month"),
         )
     )
-    active = patients.select(
-        "first_visit.facility_id",
-        month_start("first_visit.entered_at").alias("cohort_month"),
-        F.explode("months").alias("month"),
-    )
     months_later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
     cohort_size = F.max("active_patients").over(Window.partitionBy("facility_id", "cohort_month"))
     return (

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_, ge, lt, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Facility codes, or None for all facilities.
 Facilities = tuple[int | str, ...] | None
@@ -49,20 +51,23 @@ class Scope:
             return codes
         return [int(code) for code in codes if code.isdecimal()]
 
-    def covers(self, schema: StructType, time: str | None) -> Column:
-        """The condition for a row to lie in the scope, as bare comparisons that reach the scan."""
-        condition = F.lit(True)
-        if self.start:
-            condition &= F.col(time) >= F.lit(str(self.start)).cast(schema[time].dataType)
-        if self.end:
-            condition &= F.col(time) < F.lit(str(self.end)).cast(schema[time].dataType)
+    def covers(self, schema: StructType, *times: str) -> Column:
+        """Whether a row's ``facility_id`` and one of its ``times`` lie in the scope, in terms that reach the scan."""
+        conditions = [F.lit(True)]
+        if self.start or self.end:
+            conditions.append(reduce(or_, (self._in_period(schema[time]) for time in times)))
         if self.facilities is not None:
-            condition &= F.col("facility_id").isin(self.facility_codes(schema))
-        return condition
+            conditions.append(F.col("facility_id").isin(self.facility_codes(schema)))
+        return reduce(and_, conditions)
 
-    def select(self, rows: DataFrame, time: str | None) -> DataFrame:
-        """The rows whose ``time`` column and ``facility_id`` lie in the scope."""
-        return rows if self == EVERYTHING else rows.where(self.covers(rows.schema, time))
+    def select(self, rows: DataFrame, *times: str) -> DataFrame:
+        """The rows that the scope ``covers``."""
+        return rows if self == EVERYTHING else rows.where(self.covers(rows.schema, *times))
+
+    def _in_period(self, time: StructField) -> Column:
+        limits = [(compare, bound) for compare, bound in ((ge, self.start), (lt, self.end)) if bound]
+        terms = (compare(F.col(time.name), F.lit(str(bound)).cast(time.dataType)) for compare, bound in limits)
+        return reduce(and_, terms)
 
 
 EVERYTHING = Scope()

@@ -16,8 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job compiles more classes than the default cache holds, and jobs share most of them.
+    # Jobs and micro-batches compile mostly the same classes; these two let them reuse each other's.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -79,18 +79,23 @@ SOURCE_TABLES = {
 def read_source(spark: SparkSession, source: Source, name: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Read a source table with its declared schema, from ``<source>/<name>.parquet`` or a database.
 
-    A table with a single event time is narrowed to the period of ``scope`` at the source.
+    A fact table is narrowed at the source to the rows with an event in the period of ``scope``.
     """
     spec = SOURCE_TABLES[name]
-    period = Scope(scope.start, scope.end) if spec.period else EVERYTHING
+    times = ("admitted_at", "discharged_at") if name == "stays" else (spec.period,)
+    period = Scope(scope.start, scope.end) if any(times) else EVERYTHING
     if isinstance(source, Database):
-        return DatabaseTable(spark, source, spec).read(period)
-    return period.select(spark.read.schema(spec.columns).parquet(f"{source}/{name}.parquet"), spec.period)
+        return DatabaseTable(spark, source, spec).read(period, *times)
+    return period.select(spark.read.schema(spec.columns).parquet(f"{source}/{name}.parquet"), *times)
 
 
-def verify_schema(spark: SparkSession, folder: str, name: str) -> None:
-    """Raise ValueError if a table's files lack a declared column or hold it in another type."""
-    found = dict(spark.read.parquet(f"{folder}/{name}.parquet").dtypes)
+def verify_schema(spark: SparkSession, source: Source, name: str) -> None:
+    """Raise ValueError if a stored table lacks a declared column or holds it in another type."""
+    if isinstance(source, Database):
+        stored = source.reader(spark).load(dbtable=source.qualified(name), preferTimestampNTZ=True)
+    else:
+        stored = spark.read.parquet(f"{source}/{name}.parquet")
+    found = dict(stored.dtypes)
     declared = {column.name: column.dataType.simpleString() for column in SOURCE_TABLES[name].schema}
     faults = [
         f"{column} is {found.get(column, 'missing')} instead of {data_type}"

@@ -131,13 +131,16 @@ class DatabaseTable:
     def count(self) -> int:
         return self._count(self.name)
 
-    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """Extract the rows within ``scope``, in parallel slices of the table's first bigint column."""
+    def read(self, scope: Scope = EVERYTHING, *times: str) -> DataFrame:
+        """Extract the rows within ``scope``, in parallel slices of the table's first bigint column.
+
+        The period applies to any of ``times``, by default to the table's period column.
+        """
         columns = ", ".join(
             f"{self._dialect.time_as_text.format(name)} AS {name}" if _is_time(column) else name
             for name, column in self._quoted_columns()
         )
-        rows = f"{self.name} WHERE {self._condition(scope)}"
+        rows = f"{self.name} WHERE {self._condition(scope, *times)}"
         reader = self.database.reader(self.spark).options(
             dbtable=f"(SELECT {columns} FROM {rows}) extracted",
             pushDownPredicate=self._dialect.text_type != "CLOB",
@@ -201,17 +204,20 @@ class DatabaseTable:
     def _count(self, table: str) -> int:
         return self._numbers(f"SELECT count(*) FROM {table}")[0]
 
-    def _condition(self, scope: Scope) -> str:
+    def _condition(self, scope: Scope, *times: str) -> str:
         terms = ["1 = 1"]
-        for comparison, bound in ((">=", scope.start), ("<", scope.end)):
-            if bound:
-                period = self.spec.schema[self.spec.period]
-                text = bound if isinstance(period.dataType, DateType) else f"{bound:%Y-%m-%d %H:%M:%S.%f}"
-                terms.append(f"{self._quoted(period.name)} {comparison} '{text}'")
+        if scope.start or scope.end:
+            periods = (self._period_condition(scope, self.spec.schema[time]) for time in times or [self.spec.period])
+            terms.append(f"({' OR '.join(periods)})")
         if scope.facilities is not None:
             terms.append(self._facility_condition(scope.facility_codes(self.spec.schema)))
         return " AND ".join(terms)
 
+    def _period_condition(self, scope: Scope, time: StructField) -> str:
+        layout = "%Y-%m-%d" if isinstance(time.dataType, DateType) else "%Y-%m-%d %H:%M:%S.%f"
+        limits = [(comparison, bound) for comparison, bound in ((">=", scope.start), ("<", scope.end)) if bound]
+        return " AND ".join(f"{self._quoted(time.name)} {sign} '{bound:{layout}}'" for sign, bound in limits)
+
     def _facility_condition(self, codes: list[int] | list[str]) -> str:
         column = self._quoted("facility_id")
         if not codes:

@@ -40,26 +40,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small new file appear whole or not at all. Raises FileExistsError if the name is taken."""
-    draft = unique_path(path.rpartition("/")[0], ".draft")
-    file_system, location = _locate(spark, draft)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear whole or not at all."""
+    draft = unique_path(path.rpartition("/")[0], ".draft")
+    write_text(spark, draft, text)
     move(spark, draft, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Raises FileExistsError rather than replace anything."""
     file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
     if file_system.exists(location):
         raise FileExistsError(target)
-    file_system.mkdirs(location.getParent())
     if not file_system.rename(_path(spark, source), location):
         raise OSError(f"Could not move {source} to {target}")
+    # Of two folders that race for a name, the second ends up inside the first.
+    if file_system.exists(_path(spark, f"{target}/{source.rpartition('/')[2]}")):
+        raise FileExistsError(target)
 
 
 @contextmanager

@@ -8,15 +8,16 @@ from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Takes a request row as a dict and returns the status and the body. A null status or an OSError means
 # that no answer came.
 Sender = Callable[[dict], tuple[int | None, str | None]]
 
 OK = 200
-RESPONSE_COLUMNS = "url string, calls int, http_status int, payload string"
 
-_RESPONSES_PER_BATCH = 500
+_RESPONSES = pa.schema({"url": pa.string(), "calls": pa.int32(), "http_status": pa.int32(), "payload": pa.string()})
+_MOST_CALLS_IN_TURN = 250
 
 
 def http_get(timeout: float = 30.0) -> Sender:
@@ -55,14 +56,15 @@ def fetch(requests: DataFrame, send: Sender, retries: int = 1, calls_per_task: i
                 return {"url": request["url"], "calls": calls, "http_status": status, "payload": body}
         return {"url": request["url"], "calls": calls, "http_status": status, "payload": None}
 
+    def call_in_turn(requests: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([call(request) for request in requests.to_pylist()], _RESPONSES)
+
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"url": pa.string(), "calls": pa.int32(), "http_status": pa.int32(), "payload": pa.string()})
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                for start in range(0, len(batch), _RESPONSES_PER_BATCH):
-                    responses = pool.map(call, batch.slice(start, _RESPONSES_PER_BATCH).to_pylist())
-                    yield pa.RecordBatch.from_pylist(list(responses), schema)
+                size = min(len(batch) // calls_per_task + 1, _MOST_CALLS_IN_TURN)
+                yield from pool.map(call_in_turn, (batch.slice(start, size) for start in range(0, len(batch), size)))
 
     # Requests are tiny but slow, so they are spread by the number of cores rather than by their size.
     spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(call_all, RESPONSE_COLUMNS)
+    return spread.mapInArrow(call_all, from_arrow_schema(_RESPONSES))

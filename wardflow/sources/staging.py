@@ -5,6 +5,7 @@ with line breaks inside fields cannot be split between tasks. So the few charact
 percent-encoded, which makes every record exactly one line.
 """
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,7 +49,7 @@ def staging_folder(spark: SparkSession, output: str, name: str) -> AbstractConte
 
 def write_staged(rows: DataFrame, folder: str, header: bool = True) -> int:
     """Write the rows into a new folder of CSV files and return their number."""
-    encoded, counter = counted(_replace_in_text(rows, _ENCODED))
+    encoded, counter = counted(_map_text(rows, _encoded))
     encoded.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(folder, header=header)
     return counter.get["rows"]
 
@@ -64,15 +65,23 @@ def read_staged(spark: SparkSession, folder: str, schema: StructType, header: bo
     message = F.format_string("Malformed record in %s; columns without a value: [%s]", F.lit(folder), unread)
     check = F.assert_true(F.isnull("_malformed"), message)
     encoded = reader.csv(folder, header=header).where(F.isnull(check)).drop("_malformed")
-    return _replace_in_text(encoded, tuple((code, text) for text, code in reversed(_ENCODED)))
+    return _map_text(encoded, _decoded)
 
 
-def _replace_in_text(rows: DataFrame, replacements: tuple[tuple[str, str], ...]) -> DataFrame:
-    columns = []
-    for field in rows.schema:
-        value = f"`{field.name}`"
-        if isinstance(field.dataType, StringType):
-            for old, new in replacements:
-                value = f"replace({value}, '{old}', '{new}')"
-        columns.append(f"{value} AS `{field.name}`")
+def _map_text(rows: DataFrame, change: Callable[[str], str]) -> DataFrame:
+    """Apply ``change``, which wraps a SQL expression, to every text column."""
+    columns = (f"{change(name)} AS {name}" if data_type == "string" else name for name, data_type in rows.dtypes)
     return rows.selectExpr(*columns)
+
+
+def _encoded(text: str) -> str:
+    for character, code in _ENCODED:
+        text = f"replace({text}, '{character}', '{code}')"
+    return text
+
+
+def _decoded(text: str) -> str:
+    restored = text
+    for character, code in reversed(_ENCODED):
+        restored = f"replace({restored}, '{code}', '{character}')"
+    return f"if(contains({text}, '%'), {restored}, {text})"

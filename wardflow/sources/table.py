@@ -37,7 +37,7 @@ def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: st
 
 def _current_version(spark: SparkSession, path: str) -> dict | None:
     versions = files.list_names(spark, f"{path}/versions")
-    return json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}")) if versions else None
+    return json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}/table.json")) if versions else None
 
 
 def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -50,8 +50,8 @@ def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
 class Table:
     """The table ``spec.name`` under the folder ``output``, which is created if it is absent.
 
-    An instance sees the version that it opened and its own changes. A table takes one writer at a time:
-    publishing fails if another writer has published since.
+    An instance sees the version that it opened and its own changes. A load raises FileExistsError, and
+    changes nothing, if another writer has published since.
 
     A load may carry a ``position``, which is published together with its rows. A load whose position has
     been reached already does nothing, so a batch that is replayed after a crash counts once.
@@ -194,6 +194,7 @@ class Table:
         self._save({**self._state, "version": self._state["version"] + 1, "folders": folders, "position": position})
 
     def _save(self, state: dict) -> None:
-        path = f"{self.path}/versions/{state['version']:010d}.json"
-        files.publish_text(self.spark, path, json.dumps(state, indent=1))
+        draft = files.unique_path(f"{self.path}/versions", ".draft")
+        files.write_text(self.spark, f"{draft}/table.json", json.dumps(state, indent=1))
+        files.move(self.spark, draft, f"{self.path}/versions/{state['version']:010d}")
         self._state = state

@@ -12,7 +12,7 @@ from wardflow.metrics.clinical import final_prescriptions
 from wardflow.metrics.exchange import countable_calls, record_and_token_counts
 from wardflow.metrics.shared import with_names
 from wardflow.operators.records import valid_rows
-from wardflow.operators.skew import broadcast_if_small
+from wardflow.operators.skew import can_broadcast
 from wardflow.session import concurrently
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
 from wardflow.sources.scratch import checkpointed
@@ -114,7 +114,7 @@ def billing_keeper(payment_modes: DataFrame) -> StreamJob:
 
     The stream's state is one row per total, so it grows with the calendar and not with the receipts.
     """
-    modes = broadcast_if_small(payment_modes)
+    modes = F.broadcast(payment_modes) if can_broadcast(payment_modes) else payment_modes
 
     def sink(payments: DataFrame, output: str) -> DataStreamWriter:
         table = Table(payments.sparkSession, output, BILLING_TOTALS)
