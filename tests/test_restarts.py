@@ -86,7 +86,7 @@ def test_a_repair_leaves_nothing_to_repair(spark, odd_source, output):
 
 def test_a_cancelled_receipt_comes_back_with_a_later_valid_version(spark, source, output):
     versions = [
-        {"receipt_no": 1},
+        {"receipt_no": 1, "arrived_at": "0001-01-01"},
         {"receipt_no": 1, "is_valid": None, "arrived_at": "2024-01-20"},
         {"receipt_no": 1, "amount": None, "arrived_at": "2024-03-01"},
     ]

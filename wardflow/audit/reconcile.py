@@ -1,6 +1,7 @@
 """Comparing the live sources with what was loaded from them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from wardflow.audit.tries import MISMATCH_MESSAGE, SUCCEEDED
 from wardflow.functions.times import day_of, local_day
 from wardflow.operators.records import arrived_same_day, stack, valid_rows, version, with_cancelled
-from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
+from wardflow.session import concurrently
+from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import checkpointed, output_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
@@ -21,6 +23,12 @@ TOTAL_ALERTS = TableSpec(
     "total_alerts", "day date, left_total bigint, right_total bigint, subject string, body string"
 )
 
+# The recounted tables, each with its record number and its time.
+_RECOUNTED = {
+    "visits": ("visit_no", "entered_at"),
+    "prescriptions": ("rx_no", "entered_at"),
+    "payments": ("receipt_no", "paid_at"),
+}
 _RECEIPT_VALUES = ("patient_id", "facility_id", "paid_at", "amount", "mode_id", "payment_status")
 
 
@@ -43,31 +51,18 @@ def compare_counts(source_rows: DataFrame, destination_rows: DataFrame, keys: Se
     return counts.withColumn("matched", F.expr("source_row = destination_row"))
 
 
-def midnight_recount(facts: dict[str, DataFrame]) -> DataFrame:
-    """Per fact table, facility and day: the valid rows that stand now, and those seen at midnight.
+def midnight_recount(rows: DataFrame, number: str, time: str) -> DataFrame:
+    """Per facility and day of a fact table: the valid rows that stand now, and those seen at midnight.
 
     Late rows count only on the source side, and records cancelled since only on the destination side.
     """
-    rows = stack(
-        *(
-            table.selectExpr(
-                f"'{name}' AS source_table",
-                f"{table.columns[0]} AS number",
-                f"{SOURCE_TABLES[name].period} AS at",
-                "facility_id",
-                "is_valid",
-                "arrived_at",
-            )
-            for name, table in facts.items()
-        )
+    counted = valid_rows(rows, "facility_id", time).select(
+        number, "facility_id", day_of(time), arrived_same_day(time).alias("seen")
     )
     counts = (
-        with_cancelled(valid_rows(rows, "facility_id", "at"), rows, "source_table", "number")
-        .groupBy("source_table", "facility_id", day_of("at"))
-        .agg(
-            F.expr("count_if(NOT cancelled) AS source_row"),
-            F.count_if(arrived_same_day("at")).alias("destination_row"),
-        )
+        with_cancelled(counted, rows, number)
+        .groupBy("facility_id", "day")
+        .agg(F.expr("count_if(NOT cancelled) AS source_row"), F.expr("count_if(seen) AS destination_row"))
     )
     return counts.where("source_row + destination_row > 0").selectExpr("*", "source_row = destination_row AS matched")
 
@@ -116,10 +111,14 @@ def total_comparison(task_runs: DataFrame, visits: DataFrame) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Recount visits, prescriptions and payments against the midnight loads, and log each mismatch."""
+
+    def recount(name: str) -> DataFrame:
+        counts = midnight_recount(read_source(spark, source, name), *_RECOUNTED[name])
+        return counts.withColumn("source_table", F.lit(name))
+
     output = output_folder(spark, output)
-    facts = {name: read_source(spark, source, name) for name in ("visits", "prescriptions", "payments")}
     ledger = Table(spark, output, RECOUNT_LEDGER)
-    ledger.replace(midnight_recount(facts))
+    ledger.replace(stack(*concurrently(spark, *(partial(recount, name) for name in _RECOUNTED))))
     mismatches = ledger.read().where("NOT matched").withColumn("error_message", F.lit(MISMATCH_MESSAGE))
     Table(spark, output, RECOUNT_FAILURES).replace(mismatches)
     return ledger.read()

@@ -73,7 +73,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def microseconds_since(origin: datetime, time: Column | str) -> Column:
-    return (seconds_between(moment(origin), time) * 1_000_000).cast("bigint")
+    return F.call_function("div", _column(time) - moment(origin), interval(timedelta(microseconds=1)))
 
 
 def as_utc_instant(time: Column | str) -> Column:

@@ -21,14 +21,14 @@ def unseen(table: Table, feed: DataFrame, arrival: str) -> DataFrame:
     return feed.where(F.col(arrival) > F.lit(table.position).cast("timestamp_ntz"))
 
 
-def in_batches(changes: DataFrame, batch: str, arrival: str) -> Iterator[tuple[DataFrame, str]]:
-    """The rows of each value of the column ``batch``, in order, with the position that they lead to.
+def month_by_month(changes: DataFrame, arrival: str) -> Iterator[tuple[DataFrame, str]]:
+    """The changes of each ``month``, oldest first, with the position that they lead to.
 
-    The changes are computed once and split into files, however many batches there are.
+    They are computed once and split into files, however many months there are.
     """
     spark = changes.sparkSession
     with working_folder(spark, shared_folder(spark), "batches") as folder:
-        changes.write.partitionBy(batch).parquet(folder)
+        changes.write.partitionBy("month").parquet(folder)
         batches = spark.read.schema(changes.schema).parquet(folder)
-        for value, position in sorted(batches.groupBy(batch).agg(F.max(arrival).cast("string")).collect()):
-            yield batches.where(F.col(batch) == value).drop(batch), position
+        for month, position in sorted(batches.groupBy("month").agg(F.max(arrival).cast("string")).collect()):
+            yield batches.where(f"month = DATE '{month}'").drop("month"), position

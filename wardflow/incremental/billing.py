@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import day_of, moment, month_start
-from wardflow.incremental.batches import in_batches, unseen
+from wardflow.incremental.batches import month_by_month, unseen
 from wardflow.metrics.billing import paid_receipts
 from wardflow.operators.records import latest_versions, stack
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
@@ -73,6 +73,6 @@ def merge_receipt_corrections(spark: SparkSession, source: Source, output: str |
     receipts = Table(spark, output_folder(spark, output), CURRENT_RECEIPTS)
     arrivals = unseen(receipts, read_source(spark, source, "payments"), "arrived_at")
     changes = latest_versions(arrivals.withColumn("month", month_start("arrived_at")), "receipt_no", "month")
-    for batch, position in in_batches(changes, "month", "arrived_at"):
+    for batch, position in month_by_month(changes, "arrived_at"):
         receipts.upsert(batch, position, deleted="NOT is_valid <=> 1")
     return receipts.read().drop("is_valid")

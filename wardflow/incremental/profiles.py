@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import month_start
-from wardflow.incremental.batches import in_batches, unseen
+from wardflow.incremental.batches import month_by_month, unseen
 from wardflow.ingest.profiles import first_profiles
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import output_folder
@@ -50,6 +50,6 @@ def upsert_profiles(spark: SparkSession, source: Source, output: str | None = No
     profiles = Table(spark, output_folder(spark, output), CURRENT_PROFILES)
     responses = unseen(profiles, read_source(spark, source, "profile_payloads"), "fetched_at")
     changes = fold_sightings(sightings(responses).withColumn("month", month_start("last_seen")), "month")
-    for batch, position in in_batches(changes, "month", "last_seen"):
+    for batch, position in month_by_month(changes, "last_seen"):
         profiles.merge(batch, lambda stored, new: fold_sightings(stored.unionByName(new)), position)
     return profiles.read().drop("last_response_id")

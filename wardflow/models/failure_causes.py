@@ -31,7 +31,7 @@ def message_shape(error_text: Column) -> Column:
 
 def learn_patterns(shapes: DataFrame) -> DataFrame:
     """Give each distinct ``shape`` a ``pattern`` in which its rare words are wildcards too."""
-    place = ["length", "position", "word"]
+    place = ["word", "position", "length"]
     split = shapes.selectExpr("shape_id", "split(shape, ' ') AS words")
     words = split.selectExpr("shape_id", "size(words) AS length", "posexplode(words) AS (position, word)")
     uses = words.groupBy(*place).agg(F.count("*").alias("uses"))

@@ -37,9 +37,9 @@ def identity_clusters(responses: DataFrame) -> DataFrame:
     only those first responses form the graph whose components are sought.
     """
     uses = checkpointed(identifiers(responses))
-    first_uses = uses.groupBy("is_email", "value").agg(F.min("response_id").alias("first_use"))
+    first_uses = uses.groupBy("value", "is_email").agg(F.min("response_id").alias("first_use"))
     anchors = checkpointed(
-        salted_join(uses, first_uses, ["is_email", "value"])
+        salted_join(uses, first_uses, ["value", "is_email"])
         .groupBy("response_id")
         .agg(F.min("first_use").alias("node"), F.max("first_use").alias("other_node"))
     )

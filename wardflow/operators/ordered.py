@@ -71,7 +71,7 @@ class OrderedGroups:
         skew: Skew | None = None,
         copies_matter: bool = True,
     ) -> "OrderedGroups":
-        """Arrange the rows.
+        """Arrange the rows. Name the most selective key first, since Spark sorts fastest by the first column.
 
         For rows that are costly to compute, pass the ``skew`` of a cheaper table that includes them,
         measured on all of the keys or some. They are then computed only once.

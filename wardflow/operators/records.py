@@ -35,10 +35,10 @@ def latest_versions(rows: DataFrame, *key: str) -> DataFrame:
     return latest.select(*key, "latest.*").select(*rows.columns)
 
 
-def with_cancelled(rows: DataFrame, feed: DataFrame, *number: str) -> DataFrame:
+def with_cancelled(rows: DataFrame, feed: DataFrame, number: str) -> DataFrame:
     """Add ``cancelled``, whether the row's record has some row with ``is_valid`` 0 anywhere in ``feed``."""
-    cancellations = checkpointed(feed.where("is_valid = 0").selectExpr(*number, "true AS cancelled").distinct())
-    return lookup_join(rows, cancellations, number, "left").fillna({"cancelled": False})
+    cancellations = checkpointed(feed.where("is_valid = 0").selectExpr(number, "true AS cancelled").distinct())
+    return lookup_join(rows, cancellations, [number], "left").fillna({"cancelled": False})
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ _MAX_BROADCAST_ROWS = 1_000_000
 
 _FEWEST_PARTS, _MOST_PARTS = 20, 8_192
 _BUCKETS_PER_PART = 8
+# Pieces are hashed to tasks, so each is kept well below a task's share in case several meet.
+_PIECES_PER_PART = 3
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -50,7 +52,7 @@ class Skew:
         sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
         total_rows = sum(sizes.values())
         hot = {bucket: size for bucket, size in sizes.items() if size * one_in > total_rows and size >= min_rows}
-        pieces = 1 + 2 * one_in * sum(hot.values()) // max(total_rows, 1)
+        pieces = 1 + _PIECES_PER_PART * one_in * sum(hot.values()) // max(total_rows, 1)
         return cls(tuple(keys), buckets, tuple(sorted(hot)), pieces, total_rows)
 
     @property

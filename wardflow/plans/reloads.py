@@ -45,7 +45,7 @@ REPAIRED_VISITS = TableSpec(
 # The values of load_no.
 FIRST_LOAD, RELOAD = 1, 2
 
-_LAST_THREE_MONTHS = Scope(date(2024, 2, 1), date(2024, 5, 1))
+_FEBRUARY_TO_APRIL = Scope(date(2024, 2, 1), date(2024, 5, 1))
 
 
 def describe_table(table: Table) -> DataFrame:
@@ -90,7 +90,7 @@ def reload_visit_history(
 def load_periods(
     spark: SparkSession,
     source: Source,
-    scope: Scope = _LAST_THREE_MONTHS,
+    scope: Scope = _FEBRUARY_TO_APRIL,
     output: str | None = None,
     first_load_at: datetime = datetime(2024, 3, 15),
     repeats: int = 1,

@@ -122,7 +122,7 @@ def readmissions(stays: DataFrame, within: timedelta = READMISSION_WINDOW) -> Da
 
 def bills_per_stay(stays: DataFrame, payments: DataFrame) -> DataFrame:
     """Each stay with the receipts paid during it. Of overlapping stays, the one admitted last gets them."""
-    patient = ["facility_id", "patient_id"]
+    patient = ["patient_id", "facility_id"]
     spans = checkpointed(
         current_stays(stays, *patient).selectExpr(
             *patient, "admission_no AS span_id", "admitted_at AS start", "discharged_at AS end"
@@ -135,7 +135,7 @@ def bills_per_stay(stays: DataFrame, payments: DataFrame) -> DataFrame:
     assigned = with_covering_span(instants, spans, Skew.measure(stack(spans, receipts), patient))
     return (
         stack(spans, assigned)
-        .groupBy(F.col("span_id").alias("admission_no"), *patient)
+        .groupBy(F.col("span_id").alias("admission_no"), "facility_id", "patient_id")
         .agg(
             F.expr("coalesce(sum(receipts), 0) AS receipt_count"),
             money_sum(F.expr("coalesce(amount, 0)")).alias("total_bill"),

@@ -13,7 +13,7 @@ from wardflow.operators.ordered import OrderedGroups, greatest, least
 from wardflow.operators.records import stack, valid_rows
 from wardflow.sources.catalog import Source, read_source
 
-_PATIENT_AT_FACILITY = ("facility_id", "patient_id")
+_PATIENT_AT_FACILITY = ("patient_id", "facility_id")
 
 # Kinds of event, in the order that they take within one instant.
 _KINDS = _VISIT, _PRESCRIPTION, _LAB_ORDER, _PAYMENT = range(4)
@@ -76,7 +76,7 @@ def abandoned_sittings(prescriptions: DataFrame, gap: timedelta = timedelta(minu
             F.expr("every(is_autosave = 1) AS abandoned"),
         )
         .where("abandoned")
-        .drop("abandoned")
+        .select("facility_id", "patient_id", "started_at", "ended_at", "autosaves")
     )
 
 

@@ -14,7 +14,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from wardflow.scope import EVERYTHING, Scope
 from wardflow.sources.files import unique_path
@@ -26,6 +26,8 @@ _UPLOAD_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class _Dialect:
+    """Type names, and SQL expressions with ``{0}`` for a column or value."""
+
     quote: str = '"'
     time_type: str = "TIMESTAMP"
     text_type: str = "TEXT"
@@ -33,6 +35,11 @@ class _Dialect:
     time_from_text: str = "CAST({0} AS TIMESTAMP)"
     time_as_text: str = "CAST({0} AS CHAR(29))"
 
+    @property
+    def compares_text_exactly(self) -> bool:
+        """Whether case and padding count without further ado, so that Spark's filters may be handed over."""
+        return self.exact_text == "{0}"
+
 
 # How each supported database spells what standard SQL leaves open, by JDBC sub-protocol.
 _DIALECTS = {
@@ -143,9 +150,9 @@ class DatabaseTable:
         rows = f"{self.name} WHERE {self._condition(scope, *times)}"
         reader = self.database.reader(self.spark).options(
             dbtable=f"(SELECT {columns} FROM {rows}) extracted",
-            pushDownPredicate=self._dialect.text_type != "CLOB",
+            pushDownPredicate=self._dialect.compares_text_exactly,
         )
-        divider = next((c.name for c in self.spec.schema if c.dataType.simpleString() == "bigint"), None)
+        divider = next((column.name for column in self.spec.schema if isinstance(column.dataType, LongType)), None)
         if divider:
             quoted = self._quoted(divider)
             low, high = self._numbers(f"SELECT min({quoted}), max({quoted}) FROM {rows}")

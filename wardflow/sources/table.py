@@ -181,8 +181,9 @@ class Table:
 
     def _read(self, months: set[int]) -> DataFrame:
         paths = [f"{self.path}/data/{name}" for name, month in self._state["folders"].items() if month in months]
-        rows = self.spark.read.schema(self.spec.columns).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return self.spec.conform(self.spark.range(0)).limit(0)
+        return self.spark.read.schema(self.spec.columns).parquet(*paths)
 
     def _publish(self, rows: DataFrame, replaced: set[int], position: Position = None) -> None:
         target = files.unique_path(f"{self.path}/data", "load")
