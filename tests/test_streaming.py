@@ -6,7 +6,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, crash_before_publishing, rows_of
+from tests.support import arrow_table, assert_matches_sql, crash_before_publishing, frame, rows_of
 from wardflow.jobs import JOBS
 from wardflow.sources.table import Table
 from wardflow.streaming import appends, monitors, totals
@@ -59,6 +59,12 @@ def test_a_stateful_batch_that_was_published_but_not_committed_counts_once(spark
     assert_matches_sql(totals.stream_daily_billing(spark, odd_source, output), odd_source, "stream_daily_billing")
 
 
+def test_a_stream_refuses_to_start_over_on_a_table_that_has_taken_batches(spark, output, deliver):
+    Table(spark, output, appends.VISIT_MESSAGES).append(frame(spark, "visits", [{}]), position=0)
+    with pytest.raises(RuntimeError, match="is lost"):
+        deliver(appends.visit_deduplicator(), {})
+
+
 def test_a_later_replay_takes_up_only_what_has_arrived_since(spark, source, output):
     saves = [{"arrived_at": "2024-01-15 12:00"}, {"arrived_at": "2024-01-15 12:00:00.000001"}]
     for known in (1, 2, 2):

@@ -55,7 +55,11 @@ def merge_arrivals(totals: Table, payments: DataFrame) -> None:
 def restate_late_billing(
     spark: SparkSession, source: Source, output: str | None = None, since: datetime = datetime(2024, 3, 1, 12)
 ) -> DataFrame:
-    """Store daily totals as known at ``since``, merge in all later arrivals and show what they restated."""
+    """Store daily totals as known at ``since``, merge in all later arrivals and show what they restated.
+
+    A table that is already beyond ``since`` only takes the arrivals that it has not seen. ``previous_total``
+    is then a total's value before the last merge that changed it.
+    """
     payments = read_source(spark, source, "payments")
     totals = Table(spark, output_folder(spark, output), RUNNING_TOTALS)
     merge_arrivals(totals, payments.where(F.col("arrived_at") < moment(since)))

@@ -128,12 +128,15 @@ class Table:
 
     def upsert(self, rows: DataFrame, position: Position = None, deleted: str = "false") -> None:
         """Store rows in place of those with the same keys. A row that meets ``deleted`` only removes its key."""
+        kept = rows.where(f"({deleted}) IS NOT TRUE")
 
         def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            others = _join_on_key(stored, changes, self.spec.key, "left_anti")
-            return others.unionByName(self.spec.conform(changes.where(f"({deleted}) IS NOT TRUE")))
+            return _join_on_key(stored, changes, self.spec.key, "left_anti").unionByName(self.spec.conform(kept))
 
-        self.merge(rows, overwrite, position)
+        if self.is_empty:
+            self.append(kept, position)
+        else:
+            self.merge(rows, overwrite, position)
 
     def compact(self, scope: Scope = EVERYTHING) -> None:
         """Rewrite the months of ``scope`` into files of even size, after many small appends."""
@@ -141,7 +144,7 @@ class Table:
         self._publish(self._read(months).withColumn(_MONTH, self._month()).hint("rebalance", _MONTH), months)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to remove."""
+        """Folders that the current version does not use, for a retention policy to remove between loads."""
         data = f"{self.path}/data"
         written = (
             f"{load}/{month}"

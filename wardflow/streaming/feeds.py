@@ -52,12 +52,15 @@ def follow(
 
     It looks for new files at the interval ``every``. Without one, it takes what has landed and stops.
     """
+    checkpoint = f"{output}/checkpoints/{job.result.name}"
+    if not files.list_names(spark, checkpoint) and Table(spark, output, job.result).position is not None:
+        raise RuntimeError(f"{checkpoint} is lost, so new batches would pass for old ones; use a new output folder")
     reader = spark.readStream.schema(SOURCE_TABLES[job.feed].columns)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = job.sink(reader.parquet(landing, recursiveFileLookup=True), output).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{output}/checkpoints/{job.result.name}")
+    return writer.start(checkpointLocation=checkpoint)
 
 
 def replay(

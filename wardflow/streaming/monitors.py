@@ -111,7 +111,7 @@ def unconfirmed_exports(events: DataFrame, within: timedelta) -> DataFrame:
 
 
 def load_monitor(within: timedelta = timedelta(minutes=30)) -> StreamJob:
-    """Keeps an alert open for every unconfirmed export. Each batch judges the run dates it spans anew."""
+    """Keeps an alert open for every unconfirmed export. A batch checks anew the run dates that it spans."""
 
     def sink(task_runs: DataFrame, output: str) -> DataStreamWriter:
         spark = task_runs.sparkSession
@@ -122,7 +122,7 @@ def load_monitor(within: timedelta = timedelta(minutes=30)) -> StreamJob:
             first, last = arrivals.agg(F.min("execution_date"), F.max("execution_date")).first()
             if first:
                 touched = Scope(first, last + timedelta(microseconds=1))
-                alerts.replace(unconfirmed_exports(events.read(touched), within), touched)
+                alerts.replace(unconfirmed_exports(events.read(touched), within), touched, batch_id)
 
         return load_events(task_runs).writeStream.foreachBatch(apply)
 
