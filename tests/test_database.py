@@ -48,6 +48,12 @@ def test_slices_keep_null_numbers_and_the_source_can_answer_a_query_itself(spark
     assert rows_of(discharges_at_source(spark, database)) == in_order(query_rows(odd_source, discharges))
 
 
+def test_a_second_copy_is_appended_to_the_named_table(spark, source, database):
+    folder = source(payments=[{}, {}])
+    sizes = [database_table_copy(spark, folder, database=database, into="archive.receipts").count() for _ in range(2)]
+    assert sizes == [2, 4]
+
+
 def test_the_database_narrows_stays_to_those_with_an_event_in_the_period(spark, odd_source, database):
     database_table_copy(spark, odd_source, "stays", database)
     verify_schema(spark, database, "stays")

@@ -5,9 +5,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, write_source
+from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, query, write_source
 from wardflow.jobs import JOBS
-from wardflow.sql_files import SQL_FILES
+from wardflow.sql_files import SQL_FILES, plain_sql
 
 WITH_SQL = [name for name in JOBS if name in SQL_FILES]
 WITHOUT_SQL = sorted(JOBS.keys() - SQL_FILES.keys() - {"poll_profiles", "discharges_at_source"})
@@ -37,6 +37,10 @@ def test_result_equals_its_sql(checks, name):
     checks[name].result()
 
 
+def test_the_odd_rows_give_every_job_something_to_return(odd_source):
+    assert [name for name in WITH_SQL if not query(odd_source, plain_sql(name)).num_rows] == []
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, source, name):
     assert JOBS[name](spark, source()).collect() == []

@@ -2,12 +2,14 @@
 
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_matches_sql, crash_before_publishing, frame, rows_of
 from wardflow.jobs import JOBS
+from wardflow.session import SHUFFLE_PARTITIONS
 from wardflow.sources.table import Table
 from wardflow.streaming import appends, monitors, totals
 from wardflow.streaming.feeds import follow
@@ -65,6 +67,15 @@ def test_a_stream_refuses_to_start_over_on_a_table_that_has_taken_batches(spark,
         deliver(appends.visit_deduplicator(), {})
 
 
+def test_totals_do_not_get_a_state_store_for_each_of_a_clusters_partitions(spark, source, output):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, "8000")
+    totals.stream_daily_billing(session, source(payments=[{}], payment_modes=[{}]), output)
+    stores = list(Path(output).glob("checkpoints/*/state/0/[0-9]*"))
+    assert 0 < len(stores) <= spark.sparkContext.defaultParallelism
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "8000"
+
+
 def test_a_later_replay_takes_up_only_what_has_arrived_since(spark, source, output):
     saves = [{"arrived_at": "2024-01-15 12:00"}, {"arrived_at": "2024-01-15 12:00:00.000001"}]
     for known in (1, 2, 2):

@@ -46,6 +46,7 @@ _OPTIONS = {
     "repeats": {"type": int, "default": 0, "help": "write the reload this many more times, as a rehearsal"},
     "stop_after_loads": {"type": int, "default": 0, "help": "rehearse a crash after this many months"},
     "table": {"required": True, "help": "the source table to copy"},
+    "into": {"help": "the database table, with or without a schema; default the source table's name"},
     "columns": {"type": _names, "help": "the files' fields in order, joined by commas"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of only setting it aside"},
     "addresses": {"required": True, "help": "text file or folder with one address per line"},

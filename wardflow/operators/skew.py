@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.session import SHUFFLE_PARTITIONS
+
 # A key is hot when it alone exceeds the average shuffle partition and has at least this many rows.
 MIN_HOT_ROWS_SETTING = "spark.wardflow.minHotRows"
 _MIN_HOT_ROWS = 2_000
@@ -42,7 +44,7 @@ class Skew:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
         """Find the keys that are too heavy for one task of a shuffle in this session."""
         settings = rows.sparkSession.conf
-        parts = min(max(int(settings.get("spark.sql.shuffle.partitions")), _FEWEST_PARTS), _MOST_PARTS)
+        parts = min(max(int(settings.get(SHUFFLE_PARTITIONS)), _FEWEST_PARTS), _MOST_PARTS)
         return cls.above_share(rows, keys, parts, int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
 
     @classmethod

@@ -23,6 +23,7 @@ PATIENT_SKETCHES = TableSpec(
 _REGISTER_BITS = 14
 # A KLL sketch of this size misses a rank by less than 0.07% with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 4096
+_MERGE_FAN_IN = 256
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -50,15 +51,23 @@ def distinct_patients(sketches: DataFrame) -> DataFrame:
 def receipt_quantiles(payments: DataFrame) -> DataFrame:
     """Estimated quantiles of the amount per facility and mode, between the exact extremes.
 
-    The sketch holds whole cents, so each estimate is an amount that occurs, to the last digit.
+    The sketch holds whole cents, so each estimate is an amount that occurs, to the last digit. Sketches are
+    merged in two steps, since a dominant group has one from every task of the scan.
     """
     receipts = paid_receipts(payments, "facility_id", "mode_id", "amount")
-    groups = receipts.groupBy("facility_id", "mode_id").agg(
+    shares = receipts.withColumn("share", F.spark_partition_id() % _MERGE_FAN_IN)
+    parts = shares.groupBy("facility_id", "mode_id", "share").agg(
         F.count("*").alias("receipt_count"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.kll_sketch_agg_bigint(F.expr("bigint(amount * 100)"), _QUANTILE_SKETCH_SIZE).alias("cents"),
     )
+    groups = parts.groupBy("facility_id", "mode_id").agg(
+        F.sum("receipt_count").alias("receipt_count"),
+        F.min("min_amount").alias("min_amount"),
+        F.max("max_amount").alias("max_amount"),
+        F.kll_merge_agg_bigint("cents", _QUANTILE_SKETCH_SIZE).alias("cents"),
+    )
     quantiles = (
         (F.kll_sketch_get_quantile_bigint("cents", F.lit(rank)) * Decimal("0.01")).cast("decimal(18,2)").alias(name)
         for name, rank in _QUANTILES.items()

@@ -1,7 +1,9 @@
-"""Starting a Spark session and running independent actions on it side by side."""
+"""Starting a Spark session, and sharing it between actions that run side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_settings_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results in any other session."""
@@ -33,3 +39,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions to ``most`` for a moment, for a stream to adopt as it starts."""
+    with _settings_lock:
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, most or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -28,10 +28,11 @@ def http_get(timeout: float = 30.0) -> Sender:
             return None, None
         try:
             with urllib.request.urlopen(request["url"], timeout=timeout) as response:
-                return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+                charset = response.headers.get_content_charset("utf-8")
+                return response.status, response.read().decode(charset, "replace")
         except urllib.error.HTTPError as refusal:
             return refusal.code, None
-        except (HTTPException, ValueError):
+        except (HTTPException, LookupError, ValueError):
             return None, None
 
     return send

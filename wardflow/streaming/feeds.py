@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardflow.functions.times import moment
+from wardflow.session import fewer_shuffle_partitions
 from wardflow.sources import files
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
 from wardflow.sources.scratch import output_folder
@@ -23,6 +24,9 @@ from wardflow.sources.spec import LOAD_TIME, TableSpec
 from wardflow.sources.staging import staging_folder
 from wardflow.sources.table import Table
 
+# Each shuffle partition gets a state store that writes files in every batch, and totals need only a few.
+_MOST_STATE_STORES = 128
+
 # A replayed delivery is a folder that is named after its last time of arrival.
 _DELIVERY, _DELIVERY_TIME = "until", "%Y%m%dT%H%M%S.%f"
 
@@ -32,12 +36,14 @@ class StreamJob:
     """A job that follows the source table ``feed``, whose rows land at the time ``arrival``.
 
     ``sink`` takes the stream and the output folder, and returns a writer that keeps the table ``result``.
+    ``has_state`` marks a job that holds totals in Spark's state store.
     """
 
     feed: str
     arrival: str
     result: TableSpec
     sink: Callable[[DataFrame, str], DataStreamWriter]
+    has_state: bool = False
 
 
 def follow(
@@ -60,7 +66,9 @@ def follow(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = job.sink(reader.parquet(landing, recursiveFileLookup=True), output).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    state_stores = min(spark.sparkContext.defaultParallelism, _MOST_STATE_STORES) if job.has_state else None
+    with fewer_shuffle_partitions(spark, state_stores):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def replay(

@@ -82,7 +82,7 @@ def day_closer(grace: timedelta = _DAY) -> StreamJob:
         # The state store commits only if the whole batch is read, also when the table has it already.
         return days.writeStream.foreachBatch(lambda closed, batch_id: table.append(checkpointed(closed), batch_id))
 
-    return StreamJob("visits", "arrived_at", CLOSED_DAYS, sink)
+    return StreamJob("visits", "arrived_at", CLOSED_DAYS, sink, has_state=True)
 
 
 def prescription_counter(grace: timedelta = _DAY) -> StreamJob:
@@ -127,7 +127,7 @@ def billing_keeper(payment_modes: DataFrame) -> StreamJob:
         updates = totals.writeStream.outputMode("update")
         return updates.foreachBatch(lambda changed, batch_id: table.upsert(checkpointed(changed), batch_id))
 
-    return StreamJob("payments", "arrived_at", BILLING_TOTALS, sink)
+    return StreamJob("payments", "arrived_at", BILLING_TOTALS, sink, has_state=True)
 
 
 def exchange_monitor() -> StreamJob:
