@@ -35,19 +35,20 @@ def occupancy(stays: DataFrame, scope: Scope) -> DataFrame:
     Admissions and discharges are netted per instant and summed up within each facility's day. Only one row
     per day then enters the running total across days.
     """
+    start, end = scope.bounds()
     facility_day = ["facility_id", "day"]
 
     def moves(rows: DataFrame) -> DataFrame:
         both = rows.selectExpr("facility_id", "stack(2, admitted_at, 1, discharged_at, -1) AS (at, beds)")
         # Earlier moves take effect as the period starts. Later ones count as nothing but keep their facility.
-        in_time = F.col("at") < moment(scope.end)
-        at = F.greatest(F.when(in_time, F.col("at")), moment(scope.start))
+        in_time = F.col("at") < moment(end)
+        at = F.greatest(F.when(in_time, F.col("at")), moment(start))
         return both.withColumns({"at": at, "day": day_of(at), "beds": F.when(in_time, F.col("beds")).otherwise(0)})
 
     kept = current_stays(stays, "facility_id").where("discharged_at IS NULL OR discharged_at > admitted_at")
     listed = Scope(facilities=scope.facilities).select(kept)
     instants = moves(listed).groupBy(*facility_day, "at").agg(F.sum("beds").alias("change"))
-    skew = Skew.measure(moves(stays).where(F.col("at") > moment(scope.start)), facility_day)
+    skew = Skew.measure(moves(stays).where(F.col("at") > moment(start)), facility_day)
     days = (
         OrderedGroups.of(instants, facility_day, ["at"], skew)
         .before(earlier=total(F.col("change")))
@@ -59,7 +60,7 @@ def occupancy(stays: DataFrame, scope: Scope) -> DataFrame:
         )
     )
     opening = F.sum("net").over(Window.partitionBy("facility_id").orderBy("day")) - F.col("net")
-    return fill_days(days, "facility_id", scope.start, scope.end).select(
+    return fill_days(days, "facility_id", start, end).select(
         "facility_id",
         "day",
         (opening + F.col("at_midnight")).alias("midnight_beds"),

@@ -41,7 +41,7 @@ def attended_days(visits: DataFrame, scope: Scope) -> DataFrame:
 
 def trends(visits: DataFrame, scope: Scope) -> DataFrame:
     """Every day of the period per facility, with a 7-day mean, the weekly change and the month so far."""
-    series = fill_days(attended_days(visits, scope), "facility_id", scope.start, scope.end)
+    series = fill_days(attended_days(visits, scope), "facility_id", *scope.bounds())
     by_day = Window.partitionBy("facility_id").orderBy("day")
     in_month = Window.partitionBy("facility_id", times.month_start("day")).orderBy("day")
     week_mean = F.avg("visit_count").over(by_day.rowsBetween(-6, 0))
@@ -60,7 +60,8 @@ def volume_anomalies(visits: DataFrame, scope: Scope, tolerance: float = 4.0) ->
     ``spread`` is the median absolute deviation. A day is a surge or a drop if it deviates by more than
     ``tolerance`` times the spread, taken as at least 1.
     """
-    series = fill_days(attended_days(visits, scope), "facility_id", None, scope.end)
+    _, end = scope.bounds()
+    series = fill_days(attended_days(visits, scope), "facility_id", None, end)
     same_weekday = Window.partitionBy("facility_id", F.weekday("day"))
     deviation = F.col("visit_count") - F.col("usual_count")
     limit = F.greatest("spread", F.lit(1.0)) * tolerance

@@ -38,6 +38,12 @@ class Scope:
     def month(cls, day: date, facilities: Facilities = None) -> "Scope":
         return cls(day.replace(day=1), next_month(day), facilities)
 
+    def bounds(self) -> tuple[date, date]:
+        """The start and the end, for a report that lists every day and so cannot do without either."""
+        if not (self.start and self.end):
+            raise ValueError("This report needs a period with a start and an end")
+        return self.start, self.end
+
     def whole_months(self) -> "Scope":
         """The period widened to whole calendar months."""
         start = self.start and self.start.replace(day=1)

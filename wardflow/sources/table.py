@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses the old rows if the job dies halfway, and dynamic partition overwrite
 leaves a period that became empty as it was. So a load writes new folders, one per calendar month of the
 table's period column, and then publishes a small version file that lists the table's current folders.
-Months that a load does not touch are neither read nor rewritten, and nothing is ever deleted.
+Months that a load does not touch are neither read nor rewritten, and no file is ever deleted.
 """
 
 import json

@@ -76,7 +76,7 @@ def replay(
 ) -> DataFrame:
     """Catch the job up on the rows that have arrived in a stored table, and return its result table.
 
-    The rows that no earlier replay has landed do so in several deliveries, in order of arrival. The stream
+    The rows that arrived since the last replay land in several deliveries, in order of arrival. The stream
     stops after each and starts again from its saved progress. Landing copies the rows once, without a shuffle;
     a table that is already many files in order of arrival needs no copy, since ``follow`` can read it in place.
     """
