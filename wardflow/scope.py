@@ -2,12 +2,10 @@
 
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import reduce
-from operator import and_, ge, lt, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 # Facility codes, or None for all facilities.
 Facilities = tuple[int | str, ...] | None
@@ -57,23 +55,25 @@ class Scope:
             return codes
         return [int(code) for code in codes if code.isdecimal()]
 
+    def limits(self) -> list[tuple[str, date]]:
+        """The comparisons that a time within the period meets, each as a SQL operator and a bound."""
+        return [(sign, bound) for sign, bound in ((">=", self.start), ("<", self.end)) if bound]
+
     def covers(self, schema: StructType, *times: str) -> Column:
         """Whether a row's ``facility_id`` and one of its ``times`` lie in the scope, in terms that reach the scan."""
-        conditions = [F.lit(True)]
-        if self.start or self.end:
-            conditions.append(reduce(or_, (self._in_period(schema[time]) for time in times)))
+
+        def in_period(time: str) -> str:
+            data_type = schema[time].dataType.simpleString()
+            return " AND ".join(f"`{time}` {sign} CAST('{bound}' AS {data_type})" for sign, bound in self.limits())
+
+        condition = F.expr(" OR ".join(map(in_period, times)) if self.limits() else "true")
         if self.facilities is not None:
-            conditions.append(F.col("facility_id").isin(self.facility_codes(schema)))
-        return reduce(and_, conditions)
+            condition &= F.col("facility_id").isin(self.facility_codes(schema))
+        return condition
 
     def select(self, rows: DataFrame, *times: str) -> DataFrame:
         """The rows that the scope ``covers``."""
         return rows if self == EVERYTHING else rows.where(self.covers(rows.schema, *times))
 
-    def _in_period(self, time: StructField) -> Column:
-        limits = [(compare, bound) for compare, bound in ((ge, self.start), (lt, self.end)) if bound]
-        terms = (compare(F.col(time.name), F.lit(str(bound)).cast(time.dataType)) for compare, bound in limits)
-        return reduce(and_, terms)
-
 
 EVERYTHING = Scope()

@@ -222,8 +222,7 @@ class DatabaseTable:
 
     def _period_condition(self, scope: Scope, time: StructField) -> str:
         layout = "%Y-%m-%d" if isinstance(time.dataType, DateType) else "%Y-%m-%d %H:%M:%S.%f"
-        limits = [(comparison, bound) for comparison, bound in ((">=", scope.start), ("<", scope.end)) if bound]
-        return " AND ".join(f"{self._quoted(time.name)} {sign} '{bound:{layout}}'" for sign, bound in limits)
+        return " AND ".join(f"{self._quoted(time.name)} {sign} '{bound:{layout}}'" for sign, bound in scope.limits())
 
     def _facility_condition(self, codes: list[int] | list[str]) -> str:
         column = self._quoted("facility_id")
