@@ -1,6 +1,6 @@
 """Streams that crash between their writes, and rows that come in any order."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -76,6 +76,20 @@ def test_totals_do_not_get_a_state_store_for_each_of_a_clusters_partitions(spark
     assert session.conf.get(SHUFFLE_PARTITIONS) == "8000"
 
 
+def test_a_running_stream_takes_up_files_as_they_land(spark, tmp_path, output):
+    landing = tmp_path / "live"
+    landing.mkdir()
+    stream = follow(spark, appends.visit_deduplicator(), str(landing), output, every=timedelta(seconds=0.5))
+    try:
+        for delivered in (1, 2):
+            pq.write_table(arrow_table("visits", [{"visit_no": n} for n in range(delivered)]), tmp_path / "draft")
+            (tmp_path / "draft").rename(landing / f"{delivered}.parquet")
+            stream.processAllAvailable()
+            assert Table(spark, output, appends.VISIT_MESSAGES).read().count() == delivered
+    finally:
+        stream.stop()
+
+
 def test_a_later_replay_takes_up_only_what_has_arrived_since(spark, source, output):
     saves = [{"arrived_at": "2024-01-15 12:00"}, {"arrived_at": "2024-01-15 12:00:00.000001"}]
     for known in (1, 2, 2):

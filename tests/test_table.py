@@ -1,12 +1,17 @@
 """Destination tables: checks on the way in, and loads that take effect whole or not at all."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from threading import Barrier
 
 import pytest
 
 from tests.support import crash_before_publishing, rows_of
 from wardflow import Scope
+from wardflow.session import concurrently
+from wardflow.sources import files
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table, read_table
 
@@ -107,6 +112,20 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, output, table, rows):
         table.append(rows((4, JAN_1, 1)))
 
 
+def test_of_several_folders_that_race_for_a_name_exactly_one_wins(spark, tmp_path):
+    def claim(race, runner):
+        files.write_text(spark, f"{tmp_path}/draft-{race}-{runner}/owner", runner)
+        start.wait()
+        with suppress(FileExistsError):
+            files.move(spark, f"{tmp_path}/draft-{race}-{runner}", f"{tmp_path}/{race}")
+            return runner
+
+    start = Barrier(4)
+    for race in range(20):
+        winners = filter(None, concurrently(spark, *(partial(claim, race, runner) for runner in "abcd")))
+        assert list(winners) == [files.read_text(spark, f"{tmp_path}/{race}/owner")]
+
+
 def test_compacting_keeps_the_rows_and_names_the_folders_left_behind(table, rows):
     table.append(rows((3, JAN_1, 1)))
     table.compact(Scope.month(JAN_1))
