@@ -21,7 +21,7 @@ from wardflow.plans.nightly import due_jobs, nightly_run
 from wardflow.plans.reloads import reload_visit_history
 from wardflow.session import concurrently
 from wardflow.sources.staging import read_staged
-from wardflow.sources.table import Table
+from wardflow.sources.table import read_table
 
 DAY, NEXT_DAY = date(2024, 1, 15), date(2024, 1, 16)
 HOSPITALS = [{"facility_id": 1, "facility_name": "North"}, {"facility_id": 2, "facility_name": "South"}]
@@ -29,7 +29,7 @@ TWO_DAYS = [{"facility_id": code, "entered_at": str(day)} for code in (1, 2) for
 
 
 def stored(spark, output, spec, *columns):
-    return rows_of(Table(spark, output, spec).read(), *columns)
+    return rows_of(read_table(spark, output, spec.name), *columns)
 
 
 def failing(job, times):

@@ -138,17 +138,20 @@ class Run:
         # A run has a few tries per job and hospital, which should add one file to each table.
         tries = read_journal(self.spark, self._journal).coalesce(1)
         reported = tries.where("task_id = 'compare'") if self.outcomes_only else tries
-        loads = [
-            (COUNT_LEDGER, Table.upsert, ledger_entries(tries)),
-            (logs.SUCCESS_LOG, Table.append, logs.success_entries(reported)),
-        ]
+        loads = {
+            COUNT_LEDGER: lambda ledger: ledger.upsert(ledger_entries(tries)),
+            logs.SUCCESS_LOG: lambda log: log.append(logs.success_entries(reported)),
+            logs.FAILURE_LOG: lambda log: self._append_faults(log, logs.failure_entries, tries),
+            logs.ALERT_OUTBOX: lambda outbox: self._append_faults(outbox, logs.alerts, tries),
+        }
+        concurrently(self.spark, *(partial(self._load_shared, spec, load) for spec, load in loads.items()))
+
+    def _append_faults(self, table: Table, entries: Callable[[DataFrame], DataFrame], tries: DataFrame) -> None:
         if self._has_faults:
-            loads.append((logs.FAILURE_LOG, Table.append, logs.failure_entries(tries)))
-            loads.append((logs.ALERT_OUTBOX, Table.append, logs.alerts(tries)))
-        concurrently(self.spark, *(partial(self._load_shared, *load) for load in loads))
+            table.append(entries(tries))
 
-    def _load_shared(self, spec: TableSpec, load: Callable[[Table, DataFrame], None], rows: DataFrame) -> None:
-        """Load a table that other runs share, starting again whenever one of them has published first."""
+    def _load_shared(self, spec: TableSpec, load: Callable[[Table], None]) -> None:
+        """Create and load a table that other runs share, starting again whenever one of them has published first."""
         while True:
             with suppress(FileExistsError):
-                return load(self.table(spec), rows)
+                return load(self.table(spec))
