@@ -48,6 +48,12 @@ def test_slices_keep_null_numbers_and_the_source_can_answer_a_query_itself(spark
     assert rows_of(discharges_at_source(spark, database)) == in_order(query_rows(odd_source, discharges))
 
 
+def test_times_that_the_jvms_zone_or_calendar_lacks_are_kept(spark, source, database):
+    times = ["0001-01-01", "1582-10-10 03:00", "2024-03-10 02:30:00.000001", "9999-12-31 23:59:59.999999"]
+    folder = source(payments=[{"paid_at": time} for time in times])
+    assert_matches_sql(database_table_copy(spark, folder, database=database), folder, "database_table_copy")
+
+
 def test_a_second_copy_is_appended_to_the_named_table(spark, source, database):
     folder = source(payments=[{}, {}])
     sizes = [database_table_copy(spark, folder, database=database, into="archive.receipts").count() for _ in range(2)]

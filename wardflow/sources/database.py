@@ -45,13 +45,13 @@ class _Dialect:
 _DIALECTS = {
     "postgresql": _Dialect(),
     "mysql": _Dialect("`", "DATETIME(6)", "LONGTEXT", "CAST({0} AS BINARY)", "CAST({0} AS DATETIME(6))"),
-    # Derby's casts between text and time pass through the JVM's zone as well; its functions do not.
+    # Derby's casts between text and time pass through the JVM's zone and calendar; its functions do not.
     "derby": _Dialect(
         text_type="CLOB",
         exact_text="CAST({0} AS VARCHAR(3999)) || '.'",
         time_from_text="TIMESTAMP({0})",
-        time_as_text="SUBSTR(CHAR({0}), 1, 11) || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0})))"
-        " || SUBSTR(CHAR({0}), 17)",
+        time_as_text="SUBSTR(CHAR({0}), 1, 8) || TRIM(CHAR(DAY({0}))) || ' ' || TRIM(CHAR(HOUR({0})))"
+        " || ':' || TRIM(CHAR(MINUTE({0}))) || SUBSTR(CHAR({0}), 17)",
     ),
 }
 
