@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.decontamination import with_benchmark_matches
 from wardflow.llm.hamming import nearest_codes, sign_code
+from wardflow.llm.lines import remove_similar_lines
 from wardflow.llm.mixing import Mixture, mix_sources, repeating_weights
+from wardflow.llm.near_duplicates import near_duplicate_groups
 from wardflow.llm.quality import QualityModel, fit_quality_model, with_quality_scores
 from wardflow.llm.substrings import remove_repeated_passages
+from wardflow.llm.surrogates import replace_personal_data
 from wardflow.llm.token_counts import with_token_counts
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -42,6 +45,21 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def surrogate_texts(spark: SparkSession, source: str, key: bytes | None = None) -> DataFrame:
+    """Each document's text with made-up values in place of its personal data."""
+    return replace_personal_data(read_corpus_table(spark, source, "documents").select("doc_id", "text"), key)
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_corpus_table(spark, source, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the lines that resemble an earlier line of the corpus."""
+    return remove_similar_lines(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
+
+
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth embedding, the ten whose signs differ from its own in the fewest components."""
     code = sign_code(F.col("embedding"), EMBEDDING_DIMENSIONS)

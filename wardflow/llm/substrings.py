@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import text_bytes
+from wardflow.llm.frames import cogroup_side, text_bytes
 from wardflow.llm.ragged import offsets_of, pack, ranges, row_sums, run_heads, unpack
 from wardflow.llm.words import Words, scramble, window_hashes
 
@@ -79,8 +79,7 @@ def remove_repeated_passages(
 
 
 def _by_block(rows: DataFrame) -> GroupedData:
-    # Fresh column identities, since both sides of a cogroup descend from the same DataFrame.
-    return rows.toDF(*rows.columns).groupBy("block")
+    return cogroup_side(rows, "block")
 
 
 def _read_block(block: pa.Table) -> tuple[pa.Table, Words]:
