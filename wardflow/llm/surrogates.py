@@ -80,8 +80,8 @@ def _corpus_key(entities: DataFrame) -> bytes:
 
 
 def _detect(texts: pa.Array) -> dict:
-    hinted = pc.if_else(pc.match_substring_regex(texts, HINT_PATTERN), texts, None)
-    return {"mentions": [list(map(vars, find_mentions(text))) if text else [] for text in hinted.to_pylist()]}
+    hinted = zip(texts, pc.match_substring_regex(texts, HINT_PATTERN).to_pylist(), strict=True)
+    return {"mentions": [list(map(vars, find_mentions(text.as_py()))) if hint else [] for text, hint in hinted]}
 
 
 def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
