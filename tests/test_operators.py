@@ -1,6 +1,8 @@
 """The general operators against brute force, with a key that holds a large share of the rows."""
 
+from collections import Counter
 from datetime import datetime, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -97,29 +99,26 @@ def test_components_hold_across_long_chains_and_hubs(spark, edges_per_task):
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(sorted(nodes) for nodes in components_of(edges))
 
 
-def test_candidates_beyond_one_pass_are_counted_in_further_passes(spark):
-    baskets = table(spark, [([3, 1, 2],), ([1, 2, 3, -4],), ([-4, 1],), ([5],)], "items")
-    assert rows_of(frequent_sets(baskets, needed=2, candidates_per_pass=4).where("size(items) > 1")) == [
-        ([-4, 1], 2),
-        ([1, 2], 2),
-        ([1, 2, 3], 2),
-        ([1, 3], 2),
-        ([2, 3], 2),
-    ]
+def test_a_frequent_set_of_fifteen_items_equals_brute_force(spark):
+    panel = list(range(-2, 13))
+    baskets = [panel[::-1], [*panel, 20], [20, *panel[:4]], [21]]
+    counts = Counter(s for items in baskets for size in range(1, 17) for s in combinations(sorted(items), size))
+    found = frequent_sets(table(spark, [(items,) for items in baskets], "items"), needed=2).collect()
+    assert sorted((tuple(items), n) for items, n in found) == sorted(pair for pair in counts.items() if pair[1] >= 2)
 
 
-@pytest.mark.parametrize("max_edges_in_memory", [0, 100])
-def test_both_ways_of_ranking_solve_the_walk(spark, max_edges_in_memory):
+def test_ranking_solves_the_walk_with_cycles_and_dead_ends(spark):
     weights = {(1, 2): 3, (1, 3): 1, (2, 1): 1, (2, 4): 2, (3, 4): 5, (9, 9): 0}
     edges = table(spark, [(*ends, weight) for ends, weight in weights.items()], "origin", "target", "weight")
-    scores = pagerank(edges, damping=0.3, tolerance=1e-5, max_edges_in_memory=max_edges_in_memory)
-    assert dict(scores.collect()) == pytest.approx(stationary_scores([1, 2, 3, 4, 9], weights, 0.3), abs=1e-5)
+    expected = stationary_scores([1, 2, 3, 4, 9], weights, 0.85)
+    assert dict(pagerank(edges, damping=0.85).collect()) == pytest.approx(expected, abs=1e-11)
 
 
-def test_clusters_settle_on_all_points_when_the_seed_sample_is_poor(spark):
-    points = np.random.default_rng(4).normal(size=(90, 2)) + np.repeat([[0, 0], [6, 0], [0, 6]], 30, axis=0)
-    clustered = kmeans(table(spark, [(point,) for point in points.tolist()], "xy"), "xy", 3, seed_points=3).toPandas()
+def test_clusters_settle_on_all_points_and_a_lone_outlier_gets_its_own(spark):
+    points = np.random.default_rng(4).normal(size=(91, 2)) + np.repeat([[0, 0], [9, 0], [0, 99]], [45, 45, 1], axis=0)
+    clustered = kmeans(table(spark, [(point,) for point in points.tolist()], "xy"), "xy", 3).toPandas()
 
+    assert sorted(clustered.cluster.value_counts()) == [1, 45, 45]
     vectors = np.stack(clustered.xy)
     means = np.stack([vectors[clustered.cluster == cluster].mean(axis=0) for cluster in range(3)])
     distances = np.linalg.norm(vectors[:, None] - means, axis=2)

@@ -1,90 +1,41 @@
-"""Frequent item sets, counted size by size (Agrawal and Srikant, "Fast algorithms for mining association rules").
+"""Frequent item sets, grown size by size (Agrawal and Srikant, "Fast algorithms for mining association rules").
 
 MLlib's FP-growth gathers all baskets with an item into one task's tree, and a basket of several hundred items
-brings down the executor. Here baskets stay where they are: each task counts the candidates on bitmaps of its
-own rows, at a cost that does not depend on a basket's length, and only the counts are shuffled. Candidates
-derive from the frequent sets of the size before, whose number does not grow with the baskets.
+brings down the executor. Here a basket is held as a frequent ``prefix`` and the ``rest`` of its items. A join
+on the prefix narrows the rest to the items that are frequent after that prefix, and any two of those make a
+candidate of the next size. So only candidates that some basket contains ever exist, and nothing is collected.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import batched, combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.records import stack
+from wardflow.operators.skew import lookup_join
 from wardflow.sources.scratch import checkpointed
 
-CANDIDATES_PER_PASS = 500_000
-_CANDIDATES_AT_ONCE = 512
-_FEW_CANDIDATES = 20_000
-
-ItemSet = tuple[int, ...]
 
-
-def frequent_sets(baskets: DataFrame, needed: int, candidates_per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
+def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     """Every set of ``items``, in ascending order, that at least ``needed`` ``baskets`` contain.
 
-    The input has one array of distinct bigint ``items`` per row. It is read once for the single items, once
-    for the pairs and usually once for all larger sets.
+    The input has one array of distinct bigint ``items`` per row, and is read twice.
     """
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        return checkpointed(totals.where(F.col("baskets") >= needed))
-
-    singles = baskets.select(F.explode("items").alias("item")).selectExpr("array(item) AS items", "1L AS baskets")
-    found, largest = frequent(singles), 1
-    while candidates := _candidates({tuple(items) for items, _ in found.where(F.size("items") == largest).collect()}):
-        found = stack(found, *(frequent(_count(baskets, some)) for some in batched(candidates, candidates_per_pass)))
-        largest = len(candidates[-1])
-    return found
-
-
-def _candidates(frequent: set[ItemSet]) -> list[ItemSet]:
-    """The sets of the next size that can be frequent, followed by those of further sizes while they are few."""
-    candidates = last_size = list(_one_larger(frequent))
-    while last_size := list(islice(_one_larger(set(last_size)), _FEW_CANDIDATES)):
-        if len(candidates) + len(last_size) >= _FEW_CANDIDATES:
-            break
-        candidates = candidates + last_size
-    return candidates
-
-
-def _one_larger(sets: set[ItemSet]) -> Iterator[ItemSet]:
-    """The sets with one more item whose subsets are all among ``sets``."""
-    for prefix, siblings in groupby(sorted(sets), key=lambda items: items[:-1]):
-        for last_two in combinations([items[-1] for items in siblings], 2):
-            candidate = prefix + last_two
-            if sets.issuperset(combinations(candidate, len(candidate) - 1)):
-                yield candidate
-
-
-def _count(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
-    """How many of each task's baskets contain each of the candidates, which come in order of size."""
-    padded = [candidate + candidate[-1:] * (len(candidates[-1]) - len(candidate)) for candidate in candidates]
-    items = np.unique(padded)
-    members = np.searchsorted(items, padded)
-
-    # Nested, so that it travels to the executors by value and they need not have this package.
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(members), np.int64)
-        for batch in batches:
-            held = batch["items"].flatten().to_numpy()
-            basket = np.repeat(np.arange(len(batch), dtype=np.uint64), batch["items"].value_lengths().to_numpy())
-            wanted = np.isin(held, items)
-            item, basket = np.searchsorted(items, held[wanted]), basket[wanted]
-            bitmaps = np.zeros((len(items), len(batch) // 64 + 1), np.uint64)
-            np.bitwise_or.at(bitmaps, (item, basket // 64), 1 << basket % 64)
-            for start in range(0, len(members), _CANDIDATES_AT_ONCE):
-                block = slice(start, start + _CANDIDATES_AT_ONCE)
-                shared = np.bitwise_and.reduce(bitmaps[members[block]], axis=1)
-                counts[block] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-        if counts.any():
-            yield pa.record_batch({"items": items[members[counts > 0]].tolist(), "baskets": counts[counts > 0]})
-
-    long_enough = baskets.where(F.size("items") >= len(candidates[0]))
-    counts = long_enough.mapInArrow(count_in_task, "items array<bigint>, baskets bigint")
-    return counts.withColumn("items", F.array_distinct("items"))
+    projected = baskets.selectExpr("CAST(array() AS array<bigint>) AS prefix", "sort_array(items) AS rest", "1L AS baskets")
+    found = []
+    while True:
+        counts = _summed(projected.selectExpr("prefix", "explode(rest) AS item", "baskets"), "item")
+        found.append(checkpointed(counts.where(F.col("baskets") >= needed)))
+        families = found[-1].groupBy("prefix").agg(F.collect_list("item").alias("siblings"))
+        families = checkpointed(families.where("size(siblings) > 1"))
+        if families.isEmpty():
+            return stack(*found).selectExpr("array_append(prefix, item) AS items", "baskets")
+        narrowed = lookup_join(projected, families, ["prefix"]).withColumn("rest", F.array_intersect("rest", "siblings"))
+        distinct = checkpointed(_summed(narrowed.where("size(rest) > 1"), "rest"))
+        projected = distinct.selectExpr("*", "explode(sequence(1, size(rest) - 1)) AS place").selectExpr(
+            "array_append(prefix, element_at(rest, place)) AS prefix",
+            "slice(rest, place + 1, size(rest)) AS rest",
+            "baskets",
+        )
+
+
+def _summed(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy("prefix", column).agg(F.sum("baskets").alias("baskets"))

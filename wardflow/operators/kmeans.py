@@ -1,86 +1,76 @@
 """Repeatable k-means that runs until no point changes its group.
 
 MLlib's k-means starts from a draw that depends on how the rows are partitioned, stops at a tolerance and
-may leave a group empty. Here the starting centres come from a bounded sample chosen by hash, and Lloyd's
-steps then run on Spark over all points.
+may leave a group empty. Here the k-means++ draws are made by hash among all points. Several starts share
+each scan, and the one that fits all points best wins. Only centres and their totals leave the executors.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS = 5_000
-_RESTARTS = 20
 _MAX_STEPS = 300
 _SETTLED = 1e-12
 
 
-def kmeans(points: DataFrame, vector: str, groups: int, seed_points: int = SEED_POINTS) -> DataFrame:
+def kmeans(points: DataFrame, vector: str, groups: int, starts: int = 8) -> DataFrame:
     """Add each point's ``cluster`` and its Euclidean ``distance`` from that cluster's mean.
 
     ``vector`` names an array of doubles. There are ``groups`` clusters, or one per distinct vector if
-    those are fewer. ``points`` is read once per step.
+    those are fewer. ``points`` is read once per group and once per step.
     """
-    sample = points.select(vector).distinct().orderBy(F.xxhash64(vector), vector).take(seed_points)
-    if not sample:
+    centres = _seeds(points, vector, groups, starts)
+    if centres is None:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    centres = _best_centres(np.array([row[0] for row in sample]), min(groups, len(sample)))
     for _ in range(_MAX_STEPS):
-        assigned = _assign(points, vector, centres)
-        means = _means(assigned, vector, centres.shape)
-        if np.abs(means - centres).max() < _SETTLED:
-            return assigned
+        means, errors = _means(_assign(points, vector, centres), vector, centres.shape)
+        # Sums differ in their last digits from run to run, which must not decide between equal fits.
+        best = np.argmax(errors <= errors.min() * (1 + 1e-9))
+        if np.abs(means[best] - centres[best]).max() < _SETTLED:
+            return _assign(points, vector, centres[[best]]).drop("_start")
         centres = means
     raise RuntimeError(f"The clusters did not settle in {_MAX_STEPS} steps")
 
 
 def _assign(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    choices = []
-    for cluster, centre in enumerate(centres.tolist()):
-        squares = " + ".join(f"pow({vector}[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
-        choices.append(f"struct(sqrt({squares}) AS distance, {cluster} AS cluster)")
-    closest = points.withColumn("_closest", F.expr(f"array_min(array({', '.join(choices)}))"))
-    return closest.select(*points.columns, "_closest.cluster", "_closest.distance")
-
-
-def _means(assigned: DataFrame, vector: str, shape: tuple[int, int]) -> np.ndarray:
-    """The mean of each cluster. A cluster that lost all its points restarts at the remotest point."""
-    groups, axes = shape
-    mean = F.expr(f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(axes))})")
-    means = dict(assigned.groupBy("cluster").agg(mean).collect())
-    empty = [cluster for cluster in range(groups) if cluster not in means]
-    if empty:
-        remotest = assigned.select(vector, "distance").distinct().orderBy(F.desc("distance"), vector)
-        means.update(zip(empty, (row[0] for row in remotest.take(len(empty)))))
-    return np.array([means[cluster] for cluster in range(groups)])
-
-
-def _best_centres(sample: np.ndarray, groups: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    tries = [_settle(sample, _spread_centres(sample, groups, random)) for _ in range(_RESTARTS)]
-    return min(tries, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
-
-
-def _spread_centres(sample: np.ndarray, groups: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ draw: each next centre is a point chosen in proportion to its squared distance."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < groups:
-        weights = _squared_distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=weights / weights.sum())]])
-    return centres
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        clusters = _squared_distances(sample, centres).argmin(axis=1)
-        means = centres.copy()
-        for cluster in np.unique(clusters):
-            means[cluster] = sample[clusters == cluster].mean(axis=0)
-        if np.array_equal(means, centres):
+    """Each point once per ``_start``, with its nearest ``cluster`` among ``centres[start]`` and the ``distance``."""
+    by_start = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    closest = f"""array_min(transform(_centres, (centre, cluster) -> named_struct(
+        'distance', sqrt(aggregate(zip_with({vector}, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x)),
+        'cluster', cluster))) AS _closest"""
+    paired = points.select("*", F.posexplode(by_start).alias("_start", "_centres")).selectExpr("*", closest)
+    return paired.select(*points.columns, "_start", "_closest.cluster", "_closest.distance")
+
+
+def _seeds(points: DataFrame, vector: str, groups: int, starts: int) -> np.ndarray | None:
+    """Draw each start's next centre in proportion to the squared distance, as the winner of an exponential race."""
+    centres, weighed = None, points.selectExpr(vector, f"explode(sequence(0, {starts - 1})) AS _start", "1D AS distance")
+    for group in range(groups):
+        uniform = f"(shiftrightunsigned(xxhash64({vector}, _start, {group}), 12) + 0.5D) / {2**52}"
+        winner = F.expr(f"min(struct(-ln({uniform}) / distance / distance, {vector})).{vector}")
+        drawn = sorted(weighed.where("distance > 0").groupBy("_start").agg(winner).collect())
+        if not drawn:
             break
-        centres = means
+        added = np.array([[point] for _, point in drawn])
+        centres = added if centres is None else np.concatenate([centres, added], axis=1)
+        weighed = _assign(points, vector, centres)
     return centres
 
 
-def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _means(assigned: DataFrame, vector: str, shape: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each start's means and squared error. A cluster that lost all its points restarts at the remotest point."""
+    clusters = assigned.groupBy("_start", "cluster").agg(
+        F.expr(f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(shape[2]))}) AS mean"),
+        F.expr("sum(distance * distance) AS error"),
+        F.max(F.struct("distance", vector)).alias("remotest"),
+    )
+    means, errors = np.empty(shape), np.zeros(shape[0])
+    rows = sorted(clusters.collect(), key=lambda row: row["remotest"])
+    for start, *_, (_, remotest) in rows:
+        means[start] = remotest
+    for start, cluster, mean, error, _ in rows:
+        means[start, cluster] = mean
+        errors[start] += error
+    return means, errors

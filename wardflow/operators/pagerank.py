@@ -2,65 +2,52 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.records import stack
 from wardflow.operators.skew import Skew
 from wardflow.sources.scratch import checkpointed
 
-MAX_EDGES_IN_MEMORY = 1_000_000
+_STEPS_PER_CHECKPOINT = 8
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_edges_in_memory: int = MAX_EDGES_IN_MEMORY,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The long-run share of time that a random walker spends at each node, as ``node`` and ``score``.
 
     ``edges`` holds bigint ``origin`` and ``target`` and a ``weight``, and is read more than once. An edge
     of weight 0 only declares its nodes. The walker follows an edge with probability ``damping`` and
     otherwise jumps to any node, as it always does where no edge leads on.
 
-    Every jump starts a new walk at a uniformly chosen node, so the scores are the expected visits of one
-    such walk, scaled to add up to 1. Convergence takes over a hundred steps. For a graph whose counted
-    size is small they are taken in memory; a larger graph takes each step as a join.
+    Each step is a join and a sum. After every few steps the scores are checkpointed and three totals are
+    measured. The walk ends once a step has moved less than the share ``tolerance`` of all scores.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    if edges.count() <= max_edges_in_memory:
-        return _walk_in_memory(edges, damping, steps)
-    return _walk_by_joins(edges, damping, steps)
-
-
-def _walk_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    table = edges.toArrow().sort_by([("origin", "ascending"), ("target", "ascending")])
-    ends = np.stack([table["origin"].to_numpy(), table["target"].to_numpy()])
-    nodes = np.unique(ends)
-    origin, target = np.searchsorted(nodes, ends)
-    weight = table["weight"].to_numpy().astype(float)
-    leaving = np.bincount(origin, weight, len(nodes))[origin]
-    chance = damping * np.divide(weight, leaving, out=np.zeros_like(weight), where=weight > 0)
-    visits = np.ones(len(nodes))
-    for _ in range(steps):
-        visits = 1.0 + np.bincount(target, visits[origin] * chance, len(nodes))
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": visits / visits.sum()}))
-
-
-def _walk_by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    nodes = edges.selectExpr("explode(array(origin, target)) AS node").distinct()
-    starts = checkpointed(nodes.withColumn("visits", F.lit(1.0)))
+    links = checkpointed(_links(edges, damping))
+    hubs = Skew.measure(links, ["node"])
+    scores = links.where("jumping IS NOT NULL").selectExpr("node", "1D AS score")
+    inflow = 1 - damping
+    # The distance from the limit shrinks at least by the damping in each step; twice that many is ample.
+    for _ in range(2 * math.ceil(math.log(tolerance, damping) / _STEPS_PER_CHECKPOINT)):
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = hubs.join(links, scores.select("node", "score")).groupBy(F.col("target").alias("node")).agg(
+                F.expr(f"{inflow!r}D + sum(score * chance) AS score"),
+                F.expr("max(nvl2(jumping, score, NULL)) AS previous"),
+                F.expr("max(jumping) AS jumping"),
+            )
+        scores = checkpointed(scores)
+        # Any inflow leads to the same shares, but the one that balances the jumps gets there soonest.
+        total, moved, inflow = scores.selectExpr("sum(score)", "sum(abs(score - previous))", "avg(score * jumping)").first()
+        if total is None or moved <= tolerance * total:
+            return scores.select("node", (F.col("score") / total).alias("score"))
+    raise RuntimeError(f"The scores still move by {moved / total:.1e} in a step")
+
+
+def _links(edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the ``chance`` of taking it, and each node linked to itself with its chance of ``jumping``."""
+    ends = edges.selectExpr("stack(2, origin, double(weight), target, 0D) AS (node, weight)")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("leaving"))
     moves = edges.where("weight > 0").withColumnRenamed("origin", "node")
-    hubs = Skew.measure(moves, ["node"])
-    leaving = moves.groupBy("node").agg(F.sum("weight").alias("leaving"))
-    chance = (F.col("weight") / F.col("leaving") * damping).alias("chance")
-    chances = checkpointed(hubs.join(moves, leaving).select("node", "target", chance))
-    visits = starts
-    for _ in range(steps):
-        arrivals = hubs.join(chances, visits).selectExpr("target AS node", "visits * chance AS visits")
-        summed = starts.unionByName(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = checkpointed(summed)
-    all_visits = visits.agg(F.sum("visits")).first()[0]
-    return visits.select("node", (F.col("visits") / all_visits).alias("score"))
+    return stack(
+        Skew.measure(moves, ["node"]).join(moves, nodes).selectExpr("node", "target", f"{damping}D * weight / leaving AS chance"),
+        nodes.selectExpr("node", "node AS target", "0D AS chance", f"1 - if(leaving > 0, {damping}D, 0) AS jumping"),
+    )
