@@ -63,6 +63,13 @@ def test_parsing_agrees_with_a_strict_parser_on_odd_and_damaged_bodies(spark):
         '{"results":5,' + sound[1:],
         sound[:-1] + ',"count":NaN}',
         sound.replace('"', "'"),
+        f'],"items":[{sound}',
+        f'1,"skipped":{sound}',
+        sound[:-1] + f',"deep":{"[" * 1200}{"]" * 1200}}}',
+        sound[:-1] + f',"deep":{"[" * 1200}{"]" * 1199}}}',
+        sound[:-1] + f',"long":{"7" * 1200}}}',
+        payload(profile(username=int("7" * 1200))),
+        "[" * 1200 + "]" * 1200,
     ]
     dice = Random(1)
     for position in range(len(sound)):

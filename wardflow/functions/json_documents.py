@@ -17,11 +17,11 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
-# Random, so that no text can close the array early and bring a seal of its own.
-_SEAL = f"seal_{secrets.token_hex(4)}"
+# Random, so that no text can close the array early and bring an array or a seal of its own.
+_ITEMS, _SEAL = f"items_{secrets.token_hex(8)}", f"seal_{secrets.token_hex(8)}"
 
 
 def with_document(rows: DataFrame, text: Column, members: str) -> DataFrame:
@@ -33,24 +33,36 @@ def with_document(rows: DataFrame, text: Column, members: str) -> DataFrame:
 
     A document of the expected shape is parsed once. Only the others take the slower untyped path.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    intact = "{0}.fault IS NULL AND array_size({0}.items) = 2"
-    fits = F.expr(f"{intact.format('_typed')} AND get(_typed.items, 1).{_SEAL} IS NOT NULL")
-    parses = F.expr(f"{intact.format('_untyped')} AND contains(get(_untyped.items, 1), '{_SEAL}')")
-    by_level = _parse_by_level(F.expr("_untyped.items[0]"), StructType.fromDDL(members))
-    document = F.when(fits, F.expr("_typed.items[0]").dropFields(_SEAL)).when(
-        parses & text.rlike(r"\A\s*\{"), by_level
-    )
+    envelope = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    typed, untyped = f"_typed.{_ITEMS}", f"_untyped.{_ITEMS}"
+    fits = F.expr(f"_typed.fault IS NULL AND array_size({typed}) = 2 AND get({typed}, 1).{_SEAL} IS NOT NULL")
+    parses = F.expr(f"_untyped.fault IS NULL AND array_size({untyped}) = 2 AND contains(get({untyped}, 1), '{_SEAL}')")
+    by_level = _parse_by_level(F.expr(f"{untyped}[0]"), StructType.fromDDL(members))
+    document = F.when(fits, F.expr(f"{typed}[0]").dropFields(_SEAL)).when(parses & text.rlike(r"\A\s*\{"), by_level)
+    well_formed = (fits | parses | _is_one_value(text)).eqNullSafe(True)
     parsed = (
         rows.withColumn("_typed", _parse_items(envelope, f"struct<{members}, {_SEAL} string>"))
         .withColumn("_untyped", F.when(~fits.eqNullSafe(True), _parse_items(envelope, "string")))
-        .select(*rows.columns, (fits | parses).eqNullSafe(True).alias("well_formed"), document.alias("document"))
+        .select(*rows.columns, well_formed.alias("well_formed"), document.alias("document"))
     )
     return settled(parsed, "well_formed", "document")
 
 
 def _parse_items(envelope: Column, item_type: str) -> Column:
-    return F.from_json(envelope, f"items array<{item_type}>, fault string", _STRICT)
+    return F.from_json(envelope, f"{_ITEMS} array<{item_type}>, fault string", _STRICT)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Judge a text that is nested too deeply for Spark to copy it, by having the parser skip it instead.
+
+    Only a single value is at home both as a member of an object and as the content of an array.
+    """
+
+    def is_skipped(opening: str, closing: str) -> Column:
+        envelope = F.concat(F.lit(f'{{"skipped":{opening}'), text, F.lit(f'{closing},"{_SEAL}":""}}'))
+        return F.from_json(envelope, f"{_SEAL} string", _STRICT)[_SEAL].isNotNull()
+
+    return is_skipped("", "") & is_skipped("[", "]")
 
 
 def _parse_by_level(compact: Column, shape: ArrayType | StructType) -> Column:
