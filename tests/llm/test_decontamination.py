@@ -52,8 +52,9 @@ def test_hits_equal_brute_force(spark, sizes):
     items = [*enumerate(map(" ".join, texts)), (4, " ".join(texts[4])), (None, "nul"), (20, None), (21, "?!")]
     rows = [(100, "la " * 500), (101, "la " * 9), (102, " ".join(texts[2][:5])), (103, " ".join(texts[2][5:]))]
     for number in range(80):
-        quoted = [word.upper() for _ in range(2) for word in rng.choice(texts)[rng.randrange(3) :][: rng.randint(8, 45)]]
-        rows.append((number, rng.choice([" ", ", ", "_"]).join(prose(rng, number % 7) + quoted + prose(rng, number % 3))))
+        quotes = [rng.choice(texts)[rng.randrange(3) :][: rng.randint(8, 45)] for _ in range(2)]
+        words = prose(rng, number % 7) + [word.upper() for quote in quotes for word in quote] + prose(rng, number % 3)
+        rows.append((number, rng.choice([" ", ", ", "_"]).join(words)))
     rows += odd_rows()
     judged = with_benchmark_matches(documents(spark, rows), spark.createDataFrame(items, ITEMS), **sizes).collect()
     found = [(row.doc_id, row.n_words, row.n_hit, sorted({str(m.item_id) for m in row.matches})) for row in judged]
@@ -89,4 +90,4 @@ def test_the_job_equals_brute_force(spark, sample, sample_rows):
         (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, found in brute_force(sample_rows, items)
     ]
-    assert bag(benchmark_contamination(spark, sample).drop("longest_match")) == bag(expected)
+    assert bag(benchmark_contamination(spark, sample)) == bag(expected)

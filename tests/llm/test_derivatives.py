@@ -75,7 +75,8 @@ def test_odd_records(spark):
     assert sorted(made) == [
         *[("1", "c", False)] * 2,
         *[("1", "m", False)] * 2,
-        *[("2", "c", False), ("2", "m", False), ("3", "m", False), ("5", "c", True), ("5", "m", True), ("6", "m", True)],
+        *[("2", "c", False), ("2", "m", False), ("3", "m", False)],
+        *[("5", "c", True), ("5", "m", True), ("6", "m", True)],
     ]
     assert sum(row.record is None and bool(row.fault) for row in rows) == 3
     texts = {row.refers_to[-2]: Record.parse(row.record).block for row in rows if row.warc_type == "conversion"}

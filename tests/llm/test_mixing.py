@@ -52,7 +52,7 @@ def test_blocks_hold_the_right_tokens_and_shards_the_right_shares(spark):
     rng = random.Random(13)
     rows = [(i, " ".join(f"{i}:{j}" for j in range(rng.randrange(60))), "aaabbc"[i % 6]) for i in range(600)]
     docs = documents(spark, rows, COLUMNS)
-    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 0.0), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("a", 1), ("b", 3), ("c", 0), ("absent", 9)], "source string, weight int")
     settings = {"budget_share": 0.8, "max_epochs": 3, "block_tokens": 16, "blocks_per_shard": 200}
     mixture = mix_sources(docs, weights, **settings)
     pieces = mixture.texts(docs).collect()

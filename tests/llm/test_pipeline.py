@@ -13,7 +13,7 @@ def run_on(spark, tmp_path):
     """Runs the pipeline on rows of id and text, and returns what each stage wrote."""
 
     def run(rows, labels=(), items=()):
-        full = [(doc_id, text, None, [None, "a", "b"][i % 3], text and len(text) or 0) for i, (doc_id, text) in enumerate(rows)]
+        full = [(doc_id, text, None, [None, "a", "b"][i % 3], len(text or "")) for i, (doc_id, text) in enumerate(rows)]
         documents(spark, full, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
         spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
         spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

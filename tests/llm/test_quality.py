@@ -32,9 +32,10 @@ def test_held_out_documents_are_judged_well(sample, sample_scores):
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample, sample_scores, tmp_path):
     labels = pd.read_parquet(f"{sample}/labels.parquet")
-    labels["quality"] ^= labels.doc_id.map(is_held_out)
+    labels["quality"] ^= labels.doc_id.map(is_held_out).astype(int)
     labels.to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(f"{sample}/documents.parquet").assign(lang="xx", source="y").to_parquet(tmp_path / "documents.parquet")
+    docs = pd.read_parquet(f"{sample}/documents.parquet")
+    docs.assign(lang="xx", source="y").to_parquet(tmp_path / "documents.parquet")
     again = quality_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id", ignore_index=True)
     pd.testing.assert_frame_equal(again, sample_scores)
 

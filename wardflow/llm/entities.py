@@ -40,7 +40,9 @@ _NAMES = ("given", "family")
 _WORD = regex.compile(rf"\b(?:{_NAME}|\p{{Script=Devanagari}}++)")
 
 # A text without any of these holds no entity. The pattern is simple enough to be tested in linear time.
-HINT_PATTERN = "|".join(["[0-9@]", _SECRET_LABELS, _SECRET_PREFIXES, *(rf"{title}\.? " for title in TITLES), *GIVEN_NAMES])
+HINT_PATTERN = "|".join(
+    ["[0-9@]", _SECRET_LABELS, _SECRET_PREFIXES, *(rf"{title}\.? " for title in TITLES), *GIVEN_NAMES]
+)
 
 # A short value has few look-alikes, so after this many collisions its length is no longer kept.
 _ATTEMPTS_IN_FORMAT = 8

@@ -99,7 +99,6 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         f"bigint(size({items})) AS n_items",
         f"sha2(array_join({items}, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
-        "coalesce(array_max(matches.n_words), 0) AS longest_match",
     )
 
 

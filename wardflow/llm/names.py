@@ -62,7 +62,10 @@ TITLES = {
 }
 
 GIVEN_NAMES = {
-    name: gender for script in SCRIPTS.values() for gender, names in script.given_names.items() for name in names.split()
+    name: gender
+    for script in SCRIPTS.values()
+    for gender, names in script.given_names.items()
+    for name in names.split()
 }
 
 _SCRIPT = regex.compile("|".join(rf"(?P<{name}>\p{{Script={name}}})" for name in SCRIPTS))

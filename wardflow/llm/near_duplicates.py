@@ -73,7 +73,8 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, trees: int,
 
     wanted = materialized(signed.join(members.select("node").distinct(), "node").select("node", "document"))
     fetched = lookup_join(texts, wanted, ["document"]).select("node", "text").dropDuplicates(["node"])
-    shingled = with_text_columns(fetched, partial(shingle_column, shingle_words=shingle_words), "shingles array<bigint>")
+    shingle = partial(shingle_column, shingle_words=shingle_words)
+    shingled = with_text_columns(fetched, shingle, "shingles array<bigint>")
     sets = materialized(shingled.drop("text"))
 
     groups = connected_components(_confirmed(materialized(_candidates(members)), sets, similarity))
@@ -121,7 +122,8 @@ def _candidates(members: DataFrame) -> DataFrame:
 def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     halves = Skew.measure(candidates, ["node"]).join(candidates, sets)
     pairs = Skew.measure(candidates, ["other"]).join(halves, sets.toDF("other", "other_shingles"))
-    common, both = F.size(F.array_intersect("shingles", "other_shingles")), F.size("shingles") + F.size("other_shingles")
+    common = F.size(F.array_intersect("shingles", "other_shingles"))
+    both = F.size("shingles") + F.size("other_shingles")
     top, bottom = similarity.as_integer_ratio()
     return pairs.where(common.cast("bigint") * (top + bottom) >= both.cast("bigint") * top).select("node", "other")
 
@@ -150,7 +152,8 @@ def _undecided(members: DataFrame, groups: DataFrame, sets: DataFrame, similarit
         .agg(F.array(F.min("node"), F.max("node")).alias("nodes"), F.expr("min(component) = max(component) AS private"))
     )
     # Crediting just two holders of a private shingle can only keep a node that might have been dropped.
-    private = holders.where("private").select(F.explode(F.array_distinct("nodes")).alias("node")).groupBy("node").count()
+    credited = holders.where("private").select(F.explode(F.array_distinct("nodes")).alias("node"))
+    private = credited.groupBy("node").count()
     top, bottom = similarity.as_integer_ratio()
     sizes = sets.select("node", F.size("shingles").cast("bigint").alias("size"))
     ruled_out = private.join(sizes, "node").where(f"{bottom} * (size - count) < {top} * size")

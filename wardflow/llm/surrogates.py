@@ -50,7 +50,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
         F.col("row").withField("text", F.coalesce(rewritten, "row.text")).alias("row"),
         F.coalesce("edits.kind", F.array()).alias("kinds"),
     )
-    return changed.selectExpr("row.*", "bigint(size(kinds)) AS n_replaced", "sort_array(array_distinct(kinds)) AS kinds")
+    kinds = "sort_array(array_distinct(kinds)) AS kinds"
+    return changed.selectExpr("row.*", "bigint(size(kinds)) AS n_replaced", kinds)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
