@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from wardflow import examples
+from wardflow.jobs import JOBS
 from wardflow.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from wardflow.sources.catalog import SOURCE_TABLES
 from wardflow.sources.spec import TableSpec
@@ -28,6 +30,11 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Every job as a function of the sample tables alone: its worked example, or else the job itself.
+SAMPLE_JOBS = {name: getattr(examples, name, job) for name, job in JOBS.items()}
+# The jobs that read something other than the source tables.
+OTHER_JOBS = {"poll_profiles", "poll_into_users", "load_folder", "discharges_at_source"}
+
 NOON = "2024-01-15 12:00"
 
 # What a row holds where a test does not say otherwise. Record numbers count up, and the rest is null.

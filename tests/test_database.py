@@ -5,10 +5,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, frame, in_order, query_rows, rows_of
+from tests.support import assert_matches_sql, frame, in_order, payload, profile, query_rows, rows_of
 from wardflow import Scope
+from wardflow.audit.publishing import publish_run_audit
+from wardflow.ingest.profiles import USERS, flatten_profiles
 from wardflow.plans.copies import database_table_copy, discharges_at_source, staged_transfer
-from wardflow.plans.metric_jobs import DAILY_BILLING, daily_billing
+from wardflow.plans.metric_jobs import DAILY_BILLING, DAILY_PRESCRIPTIONS, daily_billing, daily_prescriptions
+from wardflow.plans.nightly import nightly_run
 from wardflow.sources.catalog import SOURCE_TABLES, read_source, verify_schema
 from wardflow.sources.database import Database, DatabaseTable, embedded_database
 from wardflow.sources.spec import TableSpec
@@ -94,3 +97,46 @@ def test_settings_are_not_printed_and_names_are_checked():
     assert "made-up" not in repr(database)
     with pytest.raises(ValueError, match="plain table name"):
         database.qualified("visits; DROP TABLE visits")
+
+
+def test_the_ledger_and_logs_follow_the_database_and_a_repeated_night_keeps_one_outcome(spark, source, database):
+    folder = source(prescriptions=[{}])
+    for _ in range(2):
+        nightly_run(spark, folder, date(2024, 1, 16), database=database)
+
+    def count(rows):
+        return database.query(spark, f"SELECT count(*) AS n FROM hospital.{rows}", "n int").first().n
+
+    assert [count(table) for table in ("count_ledger", "success_log", "failure_log", "alert_outbox")] == [8, 8, 0, 0]
+    assert count("""count_ledger WHERE "data_day" = '2024-01-15' AND "destination_row" = 1""") == 1
+
+
+def test_a_database_table_keeps_the_days_total_when_loaded_hospital_by_hospital(spark, source, database):
+    folder = source(prescriptions=[{}, {"facility_id": 2}, {"facility_id": 2, "entered_at": "2024-01-16"}])
+    for code in (1, 2):
+        daily_prescriptions(spark, folder, Scope(facilities=(code,)), database=database)
+    stored = DatabaseTable(spark, database, DAILY_PRESCRIPTIONS.destination).read()
+    assert rows_of(stored, "facility_id", "source_row_count") == [(1, 2), (2, 1), (2, 2)]
+
+
+def test_users_follow_the_database_whose_definition_stamps_other_writers_rows(spark, source, database, output):
+    folder = source(profile_payloads=[{"payload": payload(profile())}])
+    for _ in range(2):
+        flatten_profiles(spark, folder, output, database)
+    with database.transaction(spark) as statement:
+        statement.execute("INSERT INTO hospital.users VALUES (1, '', '', '', 'other', '', '', DEFAULT)")
+    stamped = DatabaseTable(spark, database, USERS).read().where("date_time IS NOT NULL")
+    assert rows_of(stamped, "username") == [("asha",), ("other",)]
+
+
+def test_the_run_audit_can_be_published_to_a_database(spark, odd_source, database):
+    publish_run_audit(spark, odd_source, database=database)
+    assert_matches_sql(publish_run_audit(spark, odd_source, database=database), odd_source, "publish_run_audit")
+
+
+def test_a_table_exists_only_under_its_own_name_and_schema(spark, database):
+    def table(name):
+        return DatabaseTable(spark, database, TableSpec(name, "total int"))
+
+    table("dayXcounts").create_if_absent()
+    assert [table(name).exists() for name in ("dayxcounts", "day_counts", "other.dayXcounts")] == [True, False, False]

@@ -5,12 +5,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, query, write_source
-from wardflow.jobs import JOBS
+from tests.support import LARGE_TABLE_SETTINGS, OTHER_JOBS, SAMPLE_JOBS, assert_matches_sql, query, write_source
 from wardflow.sql_files import SQL_FILES, plain_sql
 
-WITH_SQL = [name for name in JOBS if name in SQL_FILES]
-WITHOUT_SQL = sorted(JOBS.keys() - SQL_FILES.keys() - {"poll_profiles", "discharges_at_source"})
+WITH_SQL = [name for name in SAMPLE_JOBS if name in SQL_FILES]
+WITHOUT_SQL = sorted(SAMPLE_JOBS.keys() - SQL_FILES.keys() - OTHER_JOBS)
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -24,7 +23,7 @@ def checks(request, spark, data_dir, odd_source, tmp_path_factory) -> Iterator[d
             session.conf.set(name, value)
 
     def check(name: str) -> None:
-        assert_matches_sql(JOBS[name](session, folder), folder, name)
+        assert_matches_sql(SAMPLE_JOBS[name](session, folder), folder, name)
 
     cases = (item.callspec.params for item in request.session.items if "checks" in item.fixturenames)
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -43,4 +42,4 @@ def test_the_odd_rows_give_every_job_something_to_return(odd_source):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, source, name):
-    assert JOBS[name](spark, source()).collect() == []
+    assert SAMPLE_JOBS[name](spark, source()).collect() == []

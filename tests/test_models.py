@@ -11,12 +11,12 @@ import pytest
 from tests.brute_force import components_of, stationary_scores
 from tests.odd_rows import odd_tables
 from tests.support import frame, in_order, query_rows, rows_of
+from wardflow.examples import forecast_daily_visits, readmission_risk
 from wardflow.models.failure_causes import NO_MESSAGE, cause_groups
-from wardflow.models.forecast import forecast_daily_visits
 from wardflow.models.identities import PLACEHOLDER_EMAIL, profile_identity_clusters
 from wardflow.models.network import facility_flow_rank, facility_peer_groups
 from wardflow.models.panels import frequent_panels
-from wardflow.models.readmission import discharge_examples, readmission_risk
+from wardflow.models.readmission import discharge_examples
 from wardflow.sql_files import plain_sql
 
 PLACED_VISITS = "FROM visits WHERE is_valid = 1 AND facility_id IS NOT NULL AND entered_at IS NOT NULL"

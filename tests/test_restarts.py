@@ -1,25 +1,21 @@
 """Reloads, backfills and merges that are repeated, or that die and start again."""
 
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, crash_before_publishing, frame, rows_of
+from tests.support import SAMPLE_JOBS, assert_matches_sql, crash_before_publishing, frame, payload, profile, rows_of
 from wardflow import Scope
 from wardflow.audit.ledger import EXPORT_LEDGER
+from wardflow.examples import load_periods, restate_late_billing
 from wardflow.incremental.billing import CURRENT_RECEIPTS, RUNNING_TOTALS, merge_receipt_corrections
-from wardflow.incremental.profiles import CURRENT_PROFILES
-from wardflow.jobs import JOBS
+from wardflow.incremental.profiles import CURRENT_PROFILES, upsert_profiles
 from wardflow.metrics.clinical import lab_order_counts
 from wardflow.plans.backfill import LAB_ORDER_COUNTS, backfill, backfill_progress
-from wardflow.plans.reloads import (
-    RELOADED_PRESCRIPTIONS,
-    RELOADED_VISITS,
-    ensure_destination,
-    load_periods,
-    repair_stale_days,
-)
-from wardflow.sources.table import Table
+from wardflow.plans.reloads import RELOADED_PRESCRIPTIONS, RELOADED_VISITS, ensure_destination, repair_stale_days
+from wardflow.sources.table import Table, read_table
 
 
 @pytest.mark.parametrize(
@@ -35,10 +31,10 @@ from wardflow.sources.table import Table
 )
 def test_a_job_that_dies_leaves_a_readable_table_and_finishes_later(spark, odd_source, output, name, table, version):
     with crash_before_publishing(table, version):
-        JOBS[name](spark, odd_source, output=output)
+        SAMPLE_JOBS[name](spark, odd_source, output=output)
     assert Table(spark, output, table).read().count() > 0
     for _ in range(2):
-        assert_matches_sql(JOBS[name](spark, odd_source, output=output), odd_source, name)
+        assert_matches_sql(SAMPLE_JOBS[name](spark, odd_source, output=output), odd_source, name)
 
 
 @pytest.mark.parametrize(
@@ -46,8 +42,8 @@ def test_a_job_that_dies_leaves_a_readable_table_and_finishes_later(spark, odd_s
     ["count_ledger", "reconcile_ledger", "success_log", "failure_log", "alert_outbox", "facility_daily_scorecard"],
 )
 def test_a_repeated_job_adds_no_rows(spark, odd_source, output, name):
-    JOBS[name](spark, odd_source, output=output)
-    assert_matches_sql(JOBS[name](spark, odd_source, output=output), odd_source, name)
+    SAMPLE_JOBS[name](spark, odd_source, output=output)
+    assert_matches_sql(SAMPLE_JOBS[name](spark, odd_source, output=output), odd_source, name)
 
 
 def test_a_backfill_redoes_only_the_month_that_was_not_recorded(spark, output):
@@ -95,3 +91,35 @@ def test_a_cancelled_receipt_comes_back_with_a_later_valid_version(spark, source
         for known in (1, 2, 3)
     ]
     assert states == [[(10,)], [], [(None,)]]
+
+
+def test_merges_lose_no_row_whose_arrival_ties_or_lies_before_one_already_seen(spark, source, output):
+    arrivals = ["2024-03-05", "2042-01-01", "2024-03-05", "2024-03-06", "2023-01-01"]
+    payments = [{"receipt_no": number, "arrived_at": time} for number, time in enumerate(arrivals)]
+    body = payload(profile())
+    responses = [{"response_id": number, "fetched_at": time, "payload": body} for number, time in enumerate(arrivals)]
+    for known in (2, 5, 5):
+        folder = source(payments=payments[:known], profile_payloads=responses[:known])
+        assert merge_receipt_corrections(spark, folder, output).count() == known
+        assert rows_of(upsert_profiles(spark, folder, output), "responses") == [(known,)]
+    for copies in (1, 2, 2):
+        folder = source(payments=payments[:2] * copies + payments[2:] * (copies - 1))
+        totals = restate_late_billing(spark, folder, output)
+        assert rows_of(totals, "total_bill") == [({1: 20, 2: 70}[copies],)]
+
+
+def test_a_small_batch_on_a_long_history_writes_only_itself(spark, source, output):
+    def rows_written(spec):
+        return sum(pq.read_metadata(path).num_rows for path in Path(output, spec.name).rglob("*.parquet"))
+
+    payments = [{"receipt_no": n, "arrived_at": datetime(2024, 1 + n % 2, 1)} for n in range(500)]
+    responses = [{"response_id": n, "payload": payload(profile(f"user{n}"))} for n in range(500)]
+    cancellation = {"receipt_no": 7, "is_valid": 0, "arrived_at": "2024-02-20"}
+    outdated = {"receipt_no": 7, "arrived_at": "2024-02-10"}
+    seen_again = {"response_id": 900, "fetched_at": "2024-02-20", "payload": payload(profile("user7"))}
+    for receipts, polls in (([], []), ([cancellation], [seen_again]), ([cancellation, outdated], [seen_again])):
+        folder = source(payments=payments + receipts, profile_payloads=responses + polls)
+        merge_receipt_corrections(spark, folder, output)
+        upsert_profiles(spark, folder, output)
+    assert (rows_written(CURRENT_RECEIPTS), rows_written(CURRENT_PROFILES)) == (502, 501)
+    assert [read_table(spark, output, spec.name).count() for spec in (CURRENT_RECEIPTS, CURRENT_PROFILES)] == [499, 500]

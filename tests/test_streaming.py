@@ -10,7 +10,7 @@ import pytest
 from tests.support import arrow_table, assert_matches_sql, crash_before_publishing, frame, rows_of
 from wardflow.jobs import JOBS
 from wardflow.session import SHUFFLE_PARTITIONS
-from wardflow.sources.table import Table
+from wardflow.sources.table import Table, read_table
 from wardflow.streaming import appends, monitors, totals
 from wardflow.streaming.feeds import follow
 
@@ -134,3 +134,38 @@ def test_an_alert_is_withdrawn_when_the_confirming_check_is_read_late(deliver):
     assert rows_of(deliver(job, {"ended_at": "2024-01-14 18:40"}, too_late), "reason") == [("unchecked",)]
     assert rows_of(deliver(job, check | {"destination_row": 4}), "reason") == [("mismatch",)]
     assert rows_of(deliver(job, check)) == []
+
+
+def test_a_later_replay_loses_no_row_whatever_its_arrival(spark, source, output):
+    future, backdated = {"rx_no": 2, "arrived_at": "2042-01-01"}, {"rx_no": 3, "arrived_at": "2024-01-15"}
+    saves = [{"rx_no": 1}, future, {"rx_no": 1}, backdated]
+    for known, on_time in ((2, 1), (4, 3), (4, 3)):
+        counts = totals.stream_daily_prescriptions(spark, source(prescriptions=saves[:known]), output)
+        assert rows_of(counts, "rx_count") == [(on_time,)]
+
+
+def test_a_table_of_several_files_is_followed_in_place(spark, tmp_path, output):
+    folder = tmp_path / "visits.parquet"
+    folder.mkdir()
+    for parts in ((0, 1, 2), (3,)):
+        for part in parts:
+            pq.write_table(arrow_table("visits", [{"visit_no": 0}, {"visit_no": part}]), folder / f"{part}.parquet")
+        assert appends.stream_dedupe_visits(spark, str(tmp_path), output).count() == parts[-1] + 1
+    assert not Path(output, "landing").exists()
+
+
+def test_published_and_diverted_visits_add_up_to_all(spark, source, output):
+    visits = [
+        {"visit_no": 1},
+        {"visit_no": 2, "entered_at": "2024-01-16", "arrived_at": "2024-01-16"},
+        {"visit_no": 3, "arrived_at": "2042-01-01"},
+        {"visit_no": 4, "entered_at": "2024-02-01"},
+        {"visit_no": 5, "entered_at": None},
+    ]
+    first = totals.stream_daily_visits(spark, source(visits=visits), output, open_from=date(2024, 1, 16))
+    assert rows_of(first) == [(1, date(2024, 1, 15), 1)]
+
+    published = totals.stream_daily_visits(spark, source(visits=[*visits, {"visit_no": 6}, visits[1]]), output)
+    assert rows_of(published) == [(1, date(2024, 1, 15), 1), (1, date(2024, 1, 16), 2)]
+    diverted = read_table(spark, output, totals.DIVERTED_VISITS.name)
+    assert rows_of(diverted, "visit_no", "reason") == [(3, "late"), (4, "early"), (5, "undated"), (6, "closed")]

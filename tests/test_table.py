@@ -132,3 +132,49 @@ def test_compacting_keeps_the_rows_and_names_the_folders_left_behind(table, rows
     assert rows_of(table.read()) == [*FIRST_ROWS, (3, JAN_1, 1)]
     assert len(table.read(Scope.month(JAN_1)).inputFiles()) == 1
     assert [folder.rpartition("=")[2] for folder in table.superseded_folders()] == ["202401", "202401"]
+
+
+def test_a_lookup_with_a_few_stragglers_skips_most_of_a_long_history(spark, output):
+    spec = TableSpec("history", "number bigint, at timestamp_ntz", ("number", "at"), "at")
+    numbered = ["id AS number", "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 5 SECONDS AS at"]
+    history = Table(spark, output, spec)
+    history.append(spark.range(1_000_000).repartition(5).selectExpr(*numbered))
+    assert len(history.read().inputFiles()) == 2
+
+    batch = spark.sql("SELECT explode(array(7, 400000, 999998, 999999, 1000000)) AS id").selectExpr(*numbered)
+    assert rows_of(history.lacking(batch), "number") == [(1_000_000,)]
+    near = history._near(batch)
+    near.collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_many_small_appends_are_merged_but_the_large_load_is_left_alone(spark, output):
+    spec = TableSpec("sums", "name bigint, total bigint", ("name",), fold=("struct(sum(total) AS total)",))
+    table = Table(spark, output, spec)
+    table.append(spark.range(20_000).selectExpr("id AS name", "1 AS total"))
+    large_files = set(table.read().inputFiles())
+    for _ in range(16):
+        table.append(spark.sql("SELECT 5 AS name, 1 AS total"))
+    assert large_files < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) == len(large_files) + 1
+    assert rows_of(read_table(spark, output, "sums").where("total > 1")) == [(5, 17)]
+
+
+def test_a_table_gains_a_column_that_older_jobs_leave_alone(spark, output, table, rows):
+    noted = replace(COUNTS, columns=f"{COUNTS.columns}, note string")
+    with pytest.raises(ValueError, match="other columns"):
+        Table(spark, output, noted)
+    with pytest.raises(ValueError, match="optional"):
+        table.add_columns("note string NOT NULL")
+    first_files = table.read().inputFiles()
+    for _ in range(2):
+        table.add_columns("note string")
+    assert table.read().inputFiles() == first_files
+
+    Table(spark, output, noted).append(rows((3, JAN_1, 1)).selectExpr("'new' AS note", "*"))
+    Table(spark, output, COUNTS).replace(rows((2, JAN_2, 9)), Scope(facilities=(2,)))
+    expected = [(*row, None) for row in FIRST_ROWS[:-1]] + [(2, JAN_2, 9, None), (3, JAN_1, 1, "new")]
+    assert rows_of(read_table(spark, output, "counts")) == expected
+    with pytest.raises(Exception, match="required column"):
+        Table(spark, output, noted).append(rows((4, JAN_1, None)))

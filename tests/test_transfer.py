@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Crash, rows_of
-from wardflow import Scope
+from wardflow import Scope, examples
 from wardflow.audit.ledger import COUNT_LEDGER
 from wardflow.audit.logs import ALERT_OUTBOX, FAILURE_LOG, SUCCESS_LOG
 from wardflow.audit.reconcile import CountMismatch
@@ -18,7 +18,6 @@ from wardflow.audit.run import Run, TaskTry, read_journal
 from wardflow.plans import metric_jobs, transfer
 from wardflow.plans.metric_jobs import DAILY_PRESCRIPTIONS, DAILY_VISITS, daily_prescriptions, daily_visits
 from wardflow.plans.nightly import due_jobs, nightly_run
-from wardflow.plans.reloads import reload_visit_history
 from wardflow.session import concurrently
 from wardflow.sources.staging import read_staged
 from wardflow.sources.table import read_table
@@ -113,7 +112,7 @@ def test_a_retry_rescues_a_failed_export_without_an_alert(spark, source, output,
 
 
 def test_the_history_sets_undated_visits_aside_and_adds_no_copies(spark, source, output):
-    history = reload_visit_history(spark, source(visits=[{}, {"entered_at": None}]), output=output)
+    history = examples.visit_history(spark, source(visits=[{}, {"entered_at": None}]), output=output)
 
     assert rows_of(history) == [(1, DAY, 1)]
     set_aside = metric_jobs.VISIT_HISTORY.side_table
@@ -143,3 +142,32 @@ def test_the_night_goes_on_when_one_job_fails_and_can_be_repeated(spark, source,
     nightly_run(spark, folder, NEXT_DAY, facilities=(2,), output=output)
     ledger = stored(spark, output, COUNT_LEDGER, "execution_date", "local_run_time", "outcome")
     assert ledger == [(datetime(2024, 1, 15, 18, 30), "2024-01-16T00:00:00+05:30", "matched")] * 8
+    assert stored(spark, output, SUCCESS_LOG, "dag_id") == stored(spark, output, COUNT_LEDGER, "dag_id")
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, job in metric_jobs.METRICS.items() if "source_row_count" in job.destination.columns]
+)
+def test_a_rerun_for_one_facility_changes_no_column(spark, odd_source, output, name):
+    job = metric_jobs.METRICS[name]
+    whole = rows_of(transfer.run_alone(spark, job, odd_source, output=output))
+    assert 0 < transfer.run_alone(spark, job, odd_source, Scope(facilities=(1,)), output).count() < len(whole)
+    assert stored(spark, output, job.destination) == whole
+
+
+def test_loading_hospital_by_hospital_keeps_the_days_total_and_the_ledger_names_the_period(spark, source, output):
+    folder = source(prescriptions=TWO_DAYS)
+    for code in (1, 2):
+        daily_prescriptions(spark, folder, Scope.day(DAY, facilities=(code,)), output)
+    assert stored(spark, output, DAILY_PRESCRIPTIONS.destination, "facility_id", "source_row_count") == [(1, 2), (2, 2)]
+    assert stored(spark, output, COUNT_LEDGER, "first_day", "data_day") == [(DAY, DAY)] * 2
+
+
+def test_a_code_that_is_no_number_is_refused_at_once(spark, source, retry_delays):
+    folder = source(prescriptions=[{"facility_id": -4}, {"facility_id": 4}])
+    assert rows_of(daily_prescriptions(spark, folder, Scope(facilities=(" -4",))), "facility_id") == [(-4,)]
+    with pytest.raises(ValueError, match="4l003"):
+        daily_prescriptions(spark, folder, Scope(facilities=(4, "4l003")))
+    with pytest.raises(ValueError, match="4l003"):
+        nightly_run(spark, folder, NEXT_DAY, facilities=("4l003",))
+    assert retry_delays == []

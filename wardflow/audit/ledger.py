@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.audit.tries import RUN, RUN_COLUMNS
-from wardflow.functions.times import LOCAL_OFFSET, LOCAL_OFFSET_TEXT, iso_text, local_time
+from wardflow.functions.times import LOCAL_OFFSET, LOCAL_OFFSET_TEXT, iso_text, local_day, local_time
 from wardflow.operators.skew import salted_join
 from wardflow.scope import Scope
 from wardflow.sources.catalog import Source, read_source
@@ -16,9 +16,10 @@ from wardflow.sources.table import Table
 
 _COUNTS = "source_row bigint, destination_row bigint"
 
+# A run's counts cover the days from first_day to data_day. Null means no limit, or none that is known.
 COUNT_LEDGER = TableSpec(
     "count_ledger",
-    f"{RUN_COLUMNS}, local_run_time string, {_COUNTS}, outcome string",
+    f"{RUN_COLUMNS}, local_run_time string, {_COUNTS}, outcome string, first_day date, data_day date",
     key=RUN,
     period="execution_date",
 )
@@ -41,20 +42,30 @@ def _last_reported(count: str) -> Column:
     return F.expr(f"max_by({count}, struct(started_at, try_id)) FILTER (WHERE {count} IS NOT NULL) AS {count}")
 
 
-def ledger_entries(task_runs: DataFrame) -> DataFrame:
-    """One row per run with the counts that its tasks reported last, and how the two compare."""
+def ledger_outcome(source_row: Column, destination_row: Column) -> Column:
+    equal = source_row == destination_row
+    return F.when(equal, "matched").when(~equal, "mismatched").otherwise("incomplete")
+
+
+def ledger_entries(task_runs: DataFrame, *details: str) -> DataFrame:
+    """One row per run with the counts and ``details`` that its tasks reported last, and how the counts compare."""
     reports = task_runs.where("source_row IS NOT NULL OR destination_row IS NOT NULL")
-    counts = reports.groupBy(*RUN).agg(_last_reported("source_row"), _last_reported("destination_row"))
-    equal = F.col("source_row") == F.col("destination_row")
+    counts = reports.groupBy(*RUN).agg(*map(_last_reported, ("source_row", "destination_row", *details)))
     return counts.select(
         *RUN,
         iso_text(local_time("execution_date"), LOCAL_OFFSET_TEXT).alias("local_run_time"),
         "source_row",
         "destination_row",
-        F.when(equal, "matched").when(~equal, "mismatched").otherwise("incomplete").alias("outcome"),
+        ledger_outcome(F.col("source_row"), F.col("destination_row")).alias("outcome"),
+        *details,
     )
 
 
+def dated_ledger_entries(task_runs: DataFrame) -> DataFrame:
+    """The entries of nightly runs, whose ``data_day`` is the day before their local date."""
+    return ledger_entries(task_runs).withColumn("data_day", local_day("execution_date") - 1)
+
+
 def delivered_counts(staged_lines: DataFrame, *more: Column) -> DataFrame:
     """The lines of each run's file as ``destination_row``, and ``more``. Only billing files have a header."""
     lines = F.expr("count_if(layout != 'billing' OR line_no != 1) AS destination_row")
@@ -107,8 +118,8 @@ def fill_destination_counts(ledger: Table, staged_lines: DataFrame, day: date) -
 def count_ledger(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bring the row-count ledger up to date, with one row per run, and return it."""
     ledger = Table(spark, output_folder(spark, output), COUNT_LEDGER)
-    ledger.upsert(ledger_entries(read_source(spark, source, "task_runs")))
-    return ledger.read()
+    ledger.upsert(dated_ledger_entries(read_source(spark, source, "task_runs")))
+    return ledger.read().drop("first_day", "data_day")
 
 
 def reconcile_ledger(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -124,9 +135,7 @@ def staged_file_faults(spark: SparkSession, source: Source) -> DataFrame:
     return file_faults(read_source(spark, source, "task_runs"), read_source(spark, source, "staged_lines"))
 
 
-def update_ledger_day(
-    spark: SparkSession, source: Source, output: str | None = None, day: date = date(2024, 2, 1)
-) -> DataFrame:
+def update_ledger_day(spark: SparkSession, source: Source, day: date, output: str | None = None) -> DataFrame:
     """Store a ledger of all export tries, then fill in the destination counts of one local day."""
     ledger = Table(spark, output_folder(spark, output), EXPORT_LEDGER)
     ledger.append(ledger.lacking(read_source(spark, source, "task_runs").where("task_id = 'export'")))

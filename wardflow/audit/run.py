@@ -8,20 +8,22 @@ from it by the same rules as from any other tries, and the reliability reports r
 import json
 import logging
 import secrets
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.audit import logs
 from wardflow.audit.ledger import COUNT_LEDGER, ledger_entries
-from wardflow.audit.tries import MISMATCHED
+from wardflow.audit.tries import MISMATCHED, RUN
 from wardflow.session import concurrently
 from wardflow.sources.catalog import SOURCE_TABLES
+from wardflow.sources.database import Database, DatabaseTable
 from wardflow.sources.files import publish_text, unique_path
 from wardflow.sources.scratch import output_folder
 from wardflow.sources.spec import TableSpec, utc_now
@@ -41,7 +43,7 @@ RETRY_ONCE = RetryPolicy()
 
 @dataclass
 class TaskTry:
-    """One try of one task. The task fills in the counts that it saw."""
+    """One try of one task. The task fills in the counts that it saw, which cover the days given."""
 
     dag_id: str
     task_id: str
@@ -50,20 +52,25 @@ class TaskTry:
     destination_row: int | None = None
     hospital_name: str | None = None
     error_text: str | None = None
+    first_day: date | None = None
+    data_day: date | None = None
     try_id: int = field(default_factory=lambda: secrets.randbits(63))
     started_at: datetime = field(default_factory=utc_now)
 
 
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:
     """The tries recorded under ``<output>/journal`` or one run's folder in it, as ``task_runs`` rows."""
-    return spark.read.schema(SOURCE_TABLES["task_runs"].columns).json(folder, recursiveFileLookup=True)
+    columns = f"{SOURCE_TABLES['task_runs'].columns}, first_day date, data_day date"
+    return spark.read.schema(columns).json(folder, recursiveFileLookup=True)
 
 
 class Run:
     """One execution of one or more jobs, which may work in several threads.
 
-    Use it in a ``with`` block. On leaving, the run's tries go into the ledger, the logs and the outbox.
-    With ``outcomes_only``, the success log gets one entry per job instead of one per task and hospital.
+    Use it in a ``with`` block. On leaving, the run's tries go into the ledger, the logs and the outbox, in
+    place of what an earlier run of the same date said about the same task. The run's tables are kept in
+    ``database`` if there is one. With ``outcomes_only``, the success log gets one entry per job instead of one
+    per task and hospital.
     """
 
     def __init__(
@@ -73,13 +80,16 @@ class Run:
         execution_date: datetime | None = None,
         retry: RetryPolicy = RETRY_ONCE,
         outcomes_only: bool = False,
+        database: Database | None = None,
     ):
         self.spark = spark
         self.output = output_folder(spark, output)
         self.execution_date = execution_date or utc_now()
         self.retry = retry
         self.outcomes_only = outcomes_only
+        self.database = database
         self._journal = unique_path(f"{self.output}/journal", "run")
+        self._creating = Lock()
         self._has_tries = False
         self._has_faults = False
 
@@ -90,7 +100,11 @@ class Run:
         if self._has_tries:
             self._publish()
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> Table | DatabaseTable:
+        if self.database:
+            # Some databases create a schema with its first table, which two threads must not attempt at once.
+            with self._creating:
+                return DatabaseTable(self.spark, self.database, spec).create_if_absent()
         return Table(self.spark, self.output, spec)
 
     @contextmanager
@@ -130,28 +144,27 @@ class Run:
         return not sums["mismatches"]
 
     def _entry(self, attempt: TaskTry) -> dict:
-        times = {"execution_date": self.execution_date, "started_at": attempt.started_at, "ended_at": utc_now()}
         policy = {"retries": self.retry.retries, "retry_delay_s": int(self.retry.delay.total_seconds())}
-        return asdict(attempt) | policy | {name: time.isoformat() for name, time in times.items()}
+        entry = asdict(attempt) | policy | {"execution_date": self.execution_date, "ended_at": utc_now()}
+        return {name: value.isoformat() if isinstance(value, date) else value for name, value in entry.items()}
 
     def _publish(self) -> None:
         # A run has a few tries per job and hospital, which should add one file to each table.
         tries = read_journal(self.spark, self._journal).coalesce(1)
-        reported = tries.where("task_id = 'compare'") if self.outcomes_only else tries
-        loads = {
-            COUNT_LEDGER: lambda ledger: ledger.upsert(ledger_entries(tries)),
-            logs.SUCCESS_LOG: lambda log: log.append(logs.success_entries(reported)),
-            logs.FAILURE_LOG: lambda log: self._append_faults(log, logs.failure_entries, tries),
-            logs.ALERT_OUTBOX: lambda outbox: self._append_faults(outbox, logs.alerts, tries),
+        outcomes = tries.withColumn("try_id", F.xxhash64(*RUN, "task_id", "hospital_name"))
+        reported = outcomes.where("task_id = 'compare'") if self.outcomes_only else outcomes
+        entries = {
+            COUNT_LEDGER: ledger_entries(tries, "first_day", "data_day"),
+            # A job that starts over repeats the tasks that had gone well.
+            logs.SUCCESS_LOG: logs.success_entries(reported).distinct(),
+            logs.FAILURE_LOG: logs.failure_entries(outcomes) if self._has_faults else None,
+            logs.ALERT_OUTBOX: logs.alerts(outcomes) if self._has_faults else None,
         }
-        concurrently(self.spark, *(partial(self._load_shared, spec, load) for spec, load in loads.items()))
+        concurrently(self.spark, *(partial(self._load_shared, spec, rows) for spec, rows in entries.items()))
 
-    def _append_faults(self, table: Table, entries: Callable[[DataFrame], DataFrame], tries: DataFrame) -> None:
-        if self._has_faults:
-            table.append(entries(tries))
-
-    def _load_shared(self, spec: TableSpec, load: Callable[[Table], None]) -> None:
+    def _load_shared(self, spec: TableSpec, rows: DataFrame | None) -> None:
         """Create and load a table that other runs share, starting again whenever one of them has published first."""
         while True:
             with suppress(FileExistsError):
-                return load(self.table(spec))
+                table = self.table(spec)
+                return None if rows is None else table.upsert(rows)

@@ -9,7 +9,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from wardflow.ingest.landing import LAYOUTS
 from wardflow.jobs import JOBS, STREAMS
+from wardflow.plans.metric_jobs import METRICS
 from wardflow.plans.nightly import nightly_run
 from wardflow.scope import Scope
 from wardflow.session import build_session
@@ -30,7 +32,7 @@ def _source(place: str) -> Source:
 
 
 def _names(text: str) -> tuple[str, ...]:
-    return tuple(text.split(","))
+    return tuple(name.strip() for name in text.split(","))
 
 
 # How to ask for each parameter that a job may have. Dates are required, so that no run falls back on a default.
@@ -48,6 +50,12 @@ _OPTIONS = {
     "table": {"required": True, "help": "the source table to copy"},
     "into": {"help": "the database table, with or without a schema; default the source table's name"},
     "columns": {"type": _names, "help": "the files' fields in order, joined by commas"},
+    "folder": {"required": True, "help": "folder in which the files to load appear"},
+    "layout": {"choices": LAYOUTS, "required": True, "help": "what the files hold"},
+    "separator": {"default": ",", "help": "what separates the fields of text files; default a comma"},
+    "metric": {"choices": METRICS, "required": True, "metavar": "NAME", "help": "the scheduled metric to export"},
+    "header": {"action": "store_true", "help": "start each file with the column names"},
+    "schema": {"help": "the schema of the session's catalog to use when there is no database"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of only setting it aside"},
     "addresses": {"required": True, "help": "text file or folder with one address per line"},
     "landing": {"required": True, "help": "folder in which new Parquet files land"},
@@ -71,7 +79,7 @@ def _add_option(command: ArgumentParser, name: str) -> None:
 def _add_job_options(command: ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "scope":
-            period = {"type": date.fromisoformat, "required": parameter.default.start is not None}
+            period = {"type": date.fromisoformat, "required": parameter.default is parameter.empty}
             command.add_argument("--start", help="the first day", **period)
             command.add_argument("--end", help="the day after the last", **period)
             _add_option(command, "facilities")

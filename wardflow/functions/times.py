@@ -76,15 +76,6 @@ def microseconds_since(origin: datetime, time: Column | str) -> Column:
     return F.call_function("div", _column(time) - moment(origin), interval(timedelta(microseconds=1)))
 
 
-def as_utc_instant(time: Column | str) -> Column:
-    """The instant at which UTC shows this time. Watermarks need instants, and windows align to UTC."""
-    return F.timestamp_micros(microseconds_since(datetime(1970, 1, 1), time))
-
-
-def utc_day(instant: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
-
-
 def local_time(utc_time: Column | str) -> Column:
     return _column(utc_time) + interval(LOCAL_OFFSET)
 

@@ -1,34 +1,24 @@
-"""Feeding a table with the rows that it has not seen yet.
+"""Feeding a table with the rows that it has not seen yet."""
 
-A table's position is the latest arrival time that it has applied. The feed must therefore never show a
-new row with an arrival time that is not later than one it has shown before.
-"""
+from collections.abc import Callable, Iterator
+from itertools import chain
 
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wardflow.sources.files import working_folder
-from wardflow.sources.scratch import shared_folder
+from wardflow.sources.deliveries import Deliveries
 from wardflow.sources.table import Table
 
 
-def unseen(table: Table, feed: DataFrame, arrival: str) -> DataFrame:
-    """The rows that arrived after the table's position."""
-    if table.position is None:
-        return feed
-    return feed.where(F.col(arrival) > F.lit(table.position).cast("timestamp_ntz"))
-
-
-def month_by_month(changes: DataFrame, arrival: str) -> Iterator[tuple[DataFrame, str]]:
-    """The changes of each ``month``, oldest first, with the position that they lead to.
+def new_batches(
+    table: Table, feed: DataFrame, arrival: str, batch: Column, keep: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[DataFrame, int]]:
+    """The rows that the table lacks, divided by the value of ``batch``, each with the position to store it under.
 
-    They are computed once and split into files, however many months there are.
+    Batches that an earlier run landed but did not store come first. See ``Deliveries`` for ``keep``.
     """
-    spark = changes.sparkSession
-    with working_folder(spark, shared_folder(spark), "batches") as folder:
-        changes.write.partitionBy("month").parquet(folder)
-        batches = spark.read.schema(changes.schema).parquet(folder)
-        for month, position in sorted(batches.groupBy("month").agg(F.max(arrival).cast("string")).collect()):
-            yield batches.where(f"month = DATE '{month}'").drop("month"), position
+    deliveries = Deliveries(table.spark, table.path.rpartition("/")[0], table.spec.name, arrival)
+    reader = table.spark.read.schema(keep(feed).schema)
+    landing = deliveries.take(feed, keep, lambda _: batch.cast("string"))
+    for position, path in enumerate(chain(deliveries.paths(), landing)):
+        if not table.has_applied(position):
+            yield reader.parquet(path), position

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import day_of, moment, month_start
-from wardflow.incremental.batches import month_by_month, unseen
+from wardflow.incremental.batches import new_batches
 from wardflow.metrics.billing import paid_receipts
-from wardflow.operators.records import latest_versions, stack
+from wardflow.operators.records import stack
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
 from wardflow.sources.scratch import checkpointed, output_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 
+# A cancellation stays stored, out of sight, so that an older version that comes late cannot revive its receipt.
 CURRENT_RECEIPTS = TableSpec(
-    "current_receipts", SOURCE_TABLES["payments"].columns, key=("receipt_no",), period="arrived_at"
+    "current_receipts",
+    SOURCE_TABLES["payments"].columns,
+    key=("receipt_no",),
+    fold=("max(struct(arrived_at, patient_id, facility_id, is_valid, paid_at, amount, mode_id, payment_status))",),
+    live="is_valid = 1",
 )
 RUNNING_TOTALS = TableSpec(
     "running_billing_totals",
@@ -38,23 +43,16 @@ def add_totals(stored: DataFrame, additions: DataFrame) -> DataFrame:
     )
 
 
-def merge_arrivals(totals: Table, payments: DataFrame) -> None:
-    """Add the receipts that arrived since the last merge to the totals, however old their day is."""
-    receipts = paid_receipts(unseen(totals, payments, "arrived_at"), "facility_id", "mode_id", "paid_at")
-    additions = checkpointed(
-        receipts.groupBy("facility_id", day_of("paid_at"), "mode_id").agg(
-            F.count("*").alias("receipt_count"),
-            F.sum("amount").alias("total_bill"),
-            F.max("arrived_at").alias("last_arrival"),
-        )
+def _totals_of(payments: DataFrame) -> DataFrame:
+    receipts = paid_receipts(payments, "facility_id", "mode_id", "paid_at")
+    return receipts.groupBy("facility_id", day_of("paid_at"), "mode_id").agg(
+        F.count("*").alias("receipt_count"),
+        F.sum("amount").alias("total_bill"),
+        F.max("arrived_at").alias("last_arrival"),
     )
-    if position := additions.agg(F.max("last_arrival").cast("string")).first()[0]:
-        totals.merge(additions, add_totals, position)
 
 
-def restate_late_billing(
-    spark: SparkSession, source: Source, output: str | None = None, since: datetime = datetime(2024, 3, 1, 12)
-) -> DataFrame:
+def restate_late_billing(spark: SparkSession, source: Source, since: datetime, output: str | None = None) -> DataFrame:
     """Store daily totals as known at ``since``, merge in all later arrivals and show what they restated.
 
     A table that is already beyond ``since`` only takes the arrivals that it has not seen. ``previous_total``
@@ -62,8 +60,9 @@ def restate_late_billing(
     """
     payments = read_source(spark, source, "payments")
     totals = Table(spark, output_folder(spark, output), RUNNING_TOTALS)
-    merge_arrivals(totals, payments.where(F.col("arrived_at") < moment(since)))
-    merge_arrivals(totals, payments)
+    is_later = F.col("arrived_at") >= moment(since)
+    for batch, position in new_batches(totals, payments, "arrived_at", is_later, lambda rows: rows.drop("patient_id")):
+        totals.merge(checkpointed(_totals_of(batch)), add_totals, position)
     kept = F.col("last_arrival") < moment(since)
     restatement = {
         "previous_total": F.when(kept, F.col("total_bill")).otherwise(F.col("previous_total")),
@@ -73,10 +72,12 @@ def restate_late_billing(
 
 
 def merge_receipt_corrections(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep a table of current receipts by upserting corrected versions and deleting cancelled ones."""
+    """Keep a table of current receipts by upserting corrected versions and deleting cancelled ones.
+
+    Each month of arrivals is appended as changes, so a batch costs the same however long the history is.
+    """
     receipts = Table(spark, output_folder(spark, output), CURRENT_RECEIPTS)
-    arrivals = unseen(receipts, read_source(spark, source, "payments"), "arrived_at")
-    changes = latest_versions(arrivals.withColumn("month", month_start("arrived_at")), "receipt_no", "month")
-    for batch, position in month_by_month(changes, "arrived_at"):
-        receipts.upsert(batch, position, deleted="NOT is_valid <=> 1")
+    payments, month = read_source(spark, source, "payments"), month_start("arrived_at")
+    for batch, position in new_batches(receipts, payments, "arrived_at", month, CURRENT_RECEIPTS.conform):
+        receipts.append(batch, position)
     return receipts.read().drop("is_valid")

@@ -1,10 +1,9 @@
 """One current profile per user name, in place of one row per poll."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.functions.times import month_start
-from wardflow.incremental.batches import month_by_month, unseen
+from wardflow.incremental.batches import new_batches
 from wardflow.ingest.profiles import first_profiles
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import output_folder
@@ -13,43 +12,36 @@ from wardflow.sources.table import Table
 
 _DETAILS = ("firstname", "lastname", "country", "email")
 
-# People recur at any time, so every batch would touch every period: the table is not divided by one.
+# People recur at any time, so rewriting in place would touch the whole table for every batch.
 CURRENT_PROFILES = TableSpec(
     "current_profiles",
     "username string, firstname string, lastname string, country string, email string, "
     "first_seen timestamp_ntz, last_seen timestamp_ntz, responses bigint, last_response_id bigint",
     key=("username",),
+    fold=(
+        f"max(struct(last_seen, last_response_id, {', '.join(_DETAILS)}))",
+        "struct(min(first_seen) AS first_seen, sum(responses) AS responses)",
+    ),
 )
 
 
 def sightings(responses: DataFrame) -> DataFrame:
-    """Each accepted response as a profile that was seen once. The password goes no further."""
-    accepted = first_profiles(responses).where("reject_reason IS NULL")
-    return accepted.selectExpr(
-        "username",
-        *_DETAILS,
-        "fetched_at AS first_seen",
-        "fetched_at AS last_seen",
-        "1L AS responses",
-        "response_id AS last_response_id",
-    )
-
-
-def fold_sightings(profiles: DataFrame, *within: str) -> DataFrame:
-    """Per user name and value of ``within``: the details seen last, and the span and number of sightings."""
-    folded = profiles.groupBy("username", *within).agg(
-        F.max(F.struct("last_seen", "last_response_id", *_DETAILS)).alias("latest"),
-        F.min("first_seen").alias("first_seen"),
-        F.sum("responses").alias("responses"),
-    )
-    return folded.select("username", *within, "latest.*", "first_seen", "responses")
+    """Each response with its profile, which is null unless it was accepted. The password goes no further."""
+    accepted = f"if(reject_reason IS NULL, struct(username, {', '.join(_DETAILS)}), NULL) AS profile"
+    return first_profiles(responses).selectExpr("response_id", "fetched_at", accepted)
 
 
 def upsert_profiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep one current profile per user name by upserting the polled responses, month after month."""
     profiles = Table(spark, output_folder(spark, output), CURRENT_PROFILES)
-    responses = unseen(profiles, read_source(spark, source, "profile_payloads"), "fetched_at")
-    changes = fold_sightings(sightings(responses).withColumn("month", month_start("last_seen")), "month")
-    for batch, position in month_by_month(changes, "last_seen"):
-        profiles.merge(batch, lambda stored, new: fold_sightings(stored.unionByName(new)), position)
+    responses = read_source(spark, source, "profile_payloads")
+    for batch, position in new_batches(profiles, responses, "fetched_at", month_start("fetched_at"), sightings):
+        seen_once = batch.where("profile IS NOT NULL").selectExpr(
+            "profile.*",
+            "fetched_at AS first_seen",
+            "fetched_at AS last_seen",
+            "1L AS responses",
+            "response_id AS last_response_id",
+        )
+        profiles.append(CURRENT_PROFILES.folded(seen_once), position)
     return profiles.read().drop("last_response_id")

@@ -10,6 +10,7 @@ from wardflow.functions.json_documents import with_document
 from wardflow.functions.times import moment
 from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source
+from wardflow.sources.database import Database, DatabaseTable
 from wardflow.sources.files import unique_path
 from wardflow.sources.http import OK, Sender, fetch, http_get
 from wardflow.sources.scratch import cached, output_folder
@@ -54,7 +55,7 @@ def _is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PROFILE_FIELDS))
 
 
-def first_profiles(responses: DataFrame) -> DataFrame:
+def first_profiles(responses: DataFrame, identifier: str = "response_id") -> DataFrame:
     """The six fields of each response's first result, and a ``reject_reason`` unless all are there."""
     reason = (
         F.when(~F.col("http_status").eqNullSafe(OK), "failed_call")
@@ -63,7 +64,7 @@ def first_profiles(responses: DataFrame) -> DataFrame:
         .when(~_is_complete(), "missing_field")
     )
     profiles = _parsed(responses).withColumns(_fields_of("get(document.results, 0)"))
-    return profiles.select("response_id", "fetched_at", "http_status", *PROFILE_FIELDS, reason.alias("reject_reason"))
+    return profiles.select(identifier, "fetched_at", "http_status", *PROFILE_FIELDS, reason.alias("reject_reason"))
 
 
 def all_profiles(responses: DataFrame) -> DataFrame:
@@ -87,16 +88,25 @@ def land_responses(requests: DataFrame, send: Sender, landing: str | None = None
     return spark.read.schema(responses.schema).parquet(folder).drop("response_id", "fetched_at")
 
 
+def read_addresses(spark: SparkSession, addresses: str) -> DataFrame:
+    return spark.read.text(addresses).toDF("url").where("url != ''").distinct()
+
+
 def poll_profiles(spark: SparkSession, addresses: str, landing: str) -> DataFrame:
     """Get every address in a text file or folder, one per line, over HTTP and land the responses."""
-    requests = spark.read.text(addresses).toDF("url").where("url != ''").distinct()
-    return land_responses(requests, http_get(), landing)
+    return land_responses(read_addresses(spark, addresses), http_get(), landing)
 
 
-def flatten_profiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the first profile of each new response into the users table, and set bad responses aside."""
+def flatten_profiles(
+    spark: SparkSession, source: Source, output: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Load the first profile of each new response into the users table, and set bad responses aside.
+
+    The users table is kept in ``database`` if there is one.
+    """
     output = output_folder(spark, output)
-    users, rejected = Table(spark, output, USERS), Table(spark, output, REJECTED_RESPONSES)
+    users = DatabaseTable(spark, database, USERS).create_if_absent() if database else Table(spark, output, USERS)
+    rejected = Table(spark, output, REJECTED_RESPONSES)
     responses = rejected.lacking(users.lacking(read_source(spark, source, "profile_payloads")))
     with cached(first_profiles(responses)) as profiles, staging_folder(spark, output, USERS.name) as staging:
         accepted = profiles.where("reject_reason IS NULL").select("response_id", *PROFILE_FIELDS)

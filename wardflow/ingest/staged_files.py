@@ -20,7 +20,6 @@ from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import cached, checkpointed, output_folder
 from wardflow.sources.spec import LOAD_TIME, TableSpec
-from wardflow.sources.staging import counted
 from wardflow.sources.table import Table
 
 
@@ -29,11 +28,14 @@ def _line_table(name: str, values: str) -> TableSpec:
     return TableSpec(name, columns, key=("line_id", "execution_date"), period="execution_date")
 
 
-BILLING = _line_table("staged_billing", "day date NOT NULL, total_bill decimal(18,2), payment_mode string")
+BILLING_COLUMNS = "day date NOT NULL, total_bill decimal(18,2), payment_mode string"
+HISTORY_COLUMNS = "day timestamp_ntz NOT NULL, visit_count int NOT NULL"
+
+BILLING = _line_table("staged_billing", BILLING_COLUMNS)
 BILLING_QUARANTINE = _line_table("staged_billing_quarantine", "line_no int, line_text string, reject_reason string")
 USERS = _line_table("staged_users", PROFILE_COLUMNS)
 USERS_QUARANTINE = _line_table("staged_users_quarantine", "line_no int, reject_reason string")
-HISTORY = _line_table("staged_history", "day timestamp_ntz NOT NULL, visit_count int NOT NULL")
+HISTORY = _line_table("staged_history", HISTORY_COLUMNS)
 REFUSED_FILES = TableSpec(
     "refused_history_files",
     f"{RUN_COLUMNS}, line_count bigint, bad_lines bigint, first_bad_line int",
@@ -65,14 +67,24 @@ def parse_billing(staged_lines: DataFrame) -> DataFrame:
     return settled(judged, "day", "total_bill", "payment_mode", "reject_reason")
 
 
-def parse_history(staged_lines: DataFrame) -> DataFrame:
-    """The history lines with ``day``, ``visit_count`` and whether they are ``good``: exactly those two."""
-    typed = _with_csv_values(staged_lines.where("layout = 'history'"), "time", "visits").withColumns(
+def parse_counts(lines: DataFrame) -> DataFrame:
+    """Add ``day``, ``visit_count`` and ``reject_reason`` to history lines, which hold exactly those two."""
+    typed = _with_csv_values(lines, "time", "visits").withColumns(
         {"day": delimited.strict_timestamp(F.col("time")), "visit_count": delimited.strict_int(F.col("visits"))}
     )
-    good = "day IS NOT NULL AND visit_count IS NOT NULL AND array_size(fields) = 2 AS good"
-    judged = typed.selectExpr("line_id", *RUN, "line_no", "day", "visit_count", good)
-    return settled(judged, "day", "visit_count", "good")
+    reason = (
+        F.when(~F.array_size("fields").eqNullSafe(2), "shape")
+        .when(F.isnull("day"), "day")
+        .when(F.isnull("visit_count"), "visit_count")
+    )
+    judged = typed.withColumn("reject_reason", reason).drop("fields", "time", "visits")
+    return settled(judged, "day", "visit_count", "reject_reason")
+
+
+def parse_history(staged_lines: DataFrame) -> DataFrame:
+    """The history lines with ``day``, ``visit_count`` and whether they are ``good``."""
+    judged = parse_counts(staged_lines.where("layout = 'history'"))
+    return judged.selectExpr("line_id", *RUN, "line_no", "day", "visit_count", "reject_reason IS NULL AS good")
 
 
 def parse_text(staged_lines: DataFrame, columns: Sequence[str], delimiter: str = ",") -> DataFrame:
@@ -90,15 +102,13 @@ def load_or_quarantine(
     """Store each new line in one of the two tables, check that none was lost and return both tables."""
     new_lines = quarantine.lacking(destination.lacking(lines))
     with cached(parse(new_lines)) as parsed:
-        accepted, loaded = counted(parsed.where("reject_reason IS NULL"))
-        rejected, refused = counted(parsed.where("reject_reason IS NOT NULL"))
         lines_read, *_ = concurrently(
             lines.sparkSession,
             new_lines.count,
-            lambda: destination.append(accepted),
-            lambda: quarantine.append(rejected),
+            lambda: destination.append(parsed.where("reject_reason IS NULL")),
+            lambda: quarantine.append(parsed.where("reject_reason IS NOT NULL")),
         )
-    if (stored := loaded.get["rows"] + refused.get["rows"]) != lines_read:
+    if (stored := stack(destination.last_append(), quarantine.last_append()).count()) != lines_read:
         raise CountMismatch(destination.spec.name, lines_read, stored)
     return stack(destination.read(), quarantine.read())
 
@@ -113,9 +123,13 @@ def load_staged_billing(spark: SparkSession, source: Source, output: str | None
 
 
 def bulk_load_text(
-    spark: SparkSession, source: Source, output: str | None = None, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    columns: Sequence[str] | None = None,
+    separator: str = ",",
 ) -> DataFrame:
-    """Load comma-delimited profile lines into the users table, and set bad lines aside without their text.
+    """Load delimited profile lines into the users table, and set bad lines aside without their text.
 
     ``columns`` names the fields in the order of the files; by default they are in the table's order.
     """
@@ -125,7 +139,7 @@ def bulk_load_text(
     output = output_folder(spark, output)
     lines = read_source(spark, source, "staged_lines").where("layout = 'profiles'")
     tables = Table(spark, output, USERS), Table(spark, output, USERS_QUARANTINE)
-    stored = load_or_quarantine(lines, lambda rows: parse_text(rows, columns), *tables)
+    stored = load_or_quarantine(lines, lambda rows: parse_text(rows, columns, separator), *tables)
     return stored.select("line_id", *PROFILE_FIELDS, "reject_reason")
 
 

@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wardflow.audit import ledger, logs, quality, reconcile, reliability, timeliness
+from wardflow.audit import ledger, logs, publishing, quality, reconcile, reliability, timeliness
 from wardflow.incremental import billing as current_billing
 from wardflow.incremental import histories
 from wardflow.incremental import profiles as current_profiles
-from wardflow.ingest import profiles, staged_files
+from wardflow.ingest import landing, polling, profiles, staged_files
 from wardflow.models import failure_causes, forecast, identities, network, panels, readmission
-from wardflow.plans import backfill, copies, metric_jobs, nightly, reloads
+from wardflow.plans import backfill, copies, exports, metric_jobs, migration, nightly, reloads
 from wardflow.reports import billing, estimates, facilities, inpatients, patients, visits
 from wardflow.streaming import appends, monitors, totals
 from wardflow.streaming.feeds import StreamJob
@@ -32,12 +32,16 @@ _JOBS = (
     reloads.reload_facilities,
     reloads.repair_stale_days,
     backfill.resume_backfill,
+    migration.migrate_destination,
+    exports.export_metric_csv,
     copies.staged_transfer,
     copies.database_table_copy,
     copies.discharges_at_source,
     profiles.poll_profiles,
+    polling.poll_into_users,
     profiles.flatten_profiles,
     profiles.explode_profiles,
+    landing.load_folder,
     staged_files.load_staged_billing,
     staged_files.bulk_load_history,
     staged_files.bulk_load_text,
@@ -56,6 +60,7 @@ _JOBS = (
     logs.success_log,
     logs.failure_log,
     logs.alert_outbox,
+    publishing.publish_run_audit,
     reliability.missed_runs,
     reliability.failure_streaks,
     reliability.task_reliability,

@@ -60,6 +60,6 @@ def forecast_visits(visits: DataFrame, first_day: date, days: int = 28) -> DataF
     )
 
 
-def forecast_daily_visits(spark: SparkSession, source: Source, as_of: date = date(2024, 4, 1)) -> DataFrame:
+def forecast_daily_visits(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
     """Learn each facility's visit pattern before ``as_of`` and forecast the four weeks from that day."""
     return forecast_visits(read_source(spark, source, "visits"), as_of)

@@ -78,9 +78,7 @@ def score(examples: DataFrame, path: str) -> DataFrame:
     return scored.select("admission_no", "readmitted", vector_to_array("probability")[1].alias("risk"))
 
 
-def readmission_risk(
-    spark: SparkSession, source: Source, as_of: date = date(2024, 3, 1), output: str | None = None
-) -> DataFrame:
+def readmission_risk(spark: SparkSession, source: Source, as_of: date, output: str | None = None) -> DataFrame:
     """Score the discharges of the month of ``as_of`` with a model of those whose outcome was known before.
 
     With no earlier discharge to learn from, every risk is one half.

@@ -19,7 +19,8 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
 
     The input has one array of distinct bigint ``items`` per row, and is read twice.
     """
-    projected = baskets.selectExpr("CAST(array() AS array<bigint>) AS prefix", "sort_array(items) AS rest", "1L AS baskets")
+    nothing = "CAST(array() AS array<bigint>)"
+    projected = baskets.selectExpr(f"{nothing} AS prefix", "sort_array(items) AS rest", "1L AS baskets")
     found = []
     while True:
         counts = _summed(projected.selectExpr("prefix", "explode(rest) AS item", "baskets"), "item")
@@ -28,7 +29,8 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
         families = checkpointed(families.where("size(siblings) > 1"))
         if families.isEmpty():
             return stack(*found).selectExpr("array_append(prefix, item) AS items", "baskets")
-        narrowed = lookup_join(projected, families, ["prefix"]).withColumn("rest", F.array_intersect("rest", "siblings"))
+        joined = lookup_join(projected, families, ["prefix"])
+        narrowed = joined.withColumn("rest", F.array_intersect("rest", "siblings"))
         distinct = checkpointed(_summed(narrowed.where("size(rest) > 1"), "rest"))
         projected = distinct.selectExpr("*", "explode(sequence(1, size(rest) - 1)) AS place").selectExpr(
             "array_append(prefix, element_at(rest, place)) AS prefix",

@@ -46,7 +46,8 @@ def _assign(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
 
 def _seeds(points: DataFrame, vector: str, groups: int, starts: int) -> np.ndarray | None:
     """Draw each start's next centre in proportion to the squared distance, as the winner of an exponential race."""
-    centres, weighed = None, points.selectExpr(vector, f"explode(sequence(0, {starts - 1})) AS _start", "1D AS distance")
+    centres = None
+    weighed = points.selectExpr(vector, f"explode(sequence(0, {starts - 1})) AS _start", "1D AS distance")
     for group in range(groups):
         uniform = f"(shiftrightunsigned(xxhash64({vector}, _start, {group}), 12) + 0.5D) / {2**52}"
         winner = F.expr(f"min(struct(-ln({uniform}) / distance / distance, {vector})).{vector}")

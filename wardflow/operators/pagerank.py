@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.records import stack
-from wardflow.operators.skew import Skew
+from wardflow.operators.skew import Skew, salted_join
 from wardflow.sources.scratch import checkpointed
 
 _STEPS_PER_CHECKPOINT = 8
@@ -36,7 +36,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
             )
         scores = checkpointed(scores)
         # Any inflow leads to the same shares, but the one that balances the jumps gets there soonest.
-        total, moved, inflow = scores.selectExpr("sum(score)", "sum(abs(score - previous))", "avg(score * jumping)").first()
+        totals = scores.selectExpr("sum(score)", "sum(abs(score - previous))", "avg(score * jumping)")
+        total, moved, inflow = totals.first()
         if total is None or moved <= tolerance * total:
             return scores.select("node", (F.col("score") / total).alias("score"))
     raise RuntimeError(f"The scores still move by {moved / total:.1e} in a step")
@@ -47,7 +48,8 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     ends = edges.selectExpr("stack(2, origin, double(weight), target, 0D) AS (node, weight)")
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("leaving"))
     moves = edges.where("weight > 0").withColumnRenamed("origin", "node")
+    outgoing = salted_join(moves, nodes, ["node"])
     return stack(
-        Skew.measure(moves, ["node"]).join(moves, nodes).selectExpr("node", "target", f"{damping}D * weight / leaving AS chance"),
+        outgoing.selectExpr("node", "target", f"{damping}D * weight / leaving AS chance"),
         nodes.selectExpr("node", "node AS target", "0D AS chance", f"1 - if(leaving > 0, {damping}D, 0) AS jumping"),
     )

@@ -60,7 +60,7 @@ def _progress_files(destination: Table) -> list[str]:
 
 
 def resume_backfill(
-    spark: SparkSession, source: Source, output: str | None = None, stop_after_loads: int = 3
+    spark: SparkSession, source: Source, output: str | None = None, stop_after_loads: int = 0
 ) -> DataFrame:
     """Backfill the laboratory order counts from where they stand, and account for every month.
 

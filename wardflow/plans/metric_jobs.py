@@ -2,7 +2,7 @@
 
 Each extracts a metric for a scope, by default all days and facilities, stages it as CSV, replaces that
 scope in its destination table, compares the row counts and returns the rows as they are stored. Tables,
-ledger and logs go under ``output``; with a ``database``, the destination table goes there instead.
+ledger and logs go under ``output``; with a ``database``, they go there instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +95,22 @@ FACILITY_RECORDS_TOKENS = TransferJob(
     set_aside="facility_id IS NULL",
 )
 
+METRICS = {
+    job.name: job
+    for job in (
+        DAILY_VISITS,
+        VISIT_HISTORY,
+        MONTHLY_AVG_VISITS,
+        DAILY_PRESCRIPTIONS,
+        DAILY_ADMISSIONS_DISCHARGES,
+        DAILY_BILLING,
+        PRORATED_BILLING,
+        DAILY_LAB_TESTS,
+        DAILY_RECORDS_TOKENS,
+        FACILITY_RECORDS_TOKENS,
+    )
+}
+
 
 def daily_visits(
     spark: SparkSession,

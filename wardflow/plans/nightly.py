@@ -63,7 +63,7 @@ def due_jobs(as_of: date, facilities: Facilities = None) -> list[DueJob]:
 def nightly_run(
     spark: SparkSession,
     source: Source,
-    as_of: date = date(2024, 2, 1),
+    as_of: date,
     facilities: Facilities = None,
     output: str | None = None,
     database: Database | None = None,
@@ -72,18 +72,20 @@ def nightly_run(
     """Run every metric job that is due on ``as_of``, side by side, and report one row per job.
 
     A job that still fails after its retries is logged, raises an alert and is reported as unmatched with
-    null counts. The other jobs go on. Repeating a night replaces its rows and its ledger entries.
+    null counts. The other jobs go on. Repeating a night replaces its rows and its ledger and log entries.
     """
     midnight = datetime.combine(as_of, time.min) - LOCAL_OFFSET
-    with Run(spark, output, midnight, retry, outcomes_only=True) as run:
-        jobs = (partial(_run_and_report, run, due, source, database) for due in due_jobs(as_of, facilities))
-        report = concurrently(spark, *jobs)
+    jobs = due_jobs(as_of, facilities)
+    for due in jobs:
+        due.job.check(due.scope)
+    with Run(spark, output, midnight, retry, outcomes_only=True, database=database) as run:
+        report = concurrently(spark, *(partial(_run_and_report, run, due, source) for due in jobs))
     return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
 
 
-def _run_and_report(run: Run, due: DueJob, source: Source, database: Database | None) -> dict:
+def _run_and_report(run: Run, due: DueJob, source: Source) -> dict:
     try:
-        outcome = transfer(run, due.job, source, due.scope, database)
+        outcome = transfer(run, due.job, source, due.scope)
     except Exception:
         logger.exception("%s has run out of retries", due.job.name)
         return {"job": due.job.name, "matched": False}

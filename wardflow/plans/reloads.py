@@ -4,7 +4,7 @@ A reload restates part of a table with the late arrivals and cancellations that
 it was loaded. Where the table does not exist yet, it is first filled with what the earlier loads saw.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from wardflow.functions.times import moment
 from wardflow.metrics.clinical import prescription_counts
 from wardflow.metrics.visits import visit_counts
 from wardflow.operators.records import arrived_same_day, complete_rows, with_cancelled
-from wardflow.plans.metric_jobs import visit_history
 from wardflow.scope import EVERYTHING, Facilities, Scope
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import checkpointed, output_folder
@@ -45,8 +44,6 @@ REPAIRED_VISITS = TableSpec(
 # The values of load_no.
 FIRST_LOAD, RELOAD = 1, 2
 
-_FEBRUARY_TO_APRIL = Scope(date(2024, 2, 1), date(2024, 5, 1))
-
 
 def describe_table(table: Table) -> DataFrame:
     """One row per column of a stored table, with its definition and the rows in which it is filled."""
@@ -78,22 +75,13 @@ def ensure_destination(spark: SparkSession, source: Source, output: str | None =
     return describe_table(Table(spark, output, VISIT_COUNTS))
 
 
-def reload_visit_history(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, output: str | None = None
-) -> DataFrame:
-    """Load the visit history on two nights running; the second load replaces the first."""
-    output = output_folder(spark, output)
-    visit_history(spark, source, scope, output)
-    return visit_history(spark, source, scope, output)
-
-
 def load_periods(
     spark: SparkSession,
     source: Source,
-    scope: Scope = _FEBRUARY_TO_APRIL,
+    scope: Scope,
     output: str | None = None,
-    first_load_at: datetime = datetime(2024, 3, 15),
-    repeats: int = 1,
+    first_load_at: datetime = datetime.max,
+    repeats: int = 0,
 ) -> DataFrame:
     """Reload a range of days of the daily visits, which were first loaded as known at ``first_load_at``.
 
@@ -112,7 +100,7 @@ def load_periods(
 
 
 def reload_facilities(
-    spark: SparkSession, source: Source, facilities: Facilities = (41003, 41065), output: str | None = None
+    spark: SparkSession, source: Source, facilities: Facilities, output: str | None = None
 ) -> DataFrame:
     """Reload some facilities of the daily prescriptions, which were first loaded night by night.
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,10 @@ from wardflow.operators.records import valid_rows
 from wardflow.scope import EVERYTHING, Scope
 from wardflow.session import concurrently
 from wardflow.sources.catalog import Source, read_source
-from wardflow.sources.database import Database, DatabaseTable
+from wardflow.sources.database import Database
 from wardflow.sources.scratch import checkpointed
 from wardflow.sources.spec import LOAD_TIME, TableSpec
 from wardflow.sources.staging import read_staged, staging_folder, write_staged
-from wardflow.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +51,14 @@ class TransferJob:
         columns = self.destination.columns.replace(" NOT NULL", "")
         return replace(self.destination, name=f"{self.name}_set_aside", columns=columns)
 
+    def rows(self, spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
+        return self.extract(*(read_source(spark, source, name, scope) for name in self.inputs), scope)
+
+    def check(self, scope: Scope) -> None:
+        """Raise ValueError for a facility list that the destination cannot hold, since no retry would help."""
+        if scope.facilities is not None:
+            scope.facility_codes(self.destination.schema)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -62,20 +70,15 @@ class Outcome:
     matched: bool
 
 
-def transfer(
-    run: Run, job: TransferJob, source: Source, scope: Scope = EVERYTHING, database: Database | None = None
-) -> Outcome:
-    """Replace the destination's rows within ``scope``, starting over as often as the run's policy allows.
-
-    The destination is a table in ``database`` if one is given, and otherwise in the run's output folder.
-    """
+def transfer(run: Run, job: TransferJob, source: Source, scope: Scope = EVERYTHING) -> Outcome:
+    """Replace the destination's rows within ``scope``, starting over as often as the run's policy allows."""
     for try_number in range(1, run.retry.retries + 1):
         try:
-            return _Attempt(run, job, source, scope, database, try_number).carry_out()
+            return _Attempt(run, job, source, scope, try_number).carry_out()
         except Exception:
             logger.warning("%s starts over in %s", job.name, run.retry.delay, exc_info=True)
             sleep(run.retry.delay.total_seconds())
-    return _Attempt(run, job, source, scope, database, run.retry.retries + 1).carry_out()
+    return _Attempt(run, job, source, scope, run.retry.retries + 1).carry_out()
 
 
 def run_alone(
@@ -87,8 +90,9 @@ def run_alone(
     database: Database | None = None,
 ) -> DataFrame:
     """Carry out one transfer as a run of its own and return the loaded rows. A mismatch is an error."""
-    with Run(spark, output) as run:
-        outcome = transfer(run, job, source, scope, database)
+    job.check(scope)
+    with Run(spark, output, database=database) as run:
+        outcome = transfer(run, job, source, scope)
     if not outcome.matched:
         raise CountMismatch(job.name, outcome.source_row, outcome.destination_row)
     return outcome.rows.drop(LOAD_TIME)
@@ -100,7 +104,6 @@ class _Attempt:
     job: TransferJob
     source: Source
     scope: Scope
-    database: Database | None
     try_number: int
     hospital_name: str | None = None
 
@@ -108,7 +111,7 @@ class _Attempt:
         spark, job = self.run.spark, self.job
         with self._task("create") as creation:
             creation.hospital_name = self.hospital_name = self._hospitals()
-            destination = self._destination()
+            destination = self.run.table(job.destination)
         with staging_folder(spark, self.run.output, job.name) as staging:
             with self._task("export") as export:
                 rows = self._extract()
@@ -121,7 +124,9 @@ class _Attempt:
         return Outcome(stored, comparison.source_row, comparison.destination_row, matched)
 
     def _task(self, name: str) -> AbstractContextManager[TaskTry]:
-        return self.run.task(TaskTry(self.job.name, name, self.try_number, hospital_name=self.hospital_name))
+        attempt = TaskTry(self.job.name, name, self.try_number, hospital_name=self.hospital_name)
+        attempt.first_day, attempt.data_day = self.scope.start, self.scope.end and self.scope.end - timedelta(days=1)
+        return self.run.task(attempt)
 
     def _hospitals(self) -> str | None:
         """Who the job's own log entries and alerts are about."""
@@ -133,14 +138,8 @@ class _Attempt:
         listed = Scope(facilities=self.scope.facilities).select(facilities)
         return ", ".join(sorted(name for (name,) in listed.select("facility_name").distinct().collect()))
 
-    def _destination(self) -> Table | DatabaseTable:
-        if self.database is None:
-            return self.run.table(self.job.destination)
-        return DatabaseTable(self.run.spark, self.database, self.job.destination).create_if_absent()
-
     def _extract(self) -> DataFrame:
-        inputs = (read_source(self.run.spark, self.source, name, self.scope) for name in self.job.inputs)
-        return self.job.extract(*inputs, self.scope)
+        return self.job.rows(self.run.spark, self.source, self.scope)
 
     def _loadable(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT ({self.job.set_aside})") if self.job.set_aside else rows

@@ -1,8 +1 @@
 """Reports on visits, patients, inpatient stays, billing and laboratory demand."""
-
-from datetime import date
-
-from wardflow.scope import Scope
-
-# The days that the daily series cover unless the caller names others.
-REPORTING_PERIOD = Scope(date(2023, 11, 1), date(2024, 5, 1))

@@ -15,7 +15,6 @@ from wardflow.operators.percentiles import percentile, with_places
 from wardflow.operators.records import latest_versions, stack, valid_rows
 from wardflow.operators.series import fill_days
 from wardflow.operators.skew import Skew
-from wardflow.reports import REPORTING_PERIOD
 from wardflow.scope import Scope
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import checkpointed
@@ -94,6 +93,10 @@ def stay_lengths(stays: DataFrame) -> DataFrame:
     )
 
 
+def _patient_skew(stays: DataFrame) -> Skew:
+    return Skew.measure(stays.where("patient_id IS NOT NULL"), ["patient_id"])
+
+
 def readmissions(stays: DataFrame, within: timedelta = READMISSION_WINDOW) -> DataFrame:
     """Per facility and month, the discharges that another admission followed, anywhere and elsewhere."""
     # An admission at the instant of a discharge sorts before it, and so does not count as following it.
@@ -103,7 +106,7 @@ def readmissions(stays: DataFrame, within: timedelta = READMISSION_WINDOW) -> Da
         "admission_no",
         f"stack(2, admitted_at, false, if({COMPLETED}, discharged_at, NULL), true) AS (at, is_discharge)",
     )
-    order, skew = ["at", "is_discharge", "admission_no"], Skew.measure(stays, ["patient_id"])
+    order, skew = ["at", "is_discharge", "admission_no"], _patient_skew(stays)
     # If the next admission is at the same facility, the first one elsewhere is the next change of facility.
     change = F.expr("if(next_admission.facility_id != facility_id, next_admission.at, NULL)")
     discharges = (
@@ -148,7 +151,7 @@ def spells(stays: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataFrame:
     """Unbroken spells of care: a patient's stays that overlap or follow within ``gap``, at any facility."""
     kept = current_stays(stays, "patient_id").where("discharged_at IS NULL OR discharged_at >= admitted_at")
     spans = kept.select("patient_id", "admitted_at", "admission_no", "discharged_at", "facility_id")
-    skew = Skew.measure(stays, ["patient_id"])
+    skew = _patient_skew(stays)
     chains = (
         with_chain_start(spans, ["patient_id"], "admitted_at", "discharged_at", gap, skew)
         .groupBy("patient_id", F.col("chain_start").alias("started_at"))
@@ -162,7 +165,7 @@ def spells(stays: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataFrame:
     return chains.select("spell_id", "patient_id", "started_at", "ended_at", "stay_count", "facility_count")
 
 
-def bed_census(spark: SparkSession, source: Source, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+def bed_census(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
     """Count each facility's occupied beds at every midnight and at every day's peak."""
     return occupancy(read_source(spark, source, "stays"), scope)
 

@@ -8,7 +8,6 @@ from wardflow.functions.numbers import whole_ratio
 from wardflow.metrics.visits import visit_counts
 from wardflow.operators.records import complete_rows, valid_rows
 from wardflow.operators.series import fill_days
-from wardflow.reports import REPORTING_PERIOD
 from wardflow.scope import Scope
 from wardflow.sources.catalog import Source, read_source
 
@@ -77,11 +76,11 @@ def monthly_open_day_visits(spark: SparkSession, source: Source) -> DataFrame:
     return open_day_averages(read_source(spark, source, "visits"))
 
 
-def visit_trends(spark: SparkSession, source: Source, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+def visit_trends(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
     """Give each facility a daily visit series without gaps, with moving and running totals."""
     return trends(read_source(spark, source, "visits", scope), scope)
 
 
-def visit_volume_anomalies(spark: SparkSession, source: Source, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+def visit_volume_anomalies(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
     """Flag days on which a facility's visits dropped or surged, which equal row counts cannot reveal."""
     return volume_anomalies(read_source(spark, source, "visits", scope), scope)

@@ -49,11 +49,16 @@ class Scope:
         return replace(self, start=start, end=end)
 
     def facility_codes(self, schema: StructType) -> list[int] | list[str]:
-        """The facility list in the type of the schema's ``facility_id``, which some tables hold as text."""
+        """The facility list in the type of the schema's ``facility_id``, which some tables hold as text.
+
+        Raises ValueError if the column is numeric and a code is no number.
+        """
         codes = [str(code) for code in self.facilities]
         if isinstance(schema["facility_id"].dataType, StringType):
             return codes
-        return [int(code) for code in codes if code.isdecimal()]
+        if bad := [code for code in codes if not code.strip().removeprefix("-").isdecimal()]:
+            raise ValueError(f"These facility codes are no numbers: {bad}")
+        return [int(code) for code in codes]
 
     def limits(self) -> list[tuple[str, date]]:
         """The comparisons that a time within the period meets, each as a SQL operator and a bound."""

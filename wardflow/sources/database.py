@@ -5,21 +5,20 @@ Times cross the connection as text, because JDBC timestamps pass through the JVM
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from wardflow.scope import EVERYTHING, Scope
 from wardflow.sources.files import unique_path
-from wardflow.sources.scratch import shared_folder
-from wardflow.sources.spec import TableSpec
+from wardflow.sources.scratch import checkpointed, shared_folder
+from wardflow.sources.spec import LOAD_TIME, PERIOD_TOTAL, TableSpec
 
 _UPLOAD_ATTEMPTS = 3
 
@@ -34,6 +33,7 @@ class _Dialect:
     exact_text: str = "{0}"
     time_from_text: str = "CAST({0} AS TIMESTAMP)"
     time_as_text: str = "CAST({0} AS CHAR(29))"
+    load_time: str = "CURRENT_TIMESTAMP"
 
     @property
     def compares_text_exactly(self) -> bool:
@@ -43,8 +43,15 @@ class _Dialect:
 
 # How each supported database spells what standard SQL leaves open, by JDBC sub-protocol.
 _DIALECTS = {
-    "postgresql": _Dialect(),
-    "mysql": _Dialect("`", "DATETIME(6)", "LONGTEXT", "CAST({0} AS BINARY)", "CAST({0} AS DATETIME(6))"),
+    "postgresql": _Dialect(load_time="(CURRENT_TIMESTAMP AT TIME ZONE 'UTC')"),
+    "mysql": _Dialect(
+        quote="`",
+        time_type="DATETIME(6)",
+        text_type="LONGTEXT",
+        exact_text="CAST({0} AS BINARY)",
+        time_from_text="CAST({0} AS DATETIME(6))",
+        load_time="(UTC_TIMESTAMP(6))",
+    ),
     # Derby's casts between text and time pass through the JVM's zone and calendar; its functions do not.
     "derby": _Dialect(
         text_type="CLOB",
@@ -127,10 +134,27 @@ class DatabaseTable:
         self.name = database.qualified(spec.name)
         self._dialect = _DIALECTS.get(database.url.split(":")[1], _Dialect())
 
+    def exists(self) -> bool:
+        """Whether the database's own list of tables has this one. A failure to ask is an error, not a no."""
+        schema, _, name = self.name.rpartition(".")
+        with self.database.transaction(self.spark) as statement:
+            connection = statement.getConnection()
+            catalog = connection.getMetaData()
+            schema = (schema or connection.getSchema() or connection.getCatalog()).lower()
+            if catalog.storesUpperCaseIdentifiers():
+                name = name.upper()
+            elif catalog.storesLowerCaseIdentifiers():
+                name = name.lower()
+            tables = catalog.getTables(None, None, name, None)
+            while tables.next():
+                # MySQL calls its schemas catalogs.
+                owner = tables.getString("TABLE_SCHEM") or tables.getString("TABLE_CAT")
+                if (owner.lower(), tables.getString("TABLE_NAME")) == (schema, name):
+                    return True
+        return False
+
     def create_if_absent(self) -> "DatabaseTable":
-        try:
-            self._numbers(f"SELECT count(*) FROM {self.name} WHERE 1 = 0")
-        except Py4JJavaError:
+        if not self.exists():
             columns = ", ".join(self._definition(column) for column in self.spec.schema)
             self._execute(f"CREATE TABLE {self.name} ({columns})")
         return self
@@ -166,28 +190,59 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make ``rows`` the table's whole content within ``scope``, in one transaction."""
-        self._load(self.spec.conform(rows, scope), f"DELETE FROM {self.name} WHERE {self._condition(scope)}")
+        restatements = [self._restatement(scope)] if self.spec.restates_totals(scope) else []
+        self._load(self.spec.conform(rows, scope), lambda _: self._condition(scope), *restatements)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows in place of those with the same keys, in one transaction. A null in a key equals nothing."""
+        self._load(self.spec.conform(rows), self._has_key_in)
 
-    def _load(self, rows: DataFrame, *preparation: str) -> int:
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        return self.spec.join_on_key(rows, self.read(), "left_anti")
+
+    def _load(self, rows: DataFrame, replaced: Callable[[str], str] | None = None, *then: str) -> int:
         """Upload into a table of the load's own, and move its rows over in one transaction.
 
+        ``replaced`` turns that table's name into the condition of the rows to delete first, and the
+        statements ``then`` end the transaction.
+
         Tasks commit separately, so one that is repeated after its executor was lost can upload its rows
         twice. The count shows that, and the upload then starts again.
         """
         names = ", ".join(name for name, _ in self._quoted_columns())
-        values = ", ".join(
-            self._dialect.time_from_text.format(f"NULLIF({name}, '')") if _is_time(column) else name
-            for name, column in self._quoted_columns()
-        )
+        values = ", ".join(self._uploaded(name, column) for name, column in self._quoted_columns())
+        rows = checkpointed(rows)
         expected = rows.count()
         for _ in range(_UPLOAD_ATTEMPTS):
             with self._upload_table() as upload:
                 self._upload(rows, upload)
                 if self._count(upload) == expected:
-                    self._execute(*preparation, f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {upload}")
+                    removal = [f"DELETE FROM {self.name} WHERE {replaced(upload)}"] if replaced else []
+                    self._execute(*removal, f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {upload}", *then)
                     return expected
         raise RuntimeError(f"No upload for {self.name} arrived with the {expected} rows that were sent")
 
+    def _uploaded(self, name: str, column: StructField) -> str:
+        """A column of the upload table in its real type."""
+        return self._dialect.time_from_text.format(f"NULLIF({name}, '')") if _is_time(column) else name
+
+    def _has_key_in(self, upload: str) -> str:
+        terms = []
+        for column in (self.spec.schema[name] for name in self.spec.key):
+            name = self._quoted(column.name)
+            exact = self._dialect.exact_text if isinstance(column.dataType, StringType) else "{0}"
+            sides = f"{self.name}.{name}", self._uploaded(f"sent.{name}", column)
+            terms.append(" = ".join(map(exact.format, sides)))
+        return f"EXISTS (SELECT 1 FROM {upload} sent WHERE {' AND '.join(terms)})"
+
+    def _restatement(self, scope: Scope) -> str:
+        period = self._quoted(self.spec.period)
+        totals = f"SELECT {period} AS total_of, count(*) AS total FROM {self.name} WHERE {{0}} GROUP BY {period}"
+        return (
+            f"UPDATE {self.name} SET {self._quoted(PERIOD_TOTAL)} = "
+            f"(SELECT total FROM ({totals}) totals WHERE total_of = {self.name}.{period}) WHERE {{0}}"
+        ).format(self._condition(Scope(scope.start, scope.end)))
+
     @contextmanager
     def _upload_table(self) -> Iterator[str]:
         table = f"{self.name}_{uuid.uuid4().hex[:12]}"
@@ -248,7 +303,8 @@ class DatabaseTable:
         return self._dialect.time_type if _is_time(column) else column.dataType.simpleString()
 
     def _definition(self, column: StructField) -> str:
-        return f"{self._quoted(column.name)} {self._type(column)}{'' if column.nullable else ' NOT NULL'}"
+        default = f" DEFAULT {self._dialect.load_time}" if column.name == LOAD_TIME else ""
+        return f"{self._quoted(column.name)} {self._type(column)}{default}{'' if column.nullable else ' NOT NULL'}"
 
     def _execute(self, *statements: str) -> None:
         with self.database.transaction(self.spark) as statement:

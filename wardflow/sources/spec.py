@@ -11,6 +11,8 @@ from pyspark.sql.types import StructField, StructType
 from wardflow.scope import EVERYTHING, Scope
 
 LOAD_TIME = "date_time"
+# In a table that has this column, it holds the number of rows that share the row's period.
+PERIOD_TOTAL = "source_row_count"
 
 
 def utc_now() -> datetime:
@@ -23,12 +25,18 @@ class TableSpec:
 
     ``columns`` is DDL, in which NOT NULL marks a required column. ``key`` identifies a row for merges.
     ``period`` names the date or time column by which the table is loaded and pruned.
+
+    A table with a ``fold`` takes changes by appending them, and merges them when it is read. The fold is a list
+    of SQL aggregates, each giving a struct, that make one row of all rows with a key, in any order and in any
+    number of steps. Readers see the merged rows that meet the SQL condition ``live``.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     period: str | None = None
+    fold: tuple[str, ...] = ()
+    live: str = "true"
 
     @cached_property
     def schema(self) -> StructType:
@@ -47,6 +55,23 @@ class TableSpec:
         message = f"A row for {self.name} lies outside the period or facilities being replaced"
         return bound.where(F.assert_true(scope.covers(self.schema, self.period), message).isNull())
 
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """One row per key if the table has a ``fold``, and otherwise the rows as they are."""
+        if not self.fold:
+            return rows
+        parts = {f"_part{number}": aggregate for number, aggregate in enumerate(self.fold)}
+        merged = rows.groupBy(*self.key).agg(*(F.expr(aggregate).alias(name) for name, aggregate in parts.items()))
+        return merged.select(*self.key, *(f"{name}.*" for name in parts)).select(self.schema.names)
+
+    def restates_totals(self, scope: Scope) -> bool:
+        """Whether replacing the rows of ``scope`` changes the ``PERIOD_TOTAL`` of other facilities' rows."""
+        return scope.facilities is not None and PERIOD_TOTAL in self.schema.names
+
+    def join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the table's key, in which null equals null."""
+        same_key = F.expr(" AND ".join(f"`{name}` <=> `other_{name}`" for name in self.key))
+        return rows.join(others.selectExpr(*(f"`{name}` AS `other_{name}`" for name in self.key)), same_key, how)
+
     def _bind(self, field: StructField, offered: set[str]) -> str:
         default = f"'{utc_now()}'" if field.name == LOAD_TIME else "NULL"
         value = f"`{field.name}`" if field.name in offered else default

@@ -7,34 +7,32 @@ Months that a load does not touch are neither read nor rewritten, and no file is
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.scope import EVERYTHING, Scope
 from wardflow.sources import files
-from wardflow.sources.spec import TableSpec
+from wardflow.sources.pruning import footprint
+from wardflow.sources.spec import PERIOD_TOTAL, TableSpec
 
-# How far a feed has been applied: the number of a micro-batch, or a time of arrival as text.
-Position = int | str | None
+# How far a feed has been applied: the number of a micro-batch, a delivery or a run.
+Position = int | None
 
 _MONTH = "period_month"
 _NO_MONTH = 0
+_MOST_FOLDERS_PER_MONTH = 16
 
 
 def _month_number(day: date) -> int:
     return day.year * 100 + day.month
 
 
-def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null equals null."""
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `other_{name}`" for name in key))
-    return rows.join(others.selectExpr(*(f"`{name}` AS `other_{name}`" for name in key)), same_key, how)
-
-
 def _current_version(spark: SparkSession, path: str) -> dict | None:
     versions = files.list_names(spark, f"{path}/versions")
     return json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}/table.json")) if versions else None
@@ -44,7 +42,7 @@ def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The current rows of a table that a job has written under ``output``."""
     if (state := _current_version(spark, f"{output}/{name}")) is None:
         raise FileNotFoundError(f"There is no table {name} under {output}")
-    return Table(spark, output, TableSpec(name, state["columns"])).read()
+    return Table(spark, output, TableSpec(name, state["columns"], **state.get("merging", {}))).read()
 
 
 class Table:
@@ -55,6 +53,9 @@ class Table:
 
     A load may carry a ``position``, which is published together with its rows. A load whose position has
     been reached already does nothing, so a batch that is replayed after a crash counts once.
+
+    A job may declare fewer columns than the table has gained since. One that declares an unknown column is
+    refused with ValueError before it can write anything.
     """
 
     def __init__(self, spark: SparkSession, output: str, spec: TableSpec):
@@ -63,13 +64,16 @@ class Table:
         self.path = f"{output}/{spec.name}"
         self._state = _current_version(spark, self.path)
         if self._state is None:
-            self._save({"version": 0, "columns": spec.columns, "folders": {}, "position": None})
-        elif self.stored_schema != spec.schema:
-            raise ValueError(f"{self.path} exists with other columns: {self._state['columns']}")
+            merging = {"key": spec.key, "fold": spec.fold, "live": spec.live}
+            self._save({"version": 0, "columns": spec.columns, "merging": merging, "folders": {}, "position": None})
+        elif (columns := self._state["columns"]) != spec.columns:
+            self.spec = replace(spec, columns=columns)
+            if self.stored_schema.fields[: len(spec.schema)] != spec.schema.fields:
+                raise ValueError(f"{self.path} exists with other columns: {columns}")
 
     @property
     def stored_schema(self) -> StructType:
-        """The columns that the table was created with."""
+        """The columns that the table was created with or has gained."""
         return StructType.fromDDL(self._state["columns"])
 
     @property
@@ -84,22 +88,36 @@ class Table:
         return position is not None and self.position is not None and position <= self.position
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
+        if self.spec.fold:
+            return scope.select(self._merged(self._read(self._months_in(EVERYTHING))), self.spec.period)
         return scope.select(self._read(self._months_in(scope)), self.spec.period)
 
+    def last_day(self) -> date | None:
+        """The latest day of the period column, for which only the last month is read."""
+        months = self._months_in(EVERYTHING)
+        return self._read({max(months)}).agg(F.max(F.to_date(self.spec.period))).first()[0] if months else None
+
+    def last_append(self) -> DataFrame:
+        """The rows that were appended last, as they are stored."""
+        return self._read_folders(self._state.get("appended", []))
+
     def holding(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their key with one of ``rows``, which have distinct keys."""
         if self.is_empty:
             return self.read()
-        return _join_on_key(self._near(rows), rows, self.spec.key, "left_semi")
+        return self._merged(self.spec.join_on_key(self._near(rows), rows, "left_semi"))
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which have distinct keys, whose key is not stored yet."""
         # Only a semi join can broadcast a few rows instead of shuffling the stored ones, so it comes first.
-        return rows if self.is_empty else _join_on_key(rows, self.holding(rows), self.spec.key, "left_anti")
+        return rows if self.is_empty else self.spec.join_on_key(rows, self.holding(rows), "left_anti")
 
     def append(self, rows: DataFrame, position: Position = None) -> None:
+        """Add the rows. Once a month has gathered many folders, its smaller ones are merged as well."""
         if not self.has_applied(position):
-            self._publish(self.spec.conform(rows), set(), position)
+            self._publish(self.spec.conform(rows), [], position)
+            if small := self._small_folders():
+                self._publish(self.spec.folded(self._read_folders(small)), small)
 
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING, position: Position = None) -> None:
         """Make ``rows`` the table's whole content within ``scope`` and keep every row outside it."""
@@ -110,7 +128,9 @@ class Table:
         if months and scope != EVERYTHING:
             in_scope = scope.covers(self.spec.schema, self.spec.period)
             content = content.unionByName(self._read(months).where(~in_scope.eqNullSafe(True)))
-        self._publish(content, months, position)
+            if self.spec.restates_totals(scope):
+                content = content.withColumn(PERIOD_TOTAL, F.count("*").over(Window.partitionBy(self.spec.period)))
+        self._publish(content, self._folders(months), position)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], position: Position = None
@@ -124,14 +144,14 @@ class Table:
         months = self._months_in(EVERYTHING)
         if len(months) > 1:
             months = self._months_of(changes if self.spec.period in self.spec.key else self.holding(changes))
-        self._publish(self.spec.conform(combine(self._read(months), changes)), months, position)
+        self._publish(self.spec.conform(combine(self._read(months), changes)), self._folders(months), position)
 
     def upsert(self, rows: DataFrame, position: Position = None, deleted: str = "false") -> None:
         """Store rows in place of those with the same keys. A row that meets ``deleted`` only removes its key."""
         kept = rows.where(f"({deleted}) IS NOT TRUE")
 
         def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return _join_on_key(stored, changes, self.spec.key, "left_anti").unionByName(self.spec.conform(kept))
+            return self.spec.join_on_key(stored, changes, "left_anti").unionByName(self.spec.conform(kept))
 
         if self.is_empty:
             self.append(kept, position)
@@ -141,7 +161,18 @@ class Table:
     def compact(self, scope: Scope = EVERYTHING) -> None:
         """Rewrite the months of ``scope`` into files of even size, after many small appends."""
         months = self._months_in(scope)
-        self._publish(self._read(months).withColumn(_MONTH, self._month()).hint("rebalance", _MONTH), months)
+        self._publish(self.spec.folded(self._read(months)), self._folders(months))
+
+    def add_columns(self, columns: str) -> None:
+        """Give the table the optional DDL ``columns`` that it lacks. No row is rewritten; old ones read as null."""
+        stored = self.stored_schema
+        missing = StructType([column for column in StructType.fromDDL(columns) if column not in stored.fields])
+        if any(not column.nullable or column.name.lower() in map(str.lower, stored.names) for column in missing):
+            raise ValueError(f"Only new, optional columns can be added to {self.path}, not: {missing.toDDL()}")
+        if missing:
+            widened = replace(self.spec, columns=f"{self.spec.columns}, {missing.toDDL()}")
+            self._save({**self._state, "version": self._state["version"] + 1, "columns": widened.columns})
+            self.spec = widened
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to remove between loads."""
@@ -169,33 +200,58 @@ class Table:
             months = {month for month in months if month <= _month_number(scope.end) - ends_with_month}
         return months
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.spec.folded(rows).where(self.spec.live)
+
     def _near(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that can hold the keys of ``rows``.
+        """The part of the table that can hold the keys of ``rows``: their months, days and runs of numbers."""
+        period = self.spec.schema[self.spec.period] if self.spec.period in self.spec.key else None
+        days, condition = footprint(rows, self.spec.schema[self.spec.key[0]], period)
+        months = {_month_number(day) if day else _NO_MONTH for day in days} if period else self._months_in(EVERYTHING)
+        return self._read(months).where(condition)
+
+    def _small_folders(self) -> list[str]:
+        """In crowded months, all folders but those that outweigh the smaller ones together.
 
-        A key with the period in it names the months. The range of the key's first column, usually a record
-        number that rises over time, lets Parquet's statistics skip old files.
+        A row is therefore rewritten only a logarithmic number of times as the table grows.
         """
-        first = self.spec.schema[self.spec.key[0]]
-        own_months = F.collect_set(self._month()) if self.spec.period in self.spec.key else F.lit(None)
-        ends = (extreme(first.name).cast("string") for extreme in (F.min, F.max))
-        months, *bounds = rows.agg(own_months, *ends).first()
-        in_range = F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds))
-        return (self.read() if months is None else self._read(set(months))).where(in_range | F.isnull(first.name))
+        by_month, small = defaultdict(list), []
+        for name, month in self._state["folders"].items():
+            by_month[month].append(name)
+        for names in (names for names in by_month.values() if len(names) > _MOST_FOLDERS_PER_MONTH):
+            sizes = sorted((files.size(self.spark, f"{self.path}/data/{name}"), name) for name in names)
+            while len(sizes) > 2 and sizes[-1][0] > sum(size for size, _ in sizes[:-1]):
+                sizes.pop()
+            small += [name for _, name in sizes]
+        return small
+
+    def _folders(self, months: set[int]) -> list[str]:
+        return [name for name, month in self._state["folders"].items() if month in months]
 
     def _read(self, months: set[int]) -> DataFrame:
-        paths = [f"{self.path}/data/{name}" for name, month in self._state["folders"].items() if month in months]
-        if not paths:
+        return self._read_folders(self._folders(months))
+
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        if not names:
             return self.spec.conform(self.spark.range(0)).limit(0)
-        return self.spark.read.schema(self.spec.columns).parquet(*paths)
+        return self.spark.read.schema(self.spec.columns).parquet(*(f"{self.path}/data/{name}" for name in names))
 
-    def _publish(self, rows: DataFrame, replaced: set[int], position: Position = None) -> None:
+    def _publish(self, rows: DataFrame, replaced: Collection[str], position: Position = None) -> None:
+        """Store the rows in place of some folders.
+
+        Rebalancing keeps every task from writing into every month, and sorting lets lookups skip pages.
+        """
         target = files.unique_path(f"{self.path}/data", "load")
-        rows.withColumn(_MONTH, self._month()).write.partitionBy(_MONTH).parquet(target)
-        folders = {name: month for name, month in self._state["folders"].items() if month not in replaced}
-        for name in files.list_names(self.spark, target):
-            folders[f"{target.rpartition('/')[2]}/{name}"] = int(name.partition("=")[2])
-        position = self.position if position is None else position
-        self._save({**self._state, "version": self._state["version"] + 1, "folders": folders, "position": position})
+        dated = rows.withColumn(_MONTH, self._month())
+        balanced = dated.hint("rebalance", _MONTH) if self.spec.period else dated
+        balanced.sortWithinPartitions(_MONTH, *self.spec.key[:1]).write.partitionBy(_MONTH).parquet(target)
+        load = target.rpartition("/")[2]
+        added = {f"{load}/{name}": int(name.partition("=")[2]) for name in files.list_names(self.spark, target)}
+        folders = {name: month for name, month in self._state["folders"].items() if name not in replaced} | added
+        changes = {"folders": folders, "position": self.position if position is None else position}
+        if not replaced:
+            changes["appended"] = list(added)
+        self._save({**self._state, "version": self._state["version"] + 1, **changes})
 
     def _save(self, state: dict) -> None:
         draft = files.unique_path(f"{self.path}/versions", ".draft")

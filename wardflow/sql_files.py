@@ -13,7 +13,11 @@ SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 def plain_sql(name: str) -> str:
     """The query in ``<name>.sql``, preceded by those that it reads."""
-    query = SQL_FILES[name].read_text(encoding="utf-8")
+    return with_definitions(SQL_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_definitions(query: str) -> str:
+    """A query preceded by the files whose results it reads."""
     read = sorted(SQL_FILES.keys() & re.findall(r"\bFROM (\w+)", query))
     if not read:
         return query

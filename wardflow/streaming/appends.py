@@ -48,14 +48,14 @@ def profile_appender() -> StreamJob:
         slotted = first_profiles(responses).withColumn("poll_slot", floor_minutes("fetched_at", _POLL_MINUTES))
         return slotted.writeStream.foreachBatch(apply)
 
-    return StreamJob("profile_payloads", "fetched_at", POLLED_USERS, sink)
+    return StreamJob("profile_payloads", "fetched_at", POLLED_USERS, sink, unused=("url",))
 
 
 def visit_deduplicator() -> StreamJob:
     """Appends each distinct visit message once, however long after the first its redeliveries come.
 
-    Copies within a batch collapse before the shuffle. An earlier delivery can only be stored in the month
-    of the visit, so a batch is checked against its own months and range of visit numbers.
+    Copies within a batch collapse before the shuffle. An earlier delivery can only be stored under the day
+    of the visit, so a batch is checked against its own days and runs of visit numbers.
     """
 
     def sink(visits: DataFrame, output: str) -> DataStreamWriter:

@@ -7,9 +7,11 @@ A job for which no row is too late cannot use a watermark to forget anything. Wh
 about single records is therefore kept in tables, which can be pruned, instead of on the executors.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +21,17 @@ from wardflow.functions.times import moment
 from wardflow.session import fewer_shuffle_partitions
 from wardflow.sources import files
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
+from wardflow.sources.database import Database
+from wardflow.sources.deliveries import Deliveries
 from wardflow.sources.scratch import output_folder
 from wardflow.sources.spec import LOAD_TIME, TableSpec
-from wardflow.sources.staging import staging_folder
 from wardflow.sources.table import Table
 
 # Each shuffle partition gets a state store that writes files in every batch, and totals need only a few.
 _MOST_STATE_STORES = 128
 
-# A replayed delivery is a folder that is named after its last time of arrival.
-_DELIVERY, _DELIVERY_TIME = "until", "%Y%m%dT%H%M%S.%f"
+# By default Spark ignores a file that lands with a modification time a week before that of the newest.
+_NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class StreamJob:
     """A job that follows the source table ``feed``, whose rows land at the time ``arrival``.
 
     ``sink`` takes the stream and the output folder, and returns a writer that keeps the table ``result``.
-    ``has_state`` marks a job that holds totals in Spark's state store.
+    ``has_state`` marks a job that holds totals in Spark's state store, and ``unused`` names the feed's
+    columns that it never reads.
     """
 
     feed: str
@@ -44,6 +48,8 @@ class StreamJob:
     result: TableSpec
     sink: Callable[[DataFrame, str], DataStreamWriter]
     has_state: bool = False
+    unused: tuple[str, ...] = ()
+    needs_order: bool = False
 
 
 def follow(
@@ -53,8 +59,9 @@ def follow(
     output: str,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
+    file_pattern: str = "*",
 ) -> StreamingQuery:
-    """Start the job, from its saved progress, on the Parquet files under ``landing``.
+    """Start the job, from its saved progress, on the Parquet files under ``landing`` that fit ``file_pattern``.
 
     It looks for new files at the interval ``every``. Without one, it takes what has landed and stops.
     """
@@ -62,6 +69,7 @@ def follow(
     if not files.list_names(spark, checkpoint) and Table(spark, output, job.result).position is not None:
         raise RuntimeError(f"{checkpoint} is lost, so new batches would pass for old ones; use a new output folder")
     reader = spark.readStream.schema(SOURCE_TABLES[job.feed].columns)
+    reader = reader.options(pathGlobFilter=file_pattern, **_NO_FILE_IS_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
@@ -76,31 +84,28 @@ def replay(
 ) -> DataFrame:
     """Catch the job up on the rows that have arrived in a stored table, and return its result table.
 
-    The rows that arrived since the last replay land in several deliveries, in order of arrival. The stream
-    stops after each and starts again from its saved progress. Landing copies the rows once, without a shuffle;
-    a table that is already many files in order of arrival needs no copy, since ``follow`` can read it in place.
+    A table that is a folder of several files is followed in place, unless the job ``needs_order`` of arrival.
+    From any other, the columns that the job uses are landed in several deliveries, in order of arrival. Either
+    way each row is taken once, and the stream stops in between and starts again from its saved progress.
     """
     output = output_folder(spark, output)
-    landing = f"{output}/landing/{job.result.name}"
-    rows = read_source(spark, source, job.feed).where(F.isnotnull(job.arrival))
-    if landed := files.list_names(spark, landing):
-        follow(spark, job, landing, output).awaitTermination()
-        last_arrival = datetime.strptime(landed[-1], f"{_DELIVERY}={_DELIVERY_TIME}")
-        rows = rows.where(F.col(job.arrival) > moment(last_arrival))
-    with staging_folder(spark, output, job.result.name) as waiting:
-        split = rows.withColumn(_DELIVERY, _delivery(rows, job.arrival, deliveries))
-        split.write.partitionBy(_DELIVERY).parquet(waiting)
-        for name in files.list_names(spark, waiting):
-            files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
-            follow(spark, job, landing, output).awaitTermination()
+    taken, folder = Deliveries(spark, output, job.result.name, job.arrival), f"{source}/{job.feed}.parquet"
+    may_stay = not (job.needs_order or isinstance(source, Database) or taken.paths())
+    names = files.list_names(spark, folder) if may_stay else []
+    if len(names) > 1 and not any("=" in name for name in names):
+        for pattern in (names[0], "*"):
+            follow(spark, job, folder, output, None, math.ceil(len(names) / deliveries), pattern).awaitTermination()
+    else:
+        if taken.paths():
+            follow(spark, job, taken.folder, output).awaitTermination()
+        feed, divide = read_source(spark, source, job.feed), partial(_delivery, job.arrival, deliveries)
+        for _ in taken.take(feed, lambda rows: rows.drop(*job.unused), divide):
+            follow(spark, job, taken.folder, output).awaitTermination()
     return Table(spark, output, job.result).read().drop(LOAD_TIME)
 
 
-def _delivery(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """The name of each row's delivery, among several of about equal size."""
-    quantiles = (F.approx_percentile(arrival, step / deliveries, 100) for step in range(1, deliveries))
-    borders = [time for time in rows.agg(*quantiles, F.max(arrival)).first() if time]
-    name = F.lit(None).cast("string")
-    for border in reversed(borders):
-        name = F.when(F.col(arrival) <= moment(border), border.strftime(_DELIVERY_TIME)).otherwise(name)
-    return name
+def _delivery(arrival: str, deliveries: int, rows: DataFrame) -> Column:
+    """The number of each row's delivery, among several of about equal size, as text that sorts in order."""
+    quantiles = (F.approx_percentile(arrival, (step + 1) / deliveries, 100) for step in range(deliveries))
+    beyond = ((F.col(arrival) > moment(border)).cast("int") for border in rows.agg(*quantiles).first()[:-1] if border)
+    return F.format_string("%06d", sum(beyond, F.lit(0)))

@@ -17,7 +17,12 @@ from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 from wardflow.streaming.feeds import StreamJob, replay
 
-STAY_REPORTS = TableSpec("stay_reports", SOURCE_TABLES["stays"].columns, key=("admission_no",))
+STAY_REPORTS = TableSpec(
+    "stay_reports",
+    SOURCE_TABLES["stays"].columns,
+    key=("admission_no",),
+    fold=("max(struct(arrived_at, patient_id, facility_id, is_valid, admitted_at, discharged_at, status_code))",),
+)
 OPEN_STAYS = TableSpec(
     "open_stays", "admission_no bigint, facility_id bigint, admitted_at timestamp_ntz", key=("admission_no",)
 )
@@ -126,7 +131,8 @@ def load_monitor(within: timedelta = timedelta(minutes=30)) -> StreamJob:
 
         return load_events(task_runs).writeStream.foreachBatch(apply)
 
-    return StreamJob("task_runs", "ended_at", OPEN_ALERTS, sink)
+    unused = ("try_number", "started_at", "retries", "retry_delay_s", "hospital_name")
+    return StreamJob("task_runs", "ended_at", OPEN_ALERTS, sink, unused=unused)
 
 
 def stream_current_inpatients(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

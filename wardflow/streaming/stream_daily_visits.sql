@@ -1,10 +1,5 @@
--- Visits that arrived on their day or the next, for the days that ended two days before the last such visit.
-WITH timely AS (
-    SELECT *, entered_at::DATE AS day
-    FROM visits
-    WHERE is_valid = 1 AND facility_id IS NOT NULL AND arrived_at::DATE - entered_at::DATE IN (0, 1)
-)
-SELECT facility_id, day, count(patient_id) AS visit_count
-FROM timely
-WHERE day + 3 <= (SELECT max(day) FROM timely)
+-- The visits that arrived on their day or the next.
+SELECT facility_id, entered_at::DATE AS day, count(patient_id) AS visit_count
+FROM visits
+WHERE is_valid = 1 AND facility_id IS NOT NULL AND arrived_at::DATE - entered_at::DATE IN (0, 1)
 GROUP BY ALL

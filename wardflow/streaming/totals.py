@@ -1,26 +1,29 @@
 """Streams that keep counts and sums per facility and period."""
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardflow.functions.times import as_utc_instant, day_of, floor_minutes, interval, utc_day
+from wardflow.functions.times import day_of, floor_minutes, interval
 from wardflow.metrics.billing import paid_receipts
 from wardflow.metrics.clinical import final_prescriptions
 from wardflow.metrics.exchange import countable_calls, record_and_token_counts
 from wardflow.metrics.shared import with_names
 from wardflow.operators.records import valid_rows
 from wardflow.operators.skew import can_broadcast
+from wardflow.scope import Scope
 from wardflow.session import concurrently
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
-from wardflow.sources.scratch import checkpointed
+from wardflow.sources.scratch import checkpointed, output_folder
 from wardflow.sources.spec import TableSpec
 from wardflow.sources.table import Table
 from wardflow.streaming.feeds import StreamJob, replay
 
 CLOSED_DAYS = TableSpec("closed_visit_days", "facility_id bigint, day date, visit_count bigint", period="day")
+VISIT_DAYS = TableSpec("live_visit_counts", CLOSED_DAYS.columns, key=("facility_id", "day"), period="day")
+DIVERTED_VISITS = TableSpec("diverted_visits", f"{SOURCE_TABLES['visits'].columns}, reason string", period="arrived_at")
 PRESCRIPTION_COUNTS = TableSpec(
     "live_prescription_counts",
     "facility_id bigint, day date, rx_count bigint",
@@ -61,28 +64,47 @@ def _add_counts(table: Table, additions: DataFrame, batch_id: int) -> None:
     table.merge(additions, add, batch_id)
 
 
+def _close_days(counts: Table, closed: Table, before: date | None, batch_id: int | None = None) -> None:
+    """Publish the counts of the days that follow the last closed one and precede ``before``."""
+    last = closed.last_day()
+    if not (last and before and before <= last):
+        days = counts.read(Scope(last, before))
+        closed.append(days.where(f"day > DATE '{last}'") if last else days, batch_id)
+
+
 def day_closer(grace: timedelta = _DAY) -> StreamJob:
-    """Appends each facility's visit count for a day once, when the watermark shows that the day has closed.
+    """Appends each facility's visit count for a day once, when a later day's visits show that it has closed.
 
-    The feed has to land in order of arrival. A visit counts if it arrived on its day or within ``grace``
-    after. One dated on a day that had not begun does not, since it would close other days early.
+    A visit counts if it arrived on its day or within ``grace`` after, and the day is still open. Every other
+    one goes to a side table with the reason. Spark's own watermark would drop those without a trace, and
+    could not be told to close the last days, so the open days wait in a table instead.
     """
 
     def sink(visits: DataFrame, output: str) -> DataStreamWriter:
-        table = Table(visits.sparkSession, output, CLOSED_DAYS)
-        timely = valid_rows(visits, "facility_id").where(_on_time(grace) & F.expr("arrived_at >= to_date(entered_at)"))
-        days = (
-            timely.withColumn("event_time", as_utc_instant("entered_at"))
-            # A visit's time may be almost a day ahead of its arrival, so the watermark waits that much longer.
-            .withWatermark("event_time", f"{(grace + _DAY).total_seconds()} seconds")
-            .groupBy("facility_id", F.window("event_time", "1 day"))
-            .agg(F.count("patient_id").alias("visit_count"))
-            .withColumn("day", utc_day("window.start"))
-        )
-        # The state store commits only if the whole batch is read, also when the table has it already.
-        return days.writeStream.foreachBatch(lambda closed, batch_id: table.append(checkpointed(closed), batch_id))
+        spark = visits.sparkSession
+        counts, closed, diverted = (Table(spark, output, spec) for spec in (VISIT_DAYS, CLOSED_DAYS, DIVERTED_VISITS))
+
+        def apply(arrivals: DataFrame, batch_id: int) -> None:
+            reason = (
+                F.when(F.isnull("entered_at"), "undated")
+                .when(F.expr("arrived_at < to_date(entered_at)"), "early")
+                .when(~_on_time(grace), "late")
+                .when(F.to_date("entered_at") <= F.lit(closed.last_day()), "closed")
+            )
+            judged = arrivals.withColumn("reason", reason)
+            days = judged.where("reason IS NULL").groupBy("facility_id", day_of("entered_at"))
+            concurrently(
+                spark,
+                lambda: _add_counts(counts, days.agg(F.count("patient_id").alias("visit_count")), batch_id),
+                lambda: diverted.append(judged.where("reason IS NOT NULL"), batch_id),
+            )
+            # This comes last, so that a batch that was cut short finds the same days to be open again.
+            if (newest := counts.last_day()) and newest - date.min > grace:
+                _close_days(counts, closed, (datetime.combine(newest, time.min) - grace).date(), batch_id)
+
+        return valid_rows(visits, "facility_id").writeStream.foreachBatch(apply)
 
-    return StreamJob("visits", "arrived_at", CLOSED_DAYS, sink, has_state=True)
+    return StreamJob("visits", "arrived_at", CLOSED_DAYS, sink, needs_order=True)
 
 
 def prescription_counter(grace: timedelta = _DAY) -> StreamJob:
@@ -127,7 +149,8 @@ def billing_keeper(payment_modes: DataFrame) -> StreamJob:
         updates = totals.writeStream.outputMode("update")
         return updates.foreachBatch(lambda changed, batch_id: table.upsert(checkpointed(changed), batch_id))
 
-    return StreamJob("payments", "arrived_at", BILLING_TOTALS, sink, has_state=True)
+    unused = ("receipt_no", "patient_id")
+    return StreamJob("payments", "arrived_at", BILLING_TOTALS, sink, has_state=True, unused=unused)
 
 
 def exchange_monitor() -> StreamJob:
@@ -149,9 +172,18 @@ def exchange_monitor() -> StreamJob:
     return StreamJob("exchange_log", "arrived_at", EXCHANGE_COUNTS, sink)
 
 
-def stream_daily_visits(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Stream visits into final daily counts, each published once when its day has closed."""
-    return replay(spark, day_closer(), source, output)
+def stream_daily_visits(
+    spark: SparkSession, source: Source, output: str | None = None, open_from: date | None = None
+) -> DataFrame:
+    """Stream visits into final daily counts, each published once, and divert the visits that miss their day.
+
+    When the table has been replayed, the days that are still open are closed, but for those from ``open_from`` on.
+    """
+    output = output_folder(spark, output)
+    replay(spark, day_closer(), source, output)
+    closed = Table(spark, output, CLOSED_DAYS)
+    _close_days(Table(spark, output, VISIT_DAYS), closed, open_from)
+    return closed.read()
 
 
 def stream_daily_prescriptions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
