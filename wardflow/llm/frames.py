@@ -1,10 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,20 +15,31 @@ from wardflow.sources.scratch import checkpointed
 
 SLICE_BYTES = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MATERIALIZING = {
+    # Shuffle files are released as soon as the checkpoint stands, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join hashes instead of sorting if Spark measures every partition of one side to be smaller than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows on shared storage, and have Spark release the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    usual = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    usual = {name: spark.conf.get(name) for name in settings}
     try:
-        # A DataFrame adopts the setting when it is created.
-        self_cleaning = rows.select("*")
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, usual)
-    return checkpointed(self_cleaning)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows on shared storage, with as little scratch space and sorting as Spark allows."""
+    with _temporarily(rows.sparkSession, _MATERIALIZING):
+        # A DataFrame adopts the cleanup setting when it is created.
+        return checkpointed(rows.select("*"))
 
 
 def document_key() -> Column:

@@ -16,18 +16,22 @@ fail go on to all other earlier lines.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.barrier import settled
 from wardflow.llm.frames import document_key, materialized
 from wardflow.llm.words import WORD_PATTERN
 from wardflow.operators.skew import Skew, lookup_join
 
 THRESHOLD = 0.8
 
-_RARITY_BUCKETS = 1 << 18
+_RARITY_BUCKETS = 1 << 15
+# A token's rank is its frequency class above this many bits of hash.
+_HASH_BITS = 25
+# Hot keys show in a fraction of the lines. Which keys count as hot affects the plan, never the result.
+_LINES_PER_SKEW_PROBE = 16
 # Each key carries its line's tokens only up to this many, since that costs the square of a line's length.
 _MOST_CARRIED_TOKENS = 64
 
@@ -48,6 +52,9 @@ class _Jaccard:
         """The most tokens of a set that any match may lack."""
         return f"({self.bottom - self.top}L * {size} div {self.bottom})"
 
+    def may_match_another(self, size: str) -> str:
+        return f"({self.bottom}L * {size} >= {self.top}L * ({size} + 1))"
+
     def smallest_with_spare(self, spare: str) -> str:
         gap = max(self.bottom - self.top, 1)
         return f"(({self.bottom}L * {spare} + {gap - 1}) div {gap})"
@@ -70,13 +77,12 @@ class _Jaccard:
         return f"shiftleft(1, int(log2(greatest({self.spare(size)}, 1) + 0.5D)))"
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD, key_rounds: int = 2) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Remove each line whose token set has a Jaccard similarity of ``threshold`` or more with an earlier line's.
 
     Lines end at line feeds, and tokens are verbatim words between ASCII white space. Lines are ordered by
     ``doc_id`` and position. The earlier line may be in the same document, and may itself be removed. Returns
-    every row with its remaining ``text``, ``n_lines`` that had tokens, and ``n_removed``. The join keys are
-    shuffled in ``key_rounds`` portions, which trades time for scratch space.
+    every row with its remaining ``text``, ``n_lines`` that had tokens, and ``n_removed``.
 
     Lines without tokens always stay, so null and empty texts are unchanged. Long lines are compared whole.
     A null id comes first, texts with one id are ordered by their hash, and rows that repeat both id and text
@@ -87,52 +93,69 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD, key_roun
         raise ValueError("The threshold has to be above 0.5 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(1000).as_integer_ratio())
     lines = docs.select(document_key().alias("document"), "text").select(
-        "document", F.posexplode(F.split("text", "\n")).alias("line_no", "content")
+        "document", F.posexplode(F.split(_spaced("\t\v\f\r"), "\n")).alias("line_no", "content")
     )
-    sets = materialized(_distinct_sets(lines, _rarity_table(lines), jaccard))
-    survivors = sets.join(_later_matches(sets, lines, jaccard, key_rounds), "line", "left_anti")
+    sets = materialized(_distinct_sets(lines, _rarity_table(docs), jaccard))
+    survivors = lookup_join(sets.select("line", "document", "line_no"), _later_matches(sets, lines, jaccard), ["line"], "left_anti")
     return _keep_lines(docs, survivors.groupBy("document").agg(F.collect_list("line_no").alias("kept")))
 
 
-def _words() -> Column:
-    return F.array_remove(F.split("content", r"[\x20\x09-\x0D]"), "")
+def _spaced(separators: str) -> Column:
+    """The text with spaces for these characters. Splitting at one character is far cheaper than at a class."""
+    text = F.col("text")
+    for separator in separators:
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return text
+
+
+def _token_set() -> Column:
+    return F.array_except(F.split("content", " "), F.array(F.lit("")))
 
 
 def _bucket(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
+    return F.crc32(word).bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
 
 
-def _rarity_table(lines: DataFrame) -> bytes:
-    """The binary logarithm of the corpus frequency, for a fixed number of hash buckets of tokens.
+def _rarity_table(docs: DataFrame) -> Column:
+    """A constant array with the frequency class, over the whole corpus, of a fixed number of hash buckets.
 
     The filters are exact under any order that all lines share, so collisions cost only selectivity.
     """
-    counts = lines.select(F.explode(_words()).alias("word")).groupBy(_bucket(F.col("word")).alias("id")).count()
-    every_bucket = lines.sparkSession.range(_RARITY_BUCKETS).join(counts, "id", "left")
-    entries = "sort_array(collect_list(id * 64 + floor(log2(2 + coalesce(count, 0)))))"
-    return every_bucket.selectExpr(f"array_join(transform({entries}, entry -> chr(entry % 64)), '')").first()[0].encode()
+    words = docs.select(F.explode(F.split(_spaced("\t\n\v\f\r"), " ")).alias("word"))
+    counts = dict(words.groupBy(_bucket(F.col("word"))).count().collect())
+    classes = (counts.get(bucket, 0).bit_length() << _HASH_BITS for bucket in range(_RARITY_BUCKETS))
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<int>")
 
 
-def _distinct_sets(lines: DataFrame, rarity: bytes, jaccard: _Jaccard) -> DataFrame:
-    """The first line of each token set, with its prefix and a ``line`` number that rises in corpus order."""
+def _distinct_sets(lines: DataFrame, rarity: Column, jaccard: _Jaccard) -> DataFrame:
+    """The first of all equal lines, with a ``line`` number, its set's ``size`` and ``parity``, and its ``prefix``.
 
-    def ranked(word: Column) -> Column:
-        frequency = F.ascii(F.substring(F.lit(rarity), _bucket(word) + 1, 1).cast("string"))
-        return F.shiftleft(frequency.cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))
+    Two tokens may get the same rank. Both stay in the list, so the filters can only pass too much.
+    """
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_words(), ranked)))
-    tokenized = lines.where(F.col("content").rlike(WORD_PATTERN)).select("document", "line_no", tokens.alias("tokens"))
-    summaries = _with_reach(tokenized.withColumn("size", F.size("tokens")), jaccard).selectExpr(
-        "xxhash64(tokens) AS digest",
-        "hash(tokens) AS check_digest",
+    def rank(word: Column) -> Column:
+        return F.get(rarity, _bucket(word)).bitwiseOR(F.shiftright(F.crc32(word), 32 - _HASH_BITS).cast("int"))
+
+    tokenized = settled(lines.withColumn("tokens", _token_set()), "tokens").where("size(tokens) > 0")
+    # A set too small to match any other needs no keys, provided that it is collapsed as a set.
+    identity = f"if({jaccard.may_match_another('size(tokens)')}, content, array_join(sort_array(tokens), ' '))"
+    ranked = tokenized.select(
+        "document",
+        "line_no",
+        F.expr(f"xxhash64({identity}) AS digest"),
+        F.expr(f"crc32({identity}) AS check_digest"),
+        F.size("tokens").alias("size"),
+        F.sort_array(F.transform("tokens", lambda word: F.coalesce(rank(word), F.lit(0)))).alias("ranks"),
+    )
+    summaries = _with_reach(ranked, jaccard).selectExpr(
+        "digest",
+        "check_digest",
         "size",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(shiftright(token, 32)))) AS parity",
-        """struct(document, line_no,
-            transform(slice(tokens, 1, greatest(reach, far_reach)), token -> int(token & 2147483647)) AS prefix) AS at""",
+        "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, rank)) AS parity",
+        "struct(document, line_no, slice(ranks, 1, greatest(reach, far_reach)) AS prefix) AS at",
     )
     firsts = summaries.groupBy("digest", "check_digest", "size", "parity").agg(F.min("at").alias("at"))
-    ordered = firsts.select("size", "parity", "at.*").orderBy("document.doc_id", "document.text_hash", "line_no")
-    return ordered.withColumn("line", F.monotonically_increasing_id())
+    return firsts.select(F.monotonically_increasing_id().alias("line"), "size", "parity", "at.*")
 
 
 def _with_reach(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -148,8 +171,8 @@ def _with_reach(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 def _prefix_keys(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """One row per pair of prefix tokens in one group, with the ``rest`` of tokens after the second."""
-    may_match_another_set = f"{jaccard.bottom}L * size >= {jaccard.top}L * (size + 1)"
-    seconds = _with_reach(sets.where(may_match_another_set), jaccard).selectExpr("*", "posexplode(prefix) AS (j, second)")
+    matchable = _with_reach(sets.where(jaccard.may_match_another("size")), jaccard)
+    seconds = matchable.selectExpr("*", "posexplode(prefix) AS (j, second)")
     pairs = seconds.selectExpr("*", "posexplode(prefix) AS (i, first)")
     same_group = "i < j AND (first ^ second) & (IF(j < reach, groups, 2 * groups) - 1) = 0"
     return pairs.where(same_group).selectExpr(
@@ -157,23 +180,27 @@ def _prefix_keys(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     )
 
 
-def _later_matches(sets: DataFrame, lines: DataFrame, jaccard: _Jaccard, key_rounds: int) -> DataFrame:
+def _later_matches(sets: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The ``line`` numbers of the sets that match an earlier one."""
-    keys = _prefix_keys(sets, jaccard)
-    skew = Skew.measure(keys, ["key"])
-    portions = (keys.where(F.pmod("key", F.lit(key_rounds)) == number) for number in range(key_rounds))
-    suspects = reduce(DataFrame.union, [materialized(_with_partners(part, skew, jaccard)) for part in portions])
-
-    places = materialized(sets.join(suspects.select("line").distinct(), "line").select("line", "document", "line_no"))
-    fetched = lookup_join(lines, places, ["document", "line_no"]).dropDuplicates(["line"])
-    hashed = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
-    tokens = materialized(fetched.select("line", hashed.alias("tokens")))
-
-    leaders = suspects.groupBy("key").agg(F.min("line").alias("earlier"))
-    followers = materialized(skew.join(suspects, leaders).where("line > earlier"))
-    settled = materialized(_verified(followers, tokens, jaccard))
-    unsettled = followers.join(settled, "line", "left_anti")
-    return materialized(settled.union(_match_followers(unsettled, followers, tokens, skew, jaccard)))
+    skew = Skew.measure(_prefix_keys(sets.where(F.col("line") % _LINES_PER_SKEW_PROBE == 0), jaccard), ["key"])
+    suspects = materialized(_with_partners(_prefix_keys(sets, jaccard), skew, jaccard))
+
+    # From here on only the suspected lines matter, and they go by numbers that rise in corpus order.
+    suspected = materialized(suspects.select("line").distinct())
+    places = materialized(lookup_join(sets.select("line", "document", "line_no"), suspected, ["line"], "left_semi"))
+    in_order = places.orderBy("document.doc_id", "document.text_hash", "line_no")
+    places = materialized(in_order.withColumn("turn", F.monotonically_increasing_id()))
+    fetched = lookup_join(lines, places, ["document", "line_no"]).dropDuplicates(["turn"])
+    hashed = F.transform(_token_set(), lambda word: F.xxhash64(word))
+    tokens = materialized(fetched.select(F.col("turn").alias("line"), hashed.alias("tokens")))
+    keys = lookup_join(suspects, places.select("line", "turn"), ["line"]).drop("line").withColumnRenamed("turn", "line")
+
+    leaders = keys.groupBy("key").agg(F.min("line").alias("earlier"))
+    followers = materialized(skew.join(keys, leaders).where("line > earlier"))
+    matched = materialized(_verified(followers, tokens, jaccard))
+    seekers = lookup_join(followers, matched, ["line"], "left_anti")
+    turns = matched.union(_match_followers(seekers, followers, tokens, skew, jaccard)).toDF("turn")
+    return materialized(places.join(turns, "turn", "left_semi").select("line"))
 
 
 def _with_partners(keys: DataFrame, skew: Skew, jaccard: _Jaccard) -> DataFrame:
@@ -196,8 +223,9 @@ def _match_followers(
     """The seekers that match any earlier line of one of their keys. Hot keys are salted on the side searched."""
     pieces = F.when(skew.is_hot, skew.pieces).otherwise(1)
     seekers = materialized(seekers.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1))))
-    sought = skew.join(followers, seekers.select("key").distinct(), "left_semi")
+    sought = lookup_join(followers, seekers.select("key").distinct(), ["key"], "left_semi")
     offers = materialized(sought.withColumn("salt", F.pmod(F.hash("line"), pieces)))
+    tokens = materialized(lookup_join(tokens, offers.select("line").distinct(), ["line"], "left_semi"))
     candidate = F.expr("a.key = b.key AND a.salt = b.salt AND a.line > b.line") & jaccard.plausible
 
     # A short line is verified inside the join, which stops at its first match and emits no pairs.
