@@ -1,17 +1,18 @@
 """Removing lines that resemble an earlier one, by an exact set-similarity join in DataFrame functions alone.
 
-Lines with equal token sets are collapsed first. The tokens of the others are ordered by rarity, and two
-lines become candidates only if they pass these filters, none of which can lose a match:
+Equal lines are collapsed first. The tokens of the others are ordered by rarity, and two lines become
+candidates only if they pass these filters, none of which can lose a match:
 
-- Prefix. Similar lines share ``g + 1`` tokens among their rarest few. Tokens are hashed into ``g`` groups, so
-  two of the shared ones fall into one group, and only such pairs serve as join keys. They are far more
+- Prefix. Similar lines share more than ``g`` tokens among their rarest few. Tokens are hashed into ``g`` groups,
+  so two of the shared ones fall into one group, and only such pairs serve as join keys. They are far more
   selective than single tokens (Wang et al., "Local similarity search for unstructured text", SIGMOD 2016).
 - Length and position, as in Xiao et al., "Efficient similarity joins for near duplicate detection", WWW 2008.
-- Parity. Each token flips one of 64 bits, so the bitmaps differ in no more places than the sets do.
+- Parity. Each token flips one of 64 bits, so the bitmaps differ in no more places than the sets do. That says
+  little about long lines, whose prefixes are therefore a little longer and have to share several keys.
 
 The question for a line is only whether *some* earlier line matches. So a large group of similar lines
-never becomes pairs: its members are verified against the earliest line of each key, and only those that
-fail go on to all other earlier lines.
+never becomes pairs: its members are verified against the earliest line of each key, the leader, and only
+those that fail go on to the key's other lines.
 """
 
 from dataclasses import dataclass
@@ -22,17 +23,19 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.barrier import settled
 from wardflow.llm.frames import document_key, materialized
-from wardflow.llm.words import WORD_PATTERN
 from wardflow.operators.skew import Skew, lookup_join
 
 THRESHOLD = 0.8
 
+# Below this similarity, two matching lines need not share as many tokens as the prefix filter counts on.
+_LOWEST_THRESHOLD = 0.55
+_OTHER_SPACES = "\t\v\f\r"
 _RARITY_BUCKETS = 1 << 15
 # A token's rank is its frequency class above this many bits of hash.
 _HASH_BITS = 25
 # Hot keys show in a fraction of the lines. Which keys count as hot affects the plan, never the result.
 _LINES_PER_SKEW_PROBE = 16
-# Each key carries its line's tokens only up to this many, since that costs the square of a line's length.
+# A difference is copied to each of its line's keys only up to this size, or the cost would grow with the square.
 _MOST_CARRIED_TOKENS = 64
 
 
@@ -48,33 +51,38 @@ class _Jaccard:
         both = self.top + self.bottom
         return f"(({self.top}L * ({size} + {other_size}) + {both - 1}) div {both})"
 
+    def distance(self, size: str, other_size: str) -> str:
+        """The most tokens that may be in only one of two such sets."""
+        return f"({size} + {other_size} - 2 * {self.overlap(size, other_size)})"
+
     def spare(self, size: str) -> str:
         """The most tokens of a set that any match may lack."""
         return f"({self.bottom - self.top}L * {size} div {self.bottom})"
 
-    def may_match_another(self, size: str) -> str:
-        return f"({self.bottom}L * {size} >= {self.top}L * ({size} + 1))"
-
     def smallest_with_spare(self, spare: str) -> str:
         gap = max(self.bottom - self.top, 1)
         return f"(({self.bottom}L * {spare} + {gap - 1}) div {gap})"
 
+    def may_match_another(self, size: str) -> str:
+        return f"({self.bottom}L * {size} >= {self.top}L * ({size} + 1))"
+
+    def groups(self, size: str) -> str:
+        """The number of token groups for a pair whose larger set has this size. Powers of two nest."""
+        return f"shiftleft(1, int(log2(greatest({self.spare(size)}, 1) + 0.5D)))"
+
     @property
     def plausible(self) -> Column:
-        """The length, positional and parity filters on key rows ``a`` and ``b``."""
-        overlap = self.overlap("a.size", "b.size")
+        """The length, parity and positional filters on key rows ``a`` and ``b``."""
+        groups = self.groups("greatest(a.size, b.size)")
         return F.expr(f"""
             {self.bottom}L * least(a.size, b.size) >= {self.top}L * greatest(a.size, b.size)
-            AND bit_count(a.parity ^ b.parity) <= a.size + b.size - 2 * {overlap}
-            AND least(a.rest, b.rest) + {self.groups("greatest(a.size, b.size)")} + 1 >= {overlap}""")
+            AND bit_count(a.parity ^ b.parity) <= {self.distance("a.size", "b.size")}
+            AND least(a.rest, b.rest) + {groups} + {_shared_keys(groups)} >= {self.overlap("a.size", "b.size")}""")
 
-    @property
-    def verified(self) -> Column:
-        return F.expr(f"size(array_intersect(a.tokens, b.tokens)) >= {self.overlap('size(a.tokens)', 'size(b.tokens)')}")
 
-    def groups(self, size: str) -> str:
-        """The number of token groups for a pair whose larger set has this size. Powers of two nest."""
-        return f"shiftleft(1, int(log2(greatest({self.spare(size)}, 1) + 0.5D)))"
+def _shared_keys(groups: str) -> str:
+    """How many more tokens than ``groups`` the prefixes of a match share. Each of them completes a common key."""
+    return f"(1 + {groups} div 8)"
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,23 +97,20 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     are one document and get one result. Other columns pass, unless they are named like the two counts. An
     empty table stays empty.
     """
-    if not 0.5 < threshold <= 1:
-        raise ValueError("The threshold has to be above 0.5 and at most 1")
+    if not _LOWEST_THRESHOLD <= threshold <= 1:
+        raise ValueError(f"The threshold has to be between {_LOWEST_THRESHOLD} and 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(1000).as_integer_ratio())
-    lines = docs.select(document_key().alias("document"), "text").select(
-        "document", F.posexplode(F.split(_spaced("\t\v\f\r"), "\n")).alias("line_no", "content")
-    )
-    sets = materialized(_distinct_sets(lines, _rarity_table(docs), jaccard))
-    survivors = lookup_join(sets.select("line", "document", "line_no"), _later_matches(sets, lines, jaccard), ["line"], "left_anti")
-    return _keep_lines(docs, survivors.groupBy("document").agg(F.collect_list("line_no").alias("kept")))
+    texts = docs.select(document_key().alias("document"), "text")
+    sets = materialized(_distinct_sets(texts, _rarity_table(texts), jaccard))
+    matched = _later_matches(sets, texts, jaccard)
+    return _keep_lines(docs, lookup_join(sets.select("line", "document", "line_no"), matched, ["line"], "left_anti"))
 
 
-def _spaced(separators: str) -> Column:
-    """The text with spaces for these characters. Splitting at one character is far cheaper than at a class."""
-    text = F.col("text")
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return text
+def _lines() -> Column:
+    """The lines of ``text``, with spaces for all white space: one character is far cheaper to split at."""
+    has_others = F.expr(" OR ".join(f"contains(text, chr({ord(space)}))" for space in _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")).otherwise(F.col("text"))
+    return F.split(spaced, "\n")
 
 
 def _token_set() -> Column:
@@ -116,43 +121,39 @@ def _bucket(word: Column) -> Column:
     return F.crc32(word).bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
 
 
-def _rarity_table(docs: DataFrame) -> Column:
+def _rarity_table(texts: DataFrame) -> Column:
     """A constant array with the frequency class, over the whole corpus, of a fixed number of hash buckets.
 
     The filters are exact under any order that all lines share, so collisions cost only selectivity.
     """
-    words = docs.select(F.explode(F.split(_spaced("\t\n\v\f\r"), " ")).alias("word"))
+    words = texts.select(F.explode(_lines()).alias("content")).select(F.explode(F.split("content", " ")).alias("word"))
     counts = dict(words.groupBy(_bucket(F.col("word"))).count().collect())
     classes = (counts.get(bucket, 0).bit_length() << _HASH_BITS for bucket in range(_RARITY_BUCKETS))
     return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<int>")
 
 
-def _distinct_sets(lines: DataFrame, rarity: Column, jaccard: _Jaccard) -> DataFrame:
+def _distinct_sets(texts: DataFrame, rarity: Column, jaccard: _Jaccard) -> DataFrame:
     """The first of all equal lines, with a ``line`` number, its set's ``size`` and ``parity``, and its ``prefix``.
 
     Two tokens may get the same rank. Both stay in the list, so the filters can only pass too much.
     """
 
     def rank(word: Column) -> Column:
-        return F.get(rarity, _bucket(word)).bitwiseOR(F.shiftright(F.crc32(word), 32 - _HASH_BITS).cast("int"))
+        hashed = F.shiftright(F.crc32(word), 32 - _HASH_BITS).cast("int")
+        # Spark sorts an array much faster if it knows that there are no nulls.
+        return F.coalesce(F.get(rarity, _bucket(word)), F.lit(0)).bitwiseOR(hashed)
 
-    tokenized = settled(lines.withColumn("tokens", _token_set()), "tokens").where("size(tokens) > 0")
+    lines = settled(texts, "document").select("document", F.posexplode(_lines()).alias("line_no", "content"))
+    ranked = lines.where("ltrim(content) != ''").withColumn("ranks", F.sort_array(F.transform(_token_set(), rank)))
     # A set too small to match any other needs no keys, provided that it is collapsed as a set.
-    identity = f"if({jaccard.may_match_another('size(tokens)')}, content, array_join(sort_array(tokens), ' '))"
-    ranked = tokenized.select(
-        "document",
-        "line_no",
-        F.expr(f"xxhash64({identity}) AS digest"),
-        F.expr(f"crc32({identity}) AS check_digest"),
-        F.size("tokens").alias("size"),
-        F.sort_array(F.transform("tokens", lambda word: F.coalesce(rank(word), F.lit(0)))).alias("ranks"),
-    )
-    summaries = _with_reach(ranked, jaccard).selectExpr(
-        "digest",
-        "check_digest",
+    as_set = F.array_join(F.sort_array(_token_set()), " ")
+    identity = F.when(F.expr(jaccard.may_match_another("size")), F.col("content")).otherwise(as_set)
+    summaries = _with_reach(ranked.withColumn("size", F.size("ranks")), jaccard).select(
+        F.xxhash64(identity).alias("digest"),
+        F.crc32(identity).alias("check_digest"),
         "size",
-        "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, rank)) AS parity",
-        "struct(document, line_no, slice(ranks, 1, greatest(reach, far_reach)) AS prefix) AS at",
+        F.expr("aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, rank)) AS parity"),
+        F.expr("struct(document, line_no, slice(ranks, 1, greatest(reach, far_reach)) AS prefix) AS at"),
     )
     firsts = summaries.groupBy("digest", "check_digest", "size", "parity").agg(F.min("at").alias("at"))
     return firsts.select(F.monotonically_increasing_id().alias("line"), "size", "parity", "at.*")
@@ -164,8 +165,8 @@ def _with_reach(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     far_spare = f"size - {jaccard.overlap('size', longer)}"
     return sets.selectExpr("*", f"{jaccard.groups('size')} AS groups").selectExpr(
         "*",
-        f"int({jaccard.spare('size')} + groups + 1) AS reach",
-        f"int(IF({far_spare} < 0, 0, {far_spare} + 2 * groups + 1)) AS far_reach",
+        f"int({jaccard.spare('size')} + groups + {_shared_keys('groups')}) AS reach",
+        f"int(IF({far_spare} < 0, 0, {far_spare} + 2 * groups + {_shared_keys('2 * groups')})) AS far_reach",
     )
 
 
@@ -180,26 +181,25 @@ def _prefix_keys(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     )
 
 
-def _later_matches(sets: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _later_matches(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The ``line`` numbers of the sets that match an earlier one."""
     skew = Skew.measure(_prefix_keys(sets.where(F.col("line") % _LINES_PER_SKEW_PROBE == 0), jaccard), ["key"])
-    suspects = materialized(_with_partners(_prefix_keys(sets, jaccard), skew, jaccard))
+    shared = materialized(_with_partners(_prefix_keys(sets, jaccard), skew, jaccard))
+    enough = shared.groupBy("line", "size").count().where(f"count >= {_shared_keys(jaccard.groups('size'))}")
+    suspects = materialized(lookup_join(sets, materialized(enough.select("line")), ["line"]).drop("prefix"))
 
     # From here on only the suspected lines matter, and they go by numbers that rise in corpus order.
-    suspected = materialized(suspects.select("line").distinct())
-    places = materialized(lookup_join(sets.select("line", "document", "line_no"), suspected, ["line"], "left_semi"))
-    in_order = places.orderBy("document.doc_id", "document.text_hash", "line_no")
-    places = materialized(in_order.withColumn("turn", F.monotonically_increasing_id()))
-    fetched = lookup_join(lines, places, ["document", "line_no"]).dropDuplicates(["turn"])
-    hashed = F.transform(_token_set(), lambda word: F.xxhash64(word))
-    tokens = materialized(fetched.select(F.col("turn").alias("line"), hashed.alias("tokens")))
-    keys = lookup_join(suspects, places.select("line", "turn"), ["line"]).drop("line").withColumnRenamed("turn", "line")
+    in_order = suspects.orderBy("document.doc_id", "document.text_hash", "line_no")
+    places = materialized(in_order.selectExpr("line", "document", "line_no", "monotonically_increasing_id() AS turn"))
+    tokens = _fetch_tokens(texts, places.selectExpr("turn AS line", "document", "line_no"))
+    keys = lookup_join(shared, places.select("line", "turn"), ["line"]).drop("line").withColumnRenamed("turn", "line")
 
     leaders = keys.groupBy("key").agg(F.min("line").alias("earlier"))
     followers = materialized(skew.join(keys, leaders).where("line > earlier"))
-    matched = materialized(_verified(followers, tokens, jaccard))
-    seekers = lookup_join(followers, matched, ["line"], "left_anti")
-    turns = matched.union(_match_followers(seekers, followers, tokens, skew, jaccard)).toDF("turn")
+    compared = materialized(_compare(followers, tokens, jaccard))
+    matched = materialized(compared.where("is_match").select("line").distinct())
+    seekers = materialized(lookup_join(followers, matched, ["line"], "left_anti"))
+    turns = matched.union(_match_followers(seekers, followers, compared, tokens, skew, jaccard)).toDF("turn")
     return materialized(places.join(turns, "turn", "left_semi").select("line"))
 
 
@@ -210,38 +210,71 @@ def _with_partners(keys: DataFrame, skew: Skew, jaccard: _Jaccard) -> DataFrame:
     return usual.alias("a").join(usual.alias("b"), partnered, "left_semi").union(keys.where(skew.is_hot))
 
 
-def _verified(pairs: DataFrame, tokens: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each ``line`` that truly matches an ``earlier`` line that it is paired with."""
+def _fetch_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The whole token set of each ``line`` in ``places``, as 64-bit hashes."""
+    lines = settled(texts, "document").select("document", F.posexplode(_lines()).alias("line_no", "content"))
+    hashed = F.transform(_token_set(), lambda word: F.xxhash64(word))
+    tokens = materialized(lookup_join(lines, places, ["document", "line_no"]).select("line", hashed.alias("tokens")))
+    has_repeated_rows = tokens.count() > places.count()
+    return materialized(tokens.dropDuplicates(["line"])) if has_repeated_rows else tokens
+
+
+def _compare(pairs: DataFrame, tokens: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Verify each ``line`` against an ``earlier`` one, and keep their symmetric ``difference`` if it is small."""
     halves = pairs.select("line", "earlier").distinct().join(tokens, "line").alias("a")
-    matches = F.expr("a.earlier = b.line") & jaccard.verified
-    return halves.join(tokens.alias("b"), matches, "left_semi").select("line").distinct()
+    both = halves.join(tokens.alias("b"), F.expr("a.earlier = b.line")).selectExpr(
+        "a.*", "b.tokens AS others", "array_except(a.tokens, b.tokens) AS own"
+    )
+    distance = "2 * size(own) + size(others) - size(tokens)"
+    return settled(both, "own").selectExpr(
+        "line",
+        "earlier",
+        f"{distance} <= {jaccard.distance('size(tokens)', 'size(others)')} AS is_match",
+        f"if({distance} <= {_MOST_CARRIED_TOKENS}, concat(own, array_except(others, tokens)), NULL) AS difference",
+    )
 
 
 def _match_followers(
-    seekers: DataFrame, followers: DataFrame, tokens: DataFrame, skew: Skew, jaccard: _Jaccard
+    seekers: DataFrame, followers: DataFrame, compared: DataFrame, tokens: DataFrame, skew: Skew, jaccard: _Jaccard
 ) -> DataFrame:
     """The seekers that match any earlier line of one of their keys. Hot keys are salted on the side searched."""
+    sought = seekers.groupBy("key").agg(F.max("line").alias("last_seeker"))
+    offers = lookup_join(followers, sought, ["key"]).where("line < last_seeker")
     pieces = F.when(skew.is_hot, skew.pieces).otherwise(1)
-    seekers = materialized(seekers.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1))))
-    sought = lookup_join(followers, seekers.select("key").distinct(), ["key"], "left_semi")
-    offers = materialized(sought.withColumn("salt", F.pmod(F.hash("line"), pieces)))
-    tokens = materialized(lookup_join(tokens, offers.select("line").distinct(), ["line"], "left_semi"))
+    seekers = seekers.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    offers = offers.withColumn("salt", F.pmod(F.hash("line"), pieces))
+    a = materialized(seekers.join(compared, ["line", "earlier"])).alias("a")
+    b = materialized(offers.join(compared, ["line", "earlier"])).alias("b")
     candidate = F.expr("a.key = b.key AND a.salt = b.salt AND a.line > b.line") & jaccard.plausible
 
-    # A short line is verified inside the join, which stops at its first match and emits no pairs.
-    short = F.col("size") <= _MOST_CARRIED_TOKENS
-    carried = offers.where(F.col("size") < 2 * _MOST_CARRIED_TOKENS).join(tokens, "line").alias("b")
-    found = seekers.where(short).join(tokens, "line").alias("a").join(carried, candidate & jaccard.verified, "left_semi")
-    pairs = seekers.where(~short).alias("a").join(offers.alias("b"), candidate).selectExpr("a.line", "b.line AS earlier")
-    return found.select("line").union(_verified(pairs, tokens, jaccard))
+    # Two lines differ exactly where their differences from the key's leader do. Where those are at hand, the
+    # join itself verifies, stops at a line's first match and emits no pairs.
+    distance = "size(a.difference) + size(b.difference) - 2 * size(array_intersect(a.difference, b.difference))"
+    at_hand = F.expr("a.difference IS NOT NULL AND b.difference IS NOT NULL")
+    is_match = F.expr(f"{distance} <= {jaccard.distance('a.size', 'b.size')}")
+    found = a.join(b, candidate & at_hand & is_match, "left_semi")
 
+    pairs = materialized(a.join(b, candidate & ~at_hand).selectExpr("a.line", "b.line AS earlier").distinct())
+    paired = pairs.selectExpr("explode(array(line, earlier)) AS line").distinct()
+    verified = _compare(pairs, lookup_join(tokens, paired, ["line"], "left_semi"), jaccard)
+    return found.select("line").union(verified.where("is_match").select("line"))
+
+
+def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Rebuild the texts from their blank lines and the ``line_no`` of the survivors."""
+    # Bit masks shrink the rows on the way to the shuffle, which lists of numbers would not.
+    masks = survivors.groupBy("document.doc_id", "document.text_hash", F.expr("line_no - line_no % 64 AS first")).agg(
+        F.expr("bit_or(shiftleft(1L, line_no)) AS mask"), F.max("line_no").alias("last")
+    )
+    numbers = F.expr("filter(sequence(first, last), number -> shiftright(mask, number) & 1 = 1)")
+    kept = masks.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(F.collect_list(numbers).alias("kept"))
 
-def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     rows = docs.drop("n_lines", "n_removed").select(F.struct("*").alias("row"), document_key().alias("document"))
     split = rows.join(kept, "document", "left").select(
-        "row", F.split("row.text", "\n").alias("lines"), F.coalesce("kept", F.array()).alias("kept")
+        "row", F.split("row.text", "\n").alias("lines"), F.coalesce(F.flatten("kept"), F.array()).alias("kept")
     )
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD_PATTERN), number)))
+    spaces = F.lit(f" {_OTHER_SPACES}")
+    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(F.ltrim(line, spaces) == "", number)))
     text = F.expr(r"array_join(transform(sort_array(concat(kept, blank)), number -> lines[number]), '\n')")
     rebuilt = split.withColumn("blank", blank).select(
         F.col("row").withField("text", text).alias("row"),
