@@ -91,7 +91,7 @@ def test_a_running_stream_takes_up_files_as_they_land(spark, tmp_path, output):
 
 
 def test_a_later_replay_takes_up_only_what_has_arrived_since(spark, source, output):
-    saves = [{"arrived_at": "2024-01-15 12:00"}, {"arrived_at": "2024-01-15 12:00:00.000001"}]
+    saves = [{"rx_no": 1, "arrived_at": "2024-01-15 12:00"}, {"rx_no": 2, "arrived_at": "2024-01-15 12:00:00.000001"}]
     for known in (1, 2, 2):
         counts = totals.stream_daily_prescriptions(spark, source(prescriptions=saves[:known]), output)
         assert rows_of(counts, "rx_count") == [(known,)]

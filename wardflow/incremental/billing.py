@@ -61,7 +61,7 @@ def restate_late_billing(spark: SparkSession, source: Source, since: datetime, o
     payments = read_source(spark, source, "payments")
     totals = Table(spark, output_folder(spark, output), RUNNING_TOTALS)
     is_later = F.col("arrived_at") >= moment(since)
-    for batch, position in new_batches(totals, payments, "arrived_at", is_later, lambda rows: rows.drop("patient_id")):
+    for batch, position in new_batches(totals, payments.drop("receipt_no", "patient_id"), "arrived_at", is_later):
         totals.merge(checkpointed(_totals_of(batch)), add_totals, position)
     kept = F.col("last_arrival") < moment(since)
     restatement = {
@@ -78,6 +78,6 @@ def merge_receipt_corrections(spark: SparkSession, source: Source, output: str |
     """
     receipts = Table(spark, output_folder(spark, output), CURRENT_RECEIPTS)
     payments, month = read_source(spark, source, "payments"), month_start("arrived_at")
-    for batch, position in new_batches(receipts, payments, "arrived_at", month, CURRENT_RECEIPTS.conform):
+    for batch, position in new_batches(receipts, payments, "arrived_at", month):
         receipts.append(batch, position)
     return receipts.read().drop("is_valid")

@@ -3,6 +3,7 @@
 A mark such as "everything up to this time" loses the rows that tie with it, that are stamped too early, or that
 follow one stamped far in the future. So the rows taken are kept, as numbered deliveries. A later run compares
 the two sides' counts per day of arrival, which reads one column, and subtracts rows only where they differ.
+The table may gain rows and drop whole old days, but a row in it must not change.
 """
 
 from collections.abc import Callable, Iterator
