@@ -12,7 +12,7 @@ _STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 128, 0.01, 1e-3
 _CALIBRATION_SHARE = 0.2
 _TEMPERATURES = np.geomspace(0.2, 10, 200)
 # Keeps a feature that hardly varies among the examples from being blown up into noise.
-_SMALLEST_SCALE = 0.02
+_SMALLEST_SCALE = 0.2
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.frames import text_slices, with_text_columns
 from wardflow.llm.network import Network, fit_network
-from wardflow.llm.ragged import owners, pack, run_heads, unpack
+from wardflow.llm.ragged import owners, pack, row_sums, run_heads, unpack
 from wardflow.llm.words import Words, scramble
 
 MAX_TRAINING_ROWS = 20_000
 
 _TABLE_ROWS, _TABLE_PARTS, _DIMENSIONS = 1 << 16, 256, 32
 _NONZEROS = 2
-_FEATURES = 3 * _DIMENSIONS + 3
+_FEATURES = 3 * _DIMENSIONS + 5
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,7 @@ def _shape_hashes(words: Words) -> np.ndarray:
 
 
 def _pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean and spread of its context vectors, the mean of its shape vectors, and their number."""
+    """Per text: its context vectors' mean, spread, number and repetition, and its shape vectors' mean."""
     words = Words.split(texts)
     rows, counts = _table_rows(words.hashes()), words.counts
     divisor = np.maximum(counts, 1)[:, None]
@@ -158,4 +158,6 @@ def _pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
     cells = owners(counts) * _DIMENSIONS
     shapes = sum(np.bincount(cells + place, sign, sums.size) for place, sign in _index_entries(_shape_hashes(words)))
     sizes = [np.log1p(counts), np.log1p(distinct), 1 / np.sqrt(1 + distinct)]
-    return np.column_stack([means, spreads, shapes.reshape(sums.shape) / divisor, *sizes]).astype(np.float32)
+    stutters = row_sums(~run_heads(rows, cells), words.offsets)
+    repetition = [sizes[0] - sizes[1], stutters / (counts + 3)]
+    return np.column_stack([means, spreads, shapes.reshape(sums.shape) / divisor, *sizes, *repetition]).astype(np.float32)
