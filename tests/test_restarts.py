@@ -119,7 +119,8 @@ def test_a_small_batch_on_a_long_history_writes_only_itself(spark, source, outpu
     seen_again = {"response_id": 900, "fetched_at": "2024-02-20", "payload": payload(profile("user7"))}
     for receipts, polls in (([], []), ([cancellation], [seen_again]), ([cancellation, outdated], [seen_again])):
         folder = source(payments=payments + receipts, profile_payloads=responses + polls)
-        merge_receipt_corrections(spark, folder, output)
-        upsert_profiles(spark, folder, output)
+        arrived_from = date(2024, 2, 5) if receipts else None
+        merge_receipt_corrections(spark, folder, output, arrived_from)
+        upsert_profiles(spark, folder, output, arrived_from)
     assert (rows_written(CURRENT_RECEIPTS), rows_written(CURRENT_PROFILES)) == (502, 501)
     assert [read_table(spark, output, spec.name).count() for spec in (CURRENT_RECEIPTS, CURRENT_PROFILES)] == [499, 500]

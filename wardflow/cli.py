@@ -44,6 +44,8 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "required": True, "help": "the day on which the job runs"},
     "day": {"type": date.fromisoformat, "required": True, "help": "the local day to work on"},
     "since": {"type": datetime.fromisoformat, "required": True, "help": "show what has changed since this time"},
+    "arrived_from": {"type": date.fromisoformat, "help": "look for new rows from this day on; default all days"},
+    "open_from": {"type": date.fromisoformat, "help": "leave this day and later ones open; default close all"},
     "first_load_at": {"type": datetime.fromisoformat, "default": datetime.max, "help": "cut-off for a new table"},
     "repeats": {"type": int, "default": 0, "help": "write the reload this many more times, as a rehearsal"},
     "stop_after_loads": {"type": int, "default": 0, "help": "rehearse a crash after this many months"},

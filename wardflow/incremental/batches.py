@@ -10,7 +10,11 @@ from wardflow.sources.table import Table
 
 
 def new_batches(
-    table: Table, feed: DataFrame, arrival: str, batch: Column, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    table: Table,
+    feed: DataFrame,
+    arrival: str,
+    batch: Column,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Iterator[tuple[DataFrame, int]]:
     """The rows that the table lacks, divided by the value of ``batch``, each with the position to store it under.
 

@@ -1,6 +1,6 @@
 """Current receipts and daily totals that follow the payments feed."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from wardflow.functions.times import day_of, moment, month_start
 from wardflow.incremental.batches import new_batches
 from wardflow.metrics.billing import paid_receipts
 from wardflow.operators.records import stack
+from wardflow.scope import Scope
 from wardflow.sources.catalog import SOURCE_TABLES, Source, read_source
 from wardflow.sources.scratch import checkpointed, output_folder
 from wardflow.sources.spec import TableSpec
@@ -71,13 +72,16 @@ def restate_late_billing(spark: SparkSession, source: Source, since: datetime, o
     return totals.read().withColumns(restatement).drop("last_arrival")
 
 
-def merge_receipt_corrections(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def merge_receipt_corrections(
+    spark: SparkSession, source: Source, output: str | None = None, arrived_from: date | None = None
+) -> DataFrame:
     """Keep a table of current receipts by upserting corrected versions and deleting cancelled ones.
 
     Each month of arrivals is appended as changes, so a batch costs the same however long the history is.
+    With ``arrived_from``, the days before it are not even searched for new rows.
     """
     receipts = Table(spark, output_folder(spark, output), CURRENT_RECEIPTS)
-    payments, month = read_source(spark, source, "payments"), month_start("arrived_at")
-    for batch, position in new_batches(receipts, payments, "arrived_at", month):
+    payments = Scope(arrived_from).select(read_source(spark, source, "payments"), "arrived_at")
+    for batch, position in new_batches(receipts, payments, "arrived_at", month_start("arrived_at")):
         receipts.append(batch, position)
     return receipts.read().drop("is_valid")

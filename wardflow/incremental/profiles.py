@@ -1,10 +1,13 @@
 """One current profile per user name, in place of one row per poll."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.times import month_start
 from wardflow.incremental.batches import new_batches
 from wardflow.ingest.profiles import first_profiles
+from wardflow.scope import Scope
 from wardflow.sources.catalog import Source, read_source
 from wardflow.sources.scratch import output_folder
 from wardflow.sources.spec import TableSpec
@@ -31,10 +34,15 @@ def sightings(responses: DataFrame) -> DataFrame:
     return first_profiles(responses).selectExpr("response_id", "fetched_at", accepted)
 
 
-def upsert_profiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep one current profile per user name by upserting the polled responses, month after month."""
+def upsert_profiles(
+    spark: SparkSession, source: Source, output: str | None = None, arrived_from: date | None = None
+) -> DataFrame:
+    """Keep one current profile per user name by upserting the polled responses, month after month.
+
+    With ``arrived_from``, the days before it are not even searched for new responses.
+    """
     profiles = Table(spark, output_folder(spark, output), CURRENT_PROFILES)
-    responses = read_source(spark, source, "profile_payloads")
+    responses = Scope(arrived_from).select(read_source(spark, source, "profile_payloads"), "fetched_at")
     for batch, position in new_batches(profiles, responses, "fetched_at", month_start("fetched_at"), sightings):
         seen_once = batch.where("profile IS NOT NULL").selectExpr(
             "profile.*",

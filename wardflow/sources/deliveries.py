@@ -6,7 +6,7 @@ the two sides' counts per day of arrival, which reads one column, and subtracts
 The table may gain rows and drop whole old days, but a row in it must not change.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +44,18 @@ class Deliveries:
     def _unseen(self, feed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not (paths := self.paths()):
             return keep(feed)
+        offered = self._rows_by_day(feed)
         taken = self.spark.read.schema(keep(feed).schema).parquet(*paths)
-        offered, held = (rows.groupBy(F.to_date(self.arrival).alias("day")).count() for rows in (feed, taken))
-        days = [day for (day,) in offered.subtract(held).selectExpr("string(day)").collect()]
-        if not days:
-            return keep(feed).limit(0)
-        # The lower bound reaches the scan, where the list alone would not.
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        earliest = f"array_min(array({listed}))::timestamp_ntz"
-        changed = f"to_date({self.arrival}) IN ({listed}) AND {self.arrival} >= {earliest}"
+        held = self._rows_by_day(taken.where(self._on(offered)))
+        changed = self._on([day for day, count in offered.items() if count != held.get(day)])
         return keep(feed.where(changed)).exceptAll(taken.where(changed))
+
+    def _rows_by_day(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(F.unix_date(F.to_date(self.arrival))).count().collect())
+
+    def _on(self, days: Collection[int]) -> str:
+        """Whether a row arrived on one of the days. The lower bound reaches the scan, where the list would not."""
+        if not days:
+            return "false"
+        earliest = f"date_from_unix_date({min(days)})::timestamp_ntz"
+        return f"{self.arrival} >= {earliest} AND unix_date(to_date({self.arrival})) IN ({', '.join(map(str, days))})"

@@ -9,6 +9,7 @@ Months that a load does not touch are neither read nor rewritten, and no file is
 import json
 from collections import defaultdict
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
@@ -117,7 +118,9 @@ class Table:
         if not self.has_applied(position):
             self._publish(self.spec.conform(rows), [], position)
             if small := self._small_folders():
-                self._publish(self.spec.folded(self._read_folders(small)), small)
+                # The rows are in, so losing this race to another writer is no failure.
+                with suppress(FileExistsError):
+                    self._publish(self.spec.folded(self._read_folders(small)), small)
 
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING, position: Position = None) -> None:
         """Make ``rows`` the table's whole content within ``scope`` and keep every row outside it."""
