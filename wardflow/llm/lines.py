@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.barrier import settled
 from wardflow.llm.frames import document_key, materialized
-from wardflow.operators.skew import Skew, lookup_join
+from wardflow.operators.skew import Skew, can_broadcast, lookup_join
 
 THRESHOLD = 0.8
 
@@ -70,14 +70,15 @@ class _Jaccard:
         """The number of token groups for a pair whose larger set has this size. Powers of two nest."""
         return f"shiftleft(1, int(log2(greatest({self.spare(size)}, 1) + 0.5D)))"
 
-    @property
-    def plausible(self) -> Column:
-        """The length, parity and positional filters on key rows ``a`` and ``b``."""
-        groups = self.groups("greatest(a.size, b.size)")
+    def plausible(self, size: str = "{0}size", rest: str = "{0}rest") -> Column:
+        """The length, parity and positional filters on key rows ``a`` and ``b``, given how to read two fields."""
+        sizes, rests = ([field.format(side) for side in ("a.", "b.")] for field in (size, rest))
+        smaller, larger = (f"{extreme}({', '.join(sizes)})" for extreme in ("least", "greatest"))
+        groups = self.groups(larger)
         return F.expr(f"""
-            {self.bottom}L * least(a.size, b.size) >= {self.top}L * greatest(a.size, b.size)
-            AND bit_count(a.parity ^ b.parity) <= {self.distance("a.size", "b.size")}
-            AND least(a.rest, b.rest) + {groups} + {_shared_keys(groups)} >= {self.overlap("a.size", "b.size")}""")
+            {self.bottom}L * {smaller} >= {self.top}L * {larger}
+            AND bit_count(a.parity ^ b.parity) <= {self.distance(*sizes)}
+            AND least({", ".join(rests)}) + {groups} + {_shared_keys(groups)} >= {self.overlap(*sizes)}""")
 
 
 def _shared_keys(groups: str) -> str:
@@ -144,7 +145,8 @@ def _distinct_sets(texts: DataFrame, rarity: Column, jaccard: _Jaccard) -> DataF
         return F.coalesce(F.get(rarity, _bucket(word)), F.lit(0)).bitwiseOR(hashed)
 
     lines = settled(texts, "document").select("document", F.posexplode(_lines()).alias("line_no", "content"))
-    ranked = lines.where("ltrim(content) != ''").withColumn("ranks", F.sort_array(F.transform(_token_set(), rank)))
+    ranks = F.sort_array(F.transform(_token_set().cast("array<binary>"), rank))
+    ranked = lines.where("ltrim(content) != ''").withColumn("ranks", ranks)
     # A set too small to match any other needs no keys, provided that it is collapsed as a set.
     as_set = F.array_join(F.sort_array(_token_set()), " ")
     identity = F.when(F.expr(jaccard.may_match_another("size")), F.col("content")).otherwise(as_set)
@@ -176,8 +178,9 @@ def _prefix_keys(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     seconds = matchable.selectExpr("*", "posexplode(prefix) AS (j, second)")
     pairs = seconds.selectExpr("*", "posexplode(prefix) AS (i, first)")
     same_group = "i < j AND (first ^ second) & (IF(j < reach, groups, 2 * groups) - 1) = 0"
+    # Two ranks hold about six bytes of hash. More would only keep the shuffle from compressing.
     return pairs.where(same_group).selectExpr(
-        "xxhash64(first, second) AS key", "parity", "line", "size", "size - j - 1 AS rest"
+        "shiftleft(xxhash64(first, second), 16) AS key", "parity", "line", "size", "size - j - 1 AS rest"
     )
 
 
@@ -205,16 +208,24 @@ def _later_matches(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> Data
 
 def _with_partners(keys: DataFrame, skew: Skew, jaccard: _Jaccard) -> DataFrame:
     """The key rows that pass the filters with some other line. Those of hot keys go on without that join."""
-    usual = keys.where(~skew.is_hot)
-    partnered = F.expr("a.key = b.key AND a.line != b.line") & jaccard.plausible
-    return usual.alias("a").join(usual.alias("b"), partnered, "left_semi").union(keys.where(skew.is_hot))
+    # This is the largest shuffle, so two small numbers cross it in one field, to be taken apart in the condition.
+    packed = keys.selectExpr("key", "parity", "line", "shiftleft(bigint(rest), 32) | size AS sizes")
+    usual = packed.where(~skew.is_hot)
+    size, rest = "int({0}sizes & 2147483647)", "int(shiftright({0}sizes, 32))"
+    partnered = F.expr("a.key = b.key AND a.line != b.line") & jaccard.plausible(size, rest)
+    shared = usual.alias("a").join(usual.alias("b"), partnered, "left_semi").union(packed.where(skew.is_hot))
+    return shared.selectExpr("key", "parity", "line", f"{size.format('')} AS size", f"{rest.format('')} AS rest")
 
 
 def _fetch_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The whole token set of each ``line`` in ``places``, as 64-bit hashes."""
-    lines = settled(texts, "document").select("document", F.posexplode(_lines()).alias("line_no", "content"))
-    hashed = F.transform(_token_set(), lambda word: F.xxhash64(word))
-    tokens = materialized(lookup_join(lines, places, ["document", "line_no"]).select("line", hashed.alias("tokens")))
+    wanted = places.groupBy("document").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
+    joined = texts.join(F.broadcast(wanted) if can_broadcast(places) else wanted, "document")
+    chosen = "inline(transform(wanted, place -> struct(place.line AS line, lines[place.line_no] AS content)))"
+    lines = settled(joined.select("wanted", _lines().alias("lines")), "lines").selectExpr(chosen)
+    words = F.split("content", " ")
+    hashed = F.array_except(F.transform(words, lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    tokens = materialized(lines.select("line", hashed.alias("tokens")))
     has_repeated_rows = tokens.count() > places.count()
     return materialized(tokens.dropDuplicates(["line"])) if has_repeated_rows else tokens
 
@@ -245,16 +256,17 @@ def _match_followers(
     offers = offers.withColumn("salt", F.pmod(F.hash("line"), pieces))
     a = materialized(seekers.join(compared, ["line", "earlier"])).alias("a")
     b = materialized(offers.join(compared, ["line", "earlier"])).alias("b")
-    candidate = F.expr("a.key = b.key AND a.salt = b.salt AND a.line > b.line") & jaccard.plausible
+    follows = F.expr("a.key = b.key AND a.salt = b.salt AND a.line > b.line")
 
     # Two lines differ exactly where their differences from the key's leader do. Where those are at hand, the
     # join itself verifies, stops at a line's first match and emits no pairs.
     distance = "size(a.difference) + size(b.difference) - 2 * size(array_intersect(a.difference, b.difference))"
     at_hand = F.expr("a.difference IS NOT NULL AND b.difference IS NOT NULL")
     is_match = F.expr(f"{distance} <= {jaccard.distance('a.size', 'b.size')}")
-    found = a.join(b, candidate & at_hand & is_match, "left_semi")
+    found = a.join(b, follows & jaccard.plausible() & at_hand & is_match, "left_semi")
 
-    pairs = materialized(a.join(b, candidate & ~at_hand).selectExpr("a.line", "b.line AS earlier").distinct())
+    candidates = a.join(b, follows & ~at_hand & jaccard.plausible())
+    pairs = materialized(candidates.selectExpr("a.line", "b.line AS earlier").distinct())
     paired = pairs.selectExpr("explode(array(line, earlier)) AS line").distinct()
     verified = _compare(pairs, lookup_join(tokens, paired, ["line"], "left_semi"), jaccard)
     return found.select("line").union(verified.where("is_match").select("line"))
@@ -262,8 +274,9 @@ def _match_followers(
 
 def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """Rebuild the texts from their blank lines and the ``line_no`` of the survivors."""
-    # Bit masks shrink the rows on the way to the shuffle, which lists of numbers would not.
-    masks = survivors.groupBy("document.doc_id", "document.text_hash", F.expr("line_no - line_no % 64 AS first")).agg(
+    # Spark gathers bit masks far faster than lists, so only the few masks of a document become a list.
+    gathered = survivors.select("document.*", "line_no").repartition("doc_id", "text_hash")
+    masks = gathered.groupBy("doc_id", "text_hash", F.expr("line_no - line_no % 64 AS first")).agg(
         F.expr("bit_or(shiftleft(1L, line_no)) AS mask"), F.max("line_no").alias("last")
     )
     numbers = F.expr("filter(sequence(first, last), number -> shiftright(mask, number) & 1 = 1)")
