@@ -122,8 +122,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def query(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 

@@ -5,11 +5,12 @@ from decimal import Decimal
 
 from tests.support import payload, profile, rows_of
 from wardflow import Scope
-from wardflow.audit.quality import lookup_fanout_audit
+from wardflow.audit.quality import exchange_body_audit, lookup_fanout_audit, one_sided_days
 from wardflow.audit.reconcile import reconcile_receipts
 from wardflow.audit.timeliness import arrival_delays, run_punctuality
 from wardflow.incremental.histories import compact_appended_history
 from wardflow.ingest.profiles import explode_profiles
+from wardflow.metrics.exchange import LINK_CALL
 from wardflow.reports.billing import billing_rollup, monthly_avg_billing
 from wardflow.reports.facilities import monthly_top_lab_tests
 from wardflow.reports.visits import visit_volume_anomalies
@@ -119,3 +120,25 @@ def test_a_run_is_on_time_up_to_fifteen_minutes_and_belongs_to_its_local_month(s
     limit = timedelta(minutes=15)
     tries = [check(0, limit), check(0, 9 * limit), check(1, limit + timedelta(seconds=30)), check(2, limit, loaded=4)]
     assert rows_of(run_punctuality(spark, source(task_runs=tries))) == [("job", date(2024, 2, 1), 3, 1, 1, 1, 15.5)]
+
+
+def test_a_day_is_one_sided_only_if_the_other_event_is_missing_at_that_facility(spark, source):
+    stays = [
+        {"discharged_at": "2024-01-15 23:59:59.999999"},
+        {"facility_id": 2, "discharged_at": "2024-01-16"},
+        {"facility_id": 2, "discharged_at": "2024-01-15 13:00", "status_code": 14},
+        {"facility_id": 3, "admission_no": None},
+    ]
+    assert rows_of(one_sided_days(spark, source(stays=stays)).drop("metric")) == [
+        ("2", date(2024, 1, 15), "admissions", 2),
+        ("2", date(2024, 1, 16), "discharges", 1),
+    ]
+
+
+def test_a_body_counts_however_deep_it_is_but_not_if_it_only_ends_like_json(spark, source):
+    success = '{"acknowledgement":{"status":"SUCCESS"}'
+    # The last body is deliberately corrupted for the test.
+    bodies = [f'{success},"x":{"[" * 1200}{"]" * 1200}}}', f'{success},"x":{"7" * 1200}}}', f'],"items":[{success}}}']
+    calls = [{"facility_id": "1", "api_key": LINK_CALL, "response_body": body} for body in bodies]
+    verdicts = exchange_body_audit(spark, source(exchange_log=calls))
+    assert rows_of(verdicts, "verdict", "calls") == [("malformed", 1), ("success", 2)]
