@@ -40,7 +40,7 @@ class StreamJob:
 
     ``sink`` takes the stream and the output folder, and returns a writer that keeps the table ``result``.
     ``has_state`` marks a job that holds totals in Spark's state store, and ``unused`` names the feed's
-    columns that it never reads.
+    columns that it never reads. A job that ``needs_order`` sets rows aside if they land out of their order.
     """
 
     feed: str
