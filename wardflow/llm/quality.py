@@ -5,7 +5,7 @@ index vectors of its neighbours all over the corpus (Sahlgren, "An introduction
 A word's shape has an index vector too, which says something about words too rare to have a context. The
 vectors are pooled per document and judged by a small network.
 
-Words are hashed into a table of fixed size, so the model takes 8 MB whatever the corpus.
+Words are hashed into a table of fixed size, so the model takes 2 MB whatever the corpus.
 """
 
 from collections import defaultdict
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.frames import text_slices, with_text_columns
 from wardflow.llm.network import Network, fit_network
-from wardflow.llm.ragged import owners, pack, row_sums, run_heads, unpack
+from wardflow.llm.ragged import owners, pack, row_sums, run_heads
 from wardflow.llm.words import Words, scramble
 
 MAX_TRAINING_ROWS = 20_000
 
 _TABLE_ROWS, _TABLE_PARTS, _DIMENSIONS = 1 << 16, 256, 32
 _NONZEROS = 2
+# Context vectors are kept at this length, with one byte per component.
+_UNIT = 127
 _FEATURES = 3 * _DIMENSIONS + 5
 
 
@@ -59,9 +61,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         "features binary",
     )
     # One example per id keeps the bound where ids repeat.
-    sample = examples.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    features = unpack(sample["features"], np.float32)[0].reshape(-1, _FEATURES)
-    return QualityModel(vectors, fit_network(features, sample["label"].to_numpy()))
+    sample = sorted(examples.groupBy("doc_id", "label").agg(F.min("features").alias("features")).collect())
+    features = np.frombuffer(b"".join(row.features for row in sample), np.float32).reshape(-1, _FEATURES)
+    return QualityModel(vectors, fit_network(features, np.array([row.label for row in sample])))
 
 
 def with_quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -82,14 +84,13 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float =
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """The context vectors of all texts, at unit length. Tasks sum their own, and a shuffle adds up the parts."""
+    """The context vectors of all texts. Tasks sum their own, and a shuffle adds up and rounds the parts."""
     schema = "part bigint, sums binary"
     parts = docs.select("text").mapInArrow(_sum_contexts, schema).repartition("part").mapInArrow(_add_parts, schema)
-    totals = parts.toArrow()
-    vectors = np.zeros((_TABLE_PARTS, _TABLE_ROWS // _TABLE_PARTS * _DIMENSIONS))
-    vectors[totals["part"].to_numpy()] = unpack(totals["sums"], np.int64)[0].reshape(-1, vectors.shape[1])
-    vectors = vectors.reshape(_TABLE_ROWS, _DIMENSIONS)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+    vectors = np.zeros((_TABLE_PARTS, _TABLE_ROWS // _TABLE_PARTS * _DIMENSIONS), np.int8)
+    for part, directions in parts.collect():
+        vectors[part] = np.frombuffer(directions, np.int8)
+    return vectors.reshape(_TABLE_ROWS, _DIMENSIONS)
 
 
 def _table_rows(hashes: np.ndarray) -> np.ndarray:
@@ -124,7 +125,13 @@ def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sums in zip(batch["part"].to_pylist(), batch["sums"], strict=True):
             totals[part] = totals[part] + np.frombuffer(sums.as_buffer(), np.int32)
     if totals:
-        yield pa.record_batch({"part": list(totals), "sums": [total.tobytes() for total in totals.values()]})
+        yield pa.record_batch({"part": list(totals), "sums": [_directions(total) for total in totals.values()]})
+
+
+def _directions(sums: np.ndarray) -> bytes:
+    vectors = sums.reshape(-1, _DIMENSIONS)
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    return np.rint(vectors * (_UNIT / lengths)).astype(np.int8).tobytes()
 
 
 def _shape_hashes(words: Words) -> np.ndarray:
@@ -148,7 +155,7 @@ def _pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
     distinct = np.zeros(len(texts))
     for text, (first, end) in enumerate(pairwise(words.offsets.tolist())):
         used, times = np.unique(rows[first:end], return_counts=True)
-        vectors = word_vectors[used]
+        vectors = word_vectors[used] / np.float32(_UNIT)
         sums[text] = np.einsum("w,wd->d", times.astype(np.float32), vectors)
         squares[text] = np.einsum("w,wd->d", times.astype(np.float32), vectors * vectors)
         distinct[text] = len(used)
@@ -160,4 +167,5 @@ def _pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
     sizes = [np.log1p(counts), np.log1p(distinct), 1 / np.sqrt(1 + distinct)]
     stutters = row_sums(~run_heads(rows, cells), words.offsets)
     repetition = [sizes[0] - sizes[1], stutters / (counts + 3)]
-    return np.column_stack([means, spreads, shapes.reshape(sums.shape) / divisor, *sizes, *repetition]).astype(np.float32)
+    pooled = [means, spreads, shapes.reshape(sums.shape) / divisor]
+    return np.column_stack([*pooled, *sizes, *repetition]).astype(np.float32)
