@@ -1,10 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -35,8 +36,26 @@ def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+def _release_native_memory(spark: SparkSession) -> None:
+    """Have the session's JVM hand its freed native memory back to the system, where it is able to.
+
+    Planning hundreds of jobs keeps the JIT compiler busy, and the C allocator holds on to some 200 MB that
+    the compiler has long freed. That is more than a small container has to spare.
+    """
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    with suppress(Py4JError):
+        command = gateway.new_array(jvm.java.lang.Object, 4)
+        command[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        command[1] = "systemTrimNativeHeap"
+        # The server's own class is not exported, so the call has to go through its interface.
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), command)
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows on shared storage, with as little scratch space and sorting as Spark allows."""
+    _release_native_memory(rows.sparkSession)
     with _temporarily(rows.sparkSession, _MATERIALIZING):
         # A DataFrame adopts the cleanup setting when it is created.
         return checkpointed(rows.select("*"))
