@@ -145,7 +145,7 @@ def _distinct_sets(texts: DataFrame, rarity: Column, jaccard: _Jaccard) -> DataF
         return F.coalesce(F.get(rarity, _bucket(word)), F.lit(0)).bitwiseOR(hashed)
 
     lines = settled(texts, "document").select("document", F.posexplode(_lines()).alias("line_no", "content"))
-    ranks = F.sort_array(F.transform(_token_set().cast("array<binary>"), rank))
+    ranks = F.sort_array(F.transform(_token_set(), rank))
     ranked = lines.where("ltrim(content) != ''").withColumn("ranks", ranks)
     # A set too small to match any other needs no keys, provided that it is collapsed as a set.
     as_set = F.array_join(F.sort_array(_token_set()), " ")
