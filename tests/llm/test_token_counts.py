@@ -14,7 +14,8 @@ from wardflow.llm.jobs import TOKENIZER_NAME, document_token_counts
 from wardflow.llm.token_counts import count_tokens, load_tokenizer, with_token_counts
 
 AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "aaaa", "!!!", "ΟΔΟΣ", "İ", "12"]
-AWKWARD += [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "e", "́", "the", "ing", "</w>", "한", "😀"]
+AWKWARD += [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "e", "\N{COMBINING ACUTE ACCENT}", "the", "ing", "</w>"]
+AWKWARD += ["한", "😀", "É", "ß", "×", "_", "."]
 
 
 def library_counts(path, texts):
@@ -34,7 +35,7 @@ def test_any_text_is_counted_as_the_library_counts_it(path):
     @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=5), max_size=12).map("".join), max_size=5))
     def check(texts):
         expected = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
-        assert count_tokens(pa.array(texts, pa.string()), *parts).tolist() == expected
+        assert count_tokens(pa.array(["sliced off", *texts])[1:], *parts).tolist() == expected
 
     check()
 
@@ -57,6 +58,7 @@ def test_merges_out_of_order_are_refused(path, tmp_path):
 
 
 def test_the_job_equals_the_library(spark, sample, sample_rows):
-    counts = library_counts(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), [text for _, text in sample_rows])
-    expected = [(doc_id, len(text.encode()), n, n > 2048) for (doc_id, text), n in zip(sample_rows, counts, strict=True)]
+    ids, texts = zip(*sample_rows, strict=True)
+    counts = library_counts(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), texts)
+    expected = [(doc_id, len(text.encode()), n, n > 2048) for doc_id, text, n in zip(ids, texts, counts, strict=True)]
     assert bag(document_token_counts(spark, sample)) == bag(expected)

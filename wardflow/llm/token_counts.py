@@ -2,13 +2,15 @@
 
 The distinct pre-tokens of a batch lie end to end in one NumPy array. In each round every pre-token applies
 its own lowest-ranked merge, and one that has none left retires with the number of its symbols. The
-``tokenizers`` library only normalises and splits, so that its Unicode tables decide what a letter is.
+``tokenizers`` library only normalises and splits, so that its Unicode tables decide what a letter is. Plain
+Latin words skip even that, once the library has shown that it splits them in the obvious way.
 """
 
 import json
 import re
-from dataclasses import dataclass
-from itertools import chain
+import string
+from dataclasses import dataclass, replace
+from itertools import chain, cycle
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +22,22 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
 from wardflow.llm.frames import with_text_columns
-from wardflow.llm.ragged import offsets_of, row_sums, run_heads
+from wardflow.llm.ragged import offsets_of, row_sums, run_heads, unpack
 from wardflow.llm.words import WHITE_SPACE, Words
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Large slices repeat more of their words. Where texts cannot be cut into words first, each byte costs more.
 _SLICE_BYTES_BY_WORD, _SLICE_BYTES_BY_TEXT = 4 << 20, 1 << 20
 
+# A plain word is letters of ASCII or Latin-1, followed by punctuation other than the apostrophe.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^[{_LETTERS}]*[{re.escape(_MARKS)}]*$"
+
+# Byte-level tokenizers write a visible byte as itself and number the others from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_OF_STAND_IN = dict(enumerate(_INVISIBLE_BYTES, start=256))
+
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_tokens``: how many tokens a byte-level BPE tokenizer, given as its JSON file, makes of ``text``.
@@ -51,20 +62,26 @@ class Splitter:
     special_pattern: str
     normalizer: Normalizer | None
     pre_tokenizer: PreTokenizer
-
-    @property
-    def drops_white_space(self) -> bool:
-        """Whether white space only separates, so that each distinct word needs to be looked at once."""
-        return all(self.pre_tokens([f"{space}a{space}b"]) == [["a", "b"]] for space in WHITE_SPACE.decode())
-
-    def pre_tokens(self, chunks: list[str]) -> list[list[str]]:
+    drops_white_space: bool = False
+    splits_plainly: bool = False
+
+    def probed(self) -> "Splitter":
+        """Find out whether white space only separates, and whether ``_split_plain`` agrees on every character."""
+        spaced = self.pre_tokens([f"{space}a{space}b" for space in WHITE_SPACE.decode()])
+        words = [f"a{letter}{letter}{mark}!" for letter, mark in zip(_LETTERS, cycle(_MARKS))]
+        plain = list(map(list, zip(*(part.to_pylist() for part in _split_plain(pa.array(words))), strict=True)))
+        drops = all(found == [b"a", b"b"] for found in spaced)
+        return replace(self, drops_white_space=drops, splits_plainly=self.pre_tokens(words) == plain)
+
+    def pre_tokens(self, chunks: list[str]) -> list[list[bytes]]:
         normalized = map(self.normalizer.normalize_str, chunks) if self.normalizer else chunks
-        return [[piece for piece, _ in found] for found in map(self.pre_tokenizer.pre_tokenize_str, normalized)]
+        found = map(self.pre_tokenizer.pre_tokenize_str, normalized)
+        return [[_as_bytes(piece) for piece, _ in pieces] for pieces in found]
 
 
 @dataclass(frozen=True)
 class Merges:
-    """The merge table. ``symbols[is_last, code point]`` is the symbol that a character starts out as."""
+    """The merge table. ``symbols[is_last, byte]`` is the symbol that a byte starts out as."""
 
     symbols: np.ndarray
     sorted_pairs: np.ndarray
@@ -73,16 +90,16 @@ class Merges:
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of symbols left of each pre-token when no merge applies any more."""
-        lengths = pc.utf8_length(pre_tokens).to_numpy().astype(np.int64)
-        characters = np.frombuffer("".join(pre_tokens.to_pylist()).encode("utf-32-le"), np.uint32)
-        lasts = np.cumsum(lengths) - 1
-        symbols = self.symbols[0][characters]
-        symbols[lasts] = self.symbols[1][characters[lasts]]
+        content, offsets = unpack(pa.chunked_array([pre_tokens]), np.uint8)
+        counts = np.diff(offsets)
+        active = np.flatnonzero(counts)
+        lengths, lasts = counts[active], offsets[active + 1] - 1
+        symbols = self.symbols[0][content]
+        symbols[lasts] = self.symbols[1][content[lasts]]
         # ranks[i] belongs to the pair of symbols i and i + 1.
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         ranks[lasts] = _NO_MERGE
 
-        counts, active = lengths.copy(), np.arange(len(lengths))
         while len(active):
             firsts = offsets_of(lengths)[:-1]
             lowest = np.minimum.reduceat(ranks, firsts)
@@ -118,10 +135,9 @@ def load_tokenizer(tokenizer_file: str) -> tuple[Splitter, Merges]:
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]) or any(options):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
 
-    vocabulary, alphabet = model["vocab"], ByteLevel.alphabet()
-    symbols = np.zeros((2, max(map(ord, alphabet)) + 1), np.int32)
-    for character in alphabet:
-        symbols[:, ord(character)] = vocabulary[character], vocabulary[character + (model["end_of_word_suffix"] or "")]
+    vocabulary, suffix, symbols = model["vocab"], model["end_of_word_suffix"] or "", np.zeros((2, 256), np.int32)
+    for character in ByteLevel.alphabet():
+        symbols[:, ord(_as_bytes(character))] = vocabulary[character], vocabulary[character + suffix]
     rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in model["merges"]]
     left, right, merged = np.array(rules, np.int32).reshape(-1, 3).T
 
@@ -135,7 +151,7 @@ def load_tokenizer(tokenizer_file: str) -> tuple[Splitter, Merges]:
     order = np.argsort(pairs).astype(np.int32)
     specials = sorted((token["content"] for token in added), key=len, reverse=True)
     splitter = Splitter("|".join(map(re.escape, specials)), tokenizer.normalizer, tokenizer.pre_tokenizer)
-    return splitter, Merges(symbols, pairs[order], order, merged)
+    return splitter.probed(), Merges(symbols, pairs[order], order, merged)
 
 
 def count_tokens(texts: pa.Array, splitter: Splitter, merges: Merges) -> np.ndarray:
@@ -157,10 +173,23 @@ def _count_ordinary(texts: pa.Array, splitter: Splitter, merges: Merges) -> np.n
 
 
 def _count_chunks(chunks: pa.Array, splitter: Splitter, merges: Merges) -> np.ndarray:
-    pre_tokens = splitter.pre_tokens(chunks.to_pylist())
-    distinct = pa.array(chain.from_iterable(pre_tokens), pa.large_string()).dictionary_encode()
+    plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False) & splitter.splits_plainly
+    others = splitter.pre_tokens(chunks.filter(~plain).to_pylist())
+    parts = [*_split_plain(chunks.filter(plain)), pa.array(chain.from_iterable(others), pa.large_binary())]
+    owners = [*[np.flatnonzero(plain)] * 2, np.repeat(np.flatnonzero(~plain), list(map(len, others)))]
+    distinct = pa.concat_arrays(parts).dictionary_encode()
     counts = merges.count(distinct.dictionary)[distinct.indices.to_numpy()]
-    return row_sums(counts, offsets_of([len(found) for found in pre_tokens]))
+    return np.bincount(np.concatenate(owners), counts, len(chunks)).astype(np.int64)
+
+
+def _split_plain(words: pa.Array) -> list[pa.Array]:
+    """The letters of plain words in lower case, and their punctuation. Either may be empty."""
+    parts = pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), pc.utf8_ltrim(words, _LETTERS)
+    return [part.cast(pa.large_binary()) for part in parts]
+
+
+def _as_bytes(piece: str) -> bytes:
+    return piece.translate(_BYTE_OF_STAND_IN).encode("latin-1")
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
