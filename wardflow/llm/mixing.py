@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardflow.functions.barrier import settled
 from wardflow.llm.frames import document_key, materialized
 from wardflow.llm.words import WORD_PATTERN
 from wardflow.operators.skew import lookup_join
@@ -49,7 +50,7 @@ class Mixture:
         )
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """The pieces with their ``doc_id``, ``source`` and ``text``. A shard lies in one partition, in reading order."""
+        """The pieces with their ``doc_id``, ``source`` and ``text``. Each shard is in one partition, in order."""
         places = ["shard", "slot", "position", "epoch", "first_token", "n_tokens"]
         wanted = self.pieces.groupBy("row", "document", "pool").agg(F.collect_list(F.struct(*places)).alias("pieces"))
         texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
@@ -117,6 +118,11 @@ def _pool() -> Column:
     return F.struct("source").alias("pool")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Left to itself, Spark would put so few bytes into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+
+
 def _sum_before(name: str, window: WindowSpec) -> Column:
     return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(name)
 
@@ -183,22 +189,24 @@ def _fill_slots(sources: DataFrame, block_tokens: int, blocks_per_shard: int, se
 
     # Shard after shard reads on in each source's sequence of permutations.
     cursors = counts.withColumn("first", _sum_before("count", Window.partitionBy("pool").orderBy("shard")))
-    reads = cursors.repartition("shard").selectExpr("*", "explode(sequence(first, first + count - 1)) AS cursor")
+    reads = _spread(cursors, "shard").selectExpr("*", "explode(sequence(first, first + count - 1)) AS cursor")
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "pool", "cursor", "shard"), "pool")
     slots = lookup_join(reads.withColumn("slot", F.row_number().over(interleaved) - 1), quotas, ["pool"])
     slots = slots.selectExpr("*", "cursor div blocks AS epoch", "cursor % blocks AS step")
+    slots = settled(slots.withColumn("key", F.xxhash64(F.lit(seed), "pool", "epoch")), "key")
 
     # A short block stays last in its epoch, so the tokens before a draw follow from its number.
-    shuffled = permuted(F.col("step"), F.col("full_blocks"), F.xxhash64(F.lit(seed), "pool", "epoch"))
+    shuffled = permuted(F.col("step"), F.col("full_blocks"), F.col("key"))
     block = F.when(F.expr("step < full_blocks"), shuffled).otherwise(F.col("step"))
     wanted = F.expr(f"quota - epoch * source_size - step * {block_tokens}")
-    return slots.select("shard", "slot", "pool", "epoch", block.alias("block"), wanted.alias("wanted"))
+    filled = slots.select("shard", "slot", "pool", "epoch", block.alias("block"), wanted.alias("wanted"))
+    return settled(filled, "block")
 
 
 def _draw_shard_counts(draws: DataFrame, blocks_per_shard: int, seed: int) -> DataFrame:
     """How many blocks of each source each shard gets. The draws are made in lots, so a large source is spread."""
     shards = 1 + (draws.agg(F.sum("draws")).first()[0] or 0) // blocks_per_shard
     lots = draws.selectExpr("*", f"explode(sequence(0, draws - 1, {blocks_per_shard})) AS first")
-    spread = lots.repartition(int(draws.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "pool", "first")
+    spread = _spread(lots, "pool", "first")
     each = spread.selectExpr("pool", f"explode(sequence(first, least(first + {blocks_per_shard}, draws) - 1)) AS draw")
     return each.groupBy("pool", F.pmod(F.xxhash64(F.lit(seed), "pool", "draw"), F.lit(shards)).alias("shard")).count()
