@@ -70,6 +70,7 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, trees: int,
     # One node stands for all exact copies of a text.
     originals = materialized(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")))
     members = materialized(_sort_trees(signed, originals))
+    skew = Skew.measure(members, ["region"])
 
     wanted = materialized(signed.join(members.select("node").distinct(), "node").select("node", "document"))
     fetched = lookup_join(texts, wanted, ["document"]).select("node", "text").dropDuplicates(["node"])
@@ -77,8 +78,8 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, trees: int,
     shingled = with_text_columns(fetched, shingle, "shingles array<bigint>")
     sets = materialized(shingled.drop("text"))
 
-    groups = connected_components(_confirmed(materialized(_candidates(members)), sets, similarity))
-    undecided = _undecided(members, groups, sets, similarity)
+    groups = connected_components(_confirmed(materialized(_candidates(members, skew)), sets, similarity))
+    undecided = _undecided(members, groups, sets, similarity, skew)
     if not undecided.isEmpty():
         groups = connected_components(groups.union(_compare_exactly(undecided, sets, similarity, shingles_per_tile)))
     return _label(signed, originals, groups)
@@ -101,7 +102,7 @@ def _sort_trees(signed: DataFrame, originals: DataFrame) -> DataFrame:
     ).where("size > 1 OR is_hot")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, skew: Skew) -> DataFrame:
     """Neighbours that agree down to their region's depth, and the most central node of crowded regions.
 
     Edited copies may each resemble their original but not each other. The original lies in more crowded
@@ -114,7 +115,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     crowded = members.where(f"size > {_SPARSE_REGION}")
     centrality = F.struct(F.count("*").over(Window.partitionBy("node")).alias("crowds"), F.col("node"))
     centres = crowded.withColumn("centre", centrality).groupBy("region").agg(F.max("centre").alias("centre"))
-    central = crowded.join(centres, "region").groupBy("node").agg(F.max("centre")["node"].alias("neighbour"))
+    central = skew.join(crowded, centres).groupBy("node").agg(F.max("centre")["node"].alias("neighbour"))
     pairs = neighbours.union(central).where("node != neighbour")
     return pairs.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS other").distinct()
 
@@ -128,23 +129,23 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Fraction) ->
     return pairs.where(common.cast("bigint") * (top + bottom) >= both.cast("bigint") * top).select("node", "other")
 
 
-def _in_split_regions(members: DataFrame) -> DataFrame:
+def _in_split_regions(members: DataFrame, skew: Skew) -> DataFrame:
     """The rows of the regions that hold more than one component, each with its region's ``first`` node."""
     regions = members.groupBy("region").agg(
         F.min("node").alias("first"), (F.min("component") < F.max("component")).alias("is_split")
     )
-    split = members.select("region", "node", "component").join(regions.where("is_split"), "region")
+    split = skew.join(members.select("region", "node", "component"), regions.where("is_split"))
     return materialized(split.drop("is_split"))
 
 
-def _undecided(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _undecided(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Fraction, skew: Skew) -> DataFrame:
     """The region memberships of the nodes that may still have a link into another component.
 
     Most split regions come from a shared passage. Their nodes drop out here in linear time, because too many
     of their shingles occur in no other component.
     """
     unchecked = members.where("size > 2 OR is_hot").join(groups, "node", "left")
-    split = _in_split_regions(unchecked.withColumn("component", F.coalesce("component", "node")))
+    split = _in_split_regions(unchecked.withColumn("component", F.coalesce("component", "node")), skew)
     open_sets = sets.join(split.select("node", "component").distinct(), "node")
     holders = (
         open_sets.select("node", "component", F.explode("shingles").alias("shingle"))
@@ -157,7 +158,7 @@ def _undecided(members: DataFrame, groups: DataFrame, sets: DataFrame, similarit
     top, bottom = similarity.as_integer_ratio()
     sizes = sets.select("node", F.size("shingles").cast("bigint").alias("size"))
     ruled_out = private.join(sizes, "node").where(f"{bottom} * (size - count) < {top} * size")
-    return _in_split_regions(materialized(split.join(ruled_out, "node", "left_anti")))
+    return _in_split_regions(materialized(split.join(ruled_out, "node", "left_anti")), skew)
 
 
 def _compare_exactly(undecided: DataFrame, sets: DataFrame, similarity: Fraction, shingles_per_tile: int) -> DataFrame:
