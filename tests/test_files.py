@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameReader, SparkSession
 
 from tests.support import crash_before_publishing, in_order, rows_of
 from wardflow import Scope
@@ -54,6 +55,57 @@ def test_a_stopped_run_is_finished_with_its_own_files_and_a_bad_line_refuses_a_h
     assert rows_of(read_table(spark, output, "landed_history"), "visit_count") == [(3,), (5,)]
 
 
+def test_many_small_files_in_their_own_folders_share_a_few_tasks(spark, folder, output):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    settings, numbers = session.conf.getAll, range(40 * context.defaultParallelism)
+    for number in numbers:
+        (folder / f"{number:05}").mkdir()
+        (folder / f"{number:05}" / "a.csv").write_text(f"header\n2024-01-02,{number},Cash\nbroken\n")
+
+    context.setLocalProperty("spark.jobGroup.id", output)
+    try:
+        files = load_folder(session, str(folder), "billing", output)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert account(files) == [("a.csv", 2, 1, 1, number, 1) for number in numbers]
+    assert (files.sparkSession, session.conf.getAll) == (session, settings)
+
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(output) for stage in tracker.getJobInfo(job).stageIds)
+    tasks = [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert max(tasks) <= 4 * context.defaultParallelism
+
+
+def test_a_file_that_lands_during_a_run_is_loaded_by_the_next(spark, folder, output, monkeypatch):
+    read_text = DataFrameReader.text
+
+    def list_then_land(reader, *paths, **options):
+        lines = read_text(reader, *paths, **options)
+        (folder / "b.csv").write_text("2024-01-02 00:00:00,4\n")
+        return lines
+
+    (folder / "a.csv").write_text("2024-01-01 00:00:00,3\n")
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "text", list_then_land)
+        load_folder(spark, str(folder), "history", output)
+    files = account(load_folder(spark, str(folder), "history", output))
+    assert files == [("a.csv", 1, 0, 1, 3, 1), ("b.csv", 1, 0, 1, 4, 2)]
+
+
+def test_split_files_lose_only_their_headers_when_those_are_too_many_to_broadcast(spark, folder, output, as_if_large):
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text("2024-01-02,1,Cash\n" * 10_001)
+    files = account(load_folder(spark, str(folder), "billing", output))
+    assert files == [(name, 10_000, 0, 10_000, 10_000, 1) for name in ("a.csv", "b.csv")]
+
+
+def test_a_session_joined_with_an_application_setting_can_load(spark, folder, output):
+    session = SparkSession.builder.config("spark.task.maxFailures", "1").getOrCreate()
+    (folder / "a.csv").write_text("2024-01-01 00:00:00,3\n")
+    assert account(load_folder(session, str(folder), "history", output)) == [("a.csv", 1, 0, 1, 3, 1)]
+
+
 def test_text_files_take_a_separator(spark, folder, output):
     (folder / "users.txt").write_text("Asha|Rao, Jr|Nowhere|asha|made-up|a@example.invalid\na|b|\\N|d|e|f\n")
     assert account(load_folder(spark, str(folder), "profiles", output, separator="|")) == [("users.txt", 2, 1, 1, 0, 1)]

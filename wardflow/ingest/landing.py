@@ -6,8 +6,10 @@ Files have to appear in the folder whole, and are known by their paths.
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,14 @@ from wardflow.ingest.profiles import PROFILE_COLUMNS, PROFILE_FIELDS
 from wardflow.ingest.staged_files import BILLING_COLUMNS, HISTORY_COLUMNS, parse_billing, parse_counts, parse_text
 from wardflow.operators.skew import lookup_join
 from wardflow.session import concurrently
-from wardflow.sources.scratch import checkpointed, output_folder
+from wardflow.sources.files import working_folder
+from wardflow.sources.scratch import checkpointed, output_folder, shared_folder
 from wardflow.sources.spec import LOAD_TIME, TableSpec
-from wardflow.sources.table import Table
+from wardflow.sources.table import Table, read_table
+
+_LISTING_TASKS_PER_CORE = 2
+# Opening a file takes about as long as parsing this many bytes.
+_OPEN_COST_BYTES = 64 * 1024
 
 
 @dataclass(frozen=True)
@@ -67,18 +74,46 @@ def load_folder(
     Bad lines go to a quarantine, and one of them refuses a history file whole. ``separator`` applies to the
     profiles, which are delimited text; the other two layouts are CSV.
     """
-    kind, output = LAYOUTS[layout], output_folder(spark, output)
-    claims, account = Table(spark, output, kind.claims), Table(spark, output, kind.account)
-    lines = spark.read.text(folder, recursiveFileLookup=True)
+    kind, output, session = LAYOUTS[layout], output_folder(spark, output), _for_many_files(spark)
+    claims, account = Table(session, output, kind.claims), Table(session, output, kind.account)
     run_no = (account.position or 0) + 1
-    present = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr("_metadata.file_path AS file")
+    listing = session.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    present = listing.selectExpr("_metadata.file_path AS file")
     claims.append(present.join(claims.read(), "file", "left_anti").withColumn("run_no", F.lit(run_no)), run_no)
     claimed = claims.read().where(F.col("run_no") == run_no)
 
-    parsed = checkpointed(kind.parse(_lines_of(lines, claimed), separator))
+    parsed = kind.parse(_lines_of(folder, claimed), separator)
+    parsed = parsed.withColumn("line_text", F.when(F.isnotnull("reject_reason"), F.col("line_text")))
+    # Parquet stores a file's path once, where a checkpoint would repeat it with every line.
+    with working_folder(spark, shared_folder(spark), "lines") as scratch:
+        parsed.write.parquet(scratch)
+        counts = _store(session.read.schema(parsed.schema).parquet(scratch), kind, output, run_no)
+        account.append(claimed.join(counts, "file", "left").fillna(0), run_no)
+    return read_table(spark, output, kind.account.name)
+
+
+def _for_many_files(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, in which small files and their folders share tasks.
+
+    By default Spark lists each subfolder in a task of its own, and reads at most 32 files in one task.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A session that was joined can list settings of the whole application, which Spark refuses to set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    session.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST_BYTES)
+    return session
+
+
+def _store(parsed: DataFrame, kind: Layout, output: str, run_no: int) -> DataFrame:
+    """Append the lines to the destination and the quarantine, and count per file what was read and stored."""
+    spark = parsed.sparkSession
     if kind.has_header:
-        headers = checkpointed(parsed.groupBy("file").agg(F.min("place").alias("place")))
-        parsed = lookup_join(parsed, headers, ["file", "place"], "left_anti")
+        headers = checkpointed(parsed.groupBy("file").agg(F.min("place").alias("place")).select("place"))
+        parsed = lookup_join(parsed, headers, ["place"], "left_anti")
     accepted, rejected = parsed.where("reject_reason IS NULL"), parsed.where("reject_reason IS NOT NULL")
     if kind.all_or_nothing:
         accepted = lookup_join(accepted, checkpointed(rejected.select("file").distinct()), ["file"], "left_anti")
@@ -88,18 +123,19 @@ def load_folder(
     read = parsed.groupBy("file").agg(F.count("*").alias("line_count"), F.count("reject_reason").alias("bad_lines"))
     measure = F.sum(F.expr(kind.measure).cast("decimal(28,2)")).alias("measure_total")
     stored = destination.last_append().groupBy("file").agg(F.count("*").alias("loaded_rows"), measure)
-    account.append(claimed.join(read, "file", "left").join(stored, "file", "left").fillna(0), run_no)
-    return account.read()
+    return read.join(stored, "file", "full")
 
 
-def _lines_of(lines: DataFrame, claimed: DataFrame) -> DataFrame:
-    """The lines of the claimed files with their ``place`` in them. Spark opens no other file.
+def _lines_of(folder: str, claimed: DataFrame) -> DataFrame:
+    """The lines of the claimed files. Spark opens no other file.
 
+    The lines of a file's first block have a rising ``place``, which no other line of any file shares.
     The list that is collected is no longer than the folder's listing, which Spark holds anyway.
     """
+    lines = claimed.sparkSession.read.text(folder, recursiveFileLookup=True)
     wanted = ", ".join(["NULL", *(f"{number}L" for (number,) in claimed.select(F.xxhash64("file")).collect())])
     return lines.where(f"xxhash64(_metadata.file_path) IN ({wanted})").selectExpr(
         "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
         "value AS line_text",
     )
