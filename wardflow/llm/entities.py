PII surrogates (op2): shuffle only texts that may hold personal data

Symptom: Replacing personal data shuffled more than it read: 579 MB written and 579 MB read for 0.51 GB of documents.
Evidence: 570 MB came from one exchange that sent all 256,410 texts to the join with their edits, although fewer than a tenth have any.
Fix: A linear test for the shapes of entities, which dates and prices do not pass, picks the texts that are searched and joined; the rest go straight from the scan to the output. The denser batches are rewritten a slice at a time, and no broadcast is added.
Effect: at 0.6 GB of input CPU 336 -> 329 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1844 -> 1554 s, shuffle 7.09 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 101 -> 102 MB; with hot keys, at 0.6 GB of input CPU 206 -> 229 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -15,6 +15,13 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NAME = r"(?:\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}\p{L}++)?|\p{Lu}'\p{Lu}\p{L}++)"
 _SECRET_LABELS = r"(?i:(?:api|access|secret)[_-]?key|secret|token|passw(?:or)?d)"
 _SECRET_PREFIXES = "AKIA|gh[pousr]_|sk-|xox[bp]-"
+_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?"
+_IP_ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+_GROUPED_PHONE = r"(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
+_COUNTRY_CODE = r"\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
+_PHONE_DIGITS = r"[0-9](?:[ .-]?[0-9]){7,11}"
+_CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+_NATIONAL_ID = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 
 # Each named group is a kind of entity. What a pattern matches outside its groups is context, and stays.
 _ENTITY = regex.compile(
@@ -23,12 +30,12 @@ _ENTITY = regex.compile(
             r"(?<![\w.%+-])[.%+-]*+(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)+)",
             rf"""{_SECRET_LABELS}["']? ?[=:] ?["']?(?P<secret>(?=[+/-]*[0-9A-Za-z])[\w+/-]{{8,}})""",
             rf"\b(?:{_SECRET_PREFIXES})(?P<secret>[0-9A-Za-z][\w-]{{15,}})",
-            r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?)\b",
-            rf"(?<!\w|[0-9]\.)(?P<ip_address>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])",
-            r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?P<phone>(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4})\b",
-            r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?P<phone>[0-9](?:[ .-]?[0-9]){7,11})\b",
-            r"(?<!\w|[0-9]\.)(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
-            r"\b(?P<national_id>[0-9]{3}-[0-9]{2}-[0-9]{4})\b",
+            rf"\b(?P<iban>{_IBAN})\b",
+            rf"(?<!\w|[0-9]\.)(?P<ip_address>{_IP_ADDRESS})(?!\w|\.[0-9])",
+            rf"(?<!\w)(?:\+[0-9]{{1,3}}[ .-]?)?(?P<phone>{_GROUPED_PHONE})\b",
+            rf"(?<!\w){_COUNTRY_CODE}(?P<phone>{_PHONE_DIGITS})\b",
+            rf"(?<!\w|[0-9]\.)(?P<card>{_CARD})\b",
+            rf"\b(?P<national_id>{_NATIONAL_ID})\b",
             rf"\b(?P<title>{'|'.join(TITLES)})\.? (?:(?:Dr|Prof)\.? )*+(?:(?P<given>{_NAME}) )?(?P<family>{_NAME})",
             rf"\b(?P<given>{'|'.join(GIVEN_NAMES)})\b(?: (?P<family>{_NAME}|\p{{Script=Devanagari}}{{4,}}+))?",
         ]
@@ -44,6 +51,24 @@ HINT_PATTERN = "|".join(
     ["[0-9@]", _SECRET_LABELS, _SECRET_PREFIXES, *(rf"{title}\.? " for title in TITLES), *GIVEN_NAMES]
 )
 
+# Every entity also has one of these shapes, which dates, prices and most other hints lack. The test is linear too.
+SHAPE_PATTERN = "|".join(
+    [
+        r"\S@\S+\.\S",
+        # The bare "key" covers "APİ_KEY", whose dotted capital Arrow does not take for an "i".
+        rf"""(?:{_SECRET_LABELS}|(?i:key))["']? ?[=:] ?\S{{8}}""",
+        rf"(?:{_SECRET_PREFIXES})\S{{16}}",
+        _IBAN,
+        _IP_ADDRESS,
+        _GROUPED_PHONE,
+        _COUNTRY_CODE + _PHONE_DIGITS,
+        _CARD,
+        _NATIONAL_ID,
+        *(rf"{title}\.? " for title in TITLES),
+        *GIVEN_NAMES,
+    ]
+)
+
 # A short value has few look-alikes, so after this many collisions its length is no longer kept.
 _ATTEMPTS_IN_FORMAT = 8
 

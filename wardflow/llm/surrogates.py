@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.entities import HINT_PATTERN, find_mentions, propose, spell_like
-from wardflow.llm.frames import document_key, materialized, with_text_columns
+from wardflow.llm.entities import HINT_PATTERN, SHAPE_PATTERN, find_mentions, propose, spell_like
+from wardflow.llm.frames import SLICE_BYTES, document_key, materialized, with_text_columns
+from wardflow.llm.ragged import bounded_slices
 from wardflow.operators.skew import salted_join
 
 _MOST_ATTEMPTS = 64
@@ -35,6 +36,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     A text without entities, null and empty ones included, is unchanged, and a long one is read whole. Repeated
     rows stay, with equal results, and ids may be null or repeat. Other columns pass, unless they have one of
     the two new names. An empty table stays empty.
+
+    Only texts that may hold an entity are shuffled. ``docs`` is read three times and must give the same rows each time.
     """
     rows = docs.drop("n_replaced", "kinds").select(F.struct("*").alias("row"), document_key().alias("document"))
     detected = with_text_columns(rows.select("document", "row.text"), _detect, _MENTIONS)
@@ -44,14 +47,17 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
 
     edit = F.struct("start", "spelling", "kind", "surrogate")
     edits = resolved.groupBy("document").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-    # Only the texts that change are sent to Python.
+    is_candidate = F.arrow_udf(_may_hold_entities, "boolean")(F.col("row.text").cast("string"))
+    # Only the texts that change are sent to Python again.
     rewritten = F.arrow_udf(_rewrite, "string")(F.when(F.col("edits").isNotNull(), F.col("row.text")), "edits")
-    changed = rows.join(edits, "document", "left").select(
+    candidates = rows.where(is_candidate)
+    changed = candidates.join(edits, "document", "left").select(
         F.col("row").withField("text", F.coalesce(rewritten, "row.text")).alias("row"),
         F.coalesce("edits.kind", F.array()).alias("kinds"),
     )
+    unchanged = rows.where(~is_candidate).select("row", F.array().alias("kinds"))
     kinds = "sort_array(array_distinct(kinds)) AS kinds"
-    return changed.selectExpr("row.*", "bigint(size(kinds)) AS n_replaced", kinds)
+    return changed.union(unchanged).selectExpr("row.*", "bigint(size(kinds)) AS n_replaced", kinds)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -80,12 +86,18 @@ def _corpus_key(entities: DataFrame) -> bytes:
     return hashlib.sha256(repr(tuple(lanes)).encode()).digest()
 
 
+def _may_hold_entities(texts: pa.Array) -> pa.Array:
+    """Whether each text is worth searching. Never null, so that the test and its negation cover all rows."""
+    hinted, shaped = pc.match_substring_regex(texts, HINT_PATTERN), pc.match_substring_regex(texts, SHAPE_PATTERN)
+    return pc.and_(hinted, shaped).fill_null(False)
+
+
 def _detect(texts: pa.Array) -> dict:
-    hinted = zip(texts, pc.match_substring_regex(texts, HINT_PATTERN).to_pylist(), strict=True)
+    hinted = zip(texts, _may_hold_entities(texts).to_pylist(), strict=True)
     return {"mentions": [list(map(vars, find_mentions(text.as_py()))) if hint else [] for text, hint in hinted]}
 
 
-def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
+def _rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     def splice(text: str, replacements: list[dict]) -> Iterator[str]:
         done = 0
         for edit in replacements:
@@ -94,5 +106,8 @@ def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
             done = edit["start"] + len(edit["spelling"])
         yield text[done:]
 
-    pairs = zip(texts.to_pylist(), edits.to_pylist(), strict=True)
-    return pa.array([text and "".join(splice(text, replacements)) for text, replacements in pairs], pa.string())
+    # Nearly every text of a batch changes, so only a slice at a time is rewritten and held.
+    for texts, edits in batches:
+        for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+            pairs = zip(texts[rows].to_pylist(), edits[rows].to_pylist(), strict=True)
+            yield pa.array([text and "".join(splice(text, replacements)) for text, replacements in pairs], pa.string())
